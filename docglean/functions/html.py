@@ -4,6 +4,7 @@ Each takes a binary or string column of pages and gives an array per page, in pa
 all that happens in Python, in Arrow batches; numbering, filtering, reshaping and joining are left
 to Spark. Where a function looks for a container, a page without it gives null and a container
 without results gives an empty array, so that a changed layout can be told from an empty list.
+Filter pages before extracting from them: filters are not pushed past these functions.
 """
 
 from collections.abc import Callable, Sequence
@@ -191,4 +192,6 @@ def _per_page(read: Callable, result_type: pa.DataType, *columns: ColumnOrName)
         return pa.array([read(Page(content), *rest) for content, *rest in rows], result_type)
 
     over_batch.__name__ = read.__name__
-    return F.arrow_udf(over_batch, from_arrow_type(result_type))(*columns)
+    # The result is always the same, but this stops Catalyst from copying the call into filters,
+    # which would parse each page twice.
+    return F.arrow_udf(over_batch, from_arrow_type(result_type)).asNondeterministic()(*columns)

@@ -21,7 +21,11 @@ _INSTANT = (
 def parse_instant(text: ColumnOrName) -> Column:
     """Read ``YYYY-MM-DDThh:mm:ss[.ffffff]`` followed by ``Z`` or ``±hh:mm``; else null."""
     text = as_column(text)
-    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp_ltz"))
+    # Spark reads offsets of up to 18 hours only, so the offset is taken off as an interval.
+    clock = F.regexp_replace(text, r".{6}\z", "Z").try_cast("timestamp_ltz")
+    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
+    instant = F.when(text.endswith("Z"), text.try_cast("timestamp_ltz")).otherwise(clock - offset)
+    return F.when(text.rlike(_INSTANT), instant)
 
 
 def elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:

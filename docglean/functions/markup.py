@@ -109,8 +109,11 @@ class Page:
 
     def text(self, element: int, tight: bool = False) -> str:
         """All text in an element, stripped. ``tight`` strips each piece before joining them."""
-        pieces = map(unescape, self._text_after[element : self._ends[element]])
-        return "".join(map(str.strip, pieces) if tight else pieces).strip()
+        pieces = self._text_after[element : self._ends[element]]
+        if tight:
+            return "".join([unescape(piece).strip() for piece in pieces])
+        text = "".join(pieces)
+        return ("".join(map(unescape, pieces)) if "&" in text else text).strip()
 
     def _first(self, tag: str, positions: range) -> int | None:
         try:

@@ -32,9 +32,15 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def lower_case(text: ColumnOrName) -> Column:
+    """Lower-case a text. Spark's Unicode tables are slow to load, so they are used only if needed."""
+    has_other_capitals = as_column(text).rlike(r"[\p{IsUppercase}\p{IsTitlecase}&&[^A-Z]]")
+    return F.when(has_other_capitals, F.lower(text)).otherwise(ascii_lower(text))
+
+
 def words(text: ColumnOrName) -> Column:
     """The runs of letters, digits and underscores in a text, lower-cased."""
-    return F.transform(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), F.lower)
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), lower_case)
 
 
 def default_if_empty(values: ColumnOrName, default: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docglean.functions import ColumnOrName, as_column
+from docglean.functions.text import lower_case
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*:"
 # The groups are the scheme with the authority, the path and the query.
@@ -19,7 +20,7 @@ def drop_fragment(url: ColumnOrName) -> Column:
 
 def host_of(url: ColumnOrName) -> Column:
     """The text between ``://`` and the next ``/``, ``?`` or the end, in lower case."""
-    return F.lower(F.regexp_extract(url, r"://([^/?]*)", 1))
+    return lower_case(F.regexp_extract(url, r"://([^/?]*)", 1))
 
 
 def is_web_url(url: ColumnOrName) -> Column:

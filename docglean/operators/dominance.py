@@ -21,16 +21,12 @@ def higher_and_earlier(queries: DataFrame, points: DataFrame, keys: Sequence[str
     Ranks are integers from 0, and points also have a ``value``. Adds ``points`` (their number),
     ``earliest_time`` and ``highest_value`` to the ``queries``, which must be distinct.
     """
-    widths = lookup_table(points.groupBy(*keys).agg(F.expr("length(bin(max(rank))) AS _bits")))
-    asked = queries.join(widths, list(keys), "left").selectExpr(
-        *queries.columns, "true AS _is_query", f"explode_outer({_cells('_bits', 0)}) AS _cell"
+    tops = lookup_table(points.groupBy(*keys).agg(F.max("rank").alias("_top")))
+    asked = queries.join(tops, list(keys), "left").selectExpr(
+        *queries.columns, "true AS _is_query", f"explode_outer({_cells(0, '_top')}) AS _cell"
     )
     placed = points.selectExpr(
-        *keys,
-        "time",
-        "value",
-        "false AS _is_query",
-        f"explode({_cells('length(bin(rank))', 1)}) AS _cell",
+        *keys, "time", "value", "false AS _is_query", f"explode({_cells(1, 'rank')}) AS _cell"
     )
     is_point = ~F.col("_is_query")
     met = in_order(
@@ -52,7 +48,11 @@ def higher_and_earlier(queries: DataFrame, points: DataFrame, keys: Sequence[str
     )
 
 
-def _cells(bits: str, bit_value: int) -> str:
-    """For each bit of the rank with this value: the bits above it, then a 1, then zeros."""
-    chosen = f"filter(sequence(0, {bits} - 1), bit -> getbit(rank, bit) = {bit_value})"
-    return f"transform({chosen}, bit -> shiftleft(shiftright(rank, bit) | 1, bit))"
+def _cells(bit_value: int, top: str) -> str:
+    """A cell for each bit of the rank that has this value, leaving out cells beyond ``top``.
+
+    A cell is named by its lowest rank: the bits above that bit, then a 1, then zeros.
+    """
+    bits = f"filter(sequence(0, length(bin({top})) - 1), bit -> getbit(rank, bit) = {bit_value})"
+    cells = f"transform({bits}, bit -> shiftleft(shiftright(rank, bit) | 1, bit))"
+    return f"filter({cells}, cell -> cell <= {top})"

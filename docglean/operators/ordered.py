@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docglean.functions import ColumnOrName, as_column
-from docglean.scratch import checkpoint
+from docglean.scratch import measured_checkpoint
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -30,8 +30,8 @@ class Measure:
     """
 
     summarize: Callable[[Column], Column]
-    carry: Callable[[Column, WindowSpec], Column]
-    finish: Callable[[Column, WindowSpec], Column]
+    carry: Callable[[ColumnOrName, WindowSpec], Column]
+    finish: Callable[[ColumnOrName, WindowSpec], Column]
 
 
 def position(start: int = 0) -> Measure:
@@ -106,30 +106,38 @@ class OrderedGroups:
     """Rows grouped by ``keys``, in ascending ``order``, and cut into balanced blocks."""
 
     blocked: DataFrame
+    blocks: int
     keys: Sequence[str]
     order: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Cut ``rows`` into blocks. ``order`` should leave no ties within a group.
+        """Cut ``rows`` into blocks. Rows that tie in ``order`` come in no particular order.
 
         The boundaries come from a sample, so a checkpoint fixes them for every later reader and
-        every retried task.
+        every retried task. Sampling runs the last stage of ``rows`` once more.
         """
-        ranged = rows.repartitionByRange(*keys, *order)
-        return cls(checkpoint(ranged.withColumn("_block", F.spark_partition_id())), keys, order)
+        ranged = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+        blocked, last_block = measured_checkpoint(ranged, F.max("_block"))
+        return cls(blocked, (last_block or 0) + 1, keys, order)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with everything that has been measured."""
         return self.blocked.drop("_block")
 
-    def where(self, condition: ColumnOrName) -> "OrderedGroups":
-        """Keep some rows, to measure again among those only."""
-        return replace(self, blocked=self.blocked.where(condition))
-
     def measure(self, **measures: Measure) -> "OrderedGroups":
-        """Add a column for each measure."""
+        """Add a column for each measure. A later call can build on these columns."""
+        in_block = Window.partitionBy("_block", *self.keys).orderBy(*self.order)
+        measured = self._with_carried(measures).select(
+            *self.blocked.columns,
+            *(each.finish(f"_{name}", in_block).alias(name) for name, each in measures.items()),
+        )
+        return replace(self, blocked=measured)
+
+    def _with_carried(self, measures: dict[str, Measure]) -> DataFrame:
+        if self.blocks == 1:
+            return self.blocked.selectExpr("*", *(f"NULL AS _{name}" for name in measures))
         sort_key = F.struct(*self.order)
         summaries = self.blocked.groupBy("_block", *self.keys).agg(
             *(each.summarize(sort_key).alias(f"_{name}") for name, each in measures.items())
@@ -144,17 +152,8 @@ class OrderedGroups:
         )
         # Only a block's first and last group can continue in another block, so at most two rows
         # per block are broadcast.
-        carried = F.broadcast(carried.where("_pieces > 1").drop("_pieces"))
-        in_block = Window.partitionBy("_block", *self.keys).orderBy(*self.order)
-        measured = (
-            self.blocked.select("*", piece)
-            .join(carried, "_piece", "left")
-            .withColumns(
-                {name: each.finish(f"_{name}", in_block) for name, each in measures.items()}
-            )
-            .drop("_piece", *(f"_{name}" for name in measures))
-        )
-        return replace(self, blocked=measured)
+        carried = F.broadcast(carried.where("_pieces > 1"))
+        return self.blocked.select("*", piece).join(carried, "_piece", "left")
 
 
 def in_order(

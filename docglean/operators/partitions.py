@@ -1,6 +1,7 @@
 """Dividing input among tasks and among loads."""
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,23 +9,26 @@ from pyspark.sql import functions as F
 _LAYOUT_COARSENESS = 16
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Hash a scan over all cores if it has fewer splits than that.
+def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
+    """Hash ``rows`` over all cores if their scan would leave most of the cores idle.
 
-    Text compresses well, so a file of a few splits can hold minutes of parsing. A large input
-    has enough splits and is never shuffled by this. Call it before any join or aggregate: counting
-    the partitions of those would run them.
+    Text compresses well, so a file of a few splits can hold minutes of parsing. A large input has
+    enough splits and is never shuffled by this. Pass the ``scan`` if ``rows`` is more than a scan,
+    because counting the partitions of a join or an aggregate would run it.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, *keys)
-
-
-def split_into_loads(log: DataFrame, id_column: str, loads: int) -> list[DataFrame]:
-    """Divide a whole log into ``loads`` of about equal size, to merge a backlog step by step."""
-    share = F.pmod(F.xxhash64(id_column), F.lit(loads))
-    return [log.where(share == load) for load in range(loads)]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows if 2 * splits > cores else rows.repartition(cores, *keys)
+
+
+def split_into_loads(log: DataFrame, time: str, loads: int) -> list[DataFrame]:
+    """Cut a whole log into periods with about as many rows each, to merge a backlog in steps."""
+    instant = F.unix_micros(time)
+    shares = [load / loads for load in range(loads)]
+    (starts,) = log.agg(F.percentile_approx(instant, shares)).first()
+    cuts = sorted(set((starts or [])[1:]))
+    periods = pairwise([-(2**63), *cuts, 2**63 - 1])
+    return [log.where((instant > after) & (instant <= until)) for after, until in periods]
 
 
 def repeatable_layout(rows: DataFrame, key: str, count: int) -> DataFrame:

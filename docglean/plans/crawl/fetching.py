@@ -1,17 +1,15 @@
-"""Making requests, seeing where they end, and queueing the ones that failed."""
+"""Where the recorded requests end, and which of them to try again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docglean.functions.text import body_size, body_text
-from docglean.functions.urls import drop_fragment, host_of
+from docglean.functions.urls import host_of
 from docglean.operators.keyed import last_per_key
 from docglean.operators.ordered import in_order, position
 from docglean.scratch import checkpoint, scratch_folder
-from docglean.sources.feeds import FEED_URL_TEMPLATE, feed_url
-from docglean.sources.http import Crawler
-from docglean.sources.store import StoredTable, publish
-from docglean.sources.tables import SCHEMAS, read_table
+from docglean.sources.store import publish
+from docglean.sources.tables import read_table
 from docglean.sources.web import LOG_ORDER, RecordedWeb, is_error
 
 
@@ -23,63 +21,6 @@ def entry_pages(products: DataFrame) -> DataFrame:
     return pages.where("url IS NOT NULL")
 
 
-def crawl_pages(addresses: DataFrame, crawler: Crawler, log_dir: str) -> DataFrame:
-    """Request each ``url`` once, append every response to ``page_responses``, and return them.
-
-    ``addresses`` also names the ``product_id`` that each is crawled for. It can be the entry pages,
-    the frontier or the retry queue.
-    """
-    once = addresses.groupBy(drop_fragment("url").alias("url"))
-    responses = crawler.request(once.agg(F.min("product_id").alias("product_id")))
-    return _append_to_log(responses, log_dir, "page_responses", ["product_id", "url"])
-
-
-def poll_feeds(repos: DataFrame, template: str, crawler: Crawler, log_dir: str) -> DataFrame:
-    """Request each repository's feed, append the answers to ``release_feeds``, and return them.
-
-    A renamed repository redirects; the answer at the end is logged under the address asked for.
-    """
-    addresses = repos.select("repo_id", feed_url(template).alias("url"))
-    hops = crawler.request(addresses).select(
-        "repo_id", "hop", "fetched_at", "status", "fetch_error", "content"
-    )
-    answers = last_per_key(hops, ["repo_id"], ["hop"]).join(addresses, "repo_id")
-    answers = answers.withColumn("body", F.when(F.isnotnull("content"), body_text("content")))
-    return _append_to_log(answers, log_dir, "release_feeds", ["repo_id"])
-
-
-def _append_to_log(rows: DataFrame, log_dir: str, name: str, key: list[str]) -> DataFrame:
-    """Number the rows on from the log's highest id, in the order of their ``key``, and add them."""
-    log = StoredTable(rows.sparkSession, f"{log_dir}/{name}", SCHEMAS[name])
-    id_column = log.schema.names[0]
-    (highest,) = log.read().agg(F.zeroifnull(F.max(id_column))).first()
-    keys = rows.select(F.lit(name).alias("log"), *key)
-    ids = in_order(keys, ["log"], key, **{id_column: position(start=highest + 1)}).drop("log")
-    numbered = rows.join(ids, key)
-    log.append(numbered)
-    return numbered
-
-
-def live_fetch(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    template: str = FEED_URL_TEMPLATE,
-    crawler: Crawler = Crawler(),
-) -> DataFrame:
-    """Request every entry page and release feed from the real sites, and log the responses.
-
-    Returns a row per logged response, without its body.
-    """
-    log_dir = output_dir or scratch_folder(spark, "crawl")
-    pages = crawl_pages(entry_pages(read_table(spark, data_dir, "products")), crawler, log_dir)
-    feeds = poll_feeds(read_table(spark, data_dir, "repos"), template, crawler, log_dir)
-    answer = ["url", "fetched_at", "status", "bigint(length(content)) AS size_bytes", "fetch_error"]
-    return pages.selectExpr("'page' AS kind", "response_id AS log_id", *answer).union(
-        feeds.selectExpr("'feed' AS kind", "feed_id AS log_id", *answer)
-    )
-
-
 def fetch_all(web: RecordedWeb, output_dir: str) -> DataFrame:
     """The outcome of every recorded address, with the size of the page if there is one.
 
@@ -101,7 +42,7 @@ def page_fetch(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def queue_retries(responses: DataFrame) -> DataFrame:
-    """The addresses whose latest response is an error, queued per host with the freshest first."""
+    """The addresses whose latest response is an error, queued per host with the fewest failures first."""
     attempts = responses.select(
         "url",
         F.struct(*LOG_ORDER).alias("attempt"),

@@ -38,19 +38,21 @@ def menu_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_links(web: RecordedWeb) -> DataFrame:
-    """``source_url`` and ``target_url`` of every anchor on a live page, unless its host is malformed."""
+    """The ``target_url`` of every anchor on a live page, with that page's url and response id.
+
+    Links with a malformed host are left out.
+    """
     anchors = web.scrape_live_pages(hrefs=page_hrefs("content")).selectExpr(
-        "url AS source_url", "explode(hrefs) AS href"
+        "url AS source_url", "response_id AS source_id", "explode(hrefs) AS href"
     )
     target = evaluated_once(resolve_url("source_url", "href")).alias("target_url")
-    return anchors.select("source_url", target).where("target_url IS NOT NULL")
+    return anchors.select("source_url", "source_id", target).where("target_url IS NOT NULL")
 
 
-def link_graph(web: RecordedWeb) -> DataFrame:
-    """The distinct ``source`` and ``target`` of links between live pages, after redirects."""
+def working_links(web: RecordedWeb) -> DataFrame:
+    """The links that lead to another live page, with its ``final_url`` and ``response_id``."""
     followed = route_failures(web.fetch(page_links(web), "target_url"), "drop")
-    edges = followed.selectExpr("source_url AS source", "final_url AS target")
-    return edges.where("source != target").distinct()
+    return followed.where("source_id != response_id")
 
 
 def find_broken_links(web: RecordedWeb) -> DataFrame:
@@ -91,7 +93,8 @@ def crawl_frontier(spark: SparkSession, data_dir: str, output_dir: str | None =
 def click_depths(products: DataFrame, web: RecordedWeb) -> DataFrame:
     """Each live page's fewest clicks from an entry page; null if no links lead to it."""
     entries = route_failures(web.fetch(entry_pages(products)), "drop")
-    reached = breadth_first(link_graph(web), entries.selectExpr("final_url AS node"))
+    edges = working_links(web).selectExpr("source_url AS source", "final_url AS target")
+    reached = breadth_first(edges.distinct(), entries.selectExpr("final_url AS node"))
     reached = reached.selectExpr("node AS url", "depth", "parent AS parent_url")
     return web.live_pages.select("url").join(reached, "url", "left")
 
@@ -103,15 +106,17 @@ def crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_pages(web: RecordedWeb) -> DataFrame:
     """Each live page's links in and out, and its PageRank scaled to a mean of 1."""
-    edges = checkpoint(link_graph(web))
-    scores = page_rank(web.live_pages.selectExpr("url AS node"), edges)
+    # The loop shuffles each page's response id, which is far smaller than its address.
+    pages = web.live_pages.withColumnRenamed("response_id", "node")
+    edges = working_links(web).selectExpr("source_id AS source", "response_id AS target")
+    edges = checkpoint(edges.distinct())
     degrees = (
         edges.selectExpr("stack(2, target, true, source, false) AS (node, inward)")
         .groupBy("node")
         .agg(F.expr("count_if(inward) AS in_links"), F.expr("count_if(NOT inward) AS out_links"))
     )
-    pages = scores.join(degrees, "node", "left").fillna(0, ["in_links", "out_links"])
-    return pages.selectExpr("node AS url", "in_links", "out_links", "score")
+    counted = pages.join(degrees, "node", "left").fillna(0, ["in_links", "out_links"])
+    return counted.join(page_rank(pages, edges), "node").drop("node")
 
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docglean.operators.joins import salted_join
 from docglean.operators.similarity import SimilarSets
 from docglean.scratch import checkpoint
-from docglean.sources.manifests import VARIANT_KEY, read_pins
+from docglean.sources.manifests import VARIANT_KEY, pins_of, read_latest_manifests
 
 MIN_SIMILARITY = Fraction(4, 5)
 
@@ -30,7 +30,7 @@ def similar_runtimes(
     spark: SparkSession, data_dir: str, threshold: Fraction = MIN_SIMILARITY
 ) -> DataFrame:
     """Find the pairs of runtime variants that ship nearly the same library versions."""
-    return similar_variants(read_pins(spark, data_dir), threshold)
+    return similar_variants(pins_of(read_latest_manifests(spark, data_dir)), threshold)
 
 
 def variant_families(pins: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
@@ -51,4 +51,4 @@ def runtime_families(
     spark: SparkSession, data_dir: str, threshold: Fraction = MIN_SIMILARITY
 ) -> DataFrame:
     """Group the runtime variants that chains of nearly equal library sets join."""
-    return variant_families(read_pins(spark, data_dir), threshold)
+    return variant_families(pins_of(read_latest_manifests(spark, data_dir)), threshold)

@@ -1,6 +1,7 @@
 """A dated history of the library versions in each runtime, kept up to date load by load."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docglean.operators.joins import lookup_table
 from docglean.operators.keyed import align, last_per_key
@@ -9,34 +10,40 @@ from docglean.operators.partitions import split_into_loads
 from docglean.operators.reshape import flatten_sections
 from docglean.scratch import checkpoint, scratch_folder
 from docglean.sources.manifests import RUNTIME_KEY, read_manifests
-from docglean.sources.store import StoredTable
+from docglean.sources.store import KeyedTable
 from docglean.sources.tables import SCHEMAS
 
 CAPTURE_KEY = (*RUNTIME_KEY, "captured_at")
 LIBRARY_KEY = (*RUNTIME_KEY, "section", "library")
+PERIOD_KEY = (*LIBRARY_KEY, "valid_from")
 HISTORY_SCHEMA = """
     product_id bigint, runtime string, section string, library string, valid_from timestamp,
     version string, valid_to timestamp"""
 
 
-def version_periods(captures: DataFrame) -> DataFrame:
-    """The periods in which a library kept one version, from one manifest per runtime and time.
+def listings(captures: DataFrame) -> DataFrame:
+    """The usable entries of the manifests, each valid until its runtime's next manifest.
 
-    Each manifest is compared with its runtime's next one, and only the differences are put in
-    order: a period runs from one difference to the next.
+    ``captures`` holds one manifest per runtime and time.
     """
-    times = captures.select(*CAPTURE_KEY)
-    times = in_order(times, RUNTIME_KEY, ["captured_at"], next_at=following("captured_at"))
-    entries = flatten_sections(checkpoint(captures.join(times, list(CAPTURE_KEY))))
-    entries = entries.where("section != '' AND library != '' AND version != ''")
-    changes = align(
-        [*LIBRARY_KEY, "valid_from"],
-        ["section_pos", "entry_pos"],
-        "version",
-        version=entries.withColumnRenamed("captured_at", "valid_from"),
-        before=entries.where("next_at IS NOT NULL").withColumnRenamed("next_at", "valid_from"),
+    dated = in_order(captures, RUNTIME_KEY, ["captured_at"], valid_to=following("captured_at"))
+    entries = flatten_sections(dated).where("section != '' AND library != '' AND version != ''")
+    return entries.selectExpr(
+        *LIBRARY_KEY, "captured_at AS valid_from", "version", "valid_to", "section_pos", "entry_pos"
     )
-    changes = checkpoint(changes.where("version IS DISTINCT FROM before").drop("before"))
+
+
+def version_periods(listed: DataFrame) -> DataFrame:
+    """Join back-to-back listings of one version into periods. A manifest's first listing counts.
+
+    Listings that end at some time are set against those that begin then, and only the differences
+    are put in order: a period runs from one difference to the next.
+    """
+    ending = listed.where("valid_to IS NOT NULL").withColumn("valid_from", F.col("valid_to"))
+    versions = align(
+        PERIOD_KEY, ["section_pos", "entry_pos"], "version", version=listed, before=ending
+    )
+    changes = versions.where("version IS DISTINCT FROM before").drop("before")
     periods = in_order(changes, LIBRARY_KEY, ["valid_from"], valid_to=following("valid_from"))
     return periods.where("version IS NOT NULL")
 
@@ -45,17 +52,16 @@ class VersionHistory:
     """The tables ``history`` and ``captures`` under one folder.
 
     The periods alone cannot tell where a late manifest's successor begins, so the manifests are
-    kept too. A load rebuilds the runtimes that it touches and writes the periods that differ, which
-    makes the outcome independent of the order of the loads and of repeats.
+    kept too. A load rebuilds each runtime from the time of its earliest manifest in the load, and
+    writes the periods that differ. The order of the loads and repeats therefore change nothing,
+    and a load that comes on time never looks at older history.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._captures = StoredTable(
+        self._captures = KeyedTable(
             spark, f"{folder}/captures", SCHEMAS["runtime_manifests"], CAPTURE_KEY
         )
-        self._history = StoredTable(
-            spark, f"{folder}/history", HISTORY_SCHEMA, [*LIBRARY_KEY, "valid_from"]
-        )
+        self._history = KeyedTable(spark, f"{folder}/history", HISTORY_SCHEMA, PERIOD_KEY)
 
     def read(self) -> DataFrame:
         """The stored periods. ``valid_to`` is null for those that still last."""
@@ -65,9 +71,16 @@ class VersionHistory:
         """Apply a load of manifests. Of those captured at the same time, the highest id counts."""
         newest = last_per_key(manifests, CAPTURE_KEY, ["manifest_id"])
         self._captures.merge(self._captures.later_than_stored(newest, ["manifest_id"]))
-        touched = lookup_table(manifests.select(*RUNTIME_KEY).distinct())
-        periods = version_periods(self._captures.read_matching(touched))
-        self._history.replace_matching(touched, periods)
+
+        runtime = list(RUNTIME_KEY)
+        touched = lookup_table(manifests.groupBy(runtime).agg(F.min("captured_at").alias("since")))
+        captures = self._captures.read().join(touched, runtime).where("captured_at >= since")
+        affected = self.read().join(touched, runtime).where("valid_to IS NULL OR valid_to >= since")
+        begun = affected.where("valid_from < since").selectExpr(
+            *PERIOD_KEY, "version", "since AS valid_to"
+        )
+        listed = listings(captures).unionByName(begun, allowMissingColumns=True)
+        self._history.replace_part(affected, version_periods(listed))
 
 
 def manifest_version_history(
@@ -75,6 +88,6 @@ def manifest_version_history(
 ) -> DataFrame:
     """Merge the manifests into a history of which library version each runtime had, and when."""
     history = VersionHistory(spark, output_dir or scratch_folder(spark, "version-history"))
-    for load in split_into_loads(read_manifests(spark, data_dir), "manifest_id", loads):
+    for load in split_into_loads(read_manifests(spark, data_dir), "captured_at", loads):
         history.merge(load)
     return history.read()

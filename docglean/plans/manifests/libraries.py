@@ -8,7 +8,7 @@ from docglean.functions.versions import number_key
 from docglean.operators.joins import lookup_table
 from docglean.operators.reshape import flatten_sections
 from docglean.scratch import checkpoint, measured_checkpoint
-from docglean.sources.manifests import all_entries, read_manifests, read_pins
+from docglean.sources.manifests import pins_of, read_entries, read_latest_manifests, read_manifests
 
 
 def version_spread(pins: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def version_spread(pins: DataFrame) -> DataFrame:
 
 def library_version_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how widely each library ships, and how scattered its versions are."""
-    return version_spread(read_pins(spark, data_dir))
+    return version_spread(pins_of(read_latest_manifests(spark, data_dir)))
 
 
 def name_spellings(manifests: DataFrame) -> DataFrame:
@@ -74,18 +74,18 @@ def library_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_spellings(read_manifests(spark, data_dir))
 
 
-def common_versions(manifests: DataFrame, one_in: int) -> DataFrame:
+def common_versions(entries: DataFrame, one_in: int) -> DataFrame:
     """The library versions that make up at least one in ``one_in`` of all entries.
 
     There are far fewer distinct versions than entries, so counting in each task before the shuffle
     costs no more than a sketch would, and the counts are exact.
     """
-    entries = all_entries(manifests).where("library != '' AND version != ''")
-    counts = entries.groupBy("library", "version").agg(F.count("*").alias("entries"))
+    named = entries.where("library != '' AND version != ''")
+    counts = named.groupBy("library", "version").agg(F.count("*").alias("entries"))
     counts, total = measured_checkpoint(counts, F.sum("entries"))
     return counts.where(F.col("entries") * one_in >= total)
 
 
 def approx_common_versions(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
     """Find the library versions that the manifests list most often."""
-    return common_versions(read_manifests(spark, data_dir), one_in)
+    return common_versions(read_entries(spark, data_dir), one_in)

@@ -6,30 +6,39 @@ from pyspark.sql import functions as F
 from docglean.functions.versions import number_key
 from docglean.operators.joins import lookup_table
 from docglean.scratch import checkpoint
-from docglean.sources.manifests import VARIANT_KEY, read_pins, variant_tracks
+from docglean.sources.manifests import VARIANT_KEY, pins_of, read_latest_manifests, variant_tracks
 
 
-def on_tracks(pins: DataFrame) -> DataFrame:
+def pins_on_tracks(latest: DataFrame) -> DataFrame:
     """The pins with the track of their variant, and its place and neighbours there."""
-    pins = checkpoint(pins)
-    return pins.join(lookup_table(variant_tracks(pins)), list(VARIANT_KEY))
+    latest = checkpoint(latest)
+    return pins_of(latest).join(lookup_table(variant_tracks(latest)), list(VARIANT_KEY))
 
 
-def upgrade_steps(pins: DataFrame) -> DataFrame:
-    """The libraries whose pin differs between a variant and the next one on its track."""
-    pins = on_tracks(pins)
-    step = ["product_id", "to_variant", "library", "from_variant"]
-    old = pins.where("next_variant IS NOT NULL").select(
-        "product_id", "next_variant", "library", "variant", "version"
+def upgrade_steps(latest: DataFrame) -> DataFrame:
+    """The libraries whose pin differs between a variant and the next one on its track.
+
+    Each pin reports the step into its variant, and the step out of it if the library is dropped.
+    """
+    along = Window.partitionBy("product_id", "track", "library").orderBy("track_pos")
+    follows_on = F.lag("track_pos").over(along) == F.col("track_pos") - 1
+    goes_on = F.lead("track_pos").over(along).eqNullSafe(F.col("track_pos") + 1)
+    pins = pins_on_tracks(latest).withColumns(
+        {"before": F.when(follows_on, F.lag("version").over(along)), "goes_on": goes_on}
+    )
+    steps = pins.selectExpr(
+        "product_id",
+        """stack(2,
+            variant, library, previous_variant, before, version,
+            if(goes_on, NULL, next_variant), library, variant, version, NULL
+        ) AS (to_variant, library, from_variant, old_version, new_version)""",
     )
-    new = pins.where("previous_variant IS NOT NULL").select(
-        "product_id", "variant", "library", "previous_variant", "version"
+    return steps.dropna(subset=["from_variant", "to_variant"]).where(
+        "old_version IS DISTINCT FROM new_version"
     )
-    both = old.toDF(*step, "old_version").join(new.toDF(*step, "new_version"), step, "full")
-    return both.where("old_version IS DISTINCT FROM new_version")
 
 
-def upgrade_changes(pins: DataFrame) -> DataFrame:
+def upgrade_changes(latest: DataFrame) -> DataFrame:
     """The rows of :func:`upgrade_steps` with their ``change_kind``."""
     old, new = number_key("old_version"), number_key("new_version")
     change_kind = (
@@ -39,21 +48,21 @@ def upgrade_changes(pins: DataFrame) -> DataFrame:
         .when(new < old, "downgraded")
         .otherwise("changed")
     )
-    return upgrade_steps(pins).withColumn("change_kind", change_kind)
+    return upgrade_steps(latest).withColumn("change_kind", change_kind)
 
 
 def runtime_upgrade_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what changes in the libraries when a user moves from one runtime to the next."""
-    return upgrade_changes(read_pins(spark, data_dir))
+    return upgrade_changes(read_latest_manifests(spark, data_dir))
 
 
-def version_spans(pins: DataFrame) -> DataFrame:
+def version_spans(latest: DataFrame) -> DataFrame:
     """Each longest run of consecutive variants that pin a library at one version."""
     same_pin = ["product_id", "track", "library", "version"]
     # Within a run, the place on the track and the row number rise together.
     run = F.col("track_pos") - F.row_number().over(Window.partitionBy(same_pin).orderBy("track_pos"))
     spans = (
-        on_tracks(pins)
+        pins_on_tracks(latest)
         .withColumn("run", run)
         .groupBy(*same_pin, "run")
         .agg(
@@ -77,10 +86,10 @@ def version_spans(pins: DataFrame) -> DataFrame:
 
 def library_version_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each library version, find the unbroken stretch of runtimes that ships it."""
-    return version_spans(read_pins(spark, data_dir))
+    return version_spans(read_latest_manifests(spark, data_dir))
 
 
-def safe_targets(pins: DataFrame) -> DataFrame:
+def safe_targets(latest: DataFrame) -> DataFrame:
     """For each variant, the later ones that have all its libraries at no lower a version.
 
     Variants are not compared in pairs. Sets of variants are bitmaps over the track, in words of 64
@@ -88,7 +97,7 @@ def safe_targets(pins: DataFrame) -> DataFrame:
     each pin, and an AND over a variant's pins gives those that satisfy them all.
     """
     words = (
-        on_tracks(pins)
+        pins_on_tracks(latest)
         .withColumn("number", number_key("version"))
         .selectExpr("*", "explode(sequence(track_pos div 64, (track_length - 1) div 64)) AS word")
         .selectExpr("*", "if(word = track_pos div 64, shiftleft(1L, track_pos % 64), 0) AS own_bit")
@@ -121,4 +130,4 @@ def safe_targets(pins: DataFrame) -> DataFrame:
 
 def safe_upgrade_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each runtime, find the newest later one that loses and downgrades none of its libraries."""
-    return safe_targets(read_pins(spark, data_dir))
+    return safe_targets(read_latest_manifests(spark, data_dir))

@@ -9,10 +9,11 @@ from docglean.operators.dominance import higher_and_earlier
 from docglean.operators.joins import lookup_table
 from docglean.operators.keyed import first_per_key
 from docglean.operators.ordered import in_order, running_sum
+from docglean.operators.reshape import flatten_sections
 from docglean.plans.manifests.upgrades import upgrade_steps
 from docglean.scratch import checkpoint
 from docglean.sources.feeds import dated_releases, known_releases, read_feeds
-from docglean.sources.manifests import PIN_KEY, all_entries, read_manifests, read_pins
+from docglean.sources.manifests import PIN_KEY, pins_of, read_latest_manifests, read_manifests
 from docglean.sources.tables import read_table
 
 
@@ -22,38 +23,37 @@ def upstreams(repos: DataFrame) -> DataFrame:
     return lookup_table(publishers.groupBy("library").agg(F.min("repo_id").alias("repo_id")))
 
 
-def rank_by_number(releases: DataFrame, numbers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Put final releases and shipped ``number``s on one scale per repository.
+def rank_by_number(releases: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Put final releases and shipped ``version``s on one scale per repository.
 
     Gives the final releases with a ``rank`` from 1 in order of their numbers, and the distinct
-    ``numbers`` with the rank of the last release that is not above them, or 0. A range of versions
-    is then a range of ranks, which needs no inequality join.
+    ``versions`` that have a number with the rank of the last release that is not above them, or 0.
+    A range of versions is then a range of ranks, which needs no inequality join.
     """
-    finals = releases.where(is_final("tag")).select(
-        "repo_id", number_key("tag").alias("number"), "tag", "published_at"
+    finals = releases.where(is_final("tag")).select("repo_id", "tag", "published_at")
+    shipped = versions.select("repo_id", "version").distinct()
+    numbered = finals.unionByName(shipped, allowMissingColumns=True).withColumn(
+        "number", number_key(F.coalesce("tag", "version"))
     )
-    shipped = numbers.select("repo_id", "number").distinct()
-    merged = finals.unionByName(shipped, allowMissingColumns=True)
+    # Releases have no version, so they sort before the shipped versions of the same number.
     ranked = in_order(
-        merged.withColumn("is_shipped", F.isnull("tag")),
+        checkpoint(numbered).where("number IS NOT NULL"),
         ["repo_id"],
-        ["number", "is_shipped", "tag"],
-        rank=running_sum(F.expr("int(NOT is_shipped)")),
+        ["number", "version", "tag"],
+        rank=running_sum(F.expr("int(tag IS NOT NULL)")),
     )
-    ranked = checkpoint(ranked)
     return (
-        ranked.where("NOT is_shipped").drop("is_shipped"),
-        ranked.where("is_shipped").select("repo_id", "number", "rank"),
+        ranked.where("tag IS NOT NULL").drop("version"),
+        lookup_table(ranked.where("tag IS NULL").select("repo_id", "version", "rank")),
     )
 
 
-def upstream_lag(pins: DataFrame, repos: DataFrame, releases: DataFrame) -> DataFrame:
-    """For each pin, the higher final ``releases`` that were out at its ``captured_at``."""
-    pins = pins.join(upstreams(repos), "library").withColumn("number", number_key("version"))
-    pins = checkpoint(pins).where("number IS NOT NULL")
+def upstream_lag(latest: DataFrame, repos: DataFrame, releases: DataFrame) -> DataFrame:
+    """For each pin, the higher final ``releases`` that were out when its manifest was captured."""
+    pins = checkpoint(pins_of(latest, "captured_at").join(upstreams(repos), "library"))
     finals, shipped = rank_by_number(releases, pins)
     lag = higher_and_earlier(
-        pins.join(shipped, ["repo_id", "number"]).selectExpr(
+        pins.join(shipped, ["repo_id", "version"]).selectExpr(
             *PIN_KEY, "version", "repo_id", "rank", "captured_at AS time"
         ),
         finals.selectExpr(
@@ -74,24 +74,22 @@ def upstream_lag(pins: DataFrame, repos: DataFrame, releases: DataFrame) -> Data
 def library_upstream_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each shipped library was behind its repository when it was captured."""
     return upstream_lag(
-        read_pins(spark, data_dir, "captured_at"),
+        read_latest_manifests(spark, data_dir),
         read_table(spark, data_dir, "repos"),
         dated_releases(read_feeds(spark, data_dir)),
     )
 
 
-def changelogs_of_steps(pins: DataFrame, repos: DataFrame, releases: DataFrame) -> DataFrame:
+def changelogs_of_steps(latest: DataFrame, repos: DataFrame, releases: DataFrame) -> DataFrame:
     """The final ``releases`` above the old version and up to the new one, for each upgrade step."""
     releases = checkpoint(releases.where(is_final("tag")))
-    steps = upgrade_steps(pins).join(upstreams(repos), "library")
-    steps = steps.withColumns({"old": number_key("old_version"), "new": number_key("new_version")})
-    steps = checkpoint(steps).where("new > old")
-    ends = steps.selectExpr("repo_id", "explode(array(old, new)) AS number")
+    steps = checkpoint(upgrade_steps(latest).dropna().join(upstreams(repos), "library"))
+    ends = steps.selectExpr("repo_id", "explode(array(old_version, new_version)) AS version")
     finals, shipped = rank_by_number(releases, ends)
     changelogs = finals.select("repo_id", "tag", "rank").join(releases, ["repo_id", "tag"])
     return (
-        steps.join(shipped.toDF("repo_id", "old", "old_rank"), ["repo_id", "old"])
-        .join(shipped.toDF("repo_id", "new", "new_rank"), ["repo_id", "new"])
+        steps.join(shipped.toDF("repo_id", "old_version", "old_rank"), ["repo_id", "old_version"])
+        .join(shipped.toDF("repo_id", "new_version", "new_rank"), ["repo_id", "new_version"])
         .where("new_rank > old_rank")
         .selectExpr("*", "explode(sequence(old_rank + 1, new_rank)) AS rank")
         .join(changelogs, ["repo_id", "rank"])
@@ -104,7 +102,7 @@ def changelogs_of_steps(pins: DataFrame, repos: DataFrame, releases: DataFrame)
 def upgrade_changelogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the upstream changelogs that a user takes in by moving to the next runtime."""
     return changelogs_of_steps(
-        read_pins(spark, data_dir),
+        read_latest_manifests(spark, data_dir),
         read_table(spark, data_dir, "repos"),
         known_releases(read_feeds(spark, data_dir, changelogs=True)),
     )
@@ -116,7 +114,7 @@ def adoption_delays(manifests: DataFrame, repos: DataFrame, releases: DataFrame)
     A version matches the dated release with the same tag, or else the one tagged ``v`` plus it.
     """
     shipped = (
-        all_entries(manifests)
+        flatten_sections(manifests)
         .groupBy("product_id", "library", "version")
         .agg(F.min("captured_at").alias("first_shipped_at"))
     )

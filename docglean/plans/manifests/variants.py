@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docglean.operators.joins import lookup_table
 from docglean.operators.reshape import flatten_sections, pivot_versions
 from docglean.scratch import checkpoint
 from docglean.sources.manifests import (
     ENTRY_ORDER,
     PIN_KEY,
-    all_entries,
     candidates,
-    latest_manifests,
-    read_manifests,
+    read_entries,
+    read_latest_manifests,
 )
 
 DEFAULT_VARIANTS = ("9.3lts", "9.3lts-ml", "9.3lts-ml-gpu", "10.0", "10.0-ml", "10.0-ml-gpu")
@@ -22,7 +22,7 @@ DEFAULT_VARIANTS = ("9.3lts", "9.3lts-ml", "9.3lts-ml-gpu", "10.0", "10.0-ml", "
 
 def manifest_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every manifest into one row per library, labelled with its variant."""
-    return all_entries(read_manifests(spark, data_dir)).select(
+    return read_entries(spark, data_dir).select(
         "manifest_id",
         "section_pos",
         "entry_pos",
@@ -51,7 +51,7 @@ def preview(latest: DataFrame, rows: int) -> DataFrame:
 
 def inventory_preview(spark: SparkSession, data_dir: str, rows: int = 3) -> DataFrame:
     """Show the top of each product's sorted inventory, where null and empty labels surface."""
-    return preview(latest_manifests(read_manifests(spark, data_dir)), rows)
+    return preview(read_latest_manifests(spark, data_dir), rows)
 
 
 def compare_variants(latest: DataFrame, variants: Sequence[str]) -> DataFrame:
@@ -65,7 +65,7 @@ def chosen_variants_matrix(
     spark: SparkSession, data_dir: str, variants: Sequence[str] = DEFAULT_VARIANTS
 ) -> DataFrame:
     """Compare library versions across a chosen list of variants, with a column for each."""
-    return compare_variants(latest_manifests(read_manifests(spark, data_dir)), variants)
+    return compare_variants(read_latest_manifests(spark, data_dir), variants)
 
 
 def gpu_differences(latest: DataFrame) -> DataFrame:
@@ -94,17 +94,18 @@ def gpu_differences(latest: DataFrame) -> DataFrame:
 
 def cpu_gpu_library_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the GPU variant of a runtime differs from its CPU variant."""
-    return gpu_differences(latest_manifests(read_manifests(spark, data_dir)))
+    return gpu_differences(read_latest_manifests(spark, data_dir))
 
 
 def conflicts(latest: DataFrame) -> DataFrame:
     """The matrix cells whose candidates name more than one version."""
-    entries = candidates(latest)
+    entries = candidates(checkpoint(latest))
     # Few cells are in dispute, so lists of versions are gathered for those only.
     disputed = entries.groupBy(*PIN_KEY).agg(F.expr("min(version) != max(version) AS disputed"))
+    disputed = lookup_table(disputed.where("disputed").select(*PIN_KEY))
     pinned = F.min_by("version", F.struct(*ENTRY_ORDER))
     return (
-        entries.join(disputed.where("disputed"), list(PIN_KEY), "left_semi")
+        entries.join(disputed, list(PIN_KEY), "left_semi")
         .groupBy(*PIN_KEY)
         .agg(
             F.count("*").alias("candidates"),
@@ -117,4 +118,4 @@ def conflicts(latest: DataFrame) -> DataFrame:
 
 def variant_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find cells that hide a disagreement: runtimes that share a label, or a repeated library."""
-    return conflicts(latest_manifests(read_manifests(spark, data_dir)))
+    return conflicts(read_latest_manifests(spark, data_dir))

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from docglean.sources.store import VersionedFolder, publish, side_by_side
 from docglean.sources.tables import read_table
 
 FOLDS = 5
-HASHED_WORDS = 2**14
 
 
 class NoteClassifier:
@@ -31,8 +30,8 @@ class NoteClassifier:
         stages = [
             StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
             RegexTokenizer(inputCol="note", outputCol="words", pattern=WORD_PATTERN, gaps=False),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
-            NaiveBayes(smoothing=0.1),
+            CountVectorizer(inputCol="words", outputCol="features", binary=True),
+            NaiveBayes(smoothing=0.5),
         ]
         return cls(Pipeline(stages=stages).fit(labelled.select("note", "category")))
 
@@ -55,7 +54,7 @@ class NoteClassifier:
         return self._model.transform(notes).select(
             "row.*",
             F.get(categories, F.col("prediction").cast("int")).alias("predicted"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
+            F.round(F.array_max(vector_to_array("probability")), 9).alias("confidence"),
         )
 
 

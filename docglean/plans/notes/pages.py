@@ -11,7 +11,7 @@ from docglean.functions.urls import resolve_url
 from docglean.operators.keyed import collect_ordered, last_value_first_place
 from docglean.scratch import checkpoint, scratch_folder
 from docglean.sources.files import publish_documents
-from docglean.sources.store import StoredTable, publish, side_by_side
+from docglean.sources.store import KeyedTable, publish, side_by_side
 from docglean.sources.tables import read_table
 from docglean.sources.web import RecordedWeb, route_failures
 
@@ -27,7 +27,7 @@ class ReleaseIndexes(NamedTuple):
     links: DataFrame
 
 
-def scrape_indexes(products: DataFrame, web: RecordedWeb) -> ReleaseIndexes:
+def scrape_release_indexes(products: DataFrame, web: RecordedWeb) -> ReleaseIndexes:
     """Fetch each release index, resolve the links in its list of releases, and fetch those."""
     addresses = products.selectExpr("product_id", "title", "notes_scope", "notes_index_url AS url")
     fetched = web.fetch(addresses.where("url IS NOT NULL"))
@@ -68,13 +68,13 @@ def note_rows(pages: DataFrame) -> DataFrame:
 
 def scrape_notes(products: DataFrame, web: RecordedWeb) -> DataFrame:
     """The notes of all releases of the ``products``."""
-    return note_rows(note_pages(scrape_indexes(products, web).links, web))
+    return note_rows(note_pages(scrape_release_indexes(products, web).links, web))
 
 
 def release_index_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the links in each product's release index, and whether each can be fetched."""
     products, web = read_table(spark, data_dir, "products"), RecordedWeb.read(spark, data_dir)
-    links = scrape_indexes(products, web).links
+    links = scrape_release_indexes(products, web).links
     return links.select("product_id", "link_pos", "label", "href", "url", "outcome", "status")
 
 
@@ -83,7 +83,7 @@ def store_notes(products: DataFrame, web: RecordedWeb, output_dir: str) -> DataF
 
     A release without notes gets one row with the default note.
     """
-    pages = note_pages(scrape_indexes(products, web).links, web)
+    pages = note_pages(scrape_release_indexes(products, web).links, web)
     notes = pages.selectExpr("*", "posexplode_outer(notes) AS (note_pos, found)").select(
         "product_id",
         "release_pos",
@@ -94,8 +94,8 @@ def store_notes(products: DataFrame, web: RecordedWeb, output_dir: str) -> DataF
         F.coalesce("found.tight_text", F.lit(DEFAULT_NOTE)).alias("tight_note"),
         F.isnull("found").alias("is_default"),
     )
-    table = StoredTable(products.sparkSession, f"{output_dir}/release_notes", notes.schema, NOTE_KEY)
-    table.replace_matching(products.select("product_id"), notes)
+    table = KeyedTable(products.sparkSession, f"{output_dir}/release_notes", notes.schema, NOTE_KEY)
+    table.replace_part(table.read_matching(products.select("product_id")), notes)
     return table.read()
 
 
@@ -115,7 +115,7 @@ def publish_digests(
     Replaces ``digests``, which holds ``<product_id>.html`` for each product whose index could be
     fetched, and the table ``fetch_problems``. The other products get a row of nulls.
     """
-    indexes = scrape_indexes(products, web)
+    indexes = scrape_release_indexes(products, web)
     links = checkpoint(indexes.links)
     failed_links = links.where("outcome != 'ok'")
     release = render_release("label", "notes.tight_text", escape)

@@ -1,11 +1,13 @@
 """The themes of release notes and changelogs, and who works on which."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docglean.functions import evaluated_once
 from docglean.functions.text import words
 from docglean.operators.partitions import repeatable_layout
 from docglean.plans.notes.pages import scrape_notes
@@ -19,8 +21,6 @@ VOCABULARY_SIZE = 20_000
 WORDS_PER_TOPIC = 8
 SEED = 7
 _SOURCE = ("source_kind", "source_id")
-_SCHEMA = """
-    source_kind string, source_id bigint, topic int, top_words string, notes bigint, share double"""
 
 
 def all_notes(scraped: DataFrame, releases: DataFrame) -> DataFrame:
@@ -34,36 +34,50 @@ def discover_topics(notes: DataFrame, topics: int) -> DataFrame:
     """Fit a topic model to the ``notes``, and count each source's notes by their main topic.
 
     Gives the topic's ``top_words`` and its ``share`` of the source's notes. A text that many
-    releases repeat is one document to the model, so that boilerplate does not become a theme. Notes
-    that hold no word of the vocabulary are counted under a null topic.
+    releases repeat is one document to the model, so that boilerplate does not become a theme.
     """
     stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-    terms = F.filter(F.array_except(words("text"), stop_words), lambda word: word.rlike(r"\p{L}{2}"))
+    telling = F.array_except(words(F.coalesce("text", F.lit(""))), stop_words)
+    terms = F.filter(telling, lambda word: word.rlike(r"\p{L}{2}"))
     counts = checkpoint(notes.groupBy(*_SOURCE, terms.alias("terms")).count())
-    documents, count = measured_checkpoint(counts.select("terms").distinct(), F.count("*"))
-    frequent = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in frequent.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+    totals = (
+        counts.join(main_topics(counts.select("terms").distinct(), topics), "terms")
+        .groupBy(*_SOURCE, "topic", "top_words")
+        .agg(F.sum("count").alias("notes"))
+    )
+    # A source has at most one row per topic.
+    all_of_source = F.sum("notes").over(Window.partitionBy(*_SOURCE))
+    return totals.withColumn("share", F.col("notes") / all_of_source)
+
+
+def main_topics(documents: DataFrame, topics: int) -> DataFrame:
+    """Add the main ``topic`` and its ``top_words`` to distinct arrays of ``terms``, by LDA.
+
+    Both are null for a document with no word of the vocabulary, which is the most common terms.
+    """
+    documents, count = measured_checkpoint(documents, F.count("*"))
+    usage = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
+    vocabulary = [row.term for row in usage.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
     if not vocabulary:
-        return notes.sparkSession.createDataFrame([], _SCHEMA)
+        return documents.selectExpr("terms", "int(NULL) AS topic", "string(NULL) AS top_words")
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     vectors = checkpoint(vectorizer.transform(repeatable_layout(documents, "terms", count)))
-    model = LDA(k=topics, maxIter=20, subsamplingRate=0.2, learningOffset=4.0, seed=SEED).fit(vectors)
-    top_words = [
-        " ".join(vocabulary[term] for term in topic.termIndices)
-        for topic in model.describeTopics(WORDS_PER_TOPIC).take(topics)
-    ]
-    mixtures = model.transform(vectors).select(
-        "terms", vector_to_array("topicDistribution").alias("weights")
-    )
-    main_topics = checkpoint(mixtures).selectExpr(
-        "terms", "int(array_position(weights, nullif(array_max(weights), 0)) - 1) AS topic"
-    )
-    totals = counts.join(main_topics, "terms").groupBy(*_SOURCE, "topic").agg(
-        F.get(F.lit(top_words), "topic").alias("top_words"), F.sum("count").alias("notes")
-    )
-    # A source has at most one row per topic.
-    return totals.withColumn("share", F.col("notes") / F.sum("notes").over(Window.partitionBy(*_SOURCE)))
+    lda = LDA(k=topics, maxIter=20, subsamplingRate=0.2, learningOffset=4.0, seed=SEED)
+    model = lda.fit(vectors)
+    weights = evaluated_once(vector_to_array("topicDistribution")).alias("weights")
+    topic = F.expr("int(array_position(weights, nullif(array_max(weights), 0)) - 1)")
+    names = F.lit(_topic_names(model.topicsMatrix().toArray(), vocabulary))
+    mixtures = model.transform(vectors).select("terms", weights)
+    return mixtures.select("terms", topic.alias("topic"), F.get(names, topic).alias("top_words"))
+
+
+def _topic_names(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each topic, the words that are both common in it and rarer in the others."""
+    within = weights / weights.sum(axis=0)
+    telling = within * np.log(within / within.mean(axis=1, keepdims=True))
+    best = np.argsort(-telling, axis=0, kind="stable")[:WORDS_PER_TOPIC]
+    return [" ".join(vocabulary[term] for term in terms) for terms in best.T]
 
 
 def release_note_topics(spark: SparkSession, data_dir: str, topics: int = 12) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from docglean.functions import evaluated_once
 from docglean.functions.instants import day_gap
-from docglean.operators.keyed import align
-from docglean.operators.ordered import following, in_order, previous
+from docglean.operators.joins import lookup_table
+from docglean.operators.keyed import last_per_key
+from docglean.operators.ordered import in_order, previous
 from docglean.scratch import checkpoint, scratch_folder
 from docglean.sources.feeds import LOG_ORDER, dated_items, feed_items, read_feeds, rejected_feeds
 from docglean.sources.store import publish
@@ -38,32 +39,22 @@ def feed_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
 def changes_between_polls(parsed: DataFrame) -> DataFrame:
     """The tags that were added, redated, edited or withdrawn since a repository's last good feed.
 
-    A tag that vanishes was withdrawn only if an older one is still listed. Otherwise it has merely
-    scrolled off the end of the feed.
+    Only a tag's last item in a feed counts. A tag that vanishes was withdrawn if an older one is
+    still listed; otherwise it has merely scrolled off the end of the feed.
     """
-    oldest_at = F.array_min(dated_items()["published_at"]).alias("oldest_at")
-    good = parsed.where("verdict = 'good'").select("repo_id", *LOG_ORDER, "elements", oldest_at)
-    good = checkpoint(good)
-    neighbours = in_order(
-        good.drop("elements").distinct(),
-        ["repo_id"],
-        LOG_ORDER,
-        previous_feed_id=previous("feed_id"),
-        next_feed=following(F.struct("feed_id", "oldest_at")),
+    good = checkpoint(parsed.where("verdict = 'good'").select("repo_id", *LOG_ORDER, "elements"))
+    polls = in_order(
+        good.drop("elements").distinct(), ["repo_id"], LOG_ORDER, previous_feed_id=previous("feed_id")
     )
-    items = feed_items(good.select("feed_id", "elements").join(neighbours, "feed_id"), neighbours.columns)
-    values = ["repo_id", "tag", "-item_pos AS from_end", "(published_at, sha2(changelog, 256)) item"]
-    compared = align(
-        ["feed_id", "tag", "repo_id", "previous_feed_id", "oldest_at"],
-        ["from_end"],
-        "item",
-        old=items.where("next_feed IS NOT NULL").selectExpr(
-            "next_feed.*", "feed_id AS previous_feed_id", *values
-        ),
-        new=items.where("previous_feed_id IS NOT NULL").selectExpr(
-            "feed_id", "oldest_at", "previous_feed_id", *values
-        ),
+    items = feed_items(good, ["feed_id"]).selectExpr(
+        "feed_id", "tag", "item_pos", "struct(published_at, unhex(sha2(changelog, 256))) AS item"
     )
+    tags = checkpoint(last_per_key(items, ["feed_id", "tag"], ["item_pos"]).drop("item_pos"))
+    oldest = tags.groupBy("feed_id").agg(F.min("item.published_at").alias("oldest_at"))
+    pairs = lookup_table(polls.where("previous_feed_id IS NOT NULL").join(oldest, "feed_id", "left"))
+    old = tags.toDF("previous_feed_id", "tag", "old").join(pairs, "previous_feed_id")
+    new = tags.toDF("feed_id", "tag", "new").join(pairs, "feed_id").drop("oldest_at")
+    compared = old.join(new, ["feed_id", "tag", "repo_id", "previous_feed_id"], "full")
     change_kind = """
         CASE WHEN old IS NULL THEN 'added'
              WHEN new IS NULL THEN if(oldest_at < old.published_at, 'withdrawn', NULL)

@@ -16,7 +16,7 @@ from docglean.sources.feeds import (
     parse_feeds,
     rejected_feeds,
 )
-from docglean.sources.store import StoredTable, side_by_side
+from docglean.sources.store import KeyedTable, StoredTable, side_by_side
 from docglean.sources.tables import read_table
 
 _RELEASES_SCHEMA = """
@@ -34,7 +34,7 @@ class ReleaseTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._releases = StoredTable(spark, f"{folder}/releases", _RELEASES_SCHEMA, RELEASE_KEY)
+        self._releases = KeyedTable(spark, f"{folder}/releases", _RELEASES_SCHEMA, RELEASE_KEY)
         self._merged = StoredTable(spark, f"{folder}/merged_feeds", "feed_id bigint, load string")
         self._quarantine = feed_quarantine(spark, folder)
 
@@ -91,6 +91,6 @@ def release_table_upsert(
 ) -> DataFrame:
     """Merge every poll into one lasting table of releases, and return that table."""
     table = ReleaseTable(spark, output_dir or scratch_folder(spark, "releases"))
-    for load in split_into_loads(read_table(spark, data_dir, "release_feeds"), "feed_id", loads):
+    for load in split_into_loads(read_table(spark, data_dir, "release_feeds"), "fetched_at", loads):
         table.merge(spread(load, "feed_id"))
     return table.read()

@@ -28,7 +28,7 @@ class RuntimeIndexes(NamedTuple):
     links: DataFrame
 
 
-def scrape_indexes(products: DataFrame, web: RecordedWeb) -> RuntimeIndexes:
+def scrape_runtime_indexes(products: DataFrame, web: RecordedWeb) -> RuntimeIndexes:
     """Fetch each runtime index and resolve the links in its table's second column."""
     addresses = products.selectExpr("product_id", "runtime_index_url AS url").dropna()
     pages = checkpoint(web.scrape(web.fetch(addresses), links=column_links("content")))
@@ -50,7 +50,7 @@ def refresh_archive(
     ``kept``, ``stored`` or ``failed``. A stored page is never fetched again, so a rerun tries only
     what failed. Of several links with one name, the first that can be fetched is stored.
     """
-    indexes = scrape_indexes(products, web)
+    indexes = scrape_runtime_indexes(products, web)
     archived = archive.files().selectExpr(*FILE_KEY, "true AS kept")
     links = indexes.links.join(archived, list(FILE_KEY), "left")
     fetched = web.fetch(links.where("kept IS NULL"))
@@ -88,8 +88,9 @@ def refresh_archive(
 
 
 def open_archive(spark: SparkSession, data_dir: str, archive_dir: str) -> PageArchive:
-    """The archive in ``archive_dir``, on top of the input table ``archive_files``."""
-    return PageArchive(spark, archive_dir, read_table(spark, data_dir, "archive_files"))
+    """The archive in ``archive_dir``, on top of the input table ``archive_files``, if any."""
+    inherited = read_table(spark, data_dir, "archive_files", required=False)
+    return PageArchive(spark, archive_dir, inherited)
 
 
 def runtime_archive_refresh(
@@ -112,7 +113,7 @@ def runtime_archive_refresh(
 def runtime_index_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the links in each product's runtime index, with the file that each is archived as."""
     products, web = read_table(spark, data_dir, "products"), RecordedWeb.read(spark, data_dir)
-    return scrape_indexes(products, web).links
+    return scrape_runtime_indexes(products, web).links
 
 
 def list_archive(files: DataFrame, indexes: RuntimeIndexes) -> DataFrame:
@@ -135,12 +136,12 @@ def list_archive(files: DataFrame, indexes: RuntimeIndexes) -> DataFrame:
 def archive_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored pages, and tell which of them the runtime index no longer links to."""
     products, web = read_table(spark, data_dir, "products"), RecordedWeb.read(spark, data_dir)
-    return list_archive(read_table(spark, data_dir, "archive_files"), scrape_indexes(products, web))
+    return list_archive(read_table(spark, data_dir, "archive_files"), scrape_runtime_indexes(products, web))
 
 
 def find_drift(files: DataFrame, products: DataFrame, web: RecordedWeb) -> DataFrame:
     """The libraries whose version in a stored file differs from that on its current page."""
-    links = scrape_indexes(products, web).links.join(files, list(FILE_KEY), "left_semi")
+    links = scrape_runtime_indexes(products, web).links.join(files, list(FILE_KEY), "left_semi")
     fetched = route_failures(web.fetch(links), "drop").select(*FILE_KEY, "link_pos", "response_id")
     current = checkpoint(first_per_key(fetched, FILE_KEY, ["link_pos"]))
     comparable = spread(files, *FILE_KEY).join(

@@ -38,8 +38,9 @@ def rough_segments(usage: DataFrame, segments: int) -> DataFrame:
     hashing = HashingTF(inputCol="buckets", outputCol="used", numFeatures=HASHED_FUNCTIONS)
     vectors = hashing.transform(repeatable_layout(accounts, "account_id", count))
     vectors = checkpoint(Normalizer(inputCol="used", outputCol="features").transform(vectors))
-    model = KMeans(k=segments, seed=SEED, maxIter=40, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select("account_id", "functions", "segment")
+    # The block solver fails when there are fewer distinct vectors than segments.
+    k_means = KMeans(k=segments, seed=SEED, maxIter=40, solver="row", predictionCol="segment")
+    return k_means.fit(vectors).transform(vectors).select("account_id", "functions", "segment")
 
 
 def settle_segments(usage: DataFrame, accounts: DataFrame, segments: int) -> DataFrame:

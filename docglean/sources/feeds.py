@@ -14,7 +14,7 @@ from docglean.functions import ColumnOrName, evaluated_once
 from docglean.functions.instants import parse_instant
 from docglean.operators.keyed import last_per_key
 from docglean.operators.partitions import spread
-from docglean.sources.store import StoredTable
+from docglean.sources.store import KeyedTable
 from docglean.sources.tables import SCHEMAS, read_table
 
 FEED_URL_TEMPLATE = "https://api.code.example/repos/{owner}/{name}/releases"
@@ -44,18 +44,16 @@ def parse_feeds(feeds: DataFrame, changelogs: bool = True) -> DataFrame:
     skipped. Only the feeds that are not good keep their raw body.
     """
     fields = "tag_name string, published_at string" + (", body string" if changelogs else "")
-    # from_json accepts an object for an array and ignores whatever follows the first value. So the
-    # body is put in an envelope, with a seal after it that only a whole, single array lets the
-    # parser reach.
-    seal = F.xxhash64("body")
-    envelope = F.concat(
-        F.lit('{"values":['), "body", F.lit('],"seal":'), seal.cast("string"), F.lit("}")
-    )
-    schema = f"values array<array<struct<{fields}>>>, seal bigint, malformed string"
+    # from_json accepts an object for an array, and ignores whatever follows the first value. So the
+    # body is put in a list with a seal after it, which is the list's second and last value only if
+    # the body is exactly one value. A body cannot forge the seal, which is its own hash.
+    seal = "string(xxhash64(body))"
+    envelope = F.expr(f"""concat('{{"values":[', body, ',[{{"tag_name":"', {seal}, '"}}]]}}')""")
+    schema = f"values array<array<struct<{fields}>>>, malformed string"
     opened = F.when(F.col("status") == 200, F.from_json(envelope, schema, _STRICT_JSON))
-    is_array = """
-        _json.malformed IS NULL AND _json.seal = xxhash64(body)
-        AND size(_json.values) = 1 AND get(_json.values, 0) IS NOT NULL"""
+    is_array = f"""
+        _json.malformed IS NULL AND size(_json.values) = 2
+        AND get(_json.values, 0) IS NOT NULL AND get(get(_json.values, 1), 0).tag_name = {seal}"""
     return feeds.withColumn("_json", evaluated_once(opened)).selectExpr(
         *(name for name in feeds.columns if name != "body"),
         f"if({is_array}, NULL, body) AS body",
@@ -72,10 +70,10 @@ def rejected_feeds(parsed: DataFrame) -> DataFrame:
     return parsed.where("verdict != 'good'").drop("elements").dropDuplicates(["feed_id"])
 
 
-def feed_quarantine(spark: SparkSession, folder: str) -> StoredTable:
+def feed_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
     """The table ``quarantined_feeds`` under ``folder``, to merge rejected feeds into."""
     schema = SCHEMAS["release_feeds"] + ", verdict string"
-    return StoredTable(spark, f"{folder}/quarantined_feeds", schema, ["feed_id"])
+    return KeyedTable(spark, f"{folder}/quarantined_feeds", schema, ["feed_id"])
 
 
 def dated_items(elements: ColumnOrName = "elements") -> Column:

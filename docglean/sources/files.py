@@ -8,6 +8,7 @@ the tasks instead, through Arrow's file systems.
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cache
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -40,7 +41,7 @@ def list_files(spark: SparkSession, folder: str, depth: int = 0) -> DataFrame:
     root = VersionedFolder(spark, folder).path
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(root)
+        files, base = arrow_location(root)
         for batch in batches:
             for path in batch["path"].to_pylist():
                 yield pa.RecordBatch.from_pylist(
@@ -70,7 +71,7 @@ def read_files(spark: SparkSession, folder: str, depth: int = 0) -> DataFrame:
     root = VersionedFolder(spark, folder).path
 
     def read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(root)
+        files, base = arrow_location(root)
 
         def read(path: str) -> bytes:
             with files.open_input_file(f"{base}/{path}") as stream:
@@ -95,14 +96,15 @@ def write_files(files: DataFrame, folder: str) -> None:
     root = VersionedFolder(files.sparkSession, folder).path
 
     def write_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, base = _open(root)
+        target, base = arrow_location(root)
+        create_folder = cache(target.create_dir)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
                 if ".." in path.split("/"):
                     raise ValueError(f"The path {path!r} leads out of the folder.")
                 parent = f"{base}/{path}".rpartition("/")[0]
                 unfinished = f"{parent}/.unfinished-{uuid.uuid4().hex}"
-                target.create_dir(parent)
+                create_folder(parent)
                 with target.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(content)
                 target.move(unfinished, f"{base}/{path}")
@@ -121,7 +123,7 @@ def publish_documents(documents: DataFrame, folder: str) -> str:
     return VersionedFolder(documents.sparkSession, folder).commit(write, full=True).path
 
 
-def _open(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system and path for a fully qualified Hadoop path."""
     scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri).groups("")
     return pyarrow.fs.FileSystem.from_uri(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from docglean.functions.runtimes import track_of, track_order
 from docglean.operators.keyed import first_per_key, last_per_key
+from docglean.operators.partitions import spread
 from docglean.operators.reshape import flatten_sections
 from docglean.sources.tables import read_table
 
@@ -21,11 +22,6 @@ PIN_KEY = ("product_id", "variant", "library")
 ENTRY_ORDER = ("runtime", "section_pos", "entry_pos")
 
 
-def all_entries(manifests: DataFrame) -> DataFrame:
-    """The labelled entries of every manifest, each manifest taken once."""
-    return flatten_sections(manifests.dropDuplicates(["manifest_id"]))
-
-
 def latest_manifests(manifests: DataFrame) -> DataFrame:
     """The latest manifest of each product and runtime."""
     return last_per_key(manifests, RUNTIME_KEY, LOG_ORDER)
@@ -42,15 +38,15 @@ def pins_of(latest: DataFrame, *also: str) -> DataFrame:
     return first_per_key(entries, PIN_KEY, ENTRY_ORDER).drop(*ENTRY_ORDER)
 
 
-def variant_tracks(pins: DataFrame) -> DataFrame:
-    """Each product's variants with their ``track``, its length and their place and neighbours on it.
+def variant_tracks(latest: DataFrame) -> DataFrame:
+    """The variants that have pins, with their ``track``, its length, and their place on it.
 
     A track has a bounded number of variants, so a plain window is safe here.
     """
     track = Window.partitionBy("product_id", "track")
     upgrades = track.orderBy(*track_order("variant"))
-    variants = pins.select(*VARIANT_KEY).distinct().withColumn("track", track_of("variant"))
-    return variants.withColumns(
+    variants = candidates(latest).select(*VARIANT_KEY).distinct()
+    return variants.withColumn("track", track_of("variant")).withColumns(
         {
             "track_pos": F.row_number().over(upgrades) - 1,
             "track_length": F.count("*").over(track).cast("int"),
@@ -65,6 +61,13 @@ def read_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "runtime_manifests")
 
 
-def read_pins(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
-    """The pins of a folder of input tables."""
-    return pins_of(latest_manifests(read_manifests(spark, data_dir)), *also)
+def read_latest_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest manifest of each runtime in that log."""
+    manifests = read_manifests(spark, data_dir)
+    return spread(latest_manifests(manifests), "manifest_id", scan=manifests)
+
+
+def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled entries of every manifest in that log, each manifest taken once."""
+    manifests = spread(read_manifests(spark, data_dir), "manifest_id")
+    return flatten_sections(manifests.dropDuplicates(["manifest_id"]))

@@ -15,9 +15,7 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from docglean.scratch import checkpoint
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 COMMIT_MARKER = "_COMMITTED"
 MAX_PENDING_CHANGES = 16
@@ -43,6 +41,10 @@ class VersionedFolder:
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(root).toString()
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path, versioned or not."""
+        return self._files.exists(self._hadoop_path(self.path))
+
     def committed(self) -> list[Version]:
         """All complete versions, oldest first."""
         pattern = self._hadoop_path(f"{self.path}/v*/{COMMIT_MARKER}")
@@ -72,61 +74,31 @@ class VersionedFolder:
 
 
 class StoredTable:
-    """A Parquet table in a :class:`VersionedFolder`.
+    """A Parquet table in a :class:`VersionedFolder`, which can be replaced or appended to.
 
-    A table without a ``key`` takes appends. A table with one takes merges, which write only the
-    changed rows; reading gives the newest row of each key. A write may name its ``load``, and is
-    skipped if that load has been written before, so that a repeated batch changes nothing.
+    A write may name its ``load``. It is then skipped if that load has been written before, so that
+    a repeated batch changes nothing. Without a ``schema`` the table can only be read.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str | None = None,
-        key: Sequence[str] = (),
-    ):
+    _hidden: Sequence[StructField] = ()
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.versions = VersionedFolder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.key = list(key)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        versions = self.versions.current()
-        if not versions:
-            if self.schema is None:
-                raise FileNotFoundError(f"There is no complete table in {self.versions.path}.")
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(
-                StructType([*self.schema]).add("_version", "integer").add("_deleted", "boolean")
-            )
-        rows = reader.parquet(*(version.path for version in versions))
-        if self.key and not versions[-1].full:
-            if len(versions) > 1:
-                newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-                rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-            rows = rows.where("NOT _deleted")
-        return rows.drop("_version", "_deleted", "_age")
+        return self._scan(self.versions.current())
 
     def read_matching(self, scope: DataFrame) -> DataFrame:
         """The rows that equal some row of ``scope`` in all of its columns."""
         rows = self.read()
         return rows.join(scope, scope.columns, "left_semi").select(*rows.columns)
 
-    def later_than_stored(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose key is new, or that come after its stored row in ``order``."""
-        return self._beside_stored(rows, order).where("(_given > _stored) IS NOT FALSE")[rows.columns]
-
-    def earlier_than_stored(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose key is new, or that come before its stored row in ``order``."""
-        return self._beside_stored(rows, order).where("(_given < _stored) IS NOT FALSE")[rows.columns]
-
     def has_load(self, load: str) -> bool:
         """Whether a write under this name is complete."""
-        return any(version.load == load for version in self.versions.committed())
+        return bool(load) and any(version.load == load for version in self.versions.committed())
 
     def last_load(self) -> str:
         """The name of the newest write, empty if it had none."""
@@ -134,55 +106,92 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, load: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._marked(rows, deleted=False) if self.key else rows, True, load)
+        self.versions.commit(partial(self._write, rows), full=True, load=load)
 
     def append(self, rows: DataFrame, load: str = "") -> None:
-        """Add ``rows`` to a table that has no key."""
-        if self.key:
-            raise ValueError("A table with a key takes merges, not appends.")
-        if not (load and self.has_load(load)):
-            self._write(rows, False, load)
-
-    def merge(self, rows: DataFrame, load: str = "", deleted: DataFrame | None = None) -> None:
-        """Insert or update ``rows`` and drop the keys in ``deleted``. No key may come twice."""
-        if not self.key:
-            raise ValueError("Merging needs a key.")
-        if load and self.has_load(load):
-            return
+        """Add ``rows``."""
+        if not self.has_load(load):
+            self.versions.commit(partial(self._write, rows), full=False, load=load)
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        paths = [version.path for version in versions]
+        if self.schema is None:
+            if not paths:
+                raise FileNotFoundError(f"There is no complete table in {self.versions.path}.")
+            return self.spark.read.parquet(*paths)
+        fields = [*self.schema, *self._hidden]
+        if not paths:
+            # Catalyst knows that this is empty, and drops the joins with a table not yet written.
+            return self.spark.range(1).selectExpr(*(_cast("NULL", f) for f in fields)).limit(0)
+        return self.spark.read.schema(StructType(fields)).parquet(*paths)
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        fields = [*self.schema, *self._hidden]
+        rows.selectExpr(*(_cast(f"`{f.name}`", f) for f in fields)).write.parquet(version.path)
+
+
+class KeyedTable(StoredTable):
+    """A stored table with one row per ``key``, which is never null.
+
+    A merge writes only the rows that it changes, and reading lets them override the older ones.
+    When many merges have piled up, the next one first rewrites the table as a whole.
+    """
+
+    _hidden = (StructField("_version", IntegerType()), StructField("_deleted", BooleanType()))
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None, key: Sequence[str]
+    ):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+
+    def read(self) -> DataFrame:
+        versions = self.versions.current()
+        rows = self._scan(versions[:1])
+        if len(versions) > 1:
+            changes = self._scan(versions[1:])
+            unchanged = rows.join(changes, self.key, "left_anti").select(*rows.columns)
+            if len(versions) > 2:
+                newest = F.max("_version").over(Window.partitionBy(*self.key))
+                changes = changes.withColumn("_newest", newest).where("_version = _newest")
+            rows = unchanged.union(changes.select(*rows.columns))
+        return rows.where("NOT _deleted").drop("_version", "_deleted")
+
+    def later_than_stored(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose key is new, or that come after its stored row in ``order``."""
+        return self._compared_with_stored(rows, order, ">")
+
+    def earlier_than_stored(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose key is new, or that come before its stored row in ``order``."""
+        return self._compared_with_stored(rows, order, "<")
+
+    def merge(self, rows: DataFrame, load: str = "") -> None:
+        """Insert or update ``rows``, among which no key may come twice."""
         if len(self.versions.current()) > MAX_PENDING_CHANGES:
             self.replace(self.read(), self.last_load())
-        changes = self._marked(rows, deleted=False)
-        if deleted is not None:
-            gone = self._marked(deleted.select(*self.key), deleted=True)
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._write(changes, False, load)
-
-    def replace_matching(self, scope: DataFrame, rows: DataFrame, load: str = "") -> None:
-        """Make ``rows`` the part of the table that matches ``scope``, writing only differences."""
-        stored, rows = self.read_matching(scope), checkpoint(rows)
-        changed = rows.select(*stored.columns).subtract(stored)
-        self.merge(changed, load, deleted=stored.join(rows, self.key, "left_anti"))
-
-    def _beside_stored(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        self.append(rows, load)
+
+    def replace_part(self, part: DataFrame, rows: DataFrame, load: str = "") -> None:
+        """Put ``rows`` in the place of ``part``, some of the stored rows; write only differences."""
+        values = F.struct(*(name for name in self.schema.names if name not in self.key))
+        old = part.select(*self.key, values.alias("_old"))
+        new = rows.select(*self.key, values.alias("_new"))
+        changes = new.join(old, self.key, "full").where("_new IS DISTINCT FROM _old")
+        self.merge(changes.selectExpr(*self.key, "_new.*", "_new IS NULL AS _deleted"), load)
+
+    def _compared_with_stored(self, rows: DataFrame, order: Sequence[str], sign: str) -> DataFrame:
         stored = self.read().select(*self.key, F.struct(*order).alias("_stored"))
-        return rows.withColumn("_given", F.struct(*order)).join(stored, self.key, "left")
-
-    def _marked(self, rows: DataFrame, deleted: bool) -> DataFrame:
-        return rows.withColumn("_deleted", F.lit(deleted))
-
-    def _write(self, rows: DataFrame, full: bool, load: str) -> None:
-        def write(version: Version) -> None:
-            columns = [f"`{name}`" for name in rows.columns if name != "_deleted"]
-            if self.schema is not None:
-                columns = [
-                    f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
-                    for field in self.schema
-                ]
-            if self.key:
-                columns += [f"{version.number} AS _version", "_deleted"]
-            rows.selectExpr(*columns).write.parquet(version.path)
-
-        self.versions.commit(write, full, load)
+        both = rows.withColumn("_given", F.struct(*order)).join(stored, self.key, "left")
+        return both.where(f"_stored IS NULL OR _given {sign} _stored").select(*rows.columns)
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        deleted = F.col("_deleted") if "_deleted" in rows.columns else F.lit(False)
+        marks = {"_version": F.lit(version.number), "_deleted": deleted}
+        super()._write(rows.withColumns(marks), version)
+
+
+def _cast(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

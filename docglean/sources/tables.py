@@ -7,6 +7,8 @@ timestamp and then its id.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docglean.sources.store import StoredTable, VersionedFolder
+
 SCHEMAS = {
     "products": """
         product_id bigint, title string, runtime_index_url string, notes_index_url string,
@@ -31,6 +33,16 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, required: bool = True) -> DataFrame:
+    """Read an input table with its declared schema.
+
+    Its rows are those of ``<data_dir>/<name>.parquet``, a file or a folder, and those that a crawl
+    has stored in ``<data_dir>/<name>``. A table that is not ``required`` is empty without either.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    crawled = StoredTable(spark, f"{data_dir}/{name}", SCHEMAS[name])
+    was_crawled = bool(crawled.versions.committed())
+    if (was_crawled or not required) and not VersionedFolder(spark, path).exists():
+        return crawled.read()
+    given = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return given.union(crawled.read()) if was_crawled else given

@@ -117,14 +117,14 @@ class RecordedWeb:
         distinct = addresses.where("url IS NOT NULL").distinct()
         wanted = broadcast_if_small(*measured_checkpoint(distinct, total_bytes(distinct)))
         copies = self.responses.where("status = 200").select("url", *LOG_ORDER, "content")
-        pages = spread(copies, "response_id").join(wanted, "url")
+        pages = spread(copies.join(wanted, "url"), "response_id", scan=copies)
         parsed = pages.withColumns(results).drop("content")
         return parsed.dropDuplicates([*addresses.columns, *LOG_ORDER])
 
     def _parse(self, wanted: DataFrame, results: dict[str, Column]) -> DataFrame:
         """Copies of a response are dropped after parsing, when the rows have become small."""
-        bodies = spread(self.responses.select(*LOG_ORDER, "content"), "response_id")
-        parsed = bodies.join(wanted, "response_id").select(
+        bodies = self.responses.select(*LOG_ORDER, "content")
+        parsed = spread(bodies.join(wanted, "response_id"), "response_id", scan=bodies).select(
             *wanted.columns, *(result.alias(name) for name, result in results.items())
         )
         return parsed.dropDuplicates(wanted.columns)

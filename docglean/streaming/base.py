@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from docglean.scratch import scratch_folder
-from docglean.sources.store import StoredTable
+from docglean.sources.store import KeyedTable, StoredTable
 from docglean.sources.tables import SCHEMAS, read_table
 
 BACKFILL_BATCHES = 3
@@ -42,9 +42,22 @@ class TableStream(ABC):
     def read(self) -> DataFrame:
         """The stream's result so far."""
 
-    def table(self, name: str, schema: str, *key: str) -> StoredTable:
-        """One of the stream's tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def table(self, name: str, schema: str) -> StoredTable:
+        """One of the stream's tables, to append to."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema)
+
+    def keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
+        """One of the stream's tables, to merge into."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+
+    def store_updates(self, table: KeyedTable, updates: DataFrame, load: str) -> None:
+        """Merge the output of a streaming aggregate into ``table``.
+
+        A repeated batch is not written again, but it still has to run to bring the state along.
+        """
+        if table.has_load(load):
+            updates.write.format("noop").mode("append").save()
+        table.merge(updates, load)
 
     def start(
         self, landing: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
@@ -71,8 +84,8 @@ class TableStream(ABC):
         landing = self.table("landing", SCHEMAS[self.source])
         if not landing.versions.committed():
             rows = read_table(self.spark, data_dir, self.source)
-            splits = rows.rdd.getNumPartitions()
-            landing.append(rows if splits >= batches * 8 else rows.repartition(batches * max(splits, 1)))
+            wanted = batches * self.spark.sparkContext.defaultParallelism
+            landing.append(rows if rows.rdd.getNumPartitions() >= wanted else rows.repartition(wanted))
         (version,) = landing.versions.committed()
         files = len(landing.read().inputFiles())
         self.start(version.path, math.ceil(files / batches)).awaitTermination()

@@ -11,7 +11,7 @@ from docglean.functions.urls import host_of
 from docglean.operators.joins import as_of_join, lookup_table
 from docglean.operators.keyed import first_per_key
 from docglean.scratch import checkpoint
-from docglean.sources.store import StoredTable, side_by_side
+from docglean.sources.store import KeyedTable, StoredTable, side_by_side
 from docglean.sources.tables import SCHEMAS
 from docglean.sources.web import LOG_ORDER, is_error
 from docglean.streaming.base import TableStream
@@ -29,15 +29,15 @@ class PageArchiveStream(TableStream):
     source = "page_responses"
 
     @cached_property
-    def pages(self) -> StoredTable:
+    def pages(self) -> KeyedTable:
         schema = """
             url string, response_id bigint, product_id bigint, fetched_at timestamp,
             size_bytes bigint, sha256 string, content binary"""
-        return self.table("pages", schema, "url")
+        return self.keyed_table("pages", schema, "url")
 
     @cached_property
-    def other_responses(self) -> StoredTable:
-        return self.table("other_responses", SCHEMAS[self.source], "response_id")
+    def other_responses(self) -> KeyedTable:
+        return self.keyed_table("other_responses", SCHEMAS[self.source], "response_id")
 
     def write(self, batch: DataFrame, load: str) -> None:
         good = batch.where("status = 200").select("url", *LOG_ORDER, "product_id", "content")
@@ -72,11 +72,11 @@ class HostHealthStream(TableStream):
     output_mode = "update"
 
     @cached_property
-    def host_days(self) -> StoredTable:
+    def host_days(self) -> KeyedTable:
         schema = """
             host string, fetch_day date, requests bigint, succeeded bigint, throttled bigint,
             errors bigint, size_bytes bigint, error_share double"""
-        return self.table("host_days", schema, "host", "fetch_day")
+        return self.keyed_table("host_days", schema, "host", "fetch_day")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         responses = rows.select(
@@ -100,7 +100,7 @@ class HostHealthStream(TableStream):
         return days.withColumn("error_share", F.expr("errors / requests"))
 
     def write(self, batch: DataFrame, load: str) -> None:
-        self.host_days.merge(checkpoint(batch), load)
+        self.store_updates(self.host_days, batch, load)
 
     def read(self) -> DataFrame:
         return self.host_days.read()
@@ -121,11 +121,11 @@ class CrawlRunStream(TableStream):
     source = "page_responses"
 
     @cached_property
-    def runs(self) -> StoredTable:
+    def runs(self) -> KeyedTable:
         schema = """
             product_id bigint, started_at timestamp, ended_at timestamp, requests bigint,
             errors bigint, size_bytes bigint"""
-        return self.table("runs", schema, "product_id", "started_at")
+        return self.keyed_table("runs", schema, "product_id", "started_at")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         responses = rows.select(
@@ -144,15 +144,19 @@ class CrawlRunStream(TableStream):
         # most 48 rows a day for the window, however many responses it has.
         half_hour = whole_units(F.unix_micros("started_at"), RUN_PAUSE)
         pieces = checkpoint(_summed(batch.withColumn("run", half_hour)))
-        products = lookup_table(pieces.select("product_id").distinct())
-        pieces = pieces.unionByName(self.runs.read_matching(products))
+        spans = pieces.groupBy("product_id").agg(
+            F.min("started_at").alias("since"), F.max("ended_at").alias("until")
+        )
+        apart = F.greatest(elapsed("ended_at", "since"), elapsed("until", "started_at"))
+        near = self.runs.read().join(lookup_table(spans), "product_id").where(apart < RUN_PAUSE)
+        pieces = pieces.unionByName(near.select(*pieces.columns))
         in_time = Window.partitionBy("product_id").orderBy("started_at")
         busy_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         after_pause = (elapsed(busy_until, "started_at") >= RUN_PAUSE).alias("after_pause")
         numbered = pieces.select("*", after_pause).withColumn(
             "run", F.count_if("after_pause").over(in_time)
         )
-        self.runs.replace_matching(products, _summed(numbered), load)
+        self.runs.replace_part(near, _summed(numbered), load)
 
     def read(self) -> DataFrame:
         return self.runs.read()
@@ -184,11 +188,11 @@ class FailureRecoveryStream(TableStream):
     source = "page_responses"
 
     @cached_property
-    def failures(self) -> StoredTable:
+    def failures(self) -> KeyedTable:
         schema = """
             response_id bigint, url string, failed_at timestamp, recovery_id bigint,
             recovered_at timestamp"""
-        return self.table("failures", schema, "url", "response_id")
+        return self.keyed_table("failures", schema, "url", "response_id")
 
     @cached_property
     def successes(self) -> StoredTable:

@@ -11,7 +11,7 @@ from docglean.operators.keyed import first_per_key
 from docglean.plans.runtimes.matrix import matrix_entries
 from docglean.scratch import checkpoint
 from docglean.sources.manifests import LOG_ORDER, PIN_KEY, RUNTIME_KEY, latest_manifests, pins_of
-from docglean.sources.store import StoredTable
+from docglean.sources.store import KeyedTable
 from docglean.sources.tables import SCHEMAS
 from docglean.streaming.base import TableStream
 
@@ -28,15 +28,15 @@ class ArchiveMatrixStream(TableStream):
     output_mode = "update"
 
     @cached_property
-    def cells(self) -> StoredTable:
-        return self.table("cells", f"{_CELL_SCHEMA}, file_name string", *PIN_KEY)
+    def cells(self) -> KeyedTable:
+        return self.keyed_table("cells", f"{_CELL_SCHEMA}, file_name string", *PIN_KEY)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         entries = matrix_entries(rows).where("version IS NOT NULL")
         return first_per_key(entries, PIN_KEY, ["file_name", "pos"])
 
     def write(self, batch: DataFrame, load: str) -> None:
-        self.cells.merge(checkpoint(batch), load)
+        self.store_updates(self.cells, batch, load)
 
     def read(self) -> DataFrame:
         return self.cells.read()
@@ -59,24 +59,22 @@ class ManifestMatrixStream(TableStream):
     source = "runtime_manifests"
 
     @cached_property
-    def manifests(self) -> StoredTable:
+    def manifests(self) -> KeyedTable:
         schema = f"{SCHEMAS[self.source]}, base string"
-        return self.table("manifests", schema, *RUNTIME_KEY, "base")
+        return self.keyed_table("manifests", schema, *RUNTIME_KEY, "base")
 
     @cached_property
-    def cells(self) -> StoredTable:
-        return self.table("cells", f"{_CELL_SCHEMA}, manifest_id bigint", *PIN_KEY)
+    def cells(self) -> KeyedTable:
+        return self.keyed_table("cells", f"{_CELL_SCHEMA}, manifest_id bigint", *PIN_KEY)
 
     def write(self, batch: DataFrame, load: str) -> None:
         latest = checkpoint(latest_manifests(batch).withColumn("base", base_version("runtime")))
         self.manifests.merge(self.manifests.later_than_stored(latest, LOG_ORDER), load)
         bases = lookup_table(latest.select("product_id", "base").distinct())
         both_variants = F.explode(F.array("base", F.concat("base", F.lit(GPU_SUFFIX))))
-        self.cells.replace_matching(
-            bases.select("product_id", both_variants.alias("variant")),
-            pins_of(self.manifests.read_matching(bases), "manifest_id"),
-            load,
-        )
+        stored = self.cells.read_matching(bases.select("product_id", both_variants.alias("variant")))
+        pins = pins_of(self.manifests.read_matching(bases), "manifest_id")
+        self.cells.replace_part(stored, pins, load)
 
     def read(self) -> DataFrame:
         return self.cells.read()

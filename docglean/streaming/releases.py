@@ -20,7 +20,7 @@ from docglean.sources.feeds import (
     parse_feeds,
     rejected_feeds,
 )
-from docglean.sources.store import StoredTable, side_by_side
+from docglean.sources.store import KeyedTable, side_by_side
 from docglean.streaming.base import TableStream
 
 
@@ -33,14 +33,14 @@ class NewReleaseStream(TableStream):
     source = "release_feeds"
 
     @cached_property
-    def announcements(self) -> StoredTable:
+    def announcements(self) -> KeyedTable:
         schema = """
             repo_id bigint, tag string, feed_id bigint, seen_at timestamp, published_at timestamp,
             delay_seconds bigint"""
-        return self.table("announcements", schema, *RELEASE_KEY)
+        return self.keyed_table("announcements", schema, *RELEASE_KEY)
 
     @cached_property
-    def quarantine(self) -> StoredTable:
+    def quarantine(self) -> KeyedTable:
         return feed_quarantine(self.spark, self.folder)
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -80,16 +80,16 @@ class ReleaseCadenceStream(TableStream):
     source = "release_feeds"
 
     @cached_property
-    def releases(self) -> StoredTable:
+    def releases(self) -> KeyedTable:
         schema = "repo_id bigint, tag string, fetched_at timestamp, feed_id bigint, published_at timestamp"
-        return self.table("releases", schema, *RELEASE_KEY)
+        return self.keyed_table("releases", schema, *RELEASE_KEY)
 
     @cached_property
-    def cadence(self) -> StoredTable:
+    def cadence(self) -> KeyedTable:
         schema = """
             repo_id bigint, releases bigint, avg_gap_days double, latest_tag string,
             latest_at timestamp"""
-        return self.table("cadence", schema, "repo_id")
+        return self.keyed_table("cadence", schema, "repo_id")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return parse_feeds(rows, changelogs=False).where("verdict = 'good'")

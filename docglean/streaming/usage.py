@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docglean.functions.instants import utc_date
 from docglean.plans.usage.catalogue import Catalogues
 from docglean.scratch import checkpoint
-from docglean.sources.store import StoredTable, side_by_side
+from docglean.sources.store import KeyedTable, StoredTable, side_by_side
 from docglean.sources.usage import report_lines
 from docglean.streaming.base import TableStream
 
@@ -28,11 +28,11 @@ class MissingFunctionStream(TableStream):
         self.catalogues = catalogues
 
     @cached_property
-    def totals(self) -> StoredTable:
+    def totals(self) -> KeyedTable:
         schema = """
             product_id bigint, report_month date, function_name string, reports bigint,
             runs bigint, credits decimal(38,6)"""
-        return self.table("totals", schema, *_TOTAL_KEY)
+        return self.keyed_table("totals", schema, *_TOTAL_KEY)
 
     @cached_property
     def quarantine(self) -> StoredTable:

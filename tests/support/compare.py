@@ -1,11 +1,13 @@
-"""Running the SQL definitions, and comparing results without regard to row order."""
+"""Getting at results, and comparing them without regard to row order."""
 
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
+from docglean.sources.store import COMMIT_MARKER, StoredTable, VersionedFolder
 from docglean.sources.tables import SCHEMAS
 
 
@@ -16,6 +18,18 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(query))
 
 
+def stored(spark, folder, name: str):
+    """A table that a job has written under ``folder``."""
+    return StoredTable(spark, f"{folder}/{name}").read()
+
+
+def documents(spark, folder, name: str) -> dict[str, str]:
+    """The texts of the documents that a job last published under ``folder``, by path."""
+    root = Path(VersionedFolder(spark, f"{folder}/{name}").current()[-1].path.removeprefix("file:"))
+    files = (path for path in root.rglob("*") if path.is_file() and COMMIT_MARKER not in path.name)
+    return {str(path.relative_to(root)): path.read_text() for path in files}
+
+
 def rows_of(result) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table, as tuples."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
@@ -40,3 +54,9 @@ def _comparable(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
     return float(f"{value:.10g}") if isinstance(value, float) else value
+
+
+def evaluate(spark, column, schema: str, *rows) -> list:
+    """The values of ``column`` for some input rows, in their order. A row may be a single value."""
+    tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+    return [value for (value,) in rows_of(spark.createDataFrame(tuples, schema).select(column))]
