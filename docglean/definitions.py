@@ -1,8 +1,8 @@
 """Plain SQL definitions of the jobs whose result SQL can state.
 
 ``<job>.sql`` lies beside the job's code and says what the job returns in the most direct way, with
-no regard for scale. The tests run it in DuckDB, with each input table as a view, and compare. A line
-``-- uses: feeds, manifests`` brings in the terms that ``sources/<name>.sql`` defines.
+no regard for scale. The tests run it in DuckDB, with each input table as a view, and compare. The
+line ``-- uses: feeds, manifests`` brings in the terms that ``sources/<name>.sql`` defines.
 """
 
 import re

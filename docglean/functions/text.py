@@ -33,7 +33,7 @@ def ascii_lower(text: ColumnOrName) -> Column:
 
 
 def lower_case(text: ColumnOrName) -> Column:
-    """Lower-case a text. Spark's Unicode tables are slow to load, so they are used only if needed."""
+    """Lower-case a text. Spark's Unicode tables are slow to load, so ASCII goes without them."""
     has_other_capitals = as_column(text).rlike(r"[\p{IsUppercase}\p{IsTitlecase}&&[^A-Z]]")
     return F.when(has_other_capitals, F.lower(text)).otherwise(ascii_lower(text))
 

@@ -11,10 +11,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docglean.operators.joins import broadcast_if_small, row_bytes, total_bytes
+from docglean.operators.joins import broadcast_if_small, lookup_table, total_bytes
 from docglean.operators.sets import union_all
 from docglean.scratch import checkpoint, measured_checkpoint, written_table
 
+_LEVELS_PER_CHECKPOINT = 4
 _STEPS_PER_PASS = 8
 
 
@@ -24,27 +25,25 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
     ``depth`` is the fewest edges from any start, and ``parent`` the lowest node one step nearer.
     Edges into reached nodes are dropped at each level, so the work shrinks as the search spreads.
     """
-    frontier = starts.select("node").distinct()
-    frontier, frontier_size = measured_checkpoint(frontier, total_bytes(frontier))
-    levels = [frontier.selectExpr("node", "0 AS depth", "if(false, node, NULL) AS parent")]
-    untaken = edges.select("source", "target")
-    for depth in itertools.count(1):
-        reached = broadcast_if_small(frontier.select("node"), frontier_size)
-        marked = untaken.join(reached.toDF("target"), "target", "left_anti").join(
-            reached.selectExpr("node AS source", "true AS taken"), "source", "left"
-        )
-        marked, frontier_size = measured_checkpoint(
-            marked, F.sum(F.when(F.col("taken"), row_bytes(marked)))
-        )
-        if not frontier_size:
+    frontier = starts.selectExpr("node", "0 AS depth", "if(false, node, NULL) AS parent").distinct()
+    untaken, levels = edges.select("source", "target"), []
+    pruned_at = reached_size = 0
+    while True:
+        frontier, size = measured_checkpoint(frontier, total_bytes(frontier))
+        levels.append(frontier)
+        if not size:
             return union_all(levels)
+        reached = broadcast_if_small(frontier.select("node"), size)
+        untaken = untaken.join(reached.toDF("target"), "target", "left_anti")
+        reached_size += size
+        # Rewriting the edges pays once many have been dropped, or the plan has grown long.
+        if reached_size >= 2 * pruned_at or len(levels) % _LEVELS_PER_CHECKPOINT == 0:
+            untaken, pruned_at = checkpoint(untaken), reached_size
         frontier = (
-            marked.where("taken")
+            untaken.join(reached.toDF("source"), "source", "left_semi")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(depth).alias("depth"), F.min("source").alias("parent"))
+            .agg(F.lit(len(levels)).alias("depth"), F.min("source").alias("parent"))
         )
-        levels.append(frontier)
-        untaken = marked.where("taken IS NULL").drop("taken")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -106,8 +105,7 @@ def page_rank(
     )
     # A node's edge to itself carries its earlier scores along and keeps it in the result.
     own = nodes.selectExpr("node", "node AS target", "0D AS share", "1D AS own")
-    flows = shares.unionByName(own)
-    flows = broadcast_if_small(*measured_checkpoint(flows, total_bytes(flows)))
+    flows = lookup_table(shares.unionByName(own))
 
     steps = range(_STEPS_PER_PASS)
     moves = [f"(x{step + 1} - x{step})" for step in steps]

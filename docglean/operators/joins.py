@@ -13,22 +13,17 @@ ROWS_PER_SALT = 20_000
 _BYTES_PER_FIELD = 24
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """An upper bound on the size in memory of each of the flat ``rows``."""
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate that measures how much memory the flat ``rows`` take."""
     nested = [name for name, kind in rows.dtypes if "<" in kind]
     if nested:
-        raise ValueError(f"Cannot bound the size of the nested columns {nested}.")
+        raise ValueError(f"Cannot measure the nested columns {nested}.")
     sizes = [f"{_BYTES_PER_FIELD * len(rows.columns)}L"] + [
         f"coalesce(octet_length(`{name}`), 0)"
         for name, kind in rows.dtypes
         if kind in ("string", "binary")
     ]
-    return F.expr(" + ".join(sizes))
-
-
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate that bounds the size in memory of all the flat ``rows``."""
-    return F.zeroifnull(F.sum(row_bytes(rows)))
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
@@ -37,7 +32,11 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute the right side of later joins once, and broadcast it if it turns out small."""
+    """Compute the right side of later joins once, and broadcast it if it turns out small.
+
+    A large one is shuffled. Adaptive execution can then split the hot keys of the join, which it
+    cannot do when a side comes straight from an aggregate on the join's keys.
+    """
     return broadcast_if_small(*measured_checkpoint(rows, total_bytes(rows)))
 
 
@@ -52,7 +51,7 @@ def salted_join(
     """An inner or left join that splits the hot keys of ``rows`` over several tasks.
 
     Adaptive execution splits a join's partitions by their size in bytes, which misses a key whose
-    small rows each fan out into many. Here rows of a hot key are dealt out by the hash of
+    small rows each pick up a large one. Here the rows of a hot key are dealt out by the hash of
     ``spread_by``, and its ``lookup`` rows are copied to each share. ``rows`` is read twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):

@@ -138,22 +138,22 @@ class OrderedGroups:
     def _with_carried(self, measures: dict[str, Measure]) -> DataFrame:
         if self.blocks == 1:
             return self.blocked.selectExpr("*", *(f"NULL AS _{name}" for name in measures))
+        # Only a block's first and last group can continue in another block. So each broadcast
+        # below holds at most two rows per block, and no other group is summarized or shuffled.
+        pieces = self.blocked.withColumn("_piece", F.struct("_block", *self.keys))
+        ends = pieces.groupBy("_block").agg(F.array(F.min("_piece"), F.max("_piece")).alias("ends"))
+        at_ends = F.broadcast(ends.select(F.explode("ends").alias("_piece")))
         sort_key = F.struct(*self.order)
-        summaries = self.blocked.groupBy("_block", *self.keys).agg(
-            *(each.summarize(sort_key).alias(f"_{name}") for name, each in measures.items())
+        summaries = (
+            pieces.join(at_ends, "_piece", "left_semi")
+            .groupBy("_piece")
+            .agg(*(each.summarize(sort_key).alias(f"_{name}") for name, each in measures.items()))
         )
-        group = Window.partitionBy(*self.keys)
-        blocks = group.orderBy("_block")
-        piece = F.struct("_block", *self.keys).alias("_piece")
-        carried = summaries.select(
-            piece,
-            F.count("*").over(group).alias("_pieces"),
-            *(each.carry(f"_{name}", blocks).alias(f"_{name}") for name, each in measures.items()),
+        blocks = Window.partitionBy(*(f"_piece.{key}" for key in self.keys)).orderBy("_piece")
+        carried = summaries.withColumns(
+            {f"_{name}": each.carry(f"_{name}", blocks) for name, each in measures.items()}
         )
-        # Only a block's first and last group can continue in another block, so at most two rows
-        # per block are broadcast.
-        carried = F.broadcast(carried.where("_pieces > 1"))
-        return self.blocked.select("*", piece).join(carried, "_piece", "left")
+        return pieces.join(F.broadcast(carried), "_piece", "left")
 
 
 def in_order(

@@ -50,9 +50,8 @@ def flatten_sections(runtimes: DataFrame) -> DataFrame:
     """
     sections = F.col("sections")
     if isinstance(runtimes.schema["sections"].dataType, MapType):
-        sections = F.transform(
-            F.map_entries(sections),
-            lambda entry: F.struct(entry["key"].alias("section"), entry["value"].alias("libraries")),
+        sections = F.arrays_zip(
+            F.map_keys(sections).alias("section"), F.map_values(sections).alias("libraries")
         )
     kept = [name for name in runtimes.columns if name != "sections"]
     by_section = runtimes.select(*kept, F.posexplode(sections).alias("section_pos", "_section"))

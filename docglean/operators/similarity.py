@@ -8,9 +8,10 @@ Xiao, Wang, Lin and Yu, 2008). No similar pair is missed.
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docglean.functions import evaluated_once
 from docglean.operators.graphs import connected_components
 from docglean.operators.joins import lookup_table
 from docglean.scratch import checkpoint
@@ -19,10 +20,11 @@ TILE_SIZE = 64
 
 
 class SimilarSets:
-    """The sets formed by the distinct ``rows`` of ``owner`` columns and ``element`` columns.
+    """The sets formed by distinct ``rows`` of ``owner`` columns and ``element`` columns.
 
     Two sets are similar if they share at least ``threshold`` of the elements in either. One set
-    has to fit in a row; any number of owners may hold the same set or the same element.
+    has to fit in a row, but any number of owners may hold the same set or the same element: where
+    many rows meet, they are dealt into tiles of about ``tile_size`` that go to different tasks.
     """
 
     def __init__(
@@ -36,47 +38,37 @@ class SimilarSets:
         if not 0 < threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1.")
         self._shared, self._either = threshold.numerator, threshold.denominator
-        self._tile_size = tile_size
+        self._tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
+
         rows = checkpoint(rows.select(F.struct(*owner).alias("owner"), *element))
         elements = rows.groupBy(*element).count().withColumn("id", F.monotonically_increasing_id())
-        owned = (
+        owned = checkpoint(
             rows.join(lookup_table(elements), list(element))
             .groupBy("owner")
             .agg(F.expr("sort_array(collect_list(struct(count, id))).id AS elements"))
+            .withColumn("set_id", F.expr("unhex(sha2(string(elements), 256))"))
         )
-        owned = checkpoint(owned.selectExpr("*", "unhex(sha2(string(elements), 256)) AS set_id"))
         self._owners = owned.select("set_id", "owner")
         self._sets = checkpoint(
             owned.groupBy("set_id").agg(
-                F.first("elements").alias("elements"), F.count("*").alias("owners")
+                F.first("elements").alias("elements"), F.count("*").alias("owners"), self._tiles
             )
         )
 
     def pairs(self) -> DataFrame:
         """``owner_a`` < ``owner_b``, ``shared`` and ``similarity`` of all similar owners."""
         prefixes = self._prefixes()
-        tiles = prefixes.groupBy("element").agg(F.expr(f"ceil(count(*) / {self._tile_size}) tiles"))
-        prefixes = checkpoint(prefixes.join(tiles, "element"))
+        tiles = lookup_table(prefixes.groupBy("element").agg(self._tiles))
+        prefixes = prefixes.join(tiles, "element")
         similar = self._verified(self._candidates(prefixes, prefixes, ["element"]))
         copies = self._sets.where("owners > 1").selectExpr(
             "set_id AS source", "set_id AS target", "size(elements) AS shared", "1D AS similarity"
         )
-        # The pairs among many owners of one set are produced tile by tile as well.
-        tiles = self._sets.selectExpr("set_id AS target", f"ceil(owners / {self._tile_size}) tiles")
-        halves = (
-            similar.unionByName(copies)
-            .join(tiles, "target")
-            .withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-            .join(self._owners.toDF("source", "one"), "source")
-        )
-        others = (
-            self._owners.toDF("target", "other")
-            .join(tiles, "target")
-            .selectExpr("target", "other", "pmod(xxhash64(other), tiles) AS tile")
-        )
-        pairs = halves.join(others, ["target", "tile"]).where("source != target OR one < other")
-        return pairs.selectExpr(
-            "least(one, other) AS owner_a", "greatest(one, other) AS owner_b", "shared", "similarity"
+        return self._with_owners(similar.unionByName(copies)).selectExpr(
+            "least(one, other) AS owner_a",
+            "greatest(one, other) AS owner_b",
+            "shared",
+            "similarity",
         )
 
     def groups(self) -> DataFrame:
@@ -86,72 +78,88 @@ class SimilarSets:
         share a crowded element are first compared with just one of them, and the exact search
         then pairs only sets that this has left in different clusters.
         """
-        prefixes = self._prefixes()
-        crowds = (
-            prefixes.groupBy("element")
-            .agg(F.count("*").alias("sets"), F.min("set_id").alias("target"))
-            .where(f"sets > {self._tile_size}")
-        )
-        spokes = prefixes.join(crowds, "element").selectExpr("set_id AS source", "target").distinct()
-        clusters = connected_components(self._sets.selectExpr("set_id node"), self._verified(spokes))
-        clusters = checkpoint(clusters.toDF("set_id", "cluster"))
+        clusters = checkpoint(self._clusters_of_crowds())
+        nodes = clusters.withColumnRenamed("cluster", "node")
+        groups = connected_components(nodes, self._bridges(clusters))
+        return self._owners.join(groups, "set_id").selectExpr("owner", "component AS group")
 
-        prefixes = checkpoint(prefixes.join(clusters, "set_id"))
-        present = prefixes.groupBy("element", "cluster").agg(
-            F.expr(f"ceil(count(*) / {self._tile_size}) AS tiles"), F.expr("bool_or(early) AS early")
-        )
-        partners = present.where("early").selectExpr("element", "cluster AS partner")
-        meetings = present.drop("early").join(partners, "element").where("cluster != partner")
+    def _clusters_of_crowds(self) -> DataFrame:
+        prefixes = self._prefixes()
+        leaders = prefixes.groupBy("element").agg(F.min("set_id").alias("target"), self._tiles)
+        crowded = prefixes.join(lookup_table(leaders.where("tiles > 1")), "element")
+        spokes = self._verified(crowded.selectExpr("set_id AS source", "target").distinct())
+        clusters = connected_components(self._sets.selectExpr("set_id AS node"), spokes)
+        return clusters.toDF("set_id", "cluster")
+
+    def _bridges(self, clusters: DataFrame) -> DataFrame:
+        """An edge between two clusters for each pair of similar sets that lie in different ones."""
+        prefixes = checkpoint(self._prefixes().join(clusters, "set_id"))
+        present = prefixes.groupBy("element", "cluster").agg(self._tiles)
+        partners = prefixes.where("early").selectExpr("element", "cluster AS partner").distinct()
+        meetings = present.join(partners, "element").where("cluster != partner")
         larger = prefixes.join(meetings, ["element", "cluster"])
-        smaller = prefixes.withColumnRenamed("cluster", "partner").join(
-            meetings, ["element", "partner"]
-        )
+        as_partners = prefixes.withColumnRenamed("cluster", "partner")
+        smaller = as_partners.join(meetings, ["element", "partner"])
         candidates = self._candidates(larger, smaller, ["element", "cluster", "partner"])
-        bridges = self._verified(candidates).selectExpr("cluster AS source", "partner AS target")
-        groups = connected_components(clusters.withColumnRenamed("cluster", "node"), bridges)
-        return self._owners.join(groups, "set_id").selectExpr("owner", "component AS group")
+        return self._verified(candidates).selectExpr("cluster AS source", "partner AS target")
 
     def _prefixes(self) -> DataFrame:
         """The elements of each set among which the first one shared with a similar set must be.
 
         If that set is no smaller, the shared element must be one of the fewer ``early`` ones.
         """
-        shared, either = self._shared, self._either
-        prefix = f"slice(elements, 1, int(size(elements) * {either - shared}L div {either} + 1))"
-        prefixes = self._sets.selectExpr(
-            "set_id", "size(elements) AS size", f"posexplode({prefix}) AS (skipped, element)"
-        )
-        return prefixes.withColumn(
-            "early", F.expr(f"skipped <= size * {either - shared}L div {either + shared}")
+        spare = f"size * {self._either - self._shared}L"
+        prefix = f"slice(elements, 1, int({spare} div {self._either} + 1))"
+        return (
+            self._sets.withColumn("size", F.size("elements"))
+            .selectExpr("set_id", "size", f"posexplode({prefix}) AS (skipped, element)")
+            .withColumn("early", F.expr(f"skipped <= {spare} div {self._either + self._shared}"))
         )
 
     def _candidates(self, larger: DataFrame, smaller: DataFrame, keys: list[str]) -> DataFrame:
-        """Distinct pairs that meet on ``keys`` and have enough elements left to be similar.
-
-        The larger sets of a key are dealt into ``tiles``, so that no task gets all of its pairs.
-        """
-        dealt = larger.selectExpr(
-            *keys, "pmod(xxhash64(set_id), tiles) AS tile", "struct(size, set_id, skipped) AS a"
-        )
+        """Distinct pairs that meet on ``keys`` and have enough elements left to be similar."""
+        described = "struct(size, set_id, size - skipped AS remaining)"
+        dealt = larger.selectExpr(*keys, "pmod(xxhash64(set_id), tiles) AS tile", f"{described} a")
         copied = smaller.where("early").selectExpr(
-            *keys, "explode(sequence(0, tiles - 1)) AS tile", "struct(size, set_id, skipped) AS b"
+            *keys, "explode(sequence(0, tiles - 1)) AS tile", f"{described} b"
+        )
+        at_most = F.least("a.remaining", "b.remaining")
+        return (
+            dealt.join(copied, [*keys, "tile"])
+            .where(F.expr("a > b") & self._is_enough(at_most, F.expr("a.size + b.size")))
+            .selectExpr("a.set_id AS source", "b.set_id AS target", *keys)
+            .drop("element")
+            .distinct()
         )
-        pairs = dealt.join(copied, [*keys, "tile"]).where("a > b")
-        possible = self._is_enough("least(a.size - a.skipped, b.size - b.skipped)", "a.size + b.size")
-        pairs = pairs.where(possible).selectExpr("a.set_id AS source", "b.set_id AS target", *keys)
-        return pairs.drop("element").distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs`` that are similar, with ``shared`` and ``similarity``."""
         sets = self._sets.select("set_id", "elements")
-        both = pairs.join(sets.toDF("source", "a"), "source").join(sets.toDF("target", "b"), "target")
-        counted = both.selectExpr(
-            *pairs.columns, "size(array_intersect(a, b)) AS shared", "size(a) + size(b) AS sizes"
+        shared, sizes = F.col("shared"), F.size("a") + F.size("b")
+        return (
+            pairs.join(sets.toDF("source", "a"), "source")
+            .join(sets.toDF("target", "b"), "target")
+            .withColumn("shared", evaluated_once(F.size(F.array_intersect("a", "b"))))
+            .where(self._is_enough(shared, sizes))
+            .select(*pairs.columns, shared, (shared / (sizes - shared)).alias("similarity"))
         )
-        return counted.where(self._is_enough("shared", "sizes")).selectExpr(
-            *pairs.columns, "shared", "shared / (sizes - shared) AS similarity"
+
+    def _with_owners(self, pairs: DataFrame) -> DataFrame:
+        """Pairs of sets as pairs of ``one`` owner of the source and an ``other`` of the target."""
+        tiles = self._sets.selectExpr("set_id AS target", "tiles")
+        ones = (
+            pairs.join(tiles, "target")
+            .withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+            .join(self._owners.toDF("source", "one"), "source")
+        )
+        others = (
+            self._owners.toDF("target", "other")
+            .join(tiles, "target")
+            .selectExpr("target", "other", "pmod(xxhash64(other), tiles) AS tile")
         )
+        return ones.join(others, ["target", "tile"]).where("source != target OR one < other")
 
-    def _is_enough(self, shared: str, sizes: str) -> str:
-        """The threshold as a condition in whole numbers, given the sum of the two sets' sizes."""
-        return f"({shared}) * {self._shared + self._either}L >= ({sizes}) * {self._shared}L"
+    def _is_enough(self, shared: Column, sizes: Column) -> Column:
+        """The threshold in whole numbers, given the sum of the two sets' sizes."""
+        shared, sizes = shared.cast("bigint"), sizes.cast("bigint")
+        return shared * self._either >= (sizes - shared) * self._shared

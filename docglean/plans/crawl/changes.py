@@ -28,7 +28,10 @@ WEIGHT_DECIMALS = 3
 
 
 def downloads(responses: DataFrame) -> OrderedGroups:
-    """Each address's status-200 responses in order. Bodies are reduced to digests at the scan."""
+    """Each address's status-200 responses in order, with the number of ``changes`` so far.
+
+    Bodies are reduced to their digests at the scan, so none is shuffled.
+    """
     copies = responses.where("status = 200").select(
         "url", *LOG_ORDER, body_digest("content").alias("sha256")
     )
@@ -67,6 +70,7 @@ def change_examples(responses: DataFrame) -> DataFrame:
         earlier=position(), previous_at=previous("fetched_at"), first_at=lowest_before("fetched_at")
     )
     changed = F.expr("sha256 != sha256_before")
+    days_unseen = elapsed("previous_at", "fetched_at") / DAY
     # Pages of one kind share the end of their address, digits aside: 2025/r4.html and 2024/r9.html.
     page_shape = F.regexp_replace(F.substring_index("url", "/", -2), r"\d+", "0")
     return history.rows.where("earlier > 0").select(
@@ -76,8 +80,8 @@ def change_examples(responses: DataFrame) -> DataFrame:
         F.isnull("next_at").alias("is_last"),
         F.struct(
             page_shape.alias("page_shape"),
-            F.log1p(elapsed("previous_at", "fetched_at") / DAY).alias("days_unseen"),
-            F.sqrt(elapsed("previous_at", "fetched_at") / DAY).alias("long_unseen"),
+            F.log1p(days_unseen).alias("log_days_unseen"),
+            F.sqrt(days_unseen).alias("root_days_unseen"),
             F.log1p(elapsed("first_at", "previous_at") / DAY).alias("days_watched"),
             F.log1p(F.col("changes") - changed.cast("int")).alias("earlier_changes"),
             F.log("earlier").alias("earlier_downloads"),
@@ -93,12 +97,14 @@ def predict_last_downloads(examples: DataFrame) -> DataFrame:
     counts = F.expr("array(count_if(NOT is_last), count_if(changed AND NOT is_last))")
     examples, (count, changes) = measured_checkpoint(examples, counts)
     if count < MIN_EXAMPLES or changes in (0, count):
-        return examples.where("is_last").withColumn("probability", F.lit((changes + 1) / (count + 2)))
+        share = (changes + 1) / (count + 2)
+        return examples.where("is_last").withColumn("probability", F.lit(share))
 
     known = examples.schema["known"].dataType.names
     hasher = FeatureHasher(inputCols=known, outputCol="features", numFeatures=HASHED_FEATURES)
     vectors = hasher.transform(examples.selectExpr("*", "known.*", "double(changed) AS label"))
-    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(vectors.where("NOT is_last"))
+    regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
+    model = regression.fit(vectors.where("NOT is_last"))
     weights = F.lit(model.coefficients.toArray().round(WEIGHT_DECIMALS))
     log_odds = F.aggregate(
         F.zip_with(vector_to_array("features"), weights, lambda value, weight: value * weight),

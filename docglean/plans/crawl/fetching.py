@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from docglean.functions.text import body_size, body_text
 from docglean.functions.urls import host_of
+from docglean.operators.joins import salted_join
 from docglean.operators.keyed import last_per_key
 from docglean.operators.ordered import in_order, position
-from docglean.scratch import checkpoint, scratch_folder
+from docglean.scratch import scratch_folder
 from docglean.sources.store import publish
 from docglean.sources.tables import read_table
 from docglean.sources.web import LOG_ORDER, RecordedWeb, is_error
@@ -38,11 +39,12 @@ def fetch_all(web: RecordedWeb, output_dir: str) -> DataFrame:
 
 def page_fetch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow every recorded address through its redirects, and tell pages from failures."""
-    return fetch_all(RecordedWeb.read(spark, data_dir), output_dir or scratch_folder(spark, "fetch"))
+    web = RecordedWeb.read(spark, data_dir)
+    return fetch_all(web, output_dir or scratch_folder(spark, "fetch"))
 
 
 def queue_retries(responses: DataFrame) -> DataFrame:
-    """The addresses whose latest response is an error, queued per host with the fewest failures first."""
+    """The addresses whose latest response is an error, queued per host, fewest failures first."""
     attempts = responses.select(
         "url",
         F.struct(*LOG_ORDER).alias("attempt"),
@@ -52,12 +54,12 @@ def queue_retries(responses: DataFrame) -> DataFrame:
     )
     last_good = F.expr("max(attempt) FILTER (WHERE NOT failed)")
     failing = last_per_key(attempts, ["url"], ["attempt"], last_good=last_good).where("failed")
-    failing = failing.selectExpr("url", "status last_status", "fetch_error last_error", "last_good")
+    failing = failing.selectExpr(
+        "url", "status AS last_status", "fetch_error AS last_error", "last_good"
+    )
+    errors = attempts.where("failed").select("url", "attempt").distinct()
     streaks = (
-        attempts.where("failed")
-        .select("url", "attempt")
-        .distinct()
-        .join(checkpoint(failing), "url")
+        salted_join(errors, failing, ["url"], ["attempt"])
         .where("last_good IS NULL OR attempt > last_good")
         .groupBy("url", host_of("url").alias("host"), "last_status", "last_error")
         .agg(F.count("*").alias("failures"), F.min("attempt.fetched_at").alias("failing_since"))

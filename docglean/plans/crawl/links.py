@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docglean.functions import evaluated_once
 from docglean.functions.html import page_hrefs, scoped_links
 from docglean.functions.urls import archive_name, host_of, is_web_url, resolve_url
 from docglean.operators.graphs import breadth_first, page_rank
@@ -42,11 +41,10 @@ def page_links(web: RecordedWeb) -> DataFrame:
 
     Links with a malformed host are left out.
     """
-    anchors = web.scrape_live_pages(hrefs=page_hrefs("content")).selectExpr(
-        "url AS source_url", "response_id AS source_id", "explode(hrefs) AS href"
+    targets = F.transform(page_hrefs("content"), lambda href: resolve_url("url", href))
+    return web.scrape_live_pages(targets=F.array_compact(targets)).selectExpr(
+        "url AS source_url", "response_id AS source_id", "explode(targets) AS target_url"
     )
-    target = evaluated_once(resolve_url("source_url", "href")).alias("target_url")
-    return anchors.select("source_url", "source_id", target).where("target_url IS NOT NULL")
 
 
 def working_links(web: RecordedWeb) -> DataFrame:

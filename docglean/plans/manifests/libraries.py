@@ -15,25 +15,33 @@ def version_spread(pins: DataFrame) -> DataFrame:
     """One row per library: its pins, products and versions, and who is behind on it."""
     usage = pins.groupBy("library", "version", "product_id").agg(F.count("*").alias("pins"))
     usage = checkpoint(usage.withColumn("number", number_key("version")))
-    highest = lookup_table(usage.groupBy("library").agg(F.max("number").alias("highest")))
     versions = (
-        usage.groupBy("library", "version", "number")
+        usage.groupBy("library", "number", "version")
         .agg(F.sum("pins").alias("pins"))
-        .join(highest, "library")
-        .groupBy("library")
+        .groupBy("library", "number")
         .agg(
             F.sum("pins").alias("pins"),
             F.count("*").alias("versions"),
-            F.expr("min_by(version, struct(-pins, version)) AS commonest_version"),
-            F.expr("min(version) FILTER (WHERE number = highest) AS highest_version"),
+            F.expr("min(struct(-pins, version)) AS commonest"),
+            F.min("version").alias("version"),
+        )
+        .groupBy("library")
+        .agg(
+            F.sum("pins").alias("pins"),
+            F.sum("versions").alias("versions"),
+            F.min("commonest")["version"].alias("commonest_version"),
+            F.max_by("version", "number").alias("highest_version"),
         )
     )
+    # Of the products that pin a number, all are behind but those whose highest is the highest.
+    behind = "sum(products) FILTER (WHERE number IS NOT NULL) - max_by(products, number)"
     products = (
         usage.groupBy("library", "product_id")
         .agg(F.max("number").alias("number"))
-        .join(highest, "library")
+        .groupBy("library", "number")
+        .agg(F.count("*").alias("products"))
         .groupBy("library")
-        .agg(F.count("*").alias("products"), F.expr("count_if(number < highest) products_behind"))
+        .agg(F.sum("products").alias("products"), F.expr(f"coalesce({behind}, 0) AS behind"))
     )
     return versions.join(products, "library").select(
         "library",
@@ -42,7 +50,7 @@ def version_spread(pins: DataFrame) -> DataFrame:
         "versions",
         "commonest_version",
         "highest_version",
-        "products_behind",
+        F.col("behind").alias("products_behind"),
     )
 
 
@@ -53,7 +61,7 @@ def library_version_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_spellings(manifests: DataFrame) -> DataFrame:
     """The spellings of libraries that have several, each with the one that most products use."""
-    spellings = (
+    spellings = checkpoint(
         flatten_sections(manifests)
         .where("library != ''")
         .groupBy("library")
@@ -64,7 +72,7 @@ def name_spellings(manifests: DataFrame) -> DataFrame:
         F.count("*").alias("spellings"),
         F.expr("min_by(library, struct(-products, library)) AS usual_spelling"),
     )
-    return spellings.join(usual.where("spellings > 1"), "normal_name").select(
+    return spellings.join(lookup_table(usual.where("spellings > 1")), "normal_name").select(
         "library", "normal_name", "products", "usual_spelling"
     )
 

@@ -59,8 +59,9 @@ def runtime_upgrade_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_spans(latest: DataFrame) -> DataFrame:
     """Each longest run of consecutive variants that pin a library at one version."""
     same_pin = ["product_id", "track", "library", "version"]
+    along = Window.partitionBy(*same_pin).orderBy("track_pos")
     # Within a run, the place on the track and the row number rise together.
-    run = F.col("track_pos") - F.row_number().over(Window.partitionBy(same_pin).orderBy("track_pos"))
+    run = F.col("track_pos") - F.row_number().over(along)
     spans = (
         pins_on_tracks(latest)
         .withColumn("run", run)
@@ -89,12 +90,12 @@ def library_version_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_spans(read_latest_manifests(spark, data_dir))
 
 
-def safe_targets(latest: DataFrame) -> DataFrame:
+def safe_variant_bitmaps(latest: DataFrame) -> DataFrame:
     """For each variant, the later ones that have all its libraries at no lower a version.
 
-    Variants are not compared in pairs. Sets of variants are bitmaps over the track, in words of 64
-    bits. A running OR from a library's highest version downwards gives the variants that satisfy
-    each pin, and an AND over a variant's pins gives those that satisfy them all.
+    Variants are not compared in pairs. A set of variants is a bitmap over the track, with a row for
+    each ``word`` of 64 bits. A running OR from a library's highest version downwards gives the
+    variants that satisfy each pin, and an AND over a variant's pins gives the ``safe`` ones.
     """
     words = (
         pins_on_tracks(latest)
@@ -108,26 +109,32 @@ def safe_targets(latest: DataFrame) -> DataFrame:
     )
     no_lower = F.bit_or("own_bit").over(comparable.orderBy(F.desc("number")))
     later = F.expr("if(own_bit = 0, -1L, shiftleft(-2L, track_pos % 64))")
-    safe = (
+    return (
         words.withColumn("satisfying", no_lower.bitwiseAND(later))
         .groupBy(*VARIANT_KEY, "track", "track_pos", "track_length", "word")
         .agg(F.bit_and("satisfying").alias("safe"))
+    )
+
+
+def safe_targets(latest: DataFrame) -> DataFrame:
+    """Each variant's number of later and of safe variants, and the last of the safe ones."""
+    last_bit = F.expr("if(safe = 0, NULL, word * 64 + length(bin(safe)) - 1)")
+    variants = checkpoint(
+        safe_variant_bitmaps(latest)
         .groupBy(*VARIANT_KEY, "track", "track_pos", "track_length")
-        .agg(
-            F.expr("int(sum(bit_count(safe))) AS safe_variants"),
-            F.expr("max(word * 64 + length(bin(safe)) - 1) FILTER (WHERE safe != 0) AS target_pos"),
-        )
+        .agg(F.sum(F.bit_count("safe")).alias("safe"), F.max(last_bit).alias("target_pos"))
+    )
+    targets = variants.selectExpr(
+        "product_id", "track", "track_pos AS target_pos", "variant AS target_variant"
     )
-    safe = checkpoint(safe)
-    targets = safe.selectExpr("product_id", "track", "track_pos target_pos", "variant target_variant")
-    return safe.join(targets, ["product_id", "track", "target_pos"], "left").selectExpr(
+    return variants.join(targets, ["product_id", "track", "target_pos"], "left").selectExpr(
         *VARIANT_KEY,
         "track_length - track_pos - 1 AS later_variants",
-        "safe_variants",
+        "int(safe) AS safe_variants",
         "target_variant",
     )
 
 
 def safe_upgrade_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each runtime, find the newest later one that loses and downgrades none of its libraries."""
+    """For each runtime, find the newest later one that loses and downgrades no library."""
     return safe_targets(read_latest_manifests(spark, data_dir))

@@ -18,7 +18,7 @@ from docglean.sources.tables import read_table
 
 
 def upstreams(repos: DataFrame) -> DataFrame:
-    """Each ``library`` with its ``repo_id``. Forks name the same library, so the lowest id counts."""
+    """Each ``library`` with its ``repo_id``. Forks name it too, so the lowest id counts."""
     publishers = repos.where("library IS NOT NULL")
     return lookup_table(publishers.groupBy("library").agg(F.min("repo_id").alias("repo_id")))
 
@@ -87,15 +87,14 @@ def changelogs_of_steps(latest: DataFrame, repos: DataFrame, releases: DataFrame
     ends = steps.selectExpr("repo_id", "explode(array(old_version, new_version)) AS version")
     finals, shipped = rank_by_number(releases, ends)
     changelogs = finals.select("repo_id", "tag", "rank").join(releases, ["repo_id", "tag"])
+    step = ["product_id", "to_variant", "library"]
     return (
         steps.join(shipped.toDF("repo_id", "old_version", "old_rank"), ["repo_id", "old_version"])
         .join(shipped.toDF("repo_id", "new_version", "new_rank"), ["repo_id", "new_version"])
         .where("new_rank > old_rank")
         .selectExpr("*", "explode(sequence(old_rank + 1, new_rank)) AS rank")
         .join(changelogs, ["repo_id", "rank"])
-        .select(
-            "product_id", "to_variant", "library", "tag", "from_variant", "published_at", "changelog"
-        )
+        .select(*step, "tag", "from_variant", "published_at", "changelog")
     )
 
 

@@ -80,14 +80,15 @@ def gpu_differences(latest: DataFrame) -> DataFrame:
             F.min_by("version", F.when(is_gpu, place)).alias("gpu_version"),
         )
     )
-    has_both = pins.groupBy(*base).agg(F.expr("count(cpu_version) * count(gpu_version) > 0 AS both"))
+    has_both = F.expr("count(cpu_version) > 0 AND count(gpu_version) > 0 AS has_both")
+    comparable = lookup_table(pins.groupBy(*base).agg(has_both).where("has_both"))
     difference = """
         CASE WHEN gpu_version IS NULL THEN 'cpu_only'
              WHEN cpu_version IS NULL THEN 'gpu_only'
              ELSE 'version' END"""
     return (
         pins.where("cpu_version IS DISTINCT FROM gpu_version")
-        .join(has_both.where(F.col("both")), base, "left_semi")
+        .join(comparable, base, "left_semi")
         .withColumn("difference", F.expr(difference))
     )
 

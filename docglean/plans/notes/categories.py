@@ -98,7 +98,7 @@ def categorize_notes(note_labels: DataFrame, output_dir: str) -> DataFrame:
         return classifier.classify(notes.where("fold IS NULL"))
 
     parts = side_by_side(spark, predict_unlabelled, *(partial(predict_fold, n) for n in folds))
-    predictions = checkpoint(union_all(parts).select("label_id", "category", "predicted", "confidence"))
+    predictions = checkpoint(union_all(parts).drop("note", "fold"))
     publish(output_dir, category_quality=precision_and_recall(predictions))
     return predictions
 

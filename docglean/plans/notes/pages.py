@@ -13,7 +13,7 @@ from docglean.scratch import checkpoint, scratch_folder
 from docglean.sources.files import publish_documents
 from docglean.sources.store import KeyedTable, publish, side_by_side
 from docglean.sources.tables import read_table
-from docglean.sources.web import RecordedWeb, route_failures
+from docglean.sources.web import RecordedWeb, fetch_problems, route_failures
 
 # The id of the div that holds a release page's notes.
 NOTES_ID = "new-features-and-improvements-in-this-release"
@@ -43,13 +43,13 @@ def scrape_release_indexes(products: DataFrame, web: RecordedWeb) -> ReleaseInde
     return ReleaseIndexes(pages, web.fetch(links.where("url IS NOT NULL")))
 
 
-def note_pages(links: DataFrame, web: RecordedWeb, on_error: str = "drop") -> DataFrame:
+def note_pages(links: DataFrame, web: RecordedWeb) -> DataFrame:
     """One row per product and release: ``release_pos``, ``label``, ``url`` and its ``notes``.
 
-    Links that fail are left out, or fail the job if ``on_error`` is ``fail``. Among the rest, a
-    repeated label keeps its first place and its last page.
+    Links that fail are left out. Among the rest, a repeated label keeps its first place and its
+    last page.
     """
-    working = route_failures(links, on_error).select(
+    working = route_failures(links, "drop").select(
         "product_id", "label", "link_pos", "url", "response_id"
     )
     releases = last_value_first_place(working, ["product_id", "label"], "link_pos")
@@ -107,37 +107,39 @@ def release_notes_table(
     return store_notes(products, web, output_dir or scratch_folder(spark, "notes"))
 
 
-def publish_digests(
-    products: DataFrame, web: RecordedWeb, output_dir: str, escape: bool = True
-) -> DataFrame:
-    """Render one report per product, and return them with the counts of releases and failures.
+def render_digests(indexes: ReleaseIndexes, web: RecordedWeb, escape: bool = True) -> DataFrame:
+    """Each product's ``html`` report, with the counts of its ``releases`` and ``failed_links``.
 
-    Replaces ``digests``, which holds ``<product_id>.html`` for each product whose index could be
-    fetched, and the table ``fetch_problems``. The other products get a row of nulls.
+    All three are null for a product whose index could not be fetched.
     """
-    indexes = scrape_release_indexes(products, web)
-    links = checkpoint(indexes.links)
-    failed_links = links.where("outcome != 'ok'")
     release = render_release("label", "notes.tight_text", escape)
-    rendered = note_pages(links, web).groupBy("product_id").agg(
-        collect_ordered(release, "release_pos").alias("rendered")
+    rendered = (
+        note_pages(indexes.links, web)
+        .groupBy("product_id")
+        .agg(collect_ordered(release, "release_pos").alias("rendered"))
     )
+    failures = indexes.links.where("outcome != 'ok'").groupBy("product_id").count()
     report = F.struct(
         F.zeroifnull(F.array_size("rendered")).alias("releases"),
         F.zeroifnull("count").cast("int").alias("failed_links"),
         render_digest("title", "rendered", escape).alias("html"),
     )
-    digests = checkpoint(
+    return (
         indexes.pages.join(rendered, "product_id", "left")
-        .join(failed_links.groupBy("product_id").count(), "product_id", "left")
+        .join(failures, "product_id", "left")
         .withColumn("report", F.when(F.col("outcome") == "ok", report))
         .select("product_id", "report.*")
     )
-    documents = digests.selectExpr("concat(product_id, '.html') AS path", "html AS content").dropna()
-    problem = ["product_id", "url", "outcome AS problem", "status"]
-    problems = failed_links.selectExpr("'release' AS page_kind", *problem).unionByName(
-        indexes.pages.where("outcome != 'ok'").selectExpr("'index' AS page_kind", *problem)
-    )
+
+
+def publish_digests(
+    products: DataFrame, web: RecordedWeb, output_dir: str, escape: bool = True
+) -> DataFrame:
+    """Replace ``digests``, a ``<product_id>.html`` for each product, and ``fetch_problems``."""
+    indexes = scrape_release_indexes(products, web)
+    digests = checkpoint(render_digests(indexes, web, escape))
+    documents = digests.dropna().selectExpr("product_id || '.html' AS path", "html AS content")
+    problems = fetch_problems(index=indexes.pages, release=indexes.links)
     side_by_side(
         products.sparkSession,
         lambda: publish_documents(documents, f"{output_dir}/digests"),

@@ -90,7 +90,7 @@ def repeated_notes(notes: DataFrame) -> DataFrame:
 
 
 def repeated_release_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the notes that a product repeats across releases, and the release that had them first."""
+    """Find notes that a product repeats across releases, and the release that had them first."""
     products, web = read_table(spark, data_dir, "products"), RecordedWeb.read(spark, data_dir)
     return repeated_notes(scrape_notes(products, web))
 

@@ -24,7 +24,7 @@ _SOURCE = ("source_kind", "source_id")
 
 
 def all_notes(scraped: DataFrame, releases: DataFrame) -> DataFrame:
-    """Products' notes and repositories' changelog lines as ``source_kind``, ``source_id``, ``text``."""
+    """The ``text`` of every note and changelog line, with the kind and id of its source."""
     of_products = scraped.selectExpr("'product' AS source_kind", "product_id AS source_id", "text")
     of_repos = releases.select(F.lit("repo"), "repo_id", F.explode(changelog_notes("changelog")))
     return of_products.union(of_repos)

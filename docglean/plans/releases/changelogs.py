@@ -25,8 +25,9 @@ def changelog_notes(changelog: ColumnOrName) -> Column:
 
 def split_changelogs(releases: DataFrame) -> DataFrame:
     """One row per bullet point of each release, with the heading above it and its issue number."""
-    lines = releases.select(*RELEASE_KEY, F.posexplode(_lines("changelog")).alias("line_pos", "line"))
-    lines = lines.withColumn("change_text", _after(_BULLET, F.col("line")))
+    lines = releases.select(
+        *RELEASE_KEY, F.posexplode(_lines("changelog")).alias("line_pos", "line")
+    ).withColumn("change_text", _after(_BULLET, F.col("line")))
     # The window holds one changelog, and the releases are already partitioned by its key.
     so_far = Window.partitionBy(*RELEASE_KEY).orderBy("line_pos")
     changes = lines.select(
@@ -68,7 +69,9 @@ def publish_monthly_digests(releases: DataFrame, repos: DataFrame, output_dir: s
     return digests
 
 
-def changelog_digest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def changelog_digest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Render each repository's releases of a month as an HTML report that is safe to publish."""
     return publish_monthly_digests(
         known_releases(read_feeds(spark, data_dir, changelogs=True)),

@@ -61,11 +61,9 @@ def build_history(repos: DataFrame, feeds: DataFrame, template: str, output_dir:
     releases = last_value_first_place(feed_items(current, ("repo_id",)), RELEASE_KEY, "item_pos")
     # A repository's rows here all come from a single feed body.
     pos = F.row_number().over(Window.partitionBy("repo_id").orderBy("item_pos")) - 1
-    return publish(
-        output_dir,
-        release_history=releases.select(*RELEASE_KEY, pos.alias("pos"), "published_at", "changelog"),
-        failed_feeds=current.where("outcome != 'ok'").drop("elements"),
-    )["release_history"]
+    history = releases.select(*RELEASE_KEY, pos.alias("pos"), "published_at", "changelog")
+    failed = current.where("outcome != 'ok'").drop("elements")
+    return publish(output_dir, release_history=history, failed_feeds=failed)["release_history"]
 
 
 def release_history(
@@ -75,7 +73,8 @@ def release_history(
     template: str = FEED_URL_TEMPLATE,
 ) -> DataFrame:
     """List each version in every watched repository's feed, with its date and changelog."""
-    repos, feeds = read_table(spark, data_dir, "repos"), read_table(spark, data_dir, "release_feeds")
+    repos = read_table(spark, data_dir, "repos")
+    feeds = read_table(spark, data_dir, "release_feeds")
     return build_history(repos, feeds, template, output_dir or scratch_folder(spark, "history"))
 
 
@@ -109,13 +108,14 @@ def release_cadence(
     by_time: bool = False,
 ) -> DataFrame:
     """Average the days between the releases in every watched repository's current feed."""
-    repos, feeds = read_table(spark, data_dir, "repos"), read_table(spark, data_dir, "release_feeds")
+    repos = read_table(spark, data_dir, "repos")
+    feeds = read_table(spark, data_dir, "release_feeds")
     output_dir = output_dir or scratch_folder(spark, "cadence")
     return build_cadence(repos, feeds, template, output_dir, by_time)
 
 
 def latest_gaps(parsed: DataFrame) -> DataFrame:
-    """The dated items of each repository's latest good feed, each with the gap to the one before."""
+    """The dated items of each repository's latest good feed, with the gaps between them."""
     good = parsed.where("verdict = 'good'").select("repo_id", *LOG_ORDER, "elements")
     latest = last_per_key(good, ["repo_id"], LOG_ORDER)
     items = latest.withColumn("items", evaluated_once(dated_items())).select(

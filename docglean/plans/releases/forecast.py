@@ -21,6 +21,23 @@ FEATURES = ("median_gap", "mean_gap", "recent_gap")
 WEIGHT_DECIMALS = 3
 
 
+def aged_gaps(releases: DataFrame) -> DataFrame:
+    """The gap in ``days`` before each release but the first; a repository's last has ``age`` 1."""
+    newest_first = in_order(
+        releases.withColumn("recency", -F.unix_micros("published_at")),
+        ["repo_id"],
+        ["recency", "tag"],
+        age=position(start=1),
+        previous_at=following("published_at"),
+    )
+    days = elapsed("previous_at", "published_at") / DAY
+    # Two decimals keep sums exact, and bound the distinct values that a median has to hold.
+    log_gap = F.log1p(days).cast("decimal(5,2)")
+    return newest_first.where("previous_at IS NOT NULL").select(
+        "repo_id", "age", "published_at", days.alias("days"), log_gap.alias("log_gap")
+    )
+
+
 def gap_examples(gaps: DataFrame) -> DataFrame:
     """For each repository and ``target`` age, that gap and features of all the gaps before it."""
     targets = F.expr(f"explode(sequence(0, least(age, {TRAINING_AGES[-1]})))")
@@ -66,23 +83,7 @@ def forecast_releases(releases: DataFrame, output_dir: str) -> DataFrame:
     Replaces the table ``forecast_error``: the mean absolute error of the logarithms, for the model
     and for a baseline that predicts the overall median for everyone.
     """
-    newest_first = in_order(
-        releases.withColumn("recency", -F.unix_micros("published_at")),
-        ["repo_id"],
-        ["recency", "tag"],
-        age=position(start=1),
-        previous_at=following("published_at"),
-    )
-    days = elapsed("previous_at", "published_at") / DAY
-    # Two decimals keep sums exact, and bound the distinct values that a median has to hold.
-    gaps = newest_first.where("previous_at IS NOT NULL").select(
-        "repo_id",
-        "age",
-        "published_at",
-        days.alias("days"),
-        F.log1p(days).cast("decimal(5,2)").alias("log_gap"),
-    )
-    gaps = checkpoint(gaps)
+    gaps = checkpoint(aged_gaps(releases))
     is_training = F.col("target") >= TRAINING_AGES[0]
     examples, count = measured_checkpoint(gap_examples(gaps), F.count_if(is_training))
     predicted = examples.withColumn("days", fit_gap_model(examples.where(is_training), count))
@@ -99,7 +100,8 @@ def forecast_releases(releases: DataFrame, output_dir: str) -> DataFrame:
         F.expr("avg(abs(baseline - log1p(actual_days))) AS baseline_error"),
     )
     publish(output_dir, forecast_error=errors)
-    return tested.join(predicted.where("target = 0").selectExpr("repo_id", "days next_days"), "repo_id")
+    coming = predicted.where("target = 0").selectExpr("repo_id", "days AS next_days")
+    return tested.join(coming, "repo_id")
 
 
 def next_release_forecast(

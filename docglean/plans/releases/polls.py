@@ -43,15 +43,14 @@ def changes_between_polls(parsed: DataFrame) -> DataFrame:
     still listed; otherwise it has merely scrolled off the end of the feed.
     """
     good = checkpoint(parsed.where("verdict = 'good'").select("repo_id", *LOG_ORDER, "elements"))
-    polls = in_order(
-        good.drop("elements").distinct(), ["repo_id"], LOG_ORDER, previous_feed_id=previous("feed_id")
-    )
+    polls = good.drop("elements").distinct()
+    polls = in_order(polls, ["repo_id"], LOG_ORDER, previous_feed_id=previous("feed_id"))
     items = feed_items(good, ["feed_id"]).selectExpr(
         "feed_id", "tag", "item_pos", "struct(published_at, unhex(sha2(changelog, 256))) AS item"
     )
     tags = checkpoint(last_per_key(items, ["feed_id", "tag"], ["item_pos"]).drop("item_pos"))
     oldest = tags.groupBy("feed_id").agg(F.min("item.published_at").alias("oldest_at"))
-    pairs = lookup_table(polls.where("previous_feed_id IS NOT NULL").join(oldest, "feed_id", "left"))
+    pairs = lookup_table(polls.dropna(subset="previous_feed_id").join(oldest, "feed_id", "left"))
     old = tags.toDF("previous_feed_id", "tag", "old").join(pairs, "previous_feed_id")
     new = tags.toDF("feed_id", "tag", "new").join(pairs, "feed_id").drop("oldest_at")
     compared = old.join(new, ["feed_id", "tag", "repo_id", "previous_feed_id"], "full")

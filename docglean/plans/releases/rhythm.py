@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docglean.functions.instants import DAY, HOUR, day_gap, elapsed, utc_date
 from docglean.functions.versions import is_final, number_key
+from docglean.operators.joins import lookup_table
 from docglean.operators.ordered import (
     OrderedGroups,
     highest_before,
@@ -29,9 +30,10 @@ def gap_statistics(parsed: DataFrame) -> DataFrame:
     """Mean, median and longest gap of each repository with two releases, and its silence since."""
     good = checkpoint(parsed.where("verdict = 'good'").drop("url", "body"))
     polled = good.groupBy("repo_id").agg(F.max("fetched_at").alias("polled_at"))
+    releases = in_release_order(dated_releases(good)).rows
     gap = day_gap("previous_at", "published_at")
     # The exact median keeps a count for each distinct gap, and whole days have few distinct values.
-    gaps = in_release_order(dated_releases(good)).rows.groupBy("repo_id").agg(
+    gaps = releases.groupBy("repo_id").agg(
         F.count("*").alias("releases"),
         F.avg(gap).alias("mean_gap_days"),
         F.median(gap).alias("median_gap_days"),
@@ -77,13 +79,16 @@ def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar(releases: DataFrame, repos: DataFrame) -> DataFrame:
     """Releases per owner and UTC month, with subtotals per year, per owner and overall."""
     # Counting per repository and month first keeps the rollup's fourfold expansion small.
-    months = (
-        releases.withColumn("day", utc_date("published_at"))
-        .groupBy("repo_id", F.year("day").alias("release_year"), F.month("day").alias("release_month"))
-        .agg(F.count("*").alias("releases"), F.expr("count_if(weekday(day) >= 5) AS on_weekends"))
-    )
+    day = utc_date("published_at")
+    months = releases.groupBy(
+        "repo_id", F.year(day).alias("release_year"), F.month(day).alias("release_month")
+    ).agg(F.count("*").alias("releases"), F.count_if(F.weekday(day) >= 5).alias("on_weekends"))
     levels = ["repo_owner", "release_year", "release_month"]
-    grain = "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN 'owner' ELSE 'all' END"
+    grain = """
+        CASE WHEN grouping(repo_owner) = 1 THEN 'all'
+             WHEN grouping(release_year) = 1 THEN 'owner'
+             WHEN grouping(release_month) = 1 THEN 'year'
+             ELSE 'month' END"""
     return (
         months.join(repos.select("repo_id", "repo_owner"), "repo_id")
         .rollup(*levels)
@@ -99,19 +104,22 @@ def calendar(releases: DataFrame, repos: DataFrame) -> DataFrame:
 
 def release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count releases per owner, year and month, with subtotals."""
-    return calendar(dated_releases(read_feeds(spark, data_dir)), read_table(spark, data_dir, "repos"))
+    releases = dated_releases(read_feeds(spark, data_dir))
+    return calendar(releases, read_table(spark, data_dir, "repos"))
 
 
 def bump_kinds(releases: DataFrame) -> DataFrame:
     """Each release's ``bump`` over ``previous_tag``, the highest final tag released before it."""
     tagged = releases.withColumns({"number": number_key("tag"), "is_final": is_final("tag")})
+    ordered = OrderedGroups.of(tagged, ["repo_id"], RELEASE_ORDER)
     # Tags such as 1.2 and v1.2.0 have one number, for which the earliest of them stands.
-    earliest = tagged.where("is_final").groupBy("repo_id", F.col("number").alias("highest"))
-    earliest = earliest.agg(F.min_by("tag", F.struct(*RELEASE_ORDER)).alias("highest_tag"))
-    highest = highest_before(F.expr("if(is_final, number, NULL)"))
-    compared = in_order(tagged, ["repo_id"], RELEASE_ORDER, highest=highest).join(
-        earliest, ["repo_id", "highest"], "left"
+    earliest = lookup_table(
+        ordered.rows.where("is_final")
+        .groupBy("repo_id", F.col("number").alias("highest"))
+        .agg(F.min_by("tag", F.struct(*RELEASE_ORDER)).alias("highest_tag"))
     )
+    measured = ordered.measure(highest=highest_before(F.expr("if(is_final, number, NULL)")))
+    compared = measured.rows.join(earliest, ["repo_id", "highest"], "left")
     bump = (
         F.when(F.isnull("number"), "other")
         .when(~F.col("is_final"), "prerelease")
@@ -127,7 +135,7 @@ def bump_kinds(releases: DataFrame) -> DataFrame:
 
 def release_bump_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each release as a major, minor or patch step, a backport or a prerelease."""
-    return bump_kinds(checkpoint(dated_releases(read_feeds(spark, data_dir))))
+    return bump_kinds(dated_releases(read_feeds(spark, data_dir)))
 
 
 def bursts(releases: DataFrame, max_gap_hours: int) -> DataFrame:

@@ -18,7 +18,7 @@ from docglean.scratch import checkpoint, scratch_folder
 from docglean.sources.archive import FILE_KEY, PageArchive
 from docglean.sources.store import publish, side_by_side
 from docglean.sources.tables import read_table
-from docglean.sources.web import RecordedWeb, route_failures
+from docglean.sources.web import RecordedWeb, fetch_problems, route_failures
 
 
 class RuntimeIndexes(NamedTuple):
@@ -41,20 +41,15 @@ def scrape_runtime_indexes(products: DataFrame, web: RecordedWeb) -> RuntimeInde
     return RuntimeIndexes(pages, links)
 
 
-def refresh_archive(
-    products: DataFrame, web: RecordedWeb, archive: PageArchive, output_dir: str
-) -> DataFrame:
-    """Store the linked pages that the archive lacks, and replace the table ``fetch_problems``.
+def choose_links(links: DataFrame, files: DataFrame, web: RecordedWeb) -> DataFrame:
+    """One link per product and file name, with the ``outcome`` of its fetch or else ``kept``.
 
-    Returns one row per product and linked ``file_name``, with a ``url`` and the ``outcome``
-    ``kept``, ``stored`` or ``failed``. A stored page is never fetched again, so a rerun tries only
-    what failed. Of several links with one name, the first that can be fetched is stored.
+    Names that are among the archived ``files`` are not fetched. Of several links with one name,
+    the first that can be fetched is chosen, and failing that the first.
     """
-    indexes = scrape_runtime_indexes(products, web)
-    archived = archive.files().selectExpr(*FILE_KEY, "true AS kept")
-    links = indexes.links.join(archived, list(FILE_KEY), "left")
-    fetched = web.fetch(links.where("kept IS NULL"))
-    attempts = fetched.unionByName(links.where("kept"), allowMissingColumns=True).selectExpr(
+    marked = links.join(files.selectExpr(*FILE_KEY, "true AS kept"), list(FILE_KEY), "left")
+    fetched = web.fetch(marked.where("kept IS NULL"))
+    attempts = fetched.unionByName(marked.where("kept"), allowMissingColumns=True).selectExpr(
         *FILE_KEY,
         "outcome IS DISTINCT FROM 'ok' AS without_page",
         "link_pos",
@@ -63,26 +58,32 @@ def refresh_archive(
         "status",
         "response_id",
     )
-    chosen = checkpoint(first_per_key(attempts, FILE_KEY, ["without_page", "link_pos"]))
-
-    def store_pages() -> None:
-        wanted = route_failures(chosen, "drop").select(*FILE_KEY, "response_id")
-        archive.add(web.scrape(wanted, modified_at=F.col("fetched_at"), content=body_bytes("content")))
-
-    def report_problems() -> None:
-        bad_indexes = indexes.pages.where("coalesce(array_size(links), 0) = 0").selectExpr(
-            "product_id",
-            "'index' AS page_kind",
-            "url",
-            "if(outcome = 'ok', 'no_links', outcome) AS problem",
-            "status",
-        )
-        bad_pages = chosen.where("outcome NOT IN ('ok', 'kept')").selectExpr(
-            "product_id", "'runtime' AS page_kind", "url", "outcome AS problem", "status"
-        )
-        publish(output_dir, fetch_problems=bad_indexes.unionByName(bad_pages))
-
-    side_by_side(products.sparkSession, store_pages, report_problems)
+    return first_per_key(attempts, FILE_KEY, ["without_page", "link_pos"]).drop("without_page")
+
+
+def refresh_archive(
+    products: DataFrame, web: RecordedWeb, archive: PageArchive, output_dir: str
+) -> DataFrame:
+    """Store the linked pages that the archive lacks, and replace the table ``fetch_problems``.
+
+    Returns one row per product and linked ``file_name``, with a ``url`` and the ``outcome``
+    ``kept``, ``stored`` or ``failed``. A stored page is never fetched again, so a rerun tries only
+    what failed.
+    """
+    indexes = scrape_runtime_indexes(products, web)
+    chosen = checkpoint(choose_links(indexes.links, archive.files(), web))
+    wanted = route_failures(chosen, "drop").select(*FILE_KEY, "response_id")
+    as_files = {"modified_at": F.col("fetched_at"), "content": body_bytes("content")}
+    no_links = "if(outcome = 'ok' AND coalesce(array_size(links), 0) = 0, 'no_links', outcome)"
+    problems = fetch_problems(
+        index=indexes.pages.withColumn("outcome", F.expr(no_links)),
+        runtime=chosen.where("outcome != 'kept'"),
+    )
+    side_by_side(
+        products.sparkSession,
+        lambda: archive.add(web.scrape(wanted, **as_files)),
+        lambda: publish(output_dir, fetch_problems=problems),
+    )
     outcome = "CASE outcome WHEN 'kept' THEN 'kept' WHEN 'ok' THEN 'stored' ELSE 'failed' END"
     return chosen.selectExpr(*FILE_KEY, "url", f"{outcome} AS outcome")
 
@@ -99,7 +100,7 @@ def runtime_archive_refresh(
     output_dir: str | None = None,
     archive_dir: str | None = None,
 ) -> DataFrame:
-    """Archive the runtime pages that are linked but not stored yet, and describe each linked file."""
+    """Archive the linked runtime pages that are not stored yet, and describe each linked file."""
     output_dir = output_dir or scratch_folder(spark, "refresh")
     archive = open_archive(spark, data_dir, archive_dir or f"{output_dir}/archive")
     products, web = read_table(spark, data_dir, "products"), RecordedWeb.read(spark, data_dir)
@@ -136,7 +137,8 @@ def list_archive(files: DataFrame, indexes: RuntimeIndexes) -> DataFrame:
 def archive_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored pages, and tell which of them the runtime index no longer links to."""
     products, web = read_table(spark, data_dir, "products"), RecordedWeb.read(spark, data_dir)
-    return list_archive(read_table(spark, data_dir, "archive_files"), scrape_runtime_indexes(products, web))
+    files = read_table(spark, data_dir, "archive_files")
+    return list_archive(files, scrape_runtime_indexes(products, web))
 
 
 def find_drift(files: DataFrame, products: DataFrame, web: RecordedWeb) -> DataFrame:

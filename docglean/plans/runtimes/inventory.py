@@ -46,7 +46,7 @@ def inventory(files: DataFrame, section_ids: Sequence[str] = SECTION_IDS) -> Dat
     )
     entries_before = """
         transform(sections, (section, at) ->
-            aggregate(slice(sections, 1, at), 0, (sum, earlier) -> sum + size(earlier.libraries)))"""
+            aggregate(slice(sections, 1, at), 0, (sum, each) -> sum + size(each.libraries)))"""
     entries = flatten_sections(runtimes.withColumn("entries_before", F.expr(entries_before)))
     return entries.selectExpr(
         *FILE_KEY,

@@ -41,7 +41,9 @@ def matrix_rows(entries: DataFrame) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(variant, version))) AS listed"))
     )
     libraries = checkpoint(in_order(libraries, ["product_id"], ["library"], row_pos=position()))
-    columns = entries.groupBy("product_id").agg(F.expr("sort_array(collect_set(variant)) variants"))
+    # A product's variants are bounded in number by the pattern of the base versions.
+    variants = F.sort_array(F.collect_set("variant"))
+    columns = entries.groupBy("product_id").agg(variants.alias("variants"))
     every_variant = "map_from_arrays(variants, variants)"
     return salted_join(libraries, columns, ["product_id"], ["library"]).selectExpr(
         "product_id",
@@ -54,18 +56,17 @@ def matrix_rows(entries: DataFrame) -> DataFrame:
 
 def matrix_cells(rows: DataFrame) -> DataFrame:
     """Matrix rows in long form: a row per cell, the empty ones too."""
-    return rows.selectExpr("*", "posexplode(versions) AS (column_pos, version)").selectExpr(
-        "product_id", "library", "variants[column_pos] AS variant", "version", "row_pos", "column_pos"
-    )
+    cells = rows.selectExpr("*", "posexplode(versions) AS (column_pos, version)")
+    variant = "variants[column_pos] AS variant"
+    return cells.selectExpr("product_id", "library", variant, "version", "row_pos", "column_pos")
 
 
 def matrix_documents(rows: DataFrame, rows_per_file: int = ROWS_PER_CSV_FILE) -> DataFrame:
     """Matrix rows as wide CSV files, ``<product_id>/part-<n>.csv``, each with the header."""
     path = F.expr(f"format_string('%d/part-%05d.csv', product_id, row_pos div {rows_per_file})")
-    header = F.when(
-        F.col("row_pos") % rows_per_file == 0, csv_line(F.expr("concat(array('library'), variants)"))
-    )
-    lines = F.concat_ws("", header, csv_line(F.expr("concat(array(library), versions)")))
+    header = csv_line(F.array_prepend("variants", F.lit("library")))
+    line = csv_line(F.array_prepend("versions", F.col("library")))
+    lines = F.when(F.col("row_pos") % rows_per_file == 0, F.concat(header, line)).otherwise(line)
     return rows.groupBy(path.alias("path")).agg(
         F.array_join(collect_ordered(lines, "row_pos"), "").alias("content")
     )
@@ -80,10 +81,10 @@ def build_matrices(
     files that gave no cell. A failed fetch or a broken page never stops the job.
     """
     refresh_archive(products, web, archive, output_dir)
-    files = archive.files()
-    entries = checkpoint(matrix_entries(spread(files, *FILE_KEY)))
+    entries = checkpoint(matrix_entries(archive.files_to_parse()))
     rows = matrix_rows(entries)
-    unused = files.select(*FILE_KEY).join(entries.where("pos = 0"), list(FILE_KEY), "left_anti")
+    names = archive.files().select(*FILE_KEY)
+    unused = names.join(entries.where("pos = 0"), list(FILE_KEY), "left_anti")
     side_by_side(
         products.sparkSession,
         lambda: publish_documents(matrix_documents(rows), f"{output_dir}/matrices"),

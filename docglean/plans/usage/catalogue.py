@@ -9,7 +9,7 @@ from docglean.functions import ColumnOrName
 from docglean.functions.html import scoped_links
 from docglean.functions.text import first_token
 from docglean.functions.urls import resolve_url
-from docglean.operators.joins import lookup_table
+from docglean.operators.joins import lookup_table, salted_join
 from docglean.operators.ordered import in_order, previous
 from docglean.scratch import checkpoint, scratch_folder
 from docglean.sources.store import publish
@@ -18,6 +18,8 @@ from docglean.sources.web import LOG_ORDER, RecordedWeb
 
 # The id of the element that lists a product's functions.
 CATALOGUE_ID = "alphabetical-list-of-built-in-functions"
+# A row that meets a catalogue takes on all its names, so few such rows make a full task.
+_ROWS_PER_SALT = 1_000
 
 
 def catalogue_links(content: ColumnOrName = "content") -> Column:
@@ -75,9 +77,15 @@ class Catalogues:
 
     @property
     def problems(self) -> DataFrame:
-        """The products without a catalogue: ``no_address``, ``fetch_failed``, ``section_not_found``."""
+        """The products that have no catalogue, with the address, its status and the ``problem``."""
         return self._pages.where("problem IS NOT NULL").drop("links")
 
+    def attach(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add the ``documented`` names of each row's product; drop products without a catalogue."""
+        return salted_join(
+            rows, self.name_lists, ["product_id"], [spread_by], rows_per_salt=_ROWS_PER_SALT
+        )
+
     def check(self, usage: DataFrame) -> DataFrame:
         """Add ``is_missing`` to rows of product and function; drop products without a catalogue."""
         products, names = self._lookups
@@ -121,7 +129,8 @@ def catalogue_snapshots(products: DataFrame, web: RecordedWeb) -> DataFrame:
     left out.
     """
     addresses = products.selectExpr("product_id", "functions_url AS url")
-    copies = web.scrape_history(addresses.select("url"), documented=function_names(catalogue_links()))
+    names = function_names(catalogue_links())
+    copies = web.scrape_history(addresses.select("url"), documented=names)
     return checkpoint(copies.where("size(documented) > 0").join(addresses, "url").drop("url"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docglean.operators.joins import as_of_join, salted_join
+from docglean.operators.joins import as_of_join
 from docglean.operators.keyed import last_per_key
 from docglean.operators.ordered import in_order, position
 from docglean.operators.sets import common_keys, compare_arrays, compare_keys, keys_only_in
@@ -14,8 +14,6 @@ from docglean.sources.tables import read_table
 from docglean.sources.usage import listed_names, read_reports, total_credits, valid_lines
 from docglean.sources.web import LOG_ORDER, RecordedWeb
 
-# Every row that meets a catalogue fans out into all its names, so few of them make a full task.
-_ROWS_PER_SALT = 1_000
 _FUNCTION_KEY = ("product_id", "function_name")
 
 
@@ -26,20 +24,18 @@ def compare_reports(reports: DataFrame, catalogues: Catalogues, output_dir: str)
     A report and a catalogue are one row each, so only those rows are shuffled, not the result.
     """
     reports = checkpoint(reports.select("report_id", "product_id", listed_names().alias("used")))
-    paired = salted_join(
-        reports, catalogues.name_lists, ["product_id"], ["report_id"], "left", _ROWS_PER_SALT
-    )
-    groups = paired.where("documented IS NOT NULL").select(
+    paired = catalogues.attach(reports, spread_by="report_id")
+    coverage = paired.select(
         "report_id", F.explode(compare_arrays("used", "documented")).alias("membership", "names")
-    )
+    ).selectExpr("report_id", "explode(names) AS function_name", "membership")
     reason = "coalesce(problem, if(product_id IS NULL, 'no_product', 'unknown_product')) AS reason"
-    return publish(
-        output_dir,
-        function_coverage=groups.selectExpr("report_id", "explode(names) function_name", "membership"),
-        reports_without_catalogue=paired.where("documented IS NULL")
+    unmatched = (
+        reports.join(catalogues.name_lists, "product_id", "left_anti")
         .join(catalogues.problems, "product_id", "left")
-        .selectExpr("report_id", "product_id", reason),
-    )["function_coverage"]
+        .selectExpr("report_id", "product_id", reason)
+    )
+    tables = publish(output_dir, function_coverage=coverage, reports_without_catalogue=unmatched)
+    return tables["function_coverage"]
 
 
 def function_coverage(
@@ -85,16 +81,22 @@ def overall_function_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_coverage(reports: DataFrame, catalogues: Catalogues) -> DataFrame:
     """Functions, runs and credits per account and product: in all, and those that are missing."""
-    usage = valid_lines(reports).groupBy("account_id", *_FUNCTION_KEY).agg(
-        F.sum("runs").alias("runs"), F.sum("credits").alias("credits")
+    usage = (
+        valid_lines(reports)
+        .groupBy("account_id", *_FUNCTION_KEY)
+        .agg(F.sum("runs").alias("runs"), F.sum("credits").alias("credits"))
     )
-    totals = catalogues.check(usage).groupBy("account_id", "product_id").agg(
-        F.count("*").alias("functions"),
-        F.count_if("is_missing").alias("missing_functions"),
-        F.sum("runs").alias("runs"),
-        F.expr("sum(if(is_missing, runs, 0)) AS missing_runs"),
-        total_credits().alias("credits"),
-        total_credits(F.expr("if(is_missing, credits, NULL)")).alias("missing_credits"),
+    totals = (
+        catalogues.check(usage)
+        .groupBy("account_id", "product_id")
+        .agg(
+            F.count("*").alias("functions"),
+            F.count_if("is_missing").alias("missing_functions"),
+            F.sum("runs").alias("runs"),
+            F.expr("sum(if(is_missing, runs, 0)) AS missing_runs"),
+            total_credits().alias("credits"),
+            total_credits(F.expr("if(is_missing, credits, NULL)")).alias("missing_credits"),
+        )
     )
     covered_share = "try_divide(double(credits - missing_credits), double(credits))"
     return totals.withColumn("covered_share", F.expr(covered_share))
@@ -144,16 +146,14 @@ def coverage_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_targets(reports: DataFrame, catalogues: Catalogues) -> DataFrame:
     """The products that an account's reports name, ranked by how much of all its use they cover.
 
-    Each such product's catalogue is looked up in the account's workload, not the other way round:
+    Each such product's catalogue is looked up in the account's workload, and not the reverse:
     a catalogue is one page, while a large account has both many functions and many products.
     """
     workloads = valid_lines(reports).groupBy("account_id", "function_name")
     workloads = checkpoint(workloads.agg(F.sum("credits").alias("credits")))
     sizes = checkpoint(workloads.groupBy("account_id").agg(F.count("*").alias("functions")))
     considered = reports.select("account_id", "product_id").distinct().join(sizes, "account_id")
-    offers = salted_join(
-        checkpoint(considered), catalogues.name_lists, ["product_id"], ["account_id"], "inner", _ROWS_PER_SALT
-    )
+    offers = catalogues.attach(checkpoint(considered), spread_by="account_id")
     covered = (
         offers.withColumn("function_name", F.explode_outer("documented"))
         .join(workloads, ["account_id", "function_name"], "left")

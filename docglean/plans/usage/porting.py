@@ -15,10 +15,14 @@ from docglean.sources.usage import read_reports, total_credits, valid_lines
 
 def rank_missing(reports: DataFrame, catalogues: Catalogues) -> DataFrame:
     """Each product's missing functions by credits, with the share that the top ones add up to."""
-    usage = valid_lines(reports).groupBy("product_id", "function_name").agg(
-        F.count_distinct("account_id").alias("accounts"),
-        F.sum("runs").alias("runs"),
-        total_credits().alias("credits"),
+    usage = (
+        valid_lines(reports)
+        .groupBy("product_id", "function_name")
+        .agg(
+            F.count_distinct("account_id").alias("accounts"),
+            F.sum("runs").alias("runs"),
+            total_credits().alias("credits"),
+        )
     )
     ranked = in_order(
         catalogues.missing(usage).selectExpr("*", "-credits AS most_credits", "-runs AS most_runs"),
@@ -80,6 +84,9 @@ def suggest_names(reports: DataFrame, catalogues: Catalogues, max_distance: int)
     return first_per_key(near.drop("typed", "meant"), key, ["distance", "suggestion"])
 
 
-def function_name_suggestions(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+def function_name_suggestions(
+    spark: SparkSession, data_dir: str, max_distance: int = 2
+) -> DataFrame:
     """For each unsupported function name, suggest the documented name that it most likely means."""
-    return suggest_names(read_reports(spark, data_dir), Catalogues.read(spark, data_dir), max_distance)
+    catalogues = Catalogues.read(spark, data_dir)
+    return suggest_names(read_reports(spark, data_dir), catalogues, max_distance)

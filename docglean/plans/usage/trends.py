@@ -47,7 +47,7 @@ def function_usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_sketches(reports: DataFrame) -> DataFrame:
-    """A HyperLogLog ``sketch`` of the accounts per function and ``usage_month``, which may be null."""
+    """A HyperLogLog ``sketch`` of the accounts per function and ``usage_month``, null too."""
     return (
         valid_lines(reports)
         .groupBy("function_name", F.trunc("usage_month", "month").alias("usage_month"))

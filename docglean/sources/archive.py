@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docglean.operators.partitions import spread
+from docglean.operators.sets import union_all
 from docglean.sources.files import read_files
 from docglean.sources.store import StoredTable
 from docglean.sources.tables import SCHEMAS
@@ -23,13 +25,19 @@ class PageArchive:
 
     def files(self) -> DataFrame:
         """``product_id``, ``file_name``, ``modified_at`` and ``content`` of every page."""
-        own = self._table.read()
-        return own if self._inherited is None else own.unionByName(self._inherited)
+        return union_all(self._parts())
+
+    def files_to_parse(self) -> DataFrame:
+        """The same rows, spread over all cores even if the archive is small."""
+        return union_all(spread(part, *FILE_KEY) for part in self._parts())
 
     def add(self, files: DataFrame) -> None:
         """Store pages that the archive does not hold yet: all of them, or none if the job stops."""
         self._table.append(files)
 
+    def _parts(self) -> list[DataFrame]:
+        return [self._table.read()] + ([] if self._inherited is None else [self._inherited])
+
 
 def read_page_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Pages stored as ``<product_id>/<file_name>`` under ``folder``, as ``archive_files`` rows."""

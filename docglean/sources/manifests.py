@@ -33,7 +33,7 @@ def candidates(latest: DataFrame) -> DataFrame:
 
 
 def pins_of(latest: DataFrame, *also: str) -> DataFrame:
-    """``product_id``, ``variant``, ``library``, ``version`` and the ``also`` columns of each pin."""
+    """The product, variant, library and version of each pin, and ``also`` these other columns."""
     entries = candidates(latest).select(*PIN_KEY, "version", *also, *ENTRY_ORDER)
     return first_per_key(entries, PIN_KEY, ENTRY_ORDER).drop(*ENTRY_ORDER)
 

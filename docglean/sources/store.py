@@ -172,7 +172,7 @@ class KeyedTable(StoredTable):
         self.append(rows, load)
 
     def replace_part(self, part: DataFrame, rows: DataFrame, load: str = "") -> None:
-        """Put ``rows`` in the place of ``part``, some of the stored rows; write only differences."""
+        """Put ``rows`` in the place of a ``part`` of the stored rows, writing only differences."""
         values = F.struct(*(name for name in self.schema.names if name not in self.key))
         old = part.select(*self.key, values.alias("_old"))
         new = rows.select(*self.key, values.alias("_new"))

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from docglean.functions import ColumnOrName, as_column
 from docglean.functions.urls import drop_fragment, resolve_url
-from docglean.operators.joins import broadcast_if_small, total_bytes
+from docglean.operators.joins import broadcast_if_small, salted_join, total_bytes
 from docglean.operators.keyed import last_per_key
 from docglean.operators.partitions import spread
+from docglean.operators.sets import union_all
 from docglean.scratch import measured_checkpoint
 from docglean.sources.tables import read_table
 
@@ -96,17 +97,18 @@ class RecordedWeb:
         """
         keys = ["response_id", *arguments]
         fetched, size = measured_checkpoint(fetched, total_bytes(fetched.select(*keys)))
-        found = fetched.where("response_id IS NOT NULL")
-        wanted = broadcast_if_small(found.select(*keys).distinct(), size)
-        parsed = self._parse(wanted, results)
-        # Failed fetches go around the join, in which their null keys would all meet in one task.
-        failed = fetched.where("response_id IS NULL")
-        return failed.unionByName(found.join(parsed, keys, "left"), allowMissingColumns=True)
+        found = fetched.dropna(subset=keys)
+        parsed = self._parse(found.select(*keys).distinct(), size, results)
+        # Many addresses can lead to one page. Failed fetches, whose null keys would all meet in one
+        # task as well, go around the join.
+        scraped = salted_join(found, parsed, keys, fetched.columns)
+        skipped = fetched.where(" OR ".join(f"{key} IS NULL" for key in keys))
+        return skipped.unionByName(scraped, allowMissingColumns=True)
 
     def scrape_live_pages(self, **results: Column) -> DataFrame:
-        """``url``, ``response_id`` and the ``results`` of every live page."""
+        """``url``, ``response_id`` and the ``results`` of every live page, which may use both."""
         _, size = self._latest
-        return self._parse(broadcast_if_small(self.live_pages, size), results)
+        return self._parse(self.live_pages, size, results)
 
     def scrape_history(self, addresses: DataFrame, **results: Column) -> DataFrame:
         """The ``results`` of every status-200 response that the ``url`` of ``addresses`` ever gave.
@@ -121,10 +123,11 @@ class RecordedWeb:
         parsed = pages.withColumns(results).drop("content")
         return parsed.dropDuplicates([*addresses.columns, *LOG_ORDER])
 
-    def _parse(self, wanted: DataFrame, results: dict[str, Column]) -> DataFrame:
+    def _parse(self, wanted: DataFrame, size: int, results: dict[str, Column]) -> DataFrame:
         """Copies of a response are dropped after parsing, when the rows have become small."""
         bodies = self.responses.select(*LOG_ORDER, "content")
-        parsed = spread(bodies.join(wanted, "response_id"), "response_id", scan=bodies).select(
+        pages = bodies.join(broadcast_if_small(wanted, size), "response_id")
+        parsed = spread(pages, "response_id", scan=bodies).select(
             *wanted.columns, *(result.alias(name) for name, result in results.items())
         )
         return parsed.dropDuplicates(wanted.columns)
@@ -147,8 +150,8 @@ class RecordedWeb:
         ends = broadcast_if_small(latest, latest_size).withColumnRenamed("url", "final_url")
         redirected = _follow(hops, latest_size, self.max_redirects).join(ends, "final_url", "left")
         redirected, redirected_size = measured_checkpoint(redirected, total_bytes(redirected))
-        direct = latest.where("target IS NULL").selectExpr("*", "url AS final_url", "0 AS redirects")
-        outcomes = direct.unionByName(redirected).selectExpr(
+        direct = latest.selectExpr("*", "url AS final_url", "0 AS redirects")
+        outcomes = direct.where("target IS NULL").unionByName(redirected).selectExpr(
             "url",
             "final_url",
             "redirects",
@@ -175,6 +178,16 @@ def route_failures(fetched: DataFrame, on_error: str) -> DataFrame:
     raise ValueError(f"on_error must be keep, drop or fail, not {on_error!r}.")
 
 
+def fetch_problems(**fetched: DataFrame) -> DataFrame:
+    """A report of the failures among the products' fetches, given by their ``page_kind``."""
+    return union_all(
+        rows.where("outcome != 'ok'").selectExpr(
+            "product_id", f"'{page_kind}' AS page_kind", "url", "outcome AS problem", "status"
+        )
+        for page_kind, rows in fetched.items()
+    )
+
+
 def _follow(hops: DataFrame, hops_size: int, limit: int) -> DataFrame:
     """Where each redirecting address is after ``limit`` hops, or where its chain ends before.
 

@@ -2,6 +2,6 @@
 
 Rows of the logs can be arbitrarily late, so no stream has a watermark: the tables end up the same
 whatever the order of arrival and wherever the batches are cut. Each stream is a class that owns its
-tables under one folder. The ``stream_*`` functions run one over a whole input table and return the
-result.
+tables under one folder. The ``stream_*`` functions run one over a whole input table, or over
+the new files in a ``landing_dir``, and return the result.
 """

@@ -1,4 +1,4 @@
-"""What all streams share: the file source, exactly-once batches, and backfills."""
+"""What all streams share: the file source, exactly-once batches, and catching up."""
 
 import math
 from abc import ABC, abstractmethod
@@ -70,23 +70,44 @@ class TableStream(ABC):
             self.transform(rows)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(lambda batch, number: self.write(batch, f"batch-{number}"))
+            .foreachBatch(self._write_batch)
             .trigger(**trigger)
             .start()
         )
 
-    def backfill(self, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Stream the whole input table in ``batches``, and return the result.
+    def catch_up(self, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+        """Stream the new files in ``landing_dir``, or else the input table; return the result.
 
-        The table may be one large file, so it is first laid out as many in ``<folder>/landing``.
-        That happens once: a backfill that was stopped goes on where it was.
+        A table is taken in a few large batches, so that a stop loses only part of the work.
+        """
+        if landing_dir:
+            query = self.start(landing_dir)
+        else:
+            folder, files = self._table_files(data_dir)
+            query = self.start(folder, math.ceil(files / BACKFILL_BATCHES))
+        query.awaitTermination()
+        return self.read()
+
+    def _table_files(self, data_dir: str) -> tuple[str, int]:
+        """A folder that holds the input table as several files, and their number.
+
+        A stream takes whole files. A table that is not such a folder already is laid out as one in
+        ``<folder>/landing``, on the first run only.
         """
         landing = self.table("landing", SCHEMAS[self.source])
         if not landing.versions.committed():
             rows = read_table(self.spark, data_dir, self.source)
-            wanted = batches * self.spark.sparkContext.defaultParallelism
-            landing.append(rows if rows.rdd.getNumPartitions() >= wanted else rows.repartition(wanted))
-        (version,) = landing.versions.committed()
-        files = len(landing.read().inputFiles())
-        self.start(version.path, math.ceil(files / batches)).awaitTermination()
-        return self.read()
+            files, name = rows.inputFiles(), f"{self.source}.parquet"
+            if len(files) >= BACKFILL_BATCHES and all(f"/{name}/" in file for file in files):
+                return f"{data_dir}/{name}", len(files)
+            splits = BACKFILL_BATCHES * self.spark.sparkContext.defaultParallelism
+            if rows.rdd.getNumPartitions() < splits:
+                rows = rows.repartition(splits)
+            landing.append(rows)
+        return landing.versions.committed()[0].path, len(landing.read().inputFiles())
+
+    def _write_batch(self, batch: DataFrame, number: int) -> None:
+        # A stateful stream's batches belong to a copy of the session that has adaptive execution
+        # switched off. A union takes the session of its left side, where hot keys are split.
+        nothing = self.spark.createDataFrame([], batch.schema).limit(0)
+        self.write(nothing.union(batch), f"batch-{number}")

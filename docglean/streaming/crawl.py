@@ -21,7 +21,7 @@ RECOVERY_WINDOW = DAY
 
 
 class PageArchiveStream(TableStream):
-    """Keeps the earliest good copy of each address in ``pages``, and the rest in ``other_responses``.
+    """Keeps each address's earliest good copy in ``pages``; other statuses go to a second table.
 
     Bodies are too large for streaming state, so a batch is compared with the stored times instead.
     """
@@ -41,8 +41,8 @@ class PageArchiveStream(TableStream):
 
     def write(self, batch: DataFrame, load: str) -> None:
         good = batch.where("status = 200").select("url", *LOG_ORDER, "product_id", "content")
-        earliest = self.pages.earlier_than_stored(first_per_key(good, ["url"], LOG_ORDER), LOG_ORDER)
-        pages = earliest.withColumns(
+        earliest = first_per_key(good, ["url"], LOG_ORDER)
+        pages = self.pages.earlier_than_stored(earliest, LOG_ORDER).withColumns(
             {
                 "size_bytes": body_size("content"),
                 "sha256": body_digest("content"),
@@ -60,9 +60,14 @@ class PageArchiveStream(TableStream):
         return self.pages.read().drop("content")
 
 
-def stream_page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_page_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
     """Archive pages as responses stream in, keeping the first good copy of each address."""
-    return PageArchiveStream(spark, output_dir).backfill(data_dir)
+    return PageArchiveStream(spark, output_dir).catch_up(data_dir, landing_dir)
 
 
 class HostHealthStream(TableStream):
@@ -106,9 +111,14 @@ class HostHealthStream(TableStream):
         return self.host_days.read()
 
 
-def stream_host_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_host_health(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
     """Watch the error rate and traffic of each crawled host, day by day."""
-    return HostHealthStream(spark, output_dir).backfill(data_dir)
+    return HostHealthStream(spark, output_dir).catch_up(data_dir, landing_dir)
 
 
 class CrawlRunStream(TableStream):
@@ -172,10 +182,13 @@ def _summed(pieces: DataFrame) -> DataFrame:
 
 
 def stream_crawl_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild each product's crawl runs from the stream of responses."""
-    return CrawlRunStream(spark, output_dir).backfill(data_dir)
+    return CrawlRunStream(spark, output_dir).catch_up(data_dir, landing_dir)
 
 
 class FailureRecoveryStream(TableStream):
@@ -199,16 +212,25 @@ class FailureRecoveryStream(TableStream):
         return self.table("successes", "url string, fetched_at timestamp, response_id bigint")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.select("url", *LOG_ORDER, "status").where(is_error("status") | (F.col("status") == 200))
+        return rows.select("url", *LOG_ORDER, "status")
 
     def write(self, batch: DataFrame, load: str) -> None:
-        batch = checkpoint(batch)
         self.successes.append(batch.where("status = 200"), load)
-        new = batch.where(is_error("status")).selectExpr("response_id", "url", "fetched_at failed_at")
-        stored = self.failures.read_matching(batch.select("url").distinct())
-        failures = checkpoint(new.union(stored.select(*new.columns)).distinct())
-        successes = self.successes.read_matching(lookup_table(failures.select("url").distinct()))
-        self.failures.merge(match_recoveries(failures, successes).subtract(stored), load)
+        spans = lookup_table(
+            batch.groupBy("url").agg(
+                F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until")
+            )
+        )
+
+        def near_the_batch(rows: DataFrame, time: str) -> DataFrame:
+            apart = F.greatest(elapsed(time, "since"), elapsed("until", time))
+            return rows.join(spans, "url").where(apart <= RECOVERY_WINDOW)
+
+        stored = near_the_batch(self.failures.read(), "failed_at").where("failed_at <= until")
+        successes = near_the_batch(self.successes.read(), "fetched_at")
+        new = batch.where(is_error("status")).select("response_id", "url", "fetched_at")
+        failures = stored.select("response_id", "url", "failed_at").union(new).distinct()
+        self.failures.replace_part(stored, match_recoveries(failures, successes), load)
 
     def read(self) -> DataFrame:
         return self.failures.read()
@@ -229,13 +251,19 @@ def match_recoveries(failures: DataFrame, successes: DataFrame) -> DataFrame:
         "success",
     )
     in_time = elapsed("failed_at", "success.fetched_at") <= RECOVERY_WINDOW
-    return matched.withColumn("success", F.when(in_time, F.col("success"))).selectExpr(
-        *failures.columns, "success.response_id AS recovery_id", "success.fetched_at AS recovered_at"
+    recovery = F.when(in_time, F.col("success"))
+    return matched.select(
+        *failures.columns,
+        recovery["response_id"].alias("recovery_id"),
+        recovery["fetched_at"].alias("recovered_at"),
     )
 
 
 def stream_failure_recovery(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Match each failed request with the retry that recovered it, and show those that none did."""
-    return FailureRecoveryStream(spark, output_dir).backfill(data_dir)
+    return FailureRecoveryStream(spark, output_dir).catch_up(data_dir, landing_dir)

@@ -19,7 +19,7 @@ _CELL_SCHEMA = "product_id bigint, variant string, library string, version strin
 
 
 class ArchiveMatrixStream(TableStream):
-    """Parses each archived page once, as it lands, and keeps every cell's first version in ``cells``.
+    """Parses each archived page once, as it lands, and keeps the first versions in ``cells``.
 
     A page that lands late takes over a cell if its file name comes first.
     """
@@ -43,10 +43,13 @@ class ArchiveMatrixStream(TableStream):
 
 
 def stream_archive_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Update the version matrix as pages land in the archive, without reading old pages again."""
-    return ArchiveMatrixStream(spark, output_dir).backfill(data_dir)
+    return ArchiveMatrixStream(spark, output_dir).catch_up(data_dir, landing_dir)
 
 
 class ManifestMatrixStream(TableStream):
@@ -72,16 +75,19 @@ class ManifestMatrixStream(TableStream):
         self.manifests.merge(self.manifests.later_than_stored(latest, LOG_ORDER), load)
         bases = lookup_table(latest.select("product_id", "base").distinct())
         both_variants = F.explode(F.array("base", F.concat("base", F.lit(GPU_SUFFIX))))
-        stored = self.cells.read_matching(bases.select("product_id", both_variants.alias("variant")))
+        variants = bases.select("product_id", both_variants.alias("variant"))
         pins = pins_of(self.manifests.read_matching(bases), "manifest_id")
-        self.cells.replace_part(stored, pins, load)
+        self.cells.replace_part(self.cells.read_matching(variants), pins, load)
 
     def read(self) -> DataFrame:
         return self.cells.read()
 
 
 def stream_manifest_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Keep the library version matrix current as manifests stream in."""
-    return ManifestMatrixStream(spark, output_dir).backfill(data_dir)
+    return ManifestMatrixStream(spark, output_dir).catch_up(data_dir, landing_dir)

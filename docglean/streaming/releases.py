@@ -48,8 +48,11 @@ class NewReleaseStream(TableStream):
 
     def write(self, batch: DataFrame, load: str) -> None:
         parsed = checkpoint(batch)
-        sightings = feed_items(parsed).where("published_at IS NOT NULL").selectExpr(
-            *RELEASE_KEY, "fetched_at AS seen_at", "feed_id", "-item_pos AS from_end", "published_at"
+        sightings = (
+            feed_items(parsed)
+            .where("published_at IS NOT NULL")
+            .withColumnRenamed("fetched_at", "seen_at")
+            .withColumn("from_end", -F.col("item_pos"))
         )
         first = first_per_key(sightings, RELEASE_KEY, ["seen_at", "feed_id", "from_end"])
         news = self.announcements.earlier_than_stored(first, ["seen_at", "feed_id"]).withColumn(
@@ -65,9 +68,14 @@ class NewReleaseStream(TableStream):
         return self.announcements.read()
 
 
-def stream_new_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_new_releases(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
     """Announce each release once, when a poll first shows it, and measure how late that was."""
-    return NewReleaseStream(spark, output_dir).backfill(data_dir)
+    return NewReleaseStream(spark, output_dir).catch_up(data_dir, landing_dir)
 
 
 class ReleaseCadenceStream(TableStream):
@@ -81,7 +89,9 @@ class ReleaseCadenceStream(TableStream):
 
     @cached_property
     def releases(self) -> KeyedTable:
-        schema = "repo_id bigint, tag string, fetched_at timestamp, feed_id bigint, published_at timestamp"
+        schema = """
+            repo_id bigint, tag string, fetched_at timestamp, feed_id bigint,
+            published_at timestamp"""
         return self.keyed_table("releases", schema, *RELEASE_KEY)
 
     @cached_property
@@ -99,7 +109,8 @@ class ReleaseCadenceStream(TableStream):
         self.releases.merge(self.releases.later_than_stored(known_releases(good), LOG_ORDER), load)
         repos = good.select("repo_id").distinct()
         dated = self.releases.read_matching(lookup_table(repos)).where("published_at IS NOT NULL")
-        summaries = in_release_order(dated).rows.groupBy("repo_id").agg(
+        ordered = in_release_order(dated).rows
+        summaries = ordered.groupBy("repo_id").agg(
             F.count("*").alias("releases"),
             F.avg(day_gap("previous_at", "published_at")).alias("avg_gap_days"),
             F.max_by("tag", F.struct(*RELEASE_ORDER)).alias("latest_tag"),
@@ -113,7 +124,10 @@ class ReleaseCadenceStream(TableStream):
 
 
 def stream_release_cadence(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Keep each repository's average time between releases current as polls stream in."""
-    return ReleaseCadenceStream(spark, output_dir).backfill(data_dir)
+    return ReleaseCadenceStream(spark, output_dir).catch_up(data_dir, landing_dir)

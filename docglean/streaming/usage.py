@@ -56,16 +56,23 @@ class MissingFunctionStream(TableStream):
         return self.totals.read()
 
     def _add_to_totals(self, lines: DataFrame, load: str) -> None:
-        sums = [F.sum("runs").alias("runs"), F.sum("credits").alias("credits")]
-        usage = lines.groupBy(*_TOTAL_KEY).agg(F.count_distinct("report_id").alias("reports"), *sums)
+        usage = lines.groupBy(*_TOTAL_KEY).agg(
+            F.count_distinct("report_id").alias("reports"),
+            F.sum("runs").alias("runs"),
+            F.sum("credits").alias("credits"),
+        )
         added = checkpoint(self.catalogues.missing(usage))
-        both = added.unionByName(self.totals.read_matching(added.select(*_TOTAL_KEY)))
-        self.totals.merge(both.groupBy(*_TOTAL_KEY).agg(F.sum("reports").alias("reports"), *sums), load)
+        stored = self.totals.read_matching(added.select(*_TOTAL_KEY))
+        sums = (F.sum(name).alias(name) for name in ("reports", "runs", "credits"))
+        self.totals.merge(added.unionByName(stored).groupBy(*_TOTAL_KEY).agg(*sums), load)
 
 
 def stream_missing_functions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Check usage reports as they stream in, and keep monthly totals of unsupported use."""
     catalogues = Catalogues.read(spark, data_dir)
-    return MissingFunctionStream(spark, catalogues, output_dir).backfill(data_dir)
+    return MissingFunctionStream(spark, catalogues, output_dir).catch_up(data_dir, landing_dir)

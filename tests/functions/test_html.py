@@ -93,7 +93,8 @@ def test_column_links_skip_the_header_and_short_rows(spark):
     page = """
         <table>
           <tr><td>Version</td><td><a href="help">Variants</a></td></tr>
-          <tr><td><a href="skip">15.4</a></td><td><a href="15.4">a</a><a href="15.4-ml">b</a></td></tr>
+          <tr><td><a href="skip">15.4</a></td>
+              <td><a href="15.4">a</a><a href="15.4-ml">b</a></td></tr>
           <tr><th>14.0</th><td><a href="first-td">short</a></td></tr>
           <tr><td>9.1</td><td><a>none</a><a href="">self</a></td></tr>
         </table>
@@ -108,8 +109,10 @@ def test_scoped_links_come_once_each_and_only_from_lists(spark):
     page = """
         <ul><li><a href="before">x</a></li></ul>
         <section id="functions">
-          <ul><li><a href="abs"> <code>abs</code> function</a><ul><li><a href="">+</a></li></ul></li></ul>
-          <ol><li><a href="ordered">x</a></li></ol> <ul><li><a>no href</a></li><a href="bare">x</a></ul>
+          <ul><li><a href="abs"> <code>abs</code> function</a>
+            <ul><li><a href="">+</a></li></ul></li></ul>
+          <ol><li><a href="ordered">x</a></li></ol>
+          <ul><li><a>no href</a></li><a href="bare">x</a></ul>
         </section>"""
     expected = [[{"text": "abs function", "href": "abs"}, {"text": "+", "href": ""}]]
     assert extracted(spark, html.scoped_links("html", element_id="functions"), page) == expected

@@ -46,7 +46,8 @@ def test_breadth_first_finds_fewest_steps_and_the_lowest_parent(scattered):
 def test_components_follow_long_chains_and_large_stars(spark):
     nodes = range(1100)
     edges = [(n, n + 1) for n in range(500)] + [(n, 600) for n in range(600, 1090)] + [(1095, 1094)]
-    assert partition(connected_components(*graph(spark, nodes, edges))) == linked_groups(nodes, edges)
+    components = connected_components(*graph(spark, nodes, edges))
+    assert partition(components) == linked_groups(nodes, edges)
 
 
 def test_page_rank_is_within_its_tolerance_on_an_awkward_graph(spark):
@@ -90,7 +91,9 @@ def test_similar_sets_miss_no_pair_and_no_chain(spark, threshold):
 def test_greedy_cover_picks_the_same_by_joins_and_within_a_task(spark, rows_per_task):
     draw = random.Random(1)
     options = [*"abcdefghijklmn", "É", "Ａ", "😀"]
-    needs = {(draw.choice([1, 1, 1, 2, 3]), draw.randrange(40), draw.choice(options)) for _ in range(180)}
+    needs = {
+        (draw.choice([1, 1, 1, 2, 3]), draw.randrange(40), draw.choice(options)) for _ in range(180)
+    }
     expected = []
     for problem, left in grouped(needs, lambda need: need[0]).items():
         while left:

@@ -65,7 +65,11 @@ def test_as_of_join_takes_the_last_state_at_or_before(scattered):
     assert_same_rows(
         joined,
         [
-            (key, time, max((s for s in states if s[0] == key and s[1] <= time), default=[None])[-1])
+            (
+                key,
+                time,
+                max((s for s in states if s[0] == key and s[1] <= time), default=[None])[-1],
+            )
             for key, time in rows
         ],
     )
@@ -83,8 +87,9 @@ def test_higher_and_earlier_equals_comparing_every_pair(scattered):
     expected = []
     for key, rank, time in queries:
         beating = [p for p in points if p[0] == key and p[1] > rank and p[2] <= time]
-        extremes = (min(p[2] for p in beating), max(p[3] for p in beating)) if beating else [None] * 2
-        expected.append((key, rank, time, len(beating), *extremes))
+        earliest = min((point[2] for point in beating), default=None)
+        highest = max((point[3] for point in beating), default=None)
+        expected.append((key, rank, time, len(beating), earliest, highest))
     assert_same_rows(found, expected)
 
 

@@ -30,7 +30,9 @@ def test_measures_equal_plain_windows(request, session):
         "before": (ordered.previous("value"), F.lag("value").over(so_far)),
         "after": (ordered.following("value"), F.lead("value").over(so_far)),
     }
-    measured = ordered.in_order(rows, ["key"], ["time"], **{n: pair[0] for n, pair in pairs.items()})
+    measured = ordered.in_order(
+        rows, ["key"], ["time"], **{n: pair[0] for n, pair in pairs.items()}
+    )
     assert_same_rows(measured, rows_of(rows.withColumns({n: pair[1] for n, pair in pairs.items()})))
 
 

@@ -19,7 +19,9 @@ def test_picks_per_key_keep_null_values(scattered):
     assert_same_rows(keyed.last_value_first_place(rows, ["key"], "pos"), [("a", 0, None), alone])
     gathered = rows.groupBy("key").agg(keyed.collect_ordered("value", -F.col("pos")))
     assert_same_rows(gathered, [("a", ["middle", "first"]), (None, ["only"])])
-    aligned = keyed.align(["key"], ["pos"], "value", low=rows.where("pos < 2"), high=rows.where("pos > 0"))
+    aligned = keyed.align(
+        ["key"], ["pos"], "value", low=rows.where("pos < 2"), high=rows.where("pos > 0")
+    )
     assert_same_rows(aligned, [("a", "first", "middle"), (None, None, "only")])
 
 
@@ -55,7 +57,12 @@ def test_sections_can_be_a_map(spark):
 
 def test_the_pivot_takes_the_first_version_that_is_not_null(scattered):
     entries = scattered.createDataFrame(
-        [("a", "9.1", 2, "late"), ("a", "9.1", 0, None), ("a", "9.1", 1, ""), ("b", "10.0", 0, "1")],
+        [
+            ("a", "9.1", 2, "late"),
+            ("a", "9.1", 0, None),
+            ("a", "9.1", 1, ""),
+            ("b", "10.0", 0, "1"),
+        ],
         "library string, variant string, pos int, version string",
     )
     found = reshape.pivot_versions(entries, ["library"], ["pos"])

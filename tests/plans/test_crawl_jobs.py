@@ -43,7 +43,8 @@ def test_a_crawl_feeds_the_matrix_and_skips_archived_pages(spark, tmp_path):
         return sorted(url.removeprefix(f"{SITE}/") for (url,) in asked)
 
     assert crawl() == ["9.1", "9.2", "moved", "notes", "r1", "runtimes"]
-    assert rows_of(library_version_matrix(spark, data_dir, data_dir)) == [(1, "a", "9.1", "1", 0, 0)]
+    matrix = library_version_matrix(spark, data_dir, data_dir)
+    assert rows_of(matrix) == [(1, "a", "9.1", "1", 0, 0)]
     assert crawl() == ["9.2", "notes", "r1", "runtimes"]
     ids = read_table(spark, data_dir, "page_responses").select("response_id")
     assert_same_rows(ids, zip(range(1, 11)))
@@ -55,7 +56,10 @@ def test_a_poll_follows_a_rename_and_continues_the_given_log(spark, tmp_path):
     )
     data_dir = write_tables(
         tmp_path,
-        repos=[{"repo_id": n, "repo_owner": "o", "repo_name": name} for n, name in enumerate(["old", "x"])],
+        repos=[
+            {"repo_id": n, "repo_owner": "o", "repo_name": name}
+            for n, name in enumerate(["old", "x"])
+        ],
         release_feeds=[{"feed_id": 40}],
     )
 
@@ -66,7 +70,9 @@ def test_a_poll_follows_a_rename_and_continues_the_given_log(spark, tmp_path):
 
 
 def test_failures_frontier_and_versions_are_kept_as_tables(spark, tmp_path):
-    log = responses((f"{SITE}/a", "old"), (f"{SITE}/a", "<a href=b><a href=c>"), (f"{SITE}/b", None))
+    log = responses(
+        (f"{SITE}/a", "old"), (f"{SITE}/a", "<a href=b><a href=c>"), (f"{SITE}/b", None)
+    )
     data_dir = write_tables(tmp_path, page_responses=log)
 
     for job in (page_fetch, crawl_frontier, page_change_history, page_change_history):

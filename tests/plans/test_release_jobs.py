@@ -44,7 +44,9 @@ def polled(folder, *answers):
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    return polled(tmp_path, (0, 200, feed(*RELEASES)), (1, 200, "[]"), (2, 404, "{}"), (3, 200, "[{"))
+    return polled(
+        tmp_path, (0, 200, feed(*RELEASES)), (1, 200, "[]"), (2, 404, "{}"), (3, 200, "[{")
+    )
 
 
 @pytest.mark.parametrize(("by_time", "mean"), [(False, -10 / 3), (True, 8 / 3)])

@@ -30,7 +30,10 @@ def site(folder, links, *answers, **tables):
         folder,
         products=[{"product_id": n, "runtime_index_url": url} for n, url in enumerate(urls, 1)],
         page_responses=responses(
-            index, (urls[1], "<p>"), (urls[2], 500), *((SITE + path, answer) for path, answer in answers)
+            index,
+            (urls[1], "<p>"),
+            (urls[2], 500),
+            *((SITE + path, answer) for path, answer in answers),
         ),
         **tables,
     )
@@ -42,7 +45,9 @@ def test_a_second_refresh_tries_only_the_failures(spark, tmp_path):
 
     def refresh(*answers):
         data_dir = site(tmp_path, links, *answers, archive_files=old)
-        return dict(rows_of(runtime_archive_refresh(spark, data_dir, output)["file_name", "outcome"]))
+        return dict(
+            rows_of(runtime_archive_refresh(spark, data_dir, output)["file_name", "outcome"])
+        )
 
     first = refresh(("9.1", "changed"), ("15.4", b"\xffa"), ("gone", 404))
     assert first == {"9.1.html": "kept", "15.4.html": "stored", "gone.html": "failed"}
@@ -88,7 +93,7 @@ def test_the_matrix_is_written_wide_even_after_a_stop(spark, tmp_path, monkeypat
 def test_a_long_matrix_is_cut_into_files_that_each_have_the_header(scattered):
     entries = scattered.createDataFrame(
         [(7, library, "9.1", "9.1.html", 0, "1") for library in "cab"],
-        "product_id long, library string, variant string, file_name string, pos int, version string",
+        ["product_id", "library", "variant", "file_name", "pos", "version"],
     )
     assert dict(rows_of(matrix.matrix_documents(matrix.matrix_rows(entries), rows_per_file=2))) == {
         "7/part-00000.csv": '"library","9.1"\n"a","1"\n"b","1"\n',

@@ -9,7 +9,14 @@ MALFORMED = [
     *(WHOLE[:length] for length in range(len(WHOLE))),
     *(WHOLE + rest for rest in ("]", ",", ",[]", " x", '],"seal":0}', '],"more":[')),
     *("null", "1", '"[]"', '{"tag_name": "v1"}', "[{},]", "[{'tag_name': 'v1'}]", '[{"a": NaN}]'),
-    *('[{"a": 01}]', '[{"body": "line\nbreak"}]', '[{"body": "\\x"}]', '[{"a": [1,]}]', "[/**/]", None),
+    *(
+        '[{"a": 01}]',
+        '[{"body": "line\nbreak"}]',
+        '[{"body": "\\x"}]',
+        '[{"a": [1,]}]',
+        "[/**/]",
+        None,
+    ),
 ]
 
 

@@ -33,7 +33,9 @@ def test_a_path_cannot_leave_the_folder(spark, tmp_path):
 
 
 def test_report_files_take_their_ids_from_their_paths(spark, tmp_path):
-    contents = {"7/3/2024-05/1.tsv": b"a\tb", "unknown/4/unknown/2.tsv": b"", "7/3/2024-05/x.txt": b""}
+    contents = {
+        "7/3/2024-05/1.tsv": b"a\tb", "unknown/4/unknown/2.tsv": b"", "7/3/2024-05/x.txt": b""
+    }
     write_files(files(spark, contents), str(tmp_path))
     assert_same_rows(
         read_report_files(spark, str(tmp_path)).drop("received_at"),
@@ -42,7 +44,9 @@ def test_report_files_take_their_ids_from_their_paths(spark, tmp_path):
 
 
 def test_delimited_text_keeps_its_fields_as_they_are(spark):
-    texts = spark.createDataFrame([('NAME\tRUNS\r\n "a"\t1,234\tmore\n \t\nshort\n',), (None,)], ["text"])
+    texts = spark.createDataFrame(
+        [('NAME\tRUNS\r\n "a"\t1,234\tmore\n \t\nshort\n',), (None,)], ["text"]
+    )
     header, lines = (0, "NAME", "RUNS"), [(1, ' "a"', "1,234"), (3, "short", None)]
     assert_same_rows(parse_delimited(texts, "text", ["name", "runs"]).drop("line"), lines)
     with_header = parse_delimited(texts, "text", ["name", "runs"], header=False)

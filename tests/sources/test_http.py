@@ -31,7 +31,9 @@ def test_every_hop_and_failure_is_a_row_and_the_token_stays_with_its_origin(spar
         authorized = headers.get("Authorization") == f"Bearer {TOKEN}"
         return Reply(301 if url in moves else 200, str(authorized).encode(), None, moves.get(url))
 
-    crawler = Crawler(5, pause_seconds=0, tokens={"https://api.example": TOKEN}, transport=transport)
+    crawler = Crawler(
+        5, pause_seconds=0, tokens={"https://api.example": TOKEN}, transport=transport
+    )
     urls = [f"https://api.example/{path}" for path in ("old", "old#again", "loop", "slow")]
 
     log = crawler.request(addresses(spark, *urls, "http://api.example/plain", None))
@@ -97,7 +99,9 @@ def test_a_request_returns_any_answer_without_following_it(monkeypatch, status):
     head = f"HTTP/1.1 {status} X\r\nLocation: /next\r\nContent-Type: text/html\r\nContent-Length: 2"
     socket = CannedSocket(head.encode() + b"\r\n\r\n\xffa")
     monkeypatch.setenv("no_proxy", "*")
-    monkeypatch.setattr(http.client.HTTPConnection, "connect", lambda self: setattr(self, "sock", socket))
+    monkeypatch.setattr(
+        http.client.HTTPConnection, "connect", lambda self: setattr(self, "sock", socket)
+    )
 
     reply = http_get("http://docs.example/é b%20?q=ü", {"Authorization": f"Bearer {TOKEN}"}, 1)
 

@@ -24,18 +24,27 @@ def test_redirects_are_followed_exactly_up_to_the_limit(spark, limit):
     assert_same_rows(
         web.outcomes.select("url", "final_url", "redirects", "outcome"),
         [(f"{SITE}/{n}", f"{SITE}/0", n, "ok") for n in range(limit + 1)]
-        + [(f"{SITE}/{n}", f"{SITE}/{n - limit}", limit, "too_many_redirects") for n in range(limit + 1, 33)],
+        + [
+            (f"{SITE}/{n}", f"{SITE}/{n - limit}", limit, "too_many_redirects")
+            for n in range(limit + 1, 33)
+        ],
     )
 
 
 @pytest.mark.parametrize("broadcast_limit", [-1, joins.BROADCAST_LIMIT_BYTES])
-def test_the_latest_response_answers_with_or_without_broadcasts(spark, monkeypatch, broadcast_limit):
+def test_the_latest_response_answers_with_or_without_broadcasts(
+    spark, monkeypatch, broadcast_limit
+):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
-    answers = [("a", "old"), ("a", "new"), ("b", "old"), ("b", 503), ("c", 301, "a"), ("d", 301, "e")]
+    answers = [
+        ("a", "old"), ("a", "new"), ("b", "old"), ("b", 503), ("c", 301, "a"), ("d", 301, "e")
+    ]
     web = web_of(spark, *((f"{SITE}/{path}", *answer) for path, *answer in answers))
     fetched = web.fetch(requests(spark, "a#top", "a", "b", "c", "d", "e"))
     assert_same_rows(
-        web.scrape(fetched, text=F.col("content").cast("string")).select("outcome", "status", "text"),
+        web.scrape(
+            fetched, text=F.col("content").cast("string")
+        ).select("outcome", "status", "text"),
         [("ok", 200, "new")] * 3 + [("http_error", 503, None)] + [("unrecorded", None, None)] * 2,
     )
 

@@ -13,7 +13,7 @@ from docglean.streaming import crawl, matrices, releases, usage
 from tests.support.awkward import Awkward
 from tests.support.by_hand import ByHand
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.tables import arrow_table, at, write_tables
+from tests.support.tables import arrow_table, at, responses, write_tables
 
 STREAMS = {
     "stream_page_archive": crawl.PageArchiveStream,
@@ -37,7 +37,7 @@ def expected(name, data_dir):
     return rows_of(run_sql(sql, data_dir)) if sql else getattr(ByHand(data_dir), name)()
 
 
-def backfill_with_a_stop(make_stream, data_dir, monkeypatch):
+def run_with_a_stop(make_stream, data_dir, monkeypatch):
     """Stop just after the second batch's first write, which Spark has not yet recorded."""
     commit = VersionedFolder.commit
 
@@ -49,8 +49,8 @@ def backfill_with_a_stop(make_stream, data_dir, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
         patch.setattr(VersionedFolder, "commit", commit_and_stop)
-        make_stream().backfill(data_dir)
-    return make_stream().backfill(data_dir)
+        make_stream().catch_up(data_dir)
+    return make_stream().catch_up(data_dir)
 
 
 def land(stream, folder, *rows):
@@ -66,7 +66,7 @@ def land(stream, folder, *rows):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_resumes_without_losing_or_doubling(spark, data_dir, tmp_path, monkeypatch, name):
-    result = backfill_with_a_stop(lambda: STREAMS[name](spark, str(tmp_path)), data_dir, monkeypatch)
+    result = run_with_a_stop(lambda: STREAMS[name](spark, str(tmp_path)), data_dir, monkeypatch)
     assert_same_rows(result, expected(name, data_dir))
     assert len(list((tmp_path / "progress/commits").glob("[0-9]"))) == 3
 
@@ -74,7 +74,7 @@ def test_a_stream_resumes_without_losing_or_doubling(spark, data_dir, tmp_path,
 def test_totals_and_quarantined_lines_survive_a_stop(spark, data_dir, tmp_path, monkeypatch):
     stream = usage.MissingFunctionStream(spark, Catalogues.read(spark, data_dir), str(tmp_path))
 
-    totals = backfill_with_a_stop(lambda: stream, data_dir, monkeypatch)
+    totals = run_with_a_stop(lambda: stream, data_dir, monkeypatch)
 
     assert_same_rows(totals, expected("stream_missing_functions", data_dir))
     assert_same_rows(
@@ -83,6 +83,23 @@ def test_totals_and_quarantined_lines_survive_a_stop(spark, data_dir, tmp_path,
     )
 
 
+def test_a_table_of_many_files_is_streamed_in_place_and_can_grow(spark, tmp_path):
+    table = tmp_path / "page_responses.parquet"
+    table.mkdir()
+    log = responses(*[("https://A.example/", "page")] * 6)
+
+    def requests_after(numbers, **options):
+        for number in numbers:
+            pq.write_table(arrow_table("page_responses", [log[number]]), table / f"{number}")
+        health = crawl.stream_host_health(spark, str(tmp_path), f"{tmp_path}/out", **options)
+        return rows_of(health["host", "requests"])
+
+    assert requests_after([0, 1, 2]) == [("a.example", 3)]
+    assert requests_after([3, 4]) == [("a.example", 5)]
+    assert requests_after([5], landing_dir=str(table)) == [("a.example", 6)]
+    assert not (tmp_path / "out/landing").exists()
+
+
 def test_a_late_response_joins_two_runs(spark, tmp_path):
     stream = crawl.CrawlRunStream(spark, str(tmp_path))
 
@@ -107,7 +124,9 @@ def test_the_page_archive_keeps_raw_bytes_and_sets_other_responses_aside(spark,
     land(stream, tmp_path, response(9, 200, b"third"), response(8, None, None))
 
     assert rows_of(stream.pages.read().select("content")) == [(b"\xfffirst",)]
-    assert_same_rows(stream.other_responses.read()["status", "content"], [(503, b"busy"), (None, None)])
+    assert_same_rows(
+        stream.other_responses.read()["status", "content"], [(503, b"busy"), (None, None)]
+    )
 
 
 def test_the_archive_matrix_reads_only_new_pages(spark, tmp_path):

@@ -13,11 +13,12 @@ from datetime import date, timedelta, timezone
 from tests.support.by_hand import CATALOGUE_ID, NOTES_ID, SECTIONS
 from tests.support.tables import at
 
+FEED_URL = "https://api.code.example/repos/{repo_owner}/{repo_name}/releases"
 LIBRARIES = ["alpha", "Alpha", "al_pha", "al-.pha", "beta", "Éa", "éa", "Ａ", "😀", 'q"t,', ""]
-VERSIONS = ["1.9", "1.10", "1.10.0", "v1.10", "01.2", "2", "2rc1", "0", "1.0+gpu", "dev", "9" * 24, ""]
-RUNTIMES = ["9.3lts", "9.3lts-ml", "9.3ml", "9.3", "10.0", "10.0-ml", "10.1", "100.123", "09.3", "next"]
-TAGS = ["v1.9", "1.9", "v1.10", "1.10.0", "v2", "2.0.1", "v2rc1", "3.1", "0.1", "vv1.10", "<a&b>", ""]
-FUNCTIONS = ["abs", "Abs", "abs ", "ab", "a", "+", "zip", "zap", "zipp", "é😀", "e😀", "concat", '"x"']
+VERSIONS = [*"1.9 1.10 1.10.0 v1.10 01.2 2 2rc1 0 1.0+gpu dev".split(), "9" * 24, ""]
+RUNTIMES = "9.3lts 9.3lts-ml 9.3ml 9.3 10.0 10.0-ml 10.1 100.123 09.3 next".split()
+TAGS = [*"v1.9 1.9 v1.10 1.10.0 v2 2.0.1 v2rc1 3.1 0.1 vv1.10 <a&b>".split(), ""]
+FUNCTIONS = [*"abs Abs ab a + zip zap zipp é😀 e😀 concat".split(), "abs ", '"x"']
 NOTES = [
     "Fixed <code>abs()</code> in a <b>checkpoint</b>",
     "Less memory,  MEMORY and\nmemory_use",
@@ -35,7 +36,7 @@ class Awkward:
         self._responses, self._files = [], {}
 
     def tables(self) -> dict[str, list[dict]]:
-        products = [self._product(product_id) for product_id in range(1, 9)]
+        products = [self._product(product_id) for product_id in (*range(1, 9), *range(20, 40))]
         products[1]["notes_scope"] = None
         products[2]["functions_url"] += "#list"
         products += [{**products[0], "product_id": 9}, {"product_id": 10, "title": "No site"}]
@@ -62,16 +63,24 @@ class Awkward:
             "note_labels": [
                 {"label_id": label_id, "note": note, "category": category}
                 for label_id, (note, category) in enumerate(
-                    [("Fixed a crash", "fix"), (" FIXED A CRASH", "feature"), ("New table", "feature")]
-                    + [("Fixed it", None), ("?!", "fix"), (" ", "security"), (None, "fix")]
+                    [
+                        ("Fixed a crash", "fix"),
+                        (" FIXED A CRASH", "feature"),
+                        ("New table", "feature"),
+                    ]
+                    + [("Fixed it", None), ("?!", "fix"), ("\xa0", "security"), (None, "fix")]
                 )
             ],
             "pages": [
                 {"page_id": page_id, "url": url, "html": html}
                 for page_id, (url, html) in enumerate(
                     (url, html)
-                    for url in ["https://a.example/x/y?q#f", "http://b.example", "ftp://c/", "x", None]
-                    for html in [None, "", *(self._page("").decode(errors="replace") for _ in "abc")]
+                    for url in [
+                        "https://a.example/x/y?q#f", "http://b.example", "ftp://c/", "x", None
+                    ]
+                    for html in [
+                        None, "", *(self._page("").decode(errors="replace") for _ in "abc")
+                    ]
                 )
             ],
         }
@@ -83,7 +92,9 @@ class Awkward:
         return self._random.randrange(odds) == 0
 
     def _time(self):
-        return at(days=self._pick([0, 1, 2, 40]), minutes=self._pick([0, 0, 1, 29, 30, 59, 60, 1439]))
+        return at(
+            days=self._pick([0, 1, 2, 40]), minutes=self._pick([0, 0, 1, 29, 30, 59, 60, 1439])
+        )
 
     def _as_log(self, id_column, rows):
         ids = self._random.sample(range(-5, 3 * len(rows)), len(rows))
@@ -96,13 +107,17 @@ class Awkward:
         return f"<a>{text}</a>" if href is None else f'<A class=x HREF="{href}">{text}</A>'
 
     def _page(self, body: str) -> bytes:
-        hrefs = ["../runtime/", "../notes/r1", "/2/sql/all", "?a=1&amp;b", "mailto:a@b", "//X.example/é"]
+        hrefs = [
+            "../runtime/", "../notes/r1", "/2/sql/all", "?a=1&amp;b", "mailto:a@b", "//X.example/é"
+        ]
         menu = "".join(self._some(lambda: f"<li>{self._link(hrefs, ' go <i>on</i>')}</li>", 3))
         decoy = f'<div id="{NOTES_ID}"><table><a href="hidden"></div>'
         hidden = self._pick(["", f"<!-- {decoy} -->", f"<script>'{decoy}'</script>", "</p><br>"])
         page = f"<!DOCTYPE html><body>{hidden}<nav><ul>{menu}</ul></nav>{body}</body>"
         if self._rarely(3):
-            page = re.sub("</(td|li|p|tr|ul)>", lambda tag: "" if self._rarely(12) else tag[0], page)
+            page = re.sub(
+                "</(td|li|p|tr|ul)>", lambda tag: "" if self._rarely(12) else tag[0], page
+            )
         if self._rarely():
             page = page[: self._pick([tag.end() for tag in re.finditer("<[a-zA-Z]|>", page)])]
         content = page.encode()
@@ -116,8 +131,10 @@ class Awkward:
 
         def section():
             name, level = self._pick(SECTIONS), self._pick(["h3", "h3", "h4", "h4", "h2"])
-            table = f"<table><tr></tr><tr><th>Library</th></tr>{''.join(self._some(row, 3))}</table>"
-            return f"<div id={name}><{level} id='{name}'>x</{level}>{'' if self._rarely() else table}</div>"
+            rows = "".join(self._some(row, 3))
+            table = f"<table><tr></tr><tr><th>Library</th></tr>{rows}</table>"
+            heading = f"<{level} id='{name}'>x</{level}>"
+            return f"<div id={name}>{heading}{'' if self._rarely() else table}</div>"
 
         return self._page(section() + "".join(self._some(section, 3)))
 
@@ -146,22 +163,29 @@ class Awkward:
             def row():
                 return f"<tr><td>v</td><td>{self._link(runtimes)}{self._link(runtimes)}</td></tr>"
 
-            return self._page(f"<table>{row()}<tr><td>short</td></tr>{''.join(self._some(row, 6))}</table>")
+            return self._page(
+                f"<table>{row()}<tr><td>short</td></tr>{''.join(self._some(row, 6))}</table>"
+            )
 
         def notes_index():
             def item():
-                link = self._link(releases, self._pick(["R <b>1</b>", "R1", "R&lt;2", "R3", "R4", ""]))
-                return f"<li><ul><li>{link}</li></ul></li>" if self._rarely() else f"<li>{link}</li>"
+                link = self._link(
+                    releases, self._pick(["R <b>1</b>", "R1", "R&lt;2", "R3", "R4", ""])
+                )
+                listed = f"<li>{link}</li>"
+                return f"<li><ul>{listed}</ul></li>" if self._rarely() else listed
 
             return self._page(f"<div id=list><ul>{''.join(self._some(item, 12))}</ul></div>")
 
         def notes():
-            items = self._some(lambda: f"<li><p>{self._pick(NOTES)}</p><p>more</p></li><li>bare</li>", 4)
+            items = self._some(
+                lambda: f"<li><p>{self._pick(NOTES)}</p><p>more</p></li><li>bare</li>", 4
+            )
             return self._page(f"<div id={NOTES_ID}><ul>{''.join(items)}</ul></div>")
 
         def catalogue():
             def item():
-                text = self._pick([*FUNCTIONS, "", "no break"]) + self._pick([" function", ""])
+                text = self._pick([*FUNCTIONS, "", "no\xa0break"]) + self._pick([" function", ""])
                 return f"<li>{self._link(['fn/a.html'], text)}</li>"
 
             return self._page(f"<p id={CATALOGUE_ID}><ul>{''.join(self._some(item, 9))}</ul></p>")
@@ -173,7 +197,9 @@ class Awkward:
         for name in self._random.sample(RUNTIMES, 6):
             self._serve(product_id, f"{site}/runtime/{name}", self._runtime_page)
         for name in self._random.sample([*RUNTIMES, "", "_10.1", "10.0.html"], 5):
-            self._files[product_id, f"{name}.html"] = b"" if self._rarely() else self._runtime_page()
+            self._files[
+                product_id, f"{name}.html"
+            ] = b"" if self._rarely() else self._runtime_page()
         for name in releases[1:]:
             self._serve(product_id, f"{site}/notes/{name}", notes)
         return {
@@ -203,12 +229,15 @@ class Awkward:
 
     def _manifests(self):
         def entry():
-            values = {"library": self._pick([*LIBRARIES, None]), "version": self._pick([*VERSIONS, None])}
+            values = {
+                "library": self._pick([*LIBRARIES, None]), "version": self._pick([*VERSIONS, None])
+            }
             return None if self._rarely(20) else values
 
         def section():
             libraries = None if self._rarely() else self._some(entry, 7)
-            return None if self._rarely(20) else {"section": self._pick([*SECTIONS, None, ""]), "libraries": libraries}
+            values = {"section": self._pick([*SECTIONS, None, ""]), "libraries": libraries}
+            return None if self._rarely(20) else values
 
         def manifest(product_id, runtime, sections):
             return {"product_id": product_id, "runtime": runtime, "sections": sections} | {
@@ -216,7 +245,9 @@ class Awkward:
             }
 
         def listing(**versions):
-            libraries = [{"library": name, "version": version} for name, version in versions.items()]
+            libraries = [
+                {"library": name, "version": version} for name, version in versions.items()
+            ]
             return [{"section": SECTIONS[0], "libraries": libraries}]
 
         manifests = [
@@ -236,12 +267,20 @@ class Awkward:
 
     def _feed(self, repos):
         def element():
-            instant = at(days=self._pick([-180, -90, -4, -2, 0, 1, 30]), hours=self._pick([0, 0, 0, 23]))
+            instant = at(
+                days=self._pick([-180, -90, -4, -2, 0, 1, 30]), hours=self._pick([0, 0, 0, 23])
+            )
             zoned = instant.astimezone(timezone(timedelta(minutes=self._pick([-480, 330]))))
             written = [instant.strftime("%Y-%m-%dT%H:%M:%SZ")] * 6 + [zoned.isoformat()] * 3
-            written += [instant.strftime("%Y-%m-%dT%H:%M:%S.5Z"), "2024-02-30T00:00:00Z", "2024-01-01", None]
-            changelogs = ["## New\r\n- a <b> & c (#12)\r\n  *  two (#1234567890)", "- one\n#no\n-\n- one"]
-            changelogs += ["intro\n - x (#007) \n###### Six\n####### Seven\n* y (#1) z", "", None]
+            written += [
+                instant.strftime("%Y-%m-%dT%H:%M:%S.5Z"), "2024-02-30T00:00:00Z", "2024-01-01", None
+            ]
+            changelogs = [
+                "## New\r\n- a <b> & c (#12)\r\n  *  two (#1234567890)", "- one\n#no\n-\n- one"
+            ]
+            changelogs += [
+                "intro\n\xa0- x (#007) \n###### Six\n####### Seven\n* y (#1) z", "", None
+            ]
             values = {
                 "tag_name": self._pick([*TAGS, None]),
                 "published_at": self._pick(written),
@@ -252,10 +291,12 @@ class Awkward:
 
         repo = self._pick([repos[0]] * 5 + repos)
         body = json.dumps(self._some(element, self._pick([2, 8])), indent=self._pick([None, 1]))
-        broken = [None, "", "null", '{"message": "x"}', "<html>", body[:-1], body + " []", body + ","]
+        broken = [
+            None, "", "null", '{"message": "x"}', "<html>", body[:-1], body + " []", body + ","
+        ]
         return {
             "repo_id": repo["repo_id"],
-            "url": "https://api.code.example/repos/{repo_owner}/{repo_name}/releases".format(**repo),
+            "url": FEED_URL.format(**repo),
             "fetched_at": self._time(),
             "status": self._pick([None, 404]) if self._rarely() else 200,
             "body": self._pick(broken) if self._rarely(6) else f" {body}\n",
@@ -263,16 +304,23 @@ class Awkward:
 
     def _report(self):
         def line():
-            runs = self._pick(["1", "1,000", "0", "7", ",2,", "9" * 12] * 3 + ["9" * 13, "-1", " 1", "٣", ""])
-            credits = self._pick(["0", "0", "1.5", "2,000.000001"] * 4 + ["1.", "1.1234567", "1e3", "1\r"])
+            runs = self._pick(
+                ["1", "1,000", "0", "7", ",2,", "9" * 12] * 3 + ["9" * 13, "-1", " 1", "٣", ""]
+            )
+            credits = self._pick(
+                ["0", "0", "1.5", "2,000.000001"] * 4 + ["1.", "1.1234567", "1e3", "1\r"]
+            )
             fields = [self._pick([*FUNCTIONS, "", " "]), runs, credits, "extra"]
-            return self._pick(["", " \t "]) if self._rarely() else "\t".join(fields[: self._pick([3] * 8 + [1, 2, 4])])
+            width = self._pick([3] * 8 + [1, 2, 4])
+            return self._pick(["", " \t\xa0"]) if self._rarely() else "\t".join(fields[:width])
 
         text = self._pick(["\n", "\r\n"]).join(["abs\t1\t1", *self._some(line, 5)])
         return {
             "account_id": self._pick([1] * 8 + list(range(2, 20))),
             "product_id": self._pick([1] * 5 + list(range(2, 12)) + [None]),
-            "usage_month": self._pick([date(2023, 12, 1), date(2024, 1, 15), date(2024, 3, 1), None]),
+            "usage_month": self._pick(
+                [date(2023, 12, 1), date(2024, 1, 15), date(2024, 3, 1), None]
+            ),
             "received_at": self._time(),
             "report_text": self._pick([None, ""]) if self._rarely(15) else text,
         }

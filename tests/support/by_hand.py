@@ -172,7 +172,9 @@ class ByHand:
             yield target, re.split("[/?]", target)[2].lower(), len(urls), min(urls)
 
     def crawl_depth(self):
-        entries = [(p.runtime_index_url, p.notes_index_url, p.functions_url) for p in self._products]
+        entries = [
+            (p.runtime_index_url, p.notes_index_url, p.functions_url) for p in self._products
+        ]
         level = {page.url for urls in entries for url in urls if (page := self._get(url))}
         reached = dict.fromkeys(level, (0, None))
         while level:
@@ -189,7 +191,8 @@ class ByHand:
             usable = re.match("(?i)https?://[^/]", page.url or "") and resolve(page.url, "x")
             for pos, link in enumerate(tree.listed_links(parse(page.html).first("nav"))):
                 target = resolve(page.url, link.href) if usable else None
-                yield page.page_id, pos, link.text, link.href, target, target and file_name_of(target)
+                file_name = target and file_name_of(target)
+                yield page.page_id, pos, link.text, link.href, target, file_name
 
     def extraction_health(self):
         for product in self._products:
@@ -206,7 +209,8 @@ class ByHand:
                     container, results = self._entry_results(product, kind, page)
                     state = "ok" if results else "empty" if container else "no_container"
                 good = [c for c in self._copies[url] if self._entry_results(product, kind, c)[1]]
-                yield product.product_id, kind, state, results, good[-1].fetched_at if good else None
+                last_good_at = good[-1].fetched_at if good else None
+                yield product.product_id, kind, state, results, last_good_at
 
     def _entry_results(self, product, kind, page):
         root, scope = parse(page.content), product.notes_scope
@@ -241,8 +245,10 @@ class ByHand:
 
     def runtime_archive_refresh(self):
         for file, url, outcome, body in self._refreshed():
-            described = (None, None) if body is None else (len(body), hashlib.sha256(body).hexdigest())
-            yield *file, url, outcome, *described
+            if body is None:
+                yield *file, url, outcome, None, None
+            else:
+                yield *file, url, outcome, len(body), hashlib.sha256(body).hexdigest()
 
     def archive_listing(self):
         readable = {p.product_id for p in self._products if self._get(p.runtime_index_url)}
@@ -255,7 +261,9 @@ class ByHand:
     def archive_drift(self):
         def versions(content):
             entries = reversed(list(entries_of(content)))
-            return {(section, name): version for section, name, version in entries if name and version}
+            return {
+                (section, name): version for section, name, version in entries if name and version
+            }
 
         for file, content in self._files.items():
             pages = [page for url in self._linked_files.get(file, []) if (page := self._get(url))]
@@ -354,7 +362,13 @@ class ByHand:
 
     def release_notes_search(self):
         documents = [
-            (p.product_id, label, pos, note.text, [w.lower() for w in re.findall(r"\w+", note.text)])
+            (
+                p.product_id,
+                label,
+                pos,
+                note.text,
+                [w.lower() for w in re.findall(r"\w+", note.text)],
+            )
             for p in self._products
             for label, pos, note in self._notes(p)
         ]
@@ -393,7 +407,8 @@ class ByHand:
         return {
             product.product_id: names_on(page.content)
             for product in self._products
-            if (page := self._get(product.functions_url)) and parse(page.content).first(id=CATALOGUE_ID)
+            if (page := self._get(product.functions_url))
+            and parse(page.content).first(id=CATALOGUE_ID)
         }
 
     @cached_property
@@ -417,7 +432,9 @@ class ByHand:
     def _valid(self, report):
         for name, *numbers in self._fields(report):
             runs, credits = ([number.replace(",", "") for number in numbers] + ["", ""])[:2]
-            if name and re.fullmatch(r"[0-9]{1,12} [0-9]{1,12}(\.[0-9]{1,6})?", f"{runs} {credits}"):
+            if name and re.fullmatch(
+                r"[0-9]{1,12} [0-9]{1,12}(\.[0-9]{1,6})?", f"{runs} {credits}"
+            ):
                 documented = self._catalogues.get(report.product_id)
                 yield SimpleNamespace(
                     **vars(report),
@@ -460,7 +477,8 @@ class ByHand:
     def function_coverage(self):
         for report in self._reports:
             if report.product_id in self._catalogues:
-                for row in self._memberships(self._names(report), self._catalogues[report.product_id]):
+                documented = self._catalogues[report.product_id]
+                for row in self._memberships(self._names(report), documented):
                     yield report.report_id, *row
 
     def _used_and_documented(self):
@@ -476,7 +494,9 @@ class ByHand:
         return documented - used
 
     def overall_function_coverage(self):
-        return self._memberships(*({name for _, name in side} for side in self._used_and_documented()))
+        return self._memberships(
+            *({name for _, name in side} for side in self._used_and_documented())
+        )
 
     def coverage_by_cost(self):
         for key, lines in grouped(self.lines, lambda n: (n.account_id, n.product_id)).items():
@@ -532,7 +552,9 @@ class ByHand:
             needs = {name: {line.account_id for line in lines} for name, lines in functions.items()}
             left, step = set().union(*needs.values()), 0
             while left:
-                fewest, name = min((-len(accounts & left), name) for name, accounts in needs.items())
+                fewest, name = min(
+                    (-len(accounts & left), name) for name, accounts in needs.items()
+                )
                 left, step = left - needs[name], step + 1
                 yield product_id, step, name, -fewest, len(left)
 

@@ -111,7 +111,9 @@ def listed_links(scope):
     return [
         anchor
         for anchor in (scope.all("a") if scope else [])
-        if anchor.href is not None and anchor.ancestor("li") and anchor.ancestor("li").ancestor("ul")
+        if anchor.href is not None
+        and anchor.ancestor("li")
+        and anchor.ancestor("li").ancestor("ul")
     ]
 
 

@@ -132,7 +132,9 @@ def test_few_or_equal_accounts_sit_on_their_centres(spark, tmp_path, names):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_note_categories_are_learnt_and_the_model_can_be_loaded(spark, sample_data, tmp_path, scale):
+def test_note_categories_are_learnt_and_the_model_can_be_loaded(
+    spark, sample_data, tmp_path, scale
+):
     rows = rows_of(note_category_model(spark, str(sample_data / scale), str(tmp_path)))
 
     hits = [category == predicted for _, category, predicted, _ in rows if category]
@@ -151,7 +153,7 @@ def test_copies_of_a_note_never_teach_each_other(spark, tmp_path):
     labels = [
         {"label_id": 3 * number + copy, "note": note, "category": category}
         for number, category in enumerate(categories)
-        for copy, note in enumerate([f"word{number}", f"WORD{number}", f" word{number}\n"])
+        for copy, note in enumerate([f"word{number}", f"WORD{number}", f"\xa0word{number}\n"])
     ]
     rows = rows_of(categorize_notes(frame(spark, "note_labels", labels), str(tmp_path)))
     assert np.mean([category == predicted for _, category, predicted, _ in rows]) < 0.4
@@ -195,7 +197,9 @@ def test_release_forecast_never_sees_a_last_release(spark, tmp_path):
         releases = [
             (repo_id, f"v{number}", at(days=day))
             for repo_id in range(30)
-            for number, day in enumerate([*draw.choices(range(9 * repo_id + 1), k=repo_id % 12), last_day])
+            for number, day in enumerate(
+                [*draw.choices(range(9 * repo_id + 1), k=repo_id % 12), last_day]
+            )
         ]
         dated = spark.createDataFrame(releases, "repo_id long, tag string, published_at timestamp")
         return dict(rows_of(forecast_releases(dated, str(tmp_path))["repo_id", "predicted_days"]))
