@@ -15,7 +15,7 @@ from docglean.operators.joins import broadcast_if_small, lookup_table, total_byt
 from docglean.operators.sets import union_all
 from docglean.scratch import checkpoint, measured_checkpoint, written_table
 
-_LEVELS_PER_CHECKPOINT = 4
+_LEVELS_PER_CHECKPOINT = 3
 _STEPS_PER_PASS = 8
 
 
@@ -27,7 +27,6 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """
     frontier = starts.selectExpr("node", "0 AS depth", "if(false, node, NULL) AS parent").distinct()
     untaken, levels = edges.select("source", "target"), []
-    pruned_at = reached_size = 0
     while True:
         frontier, size = measured_checkpoint(frontier, total_bytes(frontier))
         levels.append(frontier)
@@ -35,10 +34,8 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
             return union_all(levels)
         reached = broadcast_if_small(frontier.select("node"), size)
         untaken = untaken.join(reached.toDF("target"), "target", "left_anti")
-        reached_size += size
-        # Rewriting the edges pays once many have been dropped, or the plan has grown long.
-        if reached_size >= 2 * pruned_at or len(levels) % _LEVELS_PER_CHECKPOINT == 0:
-            untaken, pruned_at = checkpoint(untaken), reached_size
+        if len(levels) % _LEVELS_PER_CHECKPOINT == 1:
+            untaken = checkpoint(untaken)
         frontier = (
             untaken.join(reached.toDF("source"), "source", "left_semi")
             .groupBy(F.col("target").alias("node"))

@@ -27,8 +27,11 @@ def total_bytes(rows: DataFrame) -> Column:
 
 
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
-    """Mark ``rows`` for broadcast if their measured size allows; else they are shuffled."""
-    return F.broadcast(rows) if size_bytes <= BROADCAST_LIMIT_BYTES else rows
+    """Mark ``rows`` for broadcast if their measured size allows, and for a shuffle if not.
+
+    Left to itself, Spark would go by the size of the compressed files that the rows came from.
+    """
+    return F.broadcast(rows) if size_bytes <= BROADCAST_LIMIT_BYTES else rows.hint("merge")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -75,10 +75,12 @@ class VersionHistory:
         runtime = list(RUNTIME_KEY)
         touched = lookup_table(manifests.groupBy(runtime).agg(F.min("captured_at").alias("since")))
         captures = self._captures.read().join(touched, runtime).where("captured_at >= since")
-        affected = self.read().join(touched, runtime).where("valid_to IS NULL OR valid_to >= since")
-        begun = affected.where("valid_from < since").selectExpr(
-            *PERIOD_KEY, "version", "since AS valid_to"
+        affected = self._history.read(
+            lambda rows: rows.join(touched, runtime).where("valid_to IS NULL OR valid_to >= since")
         )
+        # A period that began before the load stands in for all the manifests that it covers.
+        begun = affected.join(touched, runtime).where("valid_from < since")
+        begun = begun.selectExpr(*PERIOD_KEY, "version", "since AS valid_to")
         listed = listings(captures).unionByName(begun, allowMissingColumns=True)
         self._history.replace_part(affected, version_periods(listed))
 

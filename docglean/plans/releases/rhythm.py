@@ -1,6 +1,6 @@
 """The rhythm of releases over each repository's whole known history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docglean.functions.instants import DAY, HOUR, day_gap, elapsed, utc_date
@@ -167,18 +167,21 @@ def rolling_rates(releases: DataFrame) -> DataFrame:
     A range frame would need the whole repository in one task. Instead each release looks up the
     running count of releases at three instants, and the two periods are the differences.
     """
-    instants = releases.selectExpr(
-        "*", "explode(array(NULL, 0, 90, 180)) AS days_back"
-    ).withColumn("at", F.expr(f"unix_micros(published_at) - coalesce(days_back, 0) * {DAY}"))
     # The row with no days_back is the release itself, and sorts before lookups at that instant.
-    so_far = running_sum(F.expr("int(days_back IS NULL)"))
+    instants = releases.withColumn("days_back", F.expr("explode(array(NULL, 0, 90, 180))"))
+    at = F.unix_micros("published_at") - F.zeroifnull("days_back") * DAY
+    order = ["at", "days_back", "tag"]
+    so_far = running_sum(F.isnull("days_back").cast("int"))
+
+    def count_at(days_back: int) -> Column:
+        return F.max(F.when(F.col("days_back") == days_back, F.col("so_far")))
+
     counts = (
-        in_order(instants, ["repo_id"], ["at", "days_back", "tag"], so_far=so_far)
-        .where("days_back IS NOT NULL")
+        in_order(instants.withColumn("at", at), ["repo_id"], order, so_far=so_far)
         .groupBy(*RELEASE_KEY, "published_at")
         .agg(
-            F.expr("sum(decode(days_back, 0, so_far, 90, -so_far)) AS last_90_days"),
-            F.expr("sum(decode(days_back, 90, so_far, 180, -so_far)) AS previous_90_days"),
+            (count_at(0) - count_at(90)).alias("last_90_days"),
+            (count_at(90) - count_at(180)).alias("previous_90_days"),
         )
     )
     return counts.withColumn("pace_ratio", F.try_divide("last_90_days", "previous_90_days"))

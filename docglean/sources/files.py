@@ -5,11 +5,9 @@ pages can have, and its sinks cannot name a file. These functions list, read and
 the tasks instead, through Arrow's file systems.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from functools import cache
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -17,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from docglean.sources.paths import HadoopPath, arrow_location
 from docglean.sources.store import Version, VersionedFolder
 
-# Hadoop's names for the file systems that Arrow calls otherwise.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _FILES_PER_BATCH = 64
 _LISTING = pa.schema(
     {
@@ -38,7 +35,7 @@ def list_files(spark: SparkSession, folder: str, depth: int = 0) -> DataFrame:
     Gives ``path`` (relative to ``folder``), ``file_name``, ``size_bytes`` and ``modified_at``.
     The folders of each level are listed in parallel.
     """
-    root = VersionedFolder(spark, folder).path
+    root = HadoopPath(spark, folder).uri
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = arrow_location(root)
@@ -68,7 +65,7 @@ def list_files(spark: SparkSession, folder: str, depth: int = 0) -> DataFrame:
 
 def read_files(spark: SparkSession, folder: str, depth: int = 0) -> DataFrame:
     """The rows of :func:`list_files` with each file's whole ``content``."""
-    root = VersionedFolder(spark, folder).path
+    root = HadoopPath(spark, folder).uri
 
     def read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = arrow_location(root)
@@ -93,7 +90,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     A file is written under a temporary name and then renamed, so a retried or speculative task
     never leaves half a file under the real one.
     """
-    root = VersionedFolder(files.sparkSession, folder).path
+    root = HadoopPath(files.sparkSession, folder).uri
 
     def write_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, base = arrow_location(root)
@@ -121,11 +118,3 @@ def publish_documents(documents: DataFrame, folder: str) -> str:
         write_files(documents, version.path)
 
     return VersionedFolder(documents.sparkSession, folder).commit(write, full=True).path
-
-
-def arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system and path for a fully qualified Hadoop path."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri).groups("")
-    return pyarrow.fs.FileSystem.from_uri(
-        f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}"
-    )

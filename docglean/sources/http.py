@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from docglean.functions.urls import drop_fragment, host_of
+from docglean.functions.urls import drop_fragment, host_of, is_web_url
 from docglean.operators.sets import union_all
 from docglean.scratch import checkpoint, measured_checkpoint
 from docglean.sources.web import MAX_REDIRECTS, redirect_target
@@ -73,7 +73,7 @@ class Crawler:
     ``tokens`` maps an origin, such as ``https://api.code.example``, to its bearer token. A token
     goes to that origin only, even across redirects, and never into a column. A lane that gets no
     answer ``max_unanswered`` times in a row logs its other addresses as failed without waiting for
-    each, and the retry queue brings them back. ``transport`` makes the single requests.
+    each, and the next crawl tries them again. ``transport`` makes the single requests.
     """
 
     timeout_seconds: float = 20.0
@@ -85,7 +85,7 @@ class Crawler:
     transport: Callable[[str, Mapping[str, str], float], Reply] = http_get
 
     def request(self, addresses: DataFrame) -> DataFrame:
-        """Request the ``url`` of each distinct row, and whatever it redirects to.
+        """Request the http or https ``url`` of each distinct row, and whatever it redirects to.
 
         Gives a row per request made: the given columns with the ``url`` asked for, the ``hop``
         within its chain of redirects, and ``fetched_at``, ``status``, ``redirect_to``,
@@ -95,7 +95,7 @@ class Crawler:
         wanted = addresses.withColumn("url", drop_fragment("url"))
         hops = []
         for hop in range(MAX_REDIRECTS + 1):
-            wanted = wanted.where("url IS NOT NULL").distinct()
+            wanted = wanted.where(is_web_url("url")).distinct()
             wanted, count = measured_checkpoint(wanted, F.count("*"))
             if hops and not count:
                 break

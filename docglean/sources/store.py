@@ -13,14 +13,19 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
+from docglean.operators.joins import broadcast_if_small, total_bytes
+from docglean.sources.paths import HadoopPath
+
 COMMIT_MARKER = "_COMMITTED"
 MAX_PENDING_CHANGES = 16
 
-_VERSION_NAME = re.compile(r"/v(\d+)\.(full|changes)\.([\w-]*)\.[0-9a-f]+$")
+_VERSION_NAME = re.compile(r"v(\d+)\.(full|changes)\.([\w-]*)\.[0-9a-f]+")
+
+Selection = Callable[[DataFrame], DataFrame]
 
 
 class Version(NamedTuple):
@@ -33,27 +38,20 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """The numbered versions under one path, on any file system that Spark can write to."""
+    """The numbered versions under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        root = self._hadoop_path(path)
-        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = self._files.makeQualified(root).toString()
-
-    def exists(self) -> bool:
-        """Whether there is anything at the path, versioned or not."""
-        return self._files.exists(self._hadoop_path(self.path))
+        self._root = HadoopPath(spark, path)
+        self.path = self._root.uri
 
     def committed(self) -> list[Version]:
         """All complete versions, oldest first."""
-        pattern = self._hadoop_path(f"{self.path}/v*/{COMMIT_MARKER}")
-        versions = []
-        for marker in self._files.globStatus(pattern) or ():
-            path = marker.getPath().toString().removesuffix(f"/{COMMIT_MARKER}")
-            if name := _VERSION_NAME.search(path):
-                versions.append(Version(int(name[1]), name[2] == "full", name[3], path))
-        return sorted(versions)
+        names = map(_VERSION_NAME.match, self._root.glob(f"v*/{COMMIT_MARKER}"))
+        return sorted(
+            Version(int(name[1]), name[2] == "full", name[3], f"{self.path}/{name[0]}")
+            for name in names
+            if name
+        )
 
     def current(self) -> list[Version]:
         """The last full version and the changes since. Older ones are no longer needed."""
@@ -69,7 +67,7 @@ class VersionedFolder:
         name = f"v{number:06d}.{'full' if full else 'changes'}.{load}.{uuid.uuid4().hex[:8]}"
         version = Version(number, full, load, f"{self.path}/{name}")
         write(version)
-        self._files.createNewFile(self._hadoop_path(f"{version.path}/{COMMIT_MARKER}"))
+        self._root.touch(f"{name}/{COMMIT_MARKER}")
         return version
 
 
@@ -87,14 +85,16 @@ class StoredTable:
         self.versions = VersionedFolder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self._scan(self.versions.current())
+    def read(self, select: Selection | None = None) -> DataFrame:
+        """The table as it is now, or the rows of it that ``select`` keeps.
+
+        Later writes do not change the returned DataFrame.
+        """
+        return _selected(self._scan(self.versions.current()), select)
 
     def read_matching(self, scope: DataFrame) -> DataFrame:
         """The rows that equal some row of ``scope`` in all of its columns."""
-        rows = self.read()
-        return rows.join(scope, scope.columns, "left_semi").select(*rows.columns)
+        return self.read(lambda rows: rows.join(scope, scope.columns, "left_semi"))
 
     def has_load(self, load: str) -> bool:
         """Whether a write under this name is complete."""
@@ -113,6 +113,10 @@ class StoredTable:
         if not self.has_load(load):
             self.versions.commit(partial(self._write, rows), full=False, load=load)
 
+    def compact(self) -> None:
+        """Rewrite the table as one version, after which all older ones can be expired."""
+        self.replace(self.read(), self.last_load())
+
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         paths = [version.path for version in versions]
         if self.schema is None:
@@ -145,17 +149,17 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
+    def read(self, select: Selection | None = None) -> DataFrame:
+        """The newest row of each key. Rows that ``select`` drops are never shuffled."""
         versions = self.versions.current()
-        rows = self._scan(versions[:1])
-        if len(versions) > 1:
-            changes = self._scan(versions[1:])
-            unchanged = rows.join(changes, self.key, "left_anti").select(*rows.columns)
-            if len(versions) > 2:
-                newest = F.max("_version").over(Window.partitionBy(*self.key))
-                changes = changes.withColumn("_newest", newest).where("_version = _newest")
-            rows = unchanged.union(changes.select(*rows.columns))
-        return rows.where("NOT _deleted").drop("_version", "_deleted")
+        rows = _selected(self._scan(versions).where("NOT _deleted"), select)
+        if pending := versions[1:]:
+            changed = self._scan(pending).select(*self.key, "_version")
+            (size,) = changed.agg(total_bytes(changed)).first()
+            overrides = [rows[name] == changed[name] for name in self.key]
+            overrides.append(rows["_version"] < changed["_version"])
+            rows = rows.join(broadcast_if_small(changed, size), overrides, "left_anti")
+        return rows.drop("_version", "_deleted")
 
     def later_than_stored(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key is new, or that come after its stored row in ``order``."""
@@ -168,7 +172,7 @@ class KeyedTable(StoredTable):
     def merge(self, rows: DataFrame, load: str = "") -> None:
         """Insert or update ``rows``, among which no key may come twice."""
         if len(self.versions.current()) > MAX_PENDING_CHANGES:
-            self.replace(self.read(), self.last_load())
+            self.compact()
         self.append(rows, load)
 
     def replace_part(self, part: DataFrame, rows: DataFrame, load: str = "") -> None:
@@ -190,6 +194,10 @@ class KeyedTable(StoredTable):
         super()._write(rows.withColumns(marks), version)
 
 
+def _selected(rows: DataFrame, select: Selection | None) -> DataFrame:
+    return select(rows).select(*rows.columns) if select else rows
+
+
 def _cast(value: str, field: StructField) -> str:
     return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
 

@@ -7,7 +7,8 @@ timestamp and then its id.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docglean.sources.store import StoredTable, VersionedFolder
+from docglean.sources.paths import HadoopPath
+from docglean.sources.store import StoredTable
 
 SCHEMAS = {
     "products": """
@@ -42,7 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: bool = T
     path = f"{data_dir}/{name}.parquet"
     crawled = StoredTable(spark, f"{data_dir}/{name}", SCHEMAS[name])
     was_crawled = bool(crawled.versions.committed())
-    if (was_crawled or not required) and not VersionedFolder(spark, path).exists():
+    if (was_crawled or not required) and not HadoopPath(spark, path).exists():
         return crawled.read()
     given = spark.read.schema(SCHEMAS[name]).parquet(path)
     return given.union(crawled.read()) if was_crawled else given

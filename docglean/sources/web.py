@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docglean.functions import ColumnOrName, as_column
 from docglean.functions.urls import drop_fragment, resolve_url
-from docglean.operators.joins import broadcast_if_small, salted_join, total_bytes
+from docglean.operators.joins import broadcast_if_small, lookup_table, salted_join, total_bytes
 from docglean.operators.keyed import last_per_key
 from docglean.operators.partitions import spread
 from docglean.operators.sets import union_all
@@ -116,8 +116,7 @@ class RecordedWeb:
         Redirects are not followed. Adds ``response_id`` and ``fetched_at`` to the distinct rows
         of ``addresses``, whose columns the expressions may use.
         """
-        distinct = addresses.where("url IS NOT NULL").distinct()
-        wanted = broadcast_if_small(*measured_checkpoint(distinct, total_bytes(distinct)))
+        wanted = lookup_table(addresses.where("url IS NOT NULL").distinct())
         copies = self.responses.where("status = 200").select("url", *LOG_ORDER, "content")
         pages = spread(copies.join(wanted, "url"), "response_id", scan=copies)
         parsed = pages.withColumns(results).drop("content")
@@ -151,7 +150,8 @@ class RecordedWeb:
         redirected = _follow(hops, latest_size, self.max_redirects).join(ends, "final_url", "left")
         redirected, redirected_size = measured_checkpoint(redirected, total_bytes(redirected))
         direct = latest.selectExpr("*", "url AS final_url", "0 AS redirects")
-        outcomes = direct.where("target IS NULL").unionByName(redirected).selectExpr(
+        ended = direct.where("target IS NULL").unionByName(redirected)
+        outcomes = ended.selectExpr(
             "url",
             "final_url",
             "redirects",

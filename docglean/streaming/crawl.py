@@ -154,24 +154,29 @@ class CrawlRunStream(TableStream):
         # most 48 rows a day for the window, however many responses it has.
         half_hour = whole_units(F.unix_micros("started_at"), RUN_PAUSE)
         pieces = checkpoint(_summed(batch.withColumn("run", half_hour)))
-        spans = pieces.groupBy("product_id").agg(
-            F.min("started_at").alias("since"), F.max("ended_at").alias("until")
-        )
+        spans = _time_spans(pieces, "product_id", "started_at", "ended_at")
         apart = F.greatest(elapsed("ended_at", "since"), elapsed("until", "started_at"))
-        near = self.runs.read().join(lookup_table(spans), "product_id").where(apart < RUN_PAUSE)
-        pieces = pieces.unionByName(near.select(*pieces.columns))
-        in_time = Window.partitionBy("product_id").orderBy("started_at")
-        busy_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        after_pause = (elapsed(busy_until, "started_at") >= RUN_PAUSE).alias("after_pause")
-        numbered = pieces.select("*", after_pause).withColumn(
-            "run", F.count_if("after_pause").over(in_time)
-        )
-        self.runs.replace_part(near, _summed(numbered), load)
+        near = self.runs.read(lambda runs: runs.join(spans, "product_id").where(apart < RUN_PAUSE))
+        self.runs.replace_part(near, join_into_runs(pieces.unionByName(near)), load)
 
     def read(self) -> DataFrame:
         return self.runs.read()
 
 
+def join_into_runs(pieces: DataFrame) -> DataFrame:
+    """Join the stretches of a product's crawl that overlap or that no long pause divides."""
+    in_time = Window.partitionBy("product_id").orderBy("started_at")
+    busy_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("after_pause", elapsed(busy_until, "started_at") >= RUN_PAUSE)
+    return _summed(marked.withColumn("run", F.count_if("after_pause").over(in_time)))
+
+
+def _time_spans(batch: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """The time that a batch covers for each key, as ``since`` and ``until``."""
+    spans = batch.groupBy(key).agg(F.min(start).alias("since"), F.max(end).alias("until"))
+    return lookup_table(spans)
+
+
 def _summed(pieces: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("requests", "errors", "size_bytes"))
     return (
@@ -216,18 +221,16 @@ class FailureRecoveryStream(TableStream):
 
     def write(self, batch: DataFrame, load: str) -> None:
         self.successes.append(batch.where("status = 200"), load)
-        spans = lookup_table(
-            batch.groupBy("url").agg(
-                F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until")
-            )
-        )
+        spans = _time_spans(batch, "url", "fetched_at", "fetched_at")
 
-        def near_the_batch(rows: DataFrame, time: str) -> DataFrame:
-            apart = F.greatest(elapsed(time, "since"), elapsed("until", time))
-            return rows.join(spans, "url").where(apart <= RECOVERY_WINDOW)
+        def near_the_batch(rows: DataFrame, time: str, after: int) -> DataFrame:
+            not_too_early = elapsed(time, "since") <= RECOVERY_WINDOW
+            return rows.join(spans, "url").where(not_too_early & (elapsed("until", time) <= after))
 
-        stored = near_the_batch(self.failures.read(), "failed_at").where("failed_at <= until")
-        successes = near_the_batch(self.successes.read(), "fetched_at")
+        stored = self.failures.read(lambda rows: near_the_batch(rows, "failed_at", 0))
+        successes = self.successes.read(
+            lambda rows: near_the_batch(rows, "fetched_at", RECOVERY_WINDOW)
+        )
         new = batch.where(is_error("status")).select("response_id", "url", "fetched_at")
         failures = stored.select("response_id", "url", "failed_at").union(new).distinct()
         self.failures.replace_part(stored, match_recoveries(failures, successes), load)
