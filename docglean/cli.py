@@ -24,14 +24,18 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="TABLE", help="also store the result at this path")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
-    job, save, show, master = (options.pop(name) for name in ("job", "save", "show", "master"))
-    spark = build_session(master)
+    job, save, show = (options.pop(name) for name in ("job", "save", "show"))
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    spark = build_session(options.pop("master"), settings)
     result = job(spark, **options)
     if save:
         table = StoredTable(spark, save, result.schema)

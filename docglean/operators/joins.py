@@ -4,28 +4,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from docglean.operators.ordered import highest_before, in_order
 from docglean.scratch import measured_checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 ROWS_PER_SALT = 20_000
-_BYTES_PER_FIELD = 24
+_BYTES_PER_VALUE = 24
 
 
 def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate that measures how much memory the flat ``rows`` take."""
-    nested = [name for name, kind in rows.dtypes if "<" in kind]
-    if nested:
-        raise ValueError(f"Cannot measure the nested columns {nested}.")
-    sizes = [f"{_BYTES_PER_FIELD * len(rows.columns)}L"] + [
-        f"coalesce(octet_length(`{name}`), 0)"
-        for name, kind in rows.dtypes
-        if kind in ("string", "binary")
-    ]
+    """An aggregate that measures how much memory the ``rows`` take."""
+    sizes = (_size_of(f"`{field.name}`", field.dataType) for field in rows.schema)
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
+def _size_of(value: str, kind: DataType) -> str:
+    match kind:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case StructType():
+            content = " + ".join(_size_of(f"{value}.`{part.name}`", part.dataType) for part in kind)
+        case ArrayType(elementType=element):
+            content = f"aggregate({value}, 0L, (sum, each) -> sum + {_size_of('each', element)})"
+        case MapType(keyType=key, valueType=item):
+            entries = ArrayType(StructType().add("key", key).add("value", item))
+            content = _size_of(f"map_entries({value})", entries)
+        case _:
+            content = "0"
+    return f"{_BYTES_PER_VALUE}L + coalesce({content}, 0)"
+
+
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Mark ``rows`` for broadcast if their measured size allows, and for a shuffle if not.
 

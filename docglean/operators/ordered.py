@@ -35,11 +35,13 @@ class Measure:
 
 
 def position(start: int = 0) -> Measure:
-    """The row's place in its group, counted from ``start``."""
+    """The row's place in its group, as a ``bigint`` counted from ``start``."""
     return Measure(
         lambda order: F.count("*"),
         lambda count, blocks: F.sum(count).over(blocks.rowsBetween(*_EARLIER)),
-        lambda carried, rows: F.zeroifnull(carried) + F.row_number().over(rows) + (start - 1),
+        lambda carried, rows: (
+            F.zeroifnull(carried).cast("bigint") + F.row_number().over(rows) + (start - 1)
+        ),
     )
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from docglean.functions.text import WORD_PATTERN, strip_text
 from docglean.operators.sets import union_all
+from docglean.parallel import side_by_side
 from docglean.scratch import checkpoint, measured_checkpoint, scratch_folder
-from docglean.sources.store import VersionedFolder, publish, side_by_side
+from docglean.sources.store import VersionedFolder, publish
 from docglean.sources.tables import read_table
 
 FOLDS = 5

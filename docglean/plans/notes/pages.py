@@ -9,9 +9,10 @@ from docglean.functions.html import list_links, list_paragraphs
 from docglean.functions.reports import DEFAULT_NOTE, render_digest, render_release
 from docglean.functions.urls import resolve_url
 from docglean.operators.keyed import collect_ordered, last_value_first_place
+from docglean.parallel import side_by_side
 from docglean.scratch import checkpoint, scratch_folder
 from docglean.sources.files import publish_documents
-from docglean.sources.store import KeyedTable, publish, side_by_side
+from docglean.sources.store import KeyedTable, publish
 from docglean.sources.tables import read_table
 from docglean.sources.web import RecordedWeb, fetch_problems, route_failures
 

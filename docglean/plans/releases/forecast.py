@@ -65,12 +65,9 @@ def fit_gap_model(training: DataFrame, examples: int) -> Column:
     """
     if examples < MIN_EXAMPLES:
         return F.expm1("median_gap")
-    model = LinearRegression(loss="huber", epsilon=1.05, regParam=0.001, maxIter=25, tol=1e-4).fit(
-        training.select(
-            array_to_vector(F.array(*FEATURES)).alias("features"),
-            F.log1p("actual.days").alias("label"),
-        )
-    )
+    features = array_to_vector(F.array(*FEATURES)).alias("features")
+    regression = LinearRegression(loss="huber", epsilon=1.05, regParam=0.001, maxIter=25, tol=1e-4)
+    model = regression.fit(training.select(features, F.log1p("actual.days").alias("label")))
     log_days = F.lit(round(model.intercept, WEIGHT_DECIMALS))
     for feature, weight in zip(FEATURES, model.coefficients):
         log_days += F.col(feature) * round(float(weight), WEIGHT_DECIMALS)

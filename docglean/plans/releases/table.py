@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docglean.operators.keyed import last_per_key
 from docglean.operators.partitions import split_into_loads, spread
+from docglean.parallel import side_by_side
 from docglean.scratch import checkpoint, scratch_folder
 from docglean.sources.feeds import (
     LOG_ORDER,
@@ -16,7 +17,7 @@ from docglean.sources.feeds import (
     parse_feeds,
     rejected_feeds,
 )
-from docglean.sources.store import KeyedTable, StoredTable, side_by_side
+from docglean.sources.store import KeyedTable, StoredTable
 from docglean.sources.tables import read_table
 
 _RELEASES_SCHEMA = """

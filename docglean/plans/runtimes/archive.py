@@ -13,10 +13,11 @@ from docglean.operators.joins import lookup_table
 from docglean.operators.keyed import align, first_per_key
 from docglean.operators.partitions import spread
 from docglean.operators.reshape import flatten_sections
+from docglean.parallel import side_by_side
 from docglean.plans.runtimes.inventory import page_sections
 from docglean.scratch import checkpoint, scratch_folder
 from docglean.sources.archive import FILE_KEY, PageArchive
-from docglean.sources.store import publish, side_by_side
+from docglean.sources.store import publish
 from docglean.sources.tables import read_table
 from docglean.sources.web import RecordedWeb, fetch_problems, route_failures
 

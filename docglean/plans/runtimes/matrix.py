@@ -9,12 +9,13 @@ from docglean.operators.keyed import collect_ordered
 from docglean.operators.ordered import in_order, position
 from docglean.operators.partitions import spread
 from docglean.operators.reshape import pivot_versions
+from docglean.parallel import side_by_side
 from docglean.plans.runtimes.archive import open_archive, refresh_archive
 from docglean.plans.runtimes.inventory import inventory
 from docglean.scratch import checkpoint, scratch_folder
 from docglean.sources.archive import FILE_KEY, PageArchive
 from docglean.sources.files import publish_documents
-from docglean.sources.store import publish, side_by_side
+from docglean.sources.store import publish
 from docglean.sources.tables import read_table
 from docglean.sources.web import RecordedWeb
 

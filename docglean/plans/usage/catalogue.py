@@ -1,7 +1,5 @@
 """Each product's documented catalogue of built-in functions, now and over time."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +7,9 @@ from docglean.functions import ColumnOrName
 from docglean.functions.html import scoped_links
 from docglean.functions.text import first_token
 from docglean.functions.urls import resolve_url
-from docglean.operators.joins import lookup_table, salted_join
+from docglean.operators.joins import broadcast_if_small, salted_join, total_bytes
 from docglean.operators.ordered import in_order, previous
-from docglean.scratch import checkpoint, scratch_folder
+from docglean.scratch import checkpoint, measured_checkpoint, scratch_folder
 from docglean.sources.store import publish
 from docglean.sources.tables import read_table
 from docglean.sources.web import LOG_ORDER, RecordedWeb
@@ -43,7 +41,8 @@ class Catalogues:
             CASE WHEN url IS NULL THEN 'no_address'
                  WHEN outcome != 'ok' THEN 'fetch_failed'
                  WHEN links IS NULL THEN 'section_not_found' END AS problem"""
-        self._pages = checkpoint(pages.selectExpr("product_id", "url", "status", problem, "links"))
+        pages = pages.selectExpr("product_id", "url", "status", problem, "links")
+        self._pages, self._size = measured_checkpoint(pages, total_bytes(pages))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Catalogues":
@@ -88,7 +87,8 @@ class Catalogues:
 
     def check(self, usage: DataFrame) -> DataFrame:
         """Add ``is_missing`` to rows of product and function; drop products without a catalogue."""
-        products, names = self._lookups
+        products = broadcast_if_small(self.name_lists.select("product_id"), self._size)
+        names = broadcast_if_small(self.names.withColumn("is_missing", F.lit(False)), self._size)
         return (
             usage.join(products, "product_id", "left_semi")
             .join(names, ["product_id", "function_name"], "left")
@@ -99,13 +99,6 @@ class Catalogues:
         """The rows whose product has a catalogue that lacks their exact ``function_name``."""
         return self.check(usage).where("is_missing").drop("is_missing")
 
-    @cached_property
-    def _lookups(self) -> tuple[DataFrame, DataFrame]:
-        return (
-            lookup_table(self.name_lists.select("product_id")),
-            lookup_table(self.names.withColumn("is_missing", F.lit(False))),
-        )
-
 
 def function_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docglean.parallel import side_by_side
 from docglean.scratch import checkpoint, scratch_folder
-from docglean.sources.store import StoredTable, side_by_side
+from docglean.sources.store import StoredTable
 from docglean.sources.usage import read_reports, report_lines
 
 _LINE_SCHEMA = """

@@ -6,6 +6,8 @@ k-means runs on vectors hashed to a fixed size, and its segments are then settle
 space, where the centres are a table with a row per function.
 """
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,12 +16,14 @@ from pyspark.sql import functions as F
 from docglean.operators.joins import lookup_table
 from docglean.operators.keyed import collect_ordered
 from docglean.operators.partitions import repeatable_layout
+from docglean.parallel import side_by_side
 from docglean.scratch import checkpoint, measured_checkpoint, scratch_folder
 from docglean.sources.store import publish
 from docglean.sources.usage import read_reports, valid_lines
 
 HASHED_FUNCTIONS = 2**13
-SEED = 7
+# k-means can settle on a poor split, so it starts several times and the best split is kept.
+SEEDS = (1, 2, 3, 4)
 # The segments are settled once at most this share of accounts has a nearer centre than its own.
 MISPLACED_SHARE = 0.01
 TYPICAL_FUNCTIONS = 10
@@ -39,49 +43,58 @@ def rough_segments(usage: DataFrame, segments: int) -> DataFrame:
     vectors = hashing.transform(repeatable_layout(accounts, "account_id", count))
     vectors = checkpoint(Normalizer(inputCol="used", outputCol="features").transform(vectors))
     # The block solver fails when there are fewer distinct vectors than segments.
-    k_means = KMeans(k=segments, seed=SEED, maxIter=40, solver="row", predictionCol="segment")
-    return k_means.fit(vectors).transform(vectors).select("account_id", "functions", "segment")
+    k_means = partial(KMeans, k=segments, maxIter=40, solver="row", predictionCol="segment")
+    fits = (partial(k_means(seed=seed).fit, vectors) for seed in SEEDS)
+    models = side_by_side(usage.sparkSession, *fits)
+    best = min(models, key=lambda model: round(model.summary.trainingCost / count, 6))
+    return best.transform(vectors).select("account_id", "functions", "segment")
+
+
+def centre_distances(usage: DataFrame, accounts: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Each account's ``own`` and ``nearest`` centre, as a ``distance`` and a ``segment``.
+
+    ``sizes`` holds the number of accounts in each segment that has any.
+    """
+    weighted = usage.join(accounts, "account_id").withColumn("weight", 1 / F.sqrt("functions"))
+    centres = weighted.groupBy("function_name").agg(
+        *(F.expr(f"sum(if(segment = {n}, weight, 0)) / {sizes[n]} AS centre{n}") for n in sizes)
+    )
+    squared_lengths = F.array(*(F.expr(f"sum(centre{n} * centre{n})") for n in sizes))
+    centres, squares = measured_checkpoint(centres, squared_lengths)
+    distances = (
+        F.expr(f"struct(1 - 2 * sum(weight * centre{n}) + {square}D AS distance, {n} AS segment)")
+        for n, square in zip(sizes, squares)
+    )
+    return (
+        weighted.join(centres, "function_name")
+        .groupBy("account_id", "functions", "segment")
+        .agg(F.array(*distances).alias("centres"))
+        .selectExpr(
+            "account_id",
+            "functions",
+            "filter(centres, centre -> centre.segment = segment)[0] AS own",
+            "array_min(centres) AS nearest",
+        )
+    )
 
 
 def settle_segments(usage: DataFrame, accounts: DataFrame, segments: int) -> DataFrame:
     """Move accounts to their nearest exact centre until few would move; add their ``distance``."""
-    each = range(segments)
-    sizes = F.array(*(F.expr(f"count_if(segment = {n})") for n in each))
+    counts = F.array(*(F.expr(f"count_if(segment = {n})") for n in range(segments)))
+    moves = f"nearest.distance < own.distance - {_NEARER_BY}"
     while True:
-        accounts, members = measured_checkpoint(accounts, sizes)
-        occupied = [n for n in each if members[n]]
-        if not occupied:
+        accounts, members = measured_checkpoint(accounts, counts)
+        sizes = {segment: size for segment, size in enumerate(members) if size}
+        if not sizes:
             return accounts.withColumn("distance", F.lit(0.0))
-        weighted = usage.join(accounts, "account_id").selectExpr("*", "1 / sqrt(functions) weight")
-        centres = weighted.groupBy("function_name").agg(
-            *(F.expr(f"sum(if(segment = {n}, weight, 0)) / {members[n]} AS c{n}") for n in occupied)
-        )
-        centres, squares = measured_checkpoint(
-            centres, F.array(*(F.expr(f"sum(c{n} * c{n})") for n in occupied))
-        )
-        distances = (
-            F.expr(f"struct(1 - 2 * sum(weight * c{n}) + {square}D AS distance, {n} AS segment)")
-            for n, square in zip(occupied, squares)
-        )
-        measured = (
-            weighted.join(centres, "function_name")
-            .groupBy("account_id", "functions", "segment")
-            .agg(F.array(*distances).alias("centres"))
-            .selectExpr(
-                "account_id",
-                "functions",
-                "filter(centres, centre -> centre.segment = segment)[0] AS own",
-                "array_min(centres) AS nearest",
-            )
-            .withColumn("moves", F.expr(f"nearest.distance < own.distance - {_NEARER_BY}"))
-        )
-        measured, misplaced = measured_checkpoint(measured, F.expr("avg(int(moves))"))
+        measured = centre_distances(usage, accounts, sizes)
+        measured, misplaced = measured_checkpoint(measured, F.expr(f"avg(int({moves}))"))
         if misplaced <= MISPLACED_SHARE:
             return measured.selectExpr(
                 "account_id", "functions", "own.segment", "round(abs(own.distance), 12) AS distance"
             )
         accounts = measured.selectExpr(
-            "account_id", "functions", "if(moves, nearest.segment, own.segment) AS segment"
+            "account_id", "functions", f"if({moves}, nearest.segment, own.segment) AS segment"
         )
 
 

@@ -8,22 +8,22 @@ removed. One job at a time may write to a table.
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from docglean.operators.joins import broadcast_if_small, total_bytes
+from docglean.parallel import side_by_side
 from docglean.sources.paths import HadoopPath
 
 COMMIT_MARKER = "_COMMITTED"
 MAX_PENDING_CHANGES = 16
 
-_VERSION_NAME = re.compile(r"v(\d+)\.(full|changes)\.([\w-]*)\.[0-9a-f]+")
+# A version's folder is named by its number, the attempt, its kind and its load, if it has one.
+_VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+\.(full|changes)\.?([\w-]*)")
 
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -64,7 +64,8 @@ class VersionedFolder:
         if not re.fullmatch(r"[\w-]*", load, re.ASCII):
             raise ValueError(f"A load's name may hold only letters, digits, - and _: {load!r}")
         number = max((version.number for version in self.committed()), default=0) + 1
-        name = f"v{number:06d}.{'full' if full else 'changes'}.{load}.{uuid.uuid4().hex[:8]}"
+        attempt, kind = uuid.uuid4().hex[:8], "full" if full else "changes"
+        name = f"v{number:06d}-{attempt}.{kind}.{load}".removesuffix(".")
         version = Version(number, full, load, f"{self.path}/{name}")
         write(version)
         self._root.touch(f"{name}/{COMMIT_MARKER}")
@@ -202,13 +203,6 @@ def _cast(value: str, field: StructField) -> str:
     return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at the same time and return their results."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
-
-
 def publish(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Replace the table ``<folder>/<name>`` for each name, and return the tables as stored."""
 

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from docglean.functions import ColumnOrName, as_column
 from docglean.functions.urls import drop_fragment, resolve_url
-from docglean.operators.joins import broadcast_if_small, lookup_table, salted_join, total_bytes
+from docglean.operators.joins import (
+    ROWS_PER_SALT,
+    broadcast_if_small,
+    lookup_table,
+    salted_join,
+    total_bytes,
+)
 from docglean.operators.keyed import last_per_key
 from docglean.operators.partitions import spread
 from docglean.operators.sets import union_all
@@ -96,12 +102,16 @@ class RecordedWeb:
         They are null where the response id or an argument is null.
         """
         keys = ["response_id", *arguments]
-        fetched, size = measured_checkpoint(fetched, total_bytes(fetched.select(*keys)))
+        measures = F.array(F.count("*"), total_bytes(fetched), total_bytes(fetched.select(*keys)))
+        fetched, (count, size, key_size) = measured_checkpoint(fetched, measures)
         found = fetched.dropna(subset=keys)
-        parsed = self._parse(found.select(*keys).distinct(), size, results)
+        parsed = self._parse(found.select(*keys).distinct(), key_size, results)
         # Many addresses can lead to one page. Failed fetches, whose null keys would all meet in one
         # task as well, go around the join.
-        scraped = salted_join(found, parsed, keys, fetched.columns)
+        if count > ROWS_PER_SALT:
+            scraped = salted_join(found, parsed, keys, fetched.columns)
+        else:
+            scraped = parsed.join(broadcast_if_small(found, size), keys)
         skipped = fetched.where(" OR ".join(f"{key} IS NULL" for key in keys))
         return skipped.unionByName(scraped, allowMissingColumns=True)
 

@@ -10,8 +10,9 @@ from docglean.functions.text import body_bytes, body_digest, body_size
 from docglean.functions.urls import host_of
 from docglean.operators.joins import as_of_join, lookup_table
 from docglean.operators.keyed import first_per_key
+from docglean.parallel import side_by_side
 from docglean.scratch import checkpoint
-from docglean.sources.store import KeyedTable, StoredTable, side_by_side
+from docglean.sources.store import KeyedTable, StoredTable
 from docglean.sources.tables import SCHEMAS
 from docglean.sources.web import LOG_ORDER, is_error
 from docglean.streaming.base import TableStream

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docglean.functions.instants import SECOND, day_gap, elapsed, whole_units
 from docglean.operators.joins import lookup_table
 from docglean.operators.keyed import first_per_key
+from docglean.parallel import side_by_side
 from docglean.plans.releases.rhythm import in_release_order
 from docglean.scratch import checkpoint
 from docglean.sources.feeds import (
@@ -20,7 +21,7 @@ from docglean.sources.feeds import (
     parse_feeds,
     rejected_feeds,
 )
-from docglean.sources.store import KeyedTable, side_by_side
+from docglean.sources.store import KeyedTable
 from docglean.streaming.base import TableStream
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docglean.functions.instants import utc_date
+from docglean.parallel import side_by_side
 from docglean.plans.usage.catalogue import Catalogues
 from docglean.scratch import checkpoint
-from docglean.sources.store import KeyedTable, StoredTable, side_by_side
+from docglean.sources.store import KeyedTable, StoredTable
 from docglean.sources.usage import report_lines
 from docglean.streaming.base import TableStream
 

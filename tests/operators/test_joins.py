@@ -47,8 +47,12 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(shuffling, monkeypatch, ca
         lookup = shuffling.range(3).withColumn("text", F.repeat(F.lit("x"), width))
         shuffling.range(9).join(joins.lookup_table(lookup), "id").explain()
         assert strategy in capsys.readouterr().out
-    with pytest.raises(ValueError, match="nested"):
-        joins.lookup_table(shuffling.range(3).select(F.array("id")))
+
+
+def test_sizes_count_the_bytes_at_any_depth(spark):
+    text = "repeat('é', 5000)"
+    rows = spark.range(2).selectExpr(f"map({text}, array(array(struct({text}, id), NULL))) AS deep")
+    assert 40_000 < rows.agg(joins.total_bytes(rows)).first()[0] < 41_000
 
 
 def test_as_of_join_takes_the_last_state_at_or_before(scattered):

@@ -49,6 +49,16 @@ def test_the_latest_response_answers_with_or_without_broadcasts(
     )
 
 
+def test_a_page_that_many_addresses_lead_to_reaches_them_all(spark):
+    web = web_of(spark, (f"{SITE}/0", "hot"), (f"{SITE}/1", 301, "0"), (f"{SITE}/2", 404))
+    many = spark.range(3 * joins.ROWS_PER_SALT).selectExpr("id", f"'{SITE}/' || id % 3 AS url")
+    scraped = web.scrape(web.fetch(many), text=F.col("content").cast("string"))
+    assert_same_rows(
+        scraped.groupBy("text").agg(F.count("*"), F.count_distinct("id")),
+        [("hot", *[2 * joins.ROWS_PER_SALT] * 2), (None, *[joins.ROWS_PER_SALT] * 2)],
+    )
+
+
 def test_failures_can_be_kept_dropped_or_fatal(spark):
     web = web_of(spark, (f"{SITE}/good", "page"), (f"{SITE}/gone", 404))
     fetched = web.fetch(requests(spark, "good", "gone"))

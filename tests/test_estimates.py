@@ -209,6 +209,23 @@ def test_release_forecast_never_sees_a_last_release(spark, tmp_path):
     assert soon == predictions(last_day=900)
 
 
+@pytest.mark.parametrize("periods", [[0], [7], [1, 30]])
+def test_perfectly_regular_releases_are_predicted(spark, tmp_path, periods):
+    releases = [
+        (repo_id, f"v{number}", at(days=number * period))
+        for repo_id, period in enumerate(periods * 10)
+        for number in range(12)
+    ]
+    dated = spark.createDataFrame(releases, "repo_id long, tag string, published_at timestamp")
+    for _, _, actual, predicted, coming in rows_of(forecast_releases(dated, str(tmp_path))):
+        assert (predicted, coming) == pytest.approx((actual, actual), rel=0.05, abs=0.01)
+
+
+@pytest.mark.parametrize("job", [note_category_model, next_release_forecast, page_change_forecast])
+def test_a_rerun_with_other_partitions_predicts_the_same(spark, scattered, medium, job):
+    assert sorted(rows_of(job(scattered, medium))) == sorted(rows_of(job(spark, medium)))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_change_forecast_beats_the_best_constant(spark, sample_data, tmp_path, scale):
     data_dir = str(sample_data / scale)

@@ -1,6 +1,8 @@
 """Every job with an exact result, against its SQL definition or its version by hand."""
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +15,7 @@ from tests.support.tables import write_tables
 
 JOBS = all_jobs()
 SQL = sql_definitions()
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
 EXACT = [name for name in JOBS if name in SQL or hasattr(ByHand, name)]
 # These are held to their error bounds in test_estimates.py.
 ESTIMATES = [
@@ -35,7 +38,12 @@ class Runs:
         self.running = {name: pool.submit(self._run, spark, name) for name in names}
 
     def _run(self, spark, name):
-        return JOBS[name](spark, self.data_dir).toArrow()
+        result = JOBS[name](spark, self.data_dir)
+        columns = [f"{column} {kind}" for column, kind in result.dtypes]
+        if name == "wide_version_matrix":
+            columns = columns[:2]
+        assert columns == RESULT_COLUMNS[name].split(", ")
+        return result.toArrow()
 
     def check(self, name):
         result = self.running[name].result()
