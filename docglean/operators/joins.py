@@ -39,9 +39,13 @@ def _size_of(value: str, kind: DataType) -> str:
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Mark ``rows`` for broadcast if their measured size allows, and for a shuffle if not.
 
-    Left to itself, Spark would go by the size of the compressed files that the rows came from.
+    Left to itself, Spark would go by the size of the compressed files that the rows came from. A
+    session that has switched automatic broadcasts off gets none from here either.
     """
-    return F.broadcast(rows) if size_bytes <= BROADCAST_LIMIT_BYTES else rows.hint("merge")
+    switched_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] == "-"
+    if switched_off or size_bytes > BROADCAST_LIMIT_BYTES:
+        return rows.hint("merge")
+    return F.broadcast(rows)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def matrix_rows(entries: DataFrame) -> DataFrame:
     libraries = checkpoint(in_order(libraries, ["product_id"], ["library"], row_pos=position()))
     # A product's variants are bounded in number by the pattern of the base versions.
     variants = F.sort_array(F.collect_set("variant"))
-    columns = entries.groupBy("product_id").agg(variants.alias("variants"))
+    columns = checkpoint(entries.groupBy("product_id").agg(variants.alias("variants")))
     every_variant = "map_from_arrays(variants, variants)"
     return salted_join(libraries, columns, ["product_id"], ["library"]).selectExpr(
         "product_id",

@@ -9,9 +9,11 @@ from docglean.session import build_session
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
 settings.load_profile("repeatable")
 
-# Small tables would fit in one partition, which hides mistakes at the boundaries between them.
-MANY_PARTITIONS = {
+# Small tables would fit in one partition and always be broadcast, which would leave the paths that
+# large ones take untested.
+AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
@@ -35,9 +37,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def scattered(spark):
-    """A session that keeps even tiny tables in several partitions, in a zone far from UTC."""
+    """A session that splits and shuffles even tiny tables, in a time zone far from UTC."""
     session = spark.newSession()
-    for name, value in MANY_PARTITIONS.items():
+    for name, value in AS_IF_LARGE.items():
         session.conf.set(name, value)
     return session
 

@@ -11,28 +11,22 @@ from tests.support.by_hand import edit_distance
 from tests.support.compare import assert_same_rows, rows_of
 
 
-@pytest.fixture(scope="module")
-def shuffling(scattered):
-    """A session in which Spark broadcasts nothing of its own accord."""
-    session = scattered.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
-
-
 def hot_join_sides(session):
     rows = session.range(4000).selectExpr("id", "if(id % 10 < 7, 1, nullif(id % 50, 7)) AS key")
     return rows, session.range(30).selectExpr("id AS key", "explode(array('a', 'b')) AS value")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_result(shuffling, how):
-    rows, lookup = hot_join_sides(shuffling)
+def test_salting_changes_no_result(scattered, how):
+    rows, lookup = hot_join_sides(scattered)
     salted = joins.salted_join(rows, lookup, ["key"], ["id"], how, rows_per_salt=50)
     assert_same_rows(salted, rows_of(rows.join(lookup, "key", how)))
 
 
-def test_salting_shares_a_hot_key_between_tasks(shuffling):
+def test_salting_shares_a_hot_key_between_tasks(spark):
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffling.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     salted = joins.salted_join(*hot_join_sides(shuffling), ["key"], ["id"], rows_per_salt=50)
     placed = rows_of(salted.select("key", F.spark_partition_id()))
     tasks = Counter(task for key, task in placed if key == 1)
@@ -41,12 +35,16 @@ def test_salting_shares_a_hot_key_between_tasks(shuffling):
         joins.salted_join(*hot_join_sides(shuffling), ["key"], ["id"], "full")
 
 
-def test_a_lookup_is_broadcast_only_while_it_is_small(shuffling, monkeypatch, capsys):
+def test_a_lookup_is_broadcast_only_if_small_and_allowed(spark, scattered, monkeypatch, capsys):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10_000)
-    for width, strategy in [(10, "BroadcastHashJoin"), (5_000, "SortMergeJoin")]:
-        lookup = shuffling.range(3).withColumn("text", F.repeat(F.lit("x"), width))
-        shuffling.range(9).join(joins.lookup_table(lookup), "id").explain()
-        assert strategy in capsys.readouterr().out
+
+    def is_broadcast(session, width):
+        lookup = session.range(3).withColumn("text", F.repeat(F.lit("x"), width))
+        session.range(9).join(joins.lookup_table(lookup), "id").explain()
+        return "BroadcastHashJoin" in capsys.readouterr().out
+
+    assert is_broadcast(spark, 10)
+    assert not is_broadcast(spark, 5_000) and not is_broadcast(scattered, 10)
 
 
 def test_sizes_count_the_bytes_at_any_depth(spark):

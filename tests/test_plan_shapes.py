@@ -76,8 +76,7 @@ def test_a_preview_keeps_only_its_rows_before_the_shuffle(spark, data_dir):
     assert re.search(r"Exchange hashpartitioning\(product_id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+def test_a_hot_key_is_split_when_the_lookup_is_not_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
