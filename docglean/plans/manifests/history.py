@@ -54,7 +54,7 @@ class VersionHistory:
     The periods alone cannot tell where a late manifest's successor begins, so the manifests are
     kept too. A load rebuilds each runtime from the time of its earliest manifest in the load, and
     writes the periods that differ. The order of the loads and repeats therefore change nothing,
-    and a load that comes on time never looks at older history.
+    and a load that comes on time leaves older history alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -74,7 +74,9 @@ class VersionHistory:
 
         runtime = list(RUNTIME_KEY)
         touched = lookup_table(manifests.groupBy(runtime).agg(F.min("captured_at").alias("since")))
-        captures = self._captures.read().join(touched, runtime).where("captured_at >= since")
+        captures = self._captures.read(
+            lambda rows: rows.join(touched, runtime).where("captured_at >= since")
+        )
         affected = self._history.read(
             lambda rows: rows.join(touched, runtime).where("valid_to IS NULL OR valid_to >= since")
         )

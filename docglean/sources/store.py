@@ -91,7 +91,10 @@ class StoredTable:
 
         Later writes do not change the returned DataFrame.
         """
-        return _selected(self._scan(self.versions.current()), select)
+        rows = self._scan(self.versions.current())
+        if "_deleted" in rows.columns:
+            raise ValueError(f"{self.versions.path} holds merges; open it as a KeyedTable.")
+        return _selected(rows, select)
 
     def read_matching(self, scope: DataFrame) -> DataFrame:
         """The rows that equal some row of ``scope`` in all of its columns."""

@@ -49,6 +49,9 @@ class RecordedWeb:
     Addresses and redirects are worked out once, without reading a body. Bodies are then read by
     response id, and each is parsed once however many addresses lead to it. Jobs that share an
     instance share that work.
+
+    The wanted ids are broadcast to the bodies while they are few. Beyond that the bodies are
+    shuffled once, unless ``responses`` is a table bucketed by ``response_id``.
     """
 
     def __init__(self, responses: DataFrame, max_redirects: int = MAX_REDIRECTS):
@@ -126,16 +129,14 @@ class RecordedWeb:
         Redirects are not followed. Adds ``response_id`` and ``fetched_at`` to the distinct rows
         of ``addresses``, whose columns the expressions may use.
         """
-        wanted = lookup_table(addresses.where("url IS NOT NULL").distinct())
-        copies = self.responses.where("status = 200").select("url", *LOG_ORDER, "content")
-        pages = spread(copies.join(wanted, "url"), "response_id", scan=copies)
-        parsed = pages.withColumns(results).drop("content")
-        return parsed.dropDuplicates([*addresses.columns, *LOG_ORDER])
+        copies = self.responses.where("status = 200").select("url", *LOG_ORDER).distinct()
+        wanted = copies.join(lookup_table(addresses.distinct()), "url")
+        return self._parse(*measured_checkpoint(wanted, total_bytes(wanted)), results)
 
     def _parse(self, wanted: DataFrame, size: int, results: dict[str, Column]) -> DataFrame:
         """Copies of a response are dropped after parsing, when the rows have become small."""
         bodies = self.responses.select(*LOG_ORDER, "content")
-        pages = bodies.join(broadcast_if_small(wanted, size), "response_id")
+        pages = bodies.join(broadcast_if_small(wanted.drop("fetched_at"), size), "response_id")
         parsed = spread(pages, "response_id", scan=bodies).select(
             *wanted.columns, *(result.alias(name) for name, result in results.items())
         )

@@ -34,17 +34,17 @@ def write_tables(folder, **tables: list[dict]) -> str:
 
 
 def responses(*answers) -> list[dict]:
-    """A response log, a minute apart, from ``(url, body)``, ``(url, status)`` or
-    ``(url, status, redirect_to)``."""
-    return [
-        {
-            "response_id": number,
-            "product_id": 1,
-            "url": url,
-            "fetched_at": at(minutes=number),
-            "status": 200 if isinstance(answer, str | bytes) else answer,
-            "redirect_to": next(iter(redirect_to), None),
-            "content": {str: str.encode, bytes: bytes}.get(type(answer), lambda _: None)(answer),
-        }
-        for number, (url, answer, *redirect_to) in enumerate(answers)
-    ]
+    """A response log with a row a minute.
+
+    An answer is ``(url, body)`` with status 200, ``(url, status)`` or ``(url, status, location)``.
+    """
+    return [_response(number, *answer) for number, answer in enumerate(answers)]
+
+
+def _response(number, url, answer, redirect_to=None) -> dict:
+    row = {"response_id": number, "product_id": 1, "url": url, "fetched_at": at(minutes=number)}
+    if isinstance(answer, str):
+        answer = answer.encode()
+    if isinstance(answer, bytes):
+        return row | {"status": 200, "content": answer}
+    return row | {"status": answer, "redirect_to": redirect_to}

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from docglean.functions.html import page_hrefs
 from docglean.jobs import all_jobs
 from docglean.operators import joins
 from docglean.plans.runtimes.inventory import inventory
@@ -45,6 +46,19 @@ def test_redirects_are_resolved_without_reading_a_body(spark, data_dir, plans):
     assert not any("content" in plan or "Python" in plan for plan in plans)
 
 
+def test_the_bodies_of_a_bucketed_log_are_never_shuffled(scattered, data_dir):
+    log = read_table(scattered, data_dir, "page_responses")
+    cores = scattered.sparkContext.defaultParallelism
+    log.write.bucketBy(cores, "response_id").saveAsTable("bucketed_log")
+
+    web = RecordedWeb(scattered.table("bucketed_log"))
+    scraped = web.scrape_live_pages(hrefs=page_hrefs("content"))
+
+    from_parse_to_scan = re.search(r"ArrowEvalPython.*?FileScan", plan_of(scraped), re.DOTALL)[0]
+    assert "SortMergeJoin" in from_parse_to_scan and "Exchange" not in from_parse_to_scan
+    assert scraped.count() == web.live_pages.count() > 0
+
+
 @pytest.mark.parametrize(
     ("name", "python_stages"),
     [

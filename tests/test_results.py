@@ -63,7 +63,7 @@ def selected(request):
 
 @pytest.fixture(scope="module")
 def pool():
-    threads = ThreadPoolExecutor(4)
+    threads = ThreadPoolExecutor(6)
     yield threads
     threads.shutdown(cancel_futures=True)
 
