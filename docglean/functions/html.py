@@ -188,8 +188,10 @@ def _per_page(read: Callable, result_type: pa.DataType, *columns: ColumnOrName)
     """Apply ``read`` to the page in the first column and the values of the others."""
 
     def over_batch(*arrays: pa.Array) -> pa.Array:
-        rows = zip(*(array.to_pylist() for array in arrays))
-        return pa.array([read(Page(content), *rest) for content, *rest in rows], result_type)
+        rows = list(zip(*(array.to_pylist() for array in arrays)))
+        # A log holds many unchanged copies of a page; those in one batch are parsed once.
+        results = {row: read(Page(row[0]), *row[1:]) for row in set(rows)}
+        return pa.array([results[row] for row in rows], result_type)
 
     over_batch.__name__ = read.__name__
     # The result is always the same, but this stops Catalyst from copying the call into filters,

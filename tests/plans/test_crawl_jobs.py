@@ -10,6 +10,7 @@ from docglean.sources.archive import PageArchive
 from docglean.sources.feeds import FEED_URL_TEMPLATE
 from docglean.sources.http import Crawler, Reply
 from docglean.sources.tables import read_table
+from docglean.streaming.crawl import stream_host_health
 from tests.support.compare import assert_same_rows, rows_of, stored
 from tests.support.tables import frame, responses, write_tables
 
@@ -24,7 +25,7 @@ def crawler_of(pages):
     return Crawler(pause_seconds=0, transport=transport)
 
 
-def test_a_crawl_feeds_the_matrix_and_skips_archived_pages(spark, tmp_path):
+def test_a_crawl_feeds_the_other_jobs_and_skips_archived_pages(spark, tmp_path):
     crawler = crawler_of(
         {
             "runtimes": "<table><tr></tr><tr><td></td><td><a href=9.1></a><a href=9.2></a>",
@@ -48,6 +49,8 @@ def test_a_crawl_feeds_the_matrix_and_skips_archived_pages(spark, tmp_path):
     assert crawl() == ["9.2", "notes", "r1", "runtimes"]
     ids = read_table(spark, data_dir, "page_responses").select("response_id")
     assert_same_rows(ids, zip(range(1, 11)))
+    days = stream_host_health(spark, data_dir, landing_dir=f"{data_dir}/page_responses/v*")
+    assert rows_of(days.selectExpr("sum(requests)", "sum(errors)")) == [(10, 4)]
 
 
 def test_a_poll_follows_a_rename_and_continues_the_given_log(spark, tmp_path):
