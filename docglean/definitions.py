@@ -10,11 +10,12 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _TERMS = _PACKAGE / "sources"
+_JOB_FOLDERS = ("plans", "streaming")
 
 
 def sql_definitions() -> dict[str, str]:
     """A complete DuckDB query for each job that has one, by job name."""
-    files = (path for path in sorted(_PACKAGE.rglob("*.sql")) if path.parent != _TERMS)
+    files = sorted(path for part in _JOB_FOLDERS for path in (_PACKAGE / part).rglob("*.sql"))
     return {path.stem: _with_terms(path.read_text("utf-8")) for path in files}
 
 

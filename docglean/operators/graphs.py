@@ -46,9 +46,10 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each row of ``nodes`` a ``component``: one ``node`` that stands for all linked to it.
 
-    In each pass every node merges into the neighbour with the lowest hash. The hash changes from
-    pass to pass, so any graph shrinks by a steady factor, long chains included (randomised
-    contraction; Bögeholz, Brand and Todor, 2020).
+    First every node merges into its lowest neighbour, which finishes cliques and stars around their
+    lowest node. In each later pass it merges into the neighbour with the lowest hash. The hash
+    changes from pass to pass, so any graph shrinks by a steady factor, long chains included
+    (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     merges = []
     for attempt in itertools.count():
@@ -58,11 +59,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         links, count = measured_checkpoint(links.distinct(), F.count("*"))
         if not count:
             break
-        lower = f"if(xxhash64({attempt}, source) < xxhash64({attempt}, target), source, target)"
+        rank = (f"xxhash64({attempt}, {{}})" if attempt else "{}").format
+        lower = f"if({rank('source')} < {rank('target')}, source, target)"
         merged = written_table(
             links.selectExpr("explode(array(source, target)) AS node", f"{lower} AS lower")
             .groupBy("node")
-            .agg(F.expr(f"min_by(lower, xxhash64({attempt}, lower)) AS component"))
+            .agg(F.expr(f"min_by(lower, {rank('lower')}) AS component"))
         )
         merges.append(merged)
         edges = _renamed(_renamed(links, "source", merged), "target", merged)

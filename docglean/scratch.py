@@ -57,3 +57,12 @@ def written_table(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let the executors delete the shuffle files of finished steps.
+
+    Spark does so when the application's JVM collects its garbage, which can take half an hour. A
+    job of several large steps would hold the disk space of all of them until then.
+    """
+    spark._jvm.System.gc()
