@@ -10,7 +10,7 @@ from docglean.sources.store import StoredTable
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A command for each job, with an option for each of the job's optional parameters."""
+    """A command for each job, with an option for each parameter that is not keyword-only."""
     parser = argparse.ArgumentParser(prog="docglean")
     commands = parser.add_subparsers(title="jobs", metavar="<job>", required=True)
     for name, job in all_jobs().items():
@@ -19,8 +19,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, **_reading(parameter.default))
+            if parameter.kind != parameter.KEYWORD_ONLY:
+                flag = "--" + parameter.name.replace("_", "-")
+                command.add_argument(flag, default=parameter.default, **_reading(parameter.default))
         command.add_argument("--save", metavar="TABLE", help="also store the result at this path")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")

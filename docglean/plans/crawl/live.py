@@ -16,11 +16,15 @@ from docglean.plans.runtimes.archive import open_archive, scrape_runtime_indexes
 from docglean.scratch import scratch_folder
 from docglean.sources.archive import FILE_KEY, PageArchive
 from docglean.sources.feeds import FEED_URL_TEMPLATE, feed_url
-from docglean.sources.http import Crawler
+from docglean.sources.http import Crawler, HttpTransport, Transport
 from docglean.sources.store import StoredTable
 from docglean.sources.tables import SCHEMAS, read_table
 from docglean.sources.web import RecordedWeb
 
+_FEED_REQUEST_SCHEMA = """
+    feed_id bigint, repo_id bigint, hop int, url string, fetched_at timestamp, status int,
+    redirect_to string, fetch_error string"""
+
 
 def crawl_pages(addresses: DataFrame, crawler: Crawler, log_dir: str) -> DataFrame:
     """Request each ``url`` once, append every response to ``page_responses``, and return them.
@@ -46,19 +50,24 @@ def crawl_sites(
 
 
 def poll_feeds(repos: DataFrame, template: str, crawler: Crawler, log_dir: str) -> DataFrame:
-    """Request each repository's feed, append the answers to ``release_feeds``, and return them.
+    """Poll each repository's feed into ``release_feeds``, and return all requests made.
 
     A renamed repository redirects; the answer at the end is logged under the address asked for.
+    The table ``feed_requests`` gets every request of a poll, with its redirect or its error.
     """
     addresses = repos.select("repo_id", feed_url(template).alias("url"))
-    hops = crawler.request(addresses).drop("url")
-    answers = last_per_key(hops, ["repo_id"], ["hop"]).join(addresses, "repo_id")
+    hops = crawler.request(addresses)
+    answers = last_per_key(hops.drop("url"), ["repo_id"], ["hop"]).join(addresses, "repo_id")
     answers = answers.withColumn("body", F.when(F.isnotnull("content"), body_text("content")))
-    return _append_to_log(answers, log_dir, "release_feeds", ["repo_id"])
+    polls = _append_to_log(answers, log_dir, "release_feeds", ["repo_id"])
+    requests = hops.join(polls.select("repo_id", "feed_id"), "repo_id")
+    table = StoredTable(repos.sparkSession, f"{log_dir}/feed_requests", _FEED_REQUEST_SCHEMA)
+    table.append(requests)
+    return requests
 
 
 def request_summary(pages: DataFrame, feeds: DataFrame) -> DataFrame:
-    """One row per logged page response and feed, with a size in place of the body."""
+    """One row per request made for a page or a feed, with a size in place of the body."""
     answer = ["url", "fetched_at", "status", "bigint(length(content)) AS size_bytes", "fetch_error"]
     return pages.selectExpr("'page' AS kind", "response_id AS log_id", *answer).union(
         feeds.selectExpr("'feed' AS kind", "feed_id AS log_id", *answer)
@@ -74,16 +83,20 @@ def live_fetch(
     token_variable: str | None = None,
     timeout_seconds: float = Crawler.timeout_seconds,
     connections_per_host: int = Crawler.connections_per_host,
+    *,
+    transport: Transport | None = None,
 ) -> DataFrame:
     """Request the products' pages and the repositories' feeds, and log every response.
 
     Give ``data_dir`` as the ``output_dir`` too, and the other jobs read what was logged.
     ``token_variable`` names the environment variable that holds the feed API's bearer token.
+    ``transport`` replaces the HTTP client.
     """
     api = urlsplit(template)
     origin = f"{api.scheme}://{api.netloc.lower()}"
     tokens = {origin: os.environ[token_variable]} if token_variable else {}
-    crawler = Crawler(timeout_seconds, connections_per_host, tokens=tokens)
+    transport = transport or HttpTransport()
+    crawler = Crawler(timeout_seconds, connections_per_host, tokens=tokens, transport=transport)
     log_dir = output_dir or scratch_folder(spark, "crawl")
     archive = open_archive(spark, data_dir, archive_dir or f"{log_dir}/archive")
     return request_summary(

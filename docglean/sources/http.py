@@ -5,16 +5,18 @@ task, one request at a time. That is the limit per host, however many executors
 answer is checkpointed before anything reads it, so that no later action asks again.
 """
 
+import socket
+import threading
 import time
-import urllib.request
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from http.client import HTTPException
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from string import punctuation
 from typing import NamedTuple
-from urllib.parse import quote, urlsplit
+from urllib.parse import SplitResult, quote, urlsplit
+from urllib.request import getproxies, proxy_bypass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +30,7 @@ from docglean.scratch import checkpoint, measured_checkpoint
 from docglean.sources.web import MAX_REDIRECTS, redirect_target
 
 _RESPONSES_PER_BATCH = 32
+_IDLE_CONNECTIONS = 64
 _RESPONSE = pa.schema(
     {
         "fetched_at": pa.timestamp("us", "UTC"),
@@ -49,21 +52,79 @@ class Reply(NamedTuple):
     redirect_to: str | None = None
 
 
-def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Reply:
-    """Make one GET request, without following a redirect or raising for an error status."""
-    parts = urlsplit(url)
-    if parts.scheme not in ("http", "https"):
-        raise ValueError("not an http or https address")
-    opener = urllib.request.OpenerDirector()
-    opener.add_handler(urllib.request.ProxyHandler())
-    opener.add_handler(urllib.request.HTTPHandler())
-    opener.add_handler(urllib.request.HTTPSHandler())
-    path, query = (quote(part, safe=punctuation) for part in (parts.path, parts.query))
-    request = urllib.request.Request(parts._replace(path=path, query=query).geturl(), None, headers)
-    with opener.open(request, timeout=timeout) as answer:
-        return Reply(
-            answer.status, answer.read(), answer.headers["Content-Type"], answer.headers["Location"]
-        )
+Transport = Callable[[str, Mapping[str, str], float], Reply]
+
+
+class HttpTransport:
+    """Makes one task's GET requests, over a connection for each origin that it keeps open."""
+
+    def __init__(self):
+        self._idle: dict[tuple[str, str], HTTPConnection] = {}
+
+    def __call__(self, url: str, headers: Mapping[str, str], timeout: float) -> Reply:
+        """Get a whole answer within ``timeout`` seconds. Redirects and errors are answers too."""
+        parts = urlsplit(url)
+        if parts.scheme not in ("http", "https"):
+            raise ValueError("not an http or https address")
+        origin, reply = (parts.scheme, parts.netloc), None
+        deadline = time.monotonic() + timeout
+        if connection := self._idle.pop(origin, None):
+            # The server may have closed the connection while it was idle.
+            with suppress(ConnectionError):
+                reply = _exchange(connection, parts, headers, deadline)
+        if reply is None:
+            connection = _connection_to(parts, timeout)
+            reply = _exchange(connection, parts, headers, deadline)
+        self._idle[origin] = connection
+        if len(self._idle) > _IDLE_CONNECTIONS:
+            self._idle.pop(next(iter(self._idle))).close()
+        return reply
+
+
+def _proxy_for(address: SplitResult) -> str | None:
+    proxy = getproxies().get(address.scheme)
+    if not proxy or proxy_bypass(address.netloc):
+        return None
+    return urlsplit(proxy).netloc or proxy
+
+
+def _connection_to(address: SplitResult, timeout: float) -> HTTPConnection:
+    proxy = _proxy_for(address)
+    if address.scheme == "http":
+        return HTTPConnection(proxy or address.netloc, timeout=timeout)
+    connection = HTTPSConnection(proxy or address.netloc, timeout=timeout)
+    if proxy:
+        connection.set_tunnel(address.netloc)
+    return connection
+
+
+def _exchange(
+    connection: HTTPConnection, address: SplitResult, headers: Mapping[str, str], deadline: float
+) -> Reply:
+    """Ask and read. A socket's timeout starts anew with every byte, so a timer ends the wait."""
+    target = quote((address.path or "/") + (address.query and f"?{address.query}"), punctuation)
+    if address.scheme == "http" and _proxy_for(address):
+        target = f"http://{address.netloc}{target}"
+    try:
+        connection.request("GET", target, headers=headers)
+        timer = threading.Timer(deadline - time.monotonic(), _hang_up, [connection.sock])
+        timer.start()
+        try:
+            answer = connection.getresponse()
+            content = answer.read()
+        finally:
+            timer.cancel()
+            if time.monotonic() >= deadline:
+                raise TimeoutError("no whole answer in time")
+    except BaseException:
+        connection.close()
+        raise
+    return Reply(answer.status, content, answer.headers["Content-Type"], answer.headers["Location"])
+
+
+def _hang_up(line: socket.socket) -> None:
+    with suppress(OSError):
+        line.shutdown(socket.SHUT_RDWR)
 
 
 @dataclass(frozen=True)
@@ -71,18 +132,16 @@ class Crawler:
     """How requests are made.
 
     ``tokens`` maps an origin, such as ``https://api.code.example``, to its bearer token. A token
-    goes to that origin only, even across redirects, and never into a column. A lane that gets no
-    answer ``max_unanswered`` times in a row logs its other addresses as failed without waiting for
-    each, and the next crawl tries them again. ``transport`` makes the single requests.
+    goes to that origin only, even across redirects, and never into a column. Every address is
+    requested, however its host has answered before. ``transport`` makes the single requests.
     """
 
     timeout_seconds: float = 20.0
     connections_per_host: int = 2
     pause_seconds: float = 0.25
-    max_unanswered: int = 3
     user_agent: str = "docglean"
     tokens: Mapping[str, str] = field(default_factory=dict, repr=False)
-    transport: Callable[[str, Mapping[str, str], float], Reply] = http_get
+    transport: Transport = field(default_factory=HttpTransport)
 
     def request(self, addresses: DataFrame) -> DataFrame:
         """Request the http or https ``url`` of each distinct row, and whatever it redirects to.
@@ -112,18 +171,15 @@ class Crawler:
         return lanes.mapInArrow(self._work_through, schema).drop("_host")
 
     def _work_through(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unanswered, ready_at = Counter(), {}
+        ready_at = {}
 
         def respond(url: str, host: str) -> dict:
-            if unanswered[host] >= self.max_unanswered:
-                return {"fetch_error": "skipped: the host is not answering"}
             time.sleep(max(0.0, ready_at.get(host, 0.0) - time.monotonic()))
             try:
                 reply = self.transport(url, self._headers(url), self.timeout_seconds)
             except (OSError, HTTPException, ValueError) as error:
-                unanswered[host] += 1
                 return {"fetch_error": self._describe(error)}
-            unanswered[host], ready_at[host] = 0, time.monotonic() + self.pause_seconds
+            ready_at[host] = time.monotonic() + self.pause_seconds
             return reply._asdict()
 
         for batch in batches:

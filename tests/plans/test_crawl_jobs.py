@@ -1,19 +1,29 @@
-"""Crawling into the logs through a stand-in transport, and the tables that the crawl jobs keep."""
+"""Crawling into the logs through a stand-in transport, and the tables that the crawl jobs keep.
 
+The token here is made up for the tests.
+"""
+
+import pyarrow.parquet as pq
+
+from docglean.definitions import sql_definitions
+from docglean.jobs import all_jobs
 from docglean.plans.crawl.changes import page_change_history
 from docglean.plans.crawl.fetching import page_fetch
 from docglean.plans.crawl.links import crawl_frontier
-from docglean.plans.crawl.live import crawl_sites, poll_feeds
+from docglean.plans.crawl.live import crawl_sites, live_fetch, poll_feeds
 from docglean.plans.releases.current import release_history
+from docglean.plans.runtimes.archive import open_archive
 from docglean.plans.runtimes.matrix import library_version_matrix
 from docglean.sources.archive import PageArchive
 from docglean.sources.feeds import FEED_URL_TEMPLATE
 from docglean.sources.http import Crawler, Reply
 from docglean.sources.tables import read_table
 from docglean.streaming.crawl import stream_host_health
-from tests.support.compare import assert_same_rows, rows_of, stored
+from tests.support.by_hand import ByHand
+from tests.support.compare import assert_same_rows, rows_of, run_sql, stored
 from tests.support.tables import frame, responses, write_tables
 
+TOKEN = "made-up-token"
 SITE = "https://docs.example"
 
 
@@ -43,33 +53,73 @@ def test_a_crawl_feeds_the_other_jobs_and_skips_archived_pages(spark, tmp_path):
         asked = rows_of(crawl_sites(products, archive, crawler, data_dir).select("url"))
         return sorted(url.removeprefix(f"{SITE}/") for (url,) in asked)
 
+    def health():
+        days = stream_host_health(spark, data_dir, f"{tmp_path}/health")
+        return rows_of(days.selectExpr("sum(requests)", "sum(errors)"))
+
     assert crawl() == ["9.1", "9.2", "moved", "notes", "r1", "runtimes"]
+    assert health() == [(6, 2)]
     matrix = library_version_matrix(spark, data_dir, data_dir)
     assert rows_of(matrix) == [(1, "a", "9.1", "1", 0, 0)]
     assert crawl() == ["9.2", "notes", "r1", "runtimes"]
     ids = read_table(spark, data_dir, "page_responses").select("response_id")
     assert_same_rows(ids, zip(range(1, 11)))
-    days = stream_host_health(spark, data_dir, landing_dir=f"{data_dir}/page_responses/v*")
-    assert rows_of(days.selectExpr("sum(requests)", "sum(errors)")) == [(10, 4)]
+    assert health() == [(10, 4)] and not (tmp_path / "health/landing").exists()
 
 
-def test_a_poll_follows_a_rename_and_continues_the_given_log(spark, tmp_path):
-    crawler = crawler_of(
-        {"repos/o/old/releases": Reply(301, redirect_to="/new"), "new": '[{"tag_name": "v1"}]'}
-    )
+def test_a_live_fetch_logs_every_request_and_never_its_token(spark, tmp_path, monkeypatch):
+    def transport(url, headers, timeout):
+        if "slow" in url:
+            raise TimeoutError(headers["Authorization"])
+        if headers.get("Authorization") != f"Bearer {TOKEN}":
+            return Reply(401)
+        return Reply(301, redirect_to="/new") if "old" in url else Reply(200, b'[{"tag_name":"1"}]')
+
+    monkeypatch.setenv("FEED_TOKEN", TOKEN)
     data_dir = write_tables(
         tmp_path,
+        products=[{"product_id": 1, "functions_url": f"{SITE}/sql"}],
         repos=[
             {"repo_id": n, "repo_owner": "o", "repo_name": name}
-            for n, name in enumerate(["old", "x"])
+            for n, name in enumerate(["old", "slow"])
         ],
         release_feeds=[{"feed_id": 40}],
     )
 
-    polls = poll_feeds(read_table(spark, data_dir, "repos"), FEED_URL_TEMPLATE, crawler, data_dir)
+    log = live_fetch(spark, data_dir, data_dir, token_variable="FEED_TOKEN", transport=transport)
 
-    assert_same_rows(polls["feed_id", "repo_id", "status"], [(41, 0, 200), (42, 1, 404)])
-    assert rows_of(release_history(spark, data_dir)["repo_id", "tag"]) == [(0, "v1")]
+    assert_same_rows(
+        log["kind", "log_id", "status"],
+        [("page", 1, 401), ("feed", 41, 301), ("feed", 41, 200), ("feed", 42, None)],
+    )
+    assert_same_rows(
+        stored(spark, data_dir, "feed_requests")["feed_id", "hop", "redirect_to", "fetch_error"],
+        [(41, 0, "/new", None), (41, 1, None, None), (42, 0, None, "TimeoutError: Bearer ***")],
+    )
+    assert rows_of(release_history(spark, data_dir)["repo_id", "tag"]) == [(0, "1")]
+    written = [pq.read_table(path).to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert TOKEN not in repr([written, rows_of(log)])
+
+
+def test_a_replayed_crawl_gives_logs_with_the_same_answers(spark, sample_data, tmp_path):
+    recorded, data_dir, replies = sample_data / "sf0.001", str(tmp_path), {}
+    for name in ("products", "repos", "archive_files"):
+        (tmp_path / f"{name}.parquet").symlink_to(recorded / f"{name}.parquet")
+    for name, key in {"page_responses": "response_id", "release_feeds": "feed_id"}.items():
+        rows = pq.read_table(recorded / f"{name}.parquet").to_pylist()
+        for row in sorted(rows, key=lambda row: (row["fetched_at"], row[key])):
+            content = row.get("content") or (row.get("body") or "").encode()
+            replies[row["url"]] = Reply(row["status"], content, None, row.get("redirect_to"))
+    crawler = Crawler(pause_seconds=0, transport=lambda url, *_: replies.get(url, Reply(None)))
+    archive = open_archive(spark, data_dir, f"{data_dir}/archive")
+
+    crawl_sites(read_table(spark, data_dir, "products"), archive, crawler, data_dir)
+    poll_feeds(read_table(spark, data_dir, "repos"), FEED_URL_TEMPLATE, crawler, data_dir)
+
+    for name in ("library_version_matrix", "release_notes_digest", "function_catalogue"):
+        assert_same_rows(all_jobs()[name](spark, data_dir), getattr(ByHand(recorded), name)())
+    history = run_sql(sql_definitions()["release_history"], str(recorded))
+    assert_same_rows(release_history(spark, data_dir), rows_of(history))
 
 
 def test_failures_frontier_and_versions_are_kept_as_tables(spark, tmp_path):

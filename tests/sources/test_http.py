@@ -5,13 +5,14 @@ The token here is made up for the tests.
 
 import http.client
 import io
+import threading
 import time
 from itertools import pairwise
 
 import pytest
 from pyspark import TaskContext
 
-from docglean.sources.http import Crawler, Reply, http_get
+from docglean.sources.http import Crawler, HttpTransport, Reply
 from tests.support.by_hand import grouped
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -68,48 +69,112 @@ def test_a_host_is_asked_by_few_tasks_with_pauses_and_only_once(spark):
     assert sorted(rows_of(log.select("content_type"))) == stamps
 
 
-def test_a_host_that_does_not_answer_is_not_waited_for_again_and_again(spark):
+def test_every_address_is_requested_after_its_host_has_failed(spark):
+    asked = []
+
     def transport(url, headers, timeout):
-        raise ConnectionRefusedError("refused")
+        asked.append(url)
+        if len(asked) <= 3:
+            raise TimeoutError("slow")
+        return Reply(200, content_type=str(len(asked)))
 
-    crawler = Crawler(connections_per_host=1, max_unanswered=2, transport=transport)
-    log = crawler.request(addresses(spark, *(f"https://down.example/{n}" for n in range(9))))
+    crawler = Crawler(connections_per_host=1, pause_seconds=0, transport=transport)
+    log = crawler.request(addresses(spark, *(f"https://shaky.example/{n}" for n in range(200))))
     assert_same_rows(
-        log.groupBy("fetch_error").count(),
-        [("ConnectionRefusedError: refused", 2), ("skipped: the host is not answering", 7)],
+        log["status", "content_type", "fetch_error"],
+        [(None, None, "TimeoutError: slow")] * 3 + [(200, str(n), None) for n in range(4, 201)],
     )
 
 
 class CannedSocket:
-    def __init__(self, answer):
-        self.answer, self.sent = answer, b""
+    def __init__(self, *answers):
+        self.answers, self.sent = list(answers), b""
 
     def sendall(self, data):
         self.sent += data
 
     def makefile(self, mode):
-        return io.BytesIO(self.answer)
+        return io.BytesIO(self.answers.pop(0) if self.answers else b"")
 
     def close(self):
         pass
 
 
-@pytest.mark.parametrize("status", [200, 301, 404])
-def test_a_request_returns_any_answer_without_following_it(monkeypatch, status):
-    head = f"HTTP/1.1 {status} X\r\nLocation: /next\r\nContent-Type: text/html\r\nContent-Length: 2"
-    socket = CannedSocket(head.encode() + b"\r\n\r\n\xffa")
+class DrippingSocket(io.RawIOBase):
+    """Sends a head, and then a byte now and then until it is shut down."""
+
+    def __init__(self):
+        self.unsent, self.stopped = b"HTTP/1.1 200 X\r\n\r\n", threading.Event()
+
+    def sendall(self, data):
+        pass
+
+    def makefile(self, mode):
+        return io.BufferedReader(self)
+
+    def readable(self):
+        return True
+
+    def readinto(self, buffer):
+        data, self.unsent = b"" if self.stopped.wait(0.01) else self.unsent, b"."
+        buffer[: len(data)] = data
+        return len(data)
+
+    def shutdown(self, how):
+        self.stopped.set()
+
+    def close(self):
+        pass
+
+
+@pytest.fixture
+def sockets(monkeypatch):
+    """The sockets that new connections get, in order."""
+    waiting = []
     monkeypatch.setenv("no_proxy", "*")
     monkeypatch.setattr(
-        http.client.HTTPConnection, "connect", lambda self: setattr(self, "sock", socket)
+        http.client.HTTPConnection, "connect", lambda self: setattr(self, "sock", waiting.pop(0))
     )
+    return waiting
+
+
+def answer(status):
+    head = f"HTTP/1.1 {status} X\r\nLocation: /next\r\nContent-Type: text/html\r\nContent-Length: 2"
+    return head.encode() + b"\r\n\r\n\xffa"
+
+
+@pytest.mark.parametrize("status", [200, 301, 404])
+def test_a_request_returns_any_answer_without_following_it(sockets, status):
+    sockets.append(socket := CannedSocket(answer(status)))
+    headers = {"Authorization": f"Bearer {TOKEN}"}
 
-    reply = http_get("http://docs.example/é b%20?q=ü", {"Authorization": f"Bearer {TOKEN}"}, 1)
+    reply = HttpTransport()("http://docs.example/é b%20?q=ü", headers, 60)
 
     assert reply == Reply(status, b"\xffa", "text/html", "/next")
     assert socket.sent.startswith(b"GET /%C3%A9%20b%20?q=%C3%BC HTTP/1.1")
     assert socket.sent.count(f"Authorization: Bearer {TOKEN}".encode()) == 1
 
 
+def test_a_connection_is_reused_until_the_server_closes_it(sockets):
+    sockets += [CannedSocket(answer(200), answer(201)), CannedSocket(answer(202))]
+    get = HttpTransport()
+    assert [get("http://docs.example", {}, 60).status for _ in range(3)] == [200, 201, 202]
+
+
+def test_a_proxy_is_asked_for_the_whole_address(sockets, monkeypatch):
+    sockets.append(socket := CannedSocket(answer(200)))
+    monkeypatch.setenv("no_proxy", "other.example")
+    monkeypatch.setenv("http_proxy", "http://proxy.example:3128")
+    HttpTransport()("http://docs.example/a", {}, 60)
+    assert socket.sent.startswith(b"GET http://docs.example/a HTTP/1.1\r\nHost: docs.example")
+
+
+def test_a_server_that_drips_bytes_is_cut_off(sockets):
+    sockets.append(DrippingSocket())
+    with pytest.raises(TimeoutError):
+        HttpTransport()("http://docs.example", {}, 0.2)
+
+
 def test_a_redirect_cannot_lead_to_a_local_file():
     with pytest.raises(ValueError, match="http"):
-        http_get("file:///etc/hostname", {}, 1)
+        HttpTransport()("file:///etc/hostname", {}, 1)
