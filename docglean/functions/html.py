@@ -7,14 +7,17 @@ without results gives an empty array, so that a changed layout can be told from
 Filter pages before extracting from them: filters are not pushed past these functions.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.types import StructType
 
-from docglean.functions import ColumnOrName
+from docglean.functions import ColumnOrName, as_column
 from docglean.functions.markup import Page
 from docglean.functions.urls import has_href
 
@@ -23,7 +26,22 @@ _LINKS = pa.list_(pa.struct({"text": pa.string(), "href": pa.string()}))
 _ROW_LINKS = pa.list_(pa.struct({"row_pos": pa.int32(), "href": pa.string()}))
 _PARAGRAPHS = pa.list_(pa.struct({"text": pa.string(), "tight_text": pa.string(), "code": _TEXTS}))
 _NAMED_TABLES = pa.list_(pa.struct({"section": pa.string(), "rows": pa.list_(_TEXTS)}))
-_TABLES = pa.list_(pa.list_(pa.list_(pa.struct({"is_header": pa.bool_(), "text": pa.string()}))))
+_LINK_LISTS = pa.list_(pa.struct({"div_ids": _TEXTS, "links": _LINKS}))
+_SECTIONS = pa.list_(pa.struct({"section_id": pa.string(), "layout": pa.string()}))
+_SECTION_TABLES = pa.list_(pa.struct({"sections": _SECTIONS, "rows": pa.list_(_TEXTS)}))
+_CELL = pa.schema(
+    {
+        **dict.fromkeys(["table_pos", "row_pos", "cell_pos"], pa.int32()),
+        "is_header": pa.bool_(),
+        "cell_text": pa.string(),
+    }
+)
+HEADING_LEVELS = ("h4", "h3")
+# A row of a library table holds three pairs. Cells without end tags nest, so that the texts of all
+# cells of all rows would grow with the cube of the rows.
+CELLS_PER_ROW = 6
+_BATCH_BYTES = 4 * 1024 * 1024
+_BYTES_PER_CELL = 100
 
 
 def list_links(content: ColumnOrName, div_id: Column, tight: bool = True) -> Column:
@@ -40,6 +58,32 @@ def list_links(content: ColumnOrName, div_id: Column, tight: bool = True) -> Col
     return F.filter(links, lambda link: has_href(link["href"], allow_empty=False))
 
 
+def link_lists(content: ColumnOrName) -> Column:
+    """What :func:`list_links` gives for every id on a page, to pick from with :func:`links_in`.
+
+    This needs nothing but the page, which can therefore be parsed before any join.
+    """
+
+    def read_link_lists(page: Page):
+        div_ids = defaultdict(list)
+        for div_id in page.ids("div"):
+            div_ids[page.find("ul", within=page.find_id(div_id, "div"))].append(div_id)
+        anchors = [_first_in_each_item(page, ids[0], "a") for ids in div_ids.values()]
+        return [
+            (ids, [(page.text(a, tight=True), page.attribute(a, "href")) for a in listed])
+            for ids, listed in zip(div_ids.values(), anchors)
+        ]
+
+    return _per_page(read_link_lists, _LINK_LISTS, content)
+
+
+def links_in(lists: ColumnOrName, div_id: ColumnOrName) -> Column:
+    """The links of one ``div`` among a page's :func:`link_lists`."""
+    found = F.filter(lists, lambda each: F.array_contains(each["div_ids"], as_column(div_id)))
+    links = F.get(found, 0)["links"]
+    return F.filter(links, lambda link: has_href(link["href"], allow_empty=False))
+
+
 def list_paragraphs(content: ColumnOrName, div_id: Column) -> Column:
     """``array<struct<text, tight_text, code>>``: each item's first paragraph, in the same list.
 
@@ -118,49 +162,84 @@ def page_hrefs(content: ColumnOrName) -> Column:
     return F.array_compact(_per_page(read_hrefs, _TEXTS, content))
 
 
-def page_tables(content: ColumnOrName) -> Column:
-    """Every table, nested ones too, as an array of rows of ``struct<is_header, text>`` cells."""
+def table_cells(pages: DataFrame, keys: Sequence[str], content: str = "content") -> DataFrame:
+    """One row per cell of every table on the ``pages``, with its place in page, table and row.
 
-    def read_tables(page: Page):
-        return [
-            [[(page.tags[cell] == "th", page.text(cell)) for cell in row] for row in rows]
-            for rows in (_rows(page, table) for table in page.find_all("table"))
-        ]
+    Nested tables and cells count again in the outer ones. One page's cells can therefore be far
+    larger than the page, so they are given as rows, a few at a time, instead of as an array.
+    """
 
-    return _per_page(read_tables, _TABLES, content)
+    def read_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, contents = batch.select(keys), batch[content].to_pylist()
+            cells = ((at, *cell) for at, page in enumerate(contents) for cell in _cells(Page(page)))
+            while some := _next_cells(cells):
+                owners, *columns = map(list, zip(*some))
+                schema = pa.schema([*names.schema, *_CELL])
+                yield pa.record_batch([*names.take(owners).columns, *columns], schema=schema)
+
+    schema = StructType([*pages.select(*keys).schema, *from_arrow_schema(_CELL)])
+    return pages.select(*keys, content).mapInArrow(read_cells, schema)
 
 
 def heading_tables(
-    content: ColumnOrName, ids: Sequence[str], levels: Sequence[str] = ("h4", "h3")
+    content: ColumnOrName, ids: Sequence[str], cells: int | None = CELLS_PER_ROW
 ) -> Column:
     """``array<struct<section, rows>>``: for each id, the first table after its heading.
 
-    The heading ``levels`` are tried in turn. The search does not stop at the next heading, so a
-    section without a table takes that of a later one. Ids that lead to no table are left out.
+    An ``h4`` is tried before an ``h3``. The search does not stop at the next heading, so a section
+    without a table takes that of a later one. Ids that lead to no table are left out. A row holds
+    the texts of its first ``cells`` cells, or of all.
     """
+    return _named_tables(content, ids, _table_after, cells)
+
 
-    def table_after(page: Page, section: str):
-        headings = (page.find_id(section, level) for level in levels)
-        tables = (page.find_after("table", at) for at in headings if at is not None)
-        return next((table for table in tables if table is not None), None)
+def container_tables(
+    content: ColumnOrName, ids: Sequence[str], cells: int | None = CELLS_PER_ROW
+) -> Column:
+    """``array<struct<section, rows>>``: for each id, the first table in the ``div`` that has it."""
+    return _named_tables(content, ids, _table_inside, cells)
 
-    return _named_tables(content, ids, table_after)
 
+def section_tables(content: ColumnOrName, ids: Sequence[str] = ()) -> Column:
+    """``array<struct<sections, rows>>``: each table once, with the sections that lead to it.
+
+    A section has a ``section_id``, one of ``ids`` if there are any, and the ``layout`` ``heading``
+    or ``container``. The sections that lead to no table are listed together, with null rows.
+    """
+    layouts = {"heading": (HEADING_LEVELS, _table_after), "container": (["div"], _table_inside)}
+
+    def read_section_tables(page: Page):
+        sections = defaultdict(list)
+        for layout, (tags, locate) in layouts.items():
+            for section in filter(None, page.ids(*tags)):
+                if not ids or section in ids:
+                    sections[locate(page, section)].append((section, layout))
+        return [
+            (named, None if table is None else _row_texts(page, table, CELLS_PER_ROW))
+            for table, named in sections.items()
+        ]
+
+    return _per_page(read_section_tables, _SECTION_TABLES, content)
 
-def container_tables(content: ColumnOrName, ids: Sequence[str]) -> Column:
-    """``array<struct<section, rows>>``: for each id, the first table in the ``div`` that has it."""
 
-    def table_inside(page: Page, section: str):
-        container = page.find_id(section, "div")
-        return None if container is None else page.find("table", within=container)
+def _table_after(page: Page, section: str) -> int | None:
+    headings = (page.find_id(section, level) for level in HEADING_LEVELS)
+    tables = (page.find_after("table", at) for at in headings if at is not None)
+    return next((table for table in tables if table is not None), None)
 
-    return _named_tables(content, ids, table_inside)
 
+def _table_inside(page: Page, section: str) -> int | None:
+    container = page.find_id(section, "div")
+    return None if container is None else page.find("table", within=container)
 
-def _named_tables(content: ColumnOrName, ids: Sequence[str], locate: Callable) -> Column:
+
+def _named_tables(
+    content: ColumnOrName, ids: Sequence[str], locate: Callable, cells: int | None
+) -> Column:
     def read_named_tables(page: Page):
         return [
-            (section, [[page.text(cell) for cell in row] for row in _rows(page, table)])
+            (section, _row_texts(page, table, cells))
             for section in ids
             if (table := locate(page, section)) is not None
         ]
@@ -168,10 +247,31 @@ def _named_tables(content: ColumnOrName, ids: Sequence[str], locate: Callable) -
     return _per_page(read_named_tables, _NAMED_TABLES, content)
 
 
-def _rows(page: Page, table: int) -> list[list[int]]:
-    """The cells of each row that has any. Spans are not expanded."""
-    rows = (page.find_all("th", "td", within=row) for row in page.find_all("tr", within=table))
-    return [cells for cells in rows if cells]
+def _rows(page: Page, table: int, cells: int | None = None) -> Iterator[list[int]]:
+    """The first ``cells`` cells of each row that has any. Spans are not expanded."""
+    tags = page.tags
+    for row in page.find_all("tr", within=table):
+        if found := [*islice((at for at in page.inside(row) if tags[at] in ("th", "td")), cells)]:
+            yield found
+
+
+def _row_texts(page: Page, table: int, cells: int | None) -> list[list[str]]:
+    return [[page.text(cell) for cell in row] for row in _rows(page, table, cells)]
+
+
+def _cells(page: Page) -> Iterator[tuple]:
+    for table_pos, table in enumerate(page.find_all("table")):
+        for row_pos, row in enumerate(_rows(page, table)):
+            for cell_pos, cell in enumerate(row):
+                yield table_pos, row_pos, cell_pos, page.tags[cell] == "th", page.text(cell)
+
+
+def _next_cells(cells: Iterator[tuple]) -> list[tuple]:
+    some, size = [], 0
+    while size < _BATCH_BYTES and (cell := next(cells, None)):
+        some.append(cell)
+        size += _BYTES_PER_CELL + len(cell[-1])
+    return some
 
 
 def _first_in_each_item(page: Page, div_id: str | None, tag: str) -> list[int] | None:

@@ -93,6 +93,11 @@ class Page:
                 return element
         return None
 
+    def ids(self, *tags: str) -> list[str]:
+        """The ids that elements with one of the tags have, each once."""
+        bearers = self._elements_by_id.items()
+        return [name for name, found in bearers if any(self.tags[at] in tags for at in found)]
+
     def outermost(self, tag: str, within: int | None = None) -> Iterator[int]:
         """The elements with the tag, leaving out those nested in another of them."""
         rest = self.inside(within)

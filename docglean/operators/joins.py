@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from docglean.operators.ordered import highest_before, in_order
 from docglean.scratch import measured_checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -36,16 +35,18 @@ def _size_of(value: str, kind: DataType) -> str:
     return f"{_BYTES_PER_VALUE}L + coalesce({content}, 0)"
 
 
+def fits_broadcast(rows: DataFrame, size_bytes: int) -> bool:
+    """Whether a measured size allows a broadcast. None does where automatic ones are off."""
+    switched_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] == "-"
+    return not switched_off and size_bytes <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Mark ``rows`` for broadcast if their measured size allows, and for a shuffle if not.
 
-    Left to itself, Spark would go by the size of the compressed files that the rows came from. A
-    session that has switched automatic broadcasts off gets none from here either.
+    Left to itself, Spark would go by the size of the compressed files that the rows came from.
     """
-    switched_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] == "-"
-    if switched_off or size_bytes > BROADCAST_LIMIT_BYTES:
-        return rows.hint("merge")
-    return F.broadcast(rows)
+    return F.broadcast(rows) if fits_broadcast(rows, size_bytes) else rows.hint("merge")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -64,12 +65,14 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """An inner or left join that splits the hot keys of ``rows`` over several tasks.
 
     Adaptive execution splits a join's partitions by their size in bytes, which misses a key whose
     small rows each pick up a large one. Here the rows of a hot key are dealt out by the hash of
     ``spread_by``, and its ``lookup`` rows are copied to each share. ``rows`` is read twice.
+    With ``drop_copies``, the join's own shuffle also reduces ``lookup`` to one row per key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows.")
@@ -87,20 +90,6 @@ def salted_join(
     copied = lookup.join(shares, list(keys), "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), share_count - 1)).alias("_salt")
     )
+    if drop_copies:
+        copied = copied.dropDuplicates([*keys, "_salt"])
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def as_of_join(
-    rows: DataFrame, states: DataFrame, keys: Sequence[str], time: str, state: str
-) -> DataFrame:
-    """Give each row the ``state`` of its key's last state at or before the row's ``time``.
-
-    ``states`` has the keys, ``time`` and ``state``. Of states at the same time the highest wins,
-    and a row with no state so far gets null. Both sides are merged into one sequence, so no row is
-    ever paired with more than one state.
-    """
-    events = states.select(*keys, time, F.struct(time, state).alias("_state"))
-    merged = events.unionByName(rows, allowMissingColumns=True)
-    merged = merged.withColumn("_is_row", F.isnull("_state"))
-    matched = in_order(merged, keys, [time, "_is_row"], latest_state=highest_before("_state"))
-    return matched.where("_is_row").select(*rows.columns, f"latest_state.{state}")

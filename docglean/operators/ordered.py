@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docglean.functions import ColumnOrName, as_column
+from docglean.operators.joins import lookup_table
 from docglean.scratch import measured_checkpoint
 
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -140,8 +141,8 @@ class OrderedGroups:
     def _with_carried(self, measures: dict[str, Measure]) -> DataFrame:
         if self.blocks == 1:
             return self.blocked.selectExpr("*", *(f"NULL AS _{name}" for name in measures))
-        # Only a block's first and last group can continue in another block. So each broadcast
-        # below holds at most two rows per block, and no other group is summarized or shuffled.
+        # Only a block's first and last group can continue in another block. So there are at most
+        # two keys per block to broadcast, and no other group is summarized or shuffled.
         pieces = self.blocked.withColumn("_piece", F.struct("_block", *self.keys))
         ends = pieces.groupBy("_block").agg(F.array(F.min("_piece"), F.max("_piece")).alias("ends"))
         at_ends = F.broadcast(ends.select(F.explode("ends").alias("_piece")))
@@ -155,7 +156,8 @@ class OrderedGroups:
         carried = summaries.withColumns(
             {f"_{name}": each.carry(f"_{name}", blocks) for name, each in measures.items()}
         )
-        return pieces.join(F.broadcast(carried), "_piece", "left")
+        # What is carried can be a value of any size.
+        return pieces.join(lookup_table(carried), "_piece", "left")
 
 
 def in_order(

@@ -1,7 +1,6 @@
 """Dividing input among tasks and among loads."""
 
 import math
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +21,18 @@ def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFr
 
 
 def split_into_loads(log: DataFrame, time: str, loads: int) -> list[DataFrame]:
-    """Cut a whole log into periods with about as many rows each, to merge a backlog in steps."""
-    instant = F.unix_micros(time)
+    """Cut a whole log into periods with about as many rows each, to merge a backlog in steps.
+
+    The time column is compared with constants, so that each load's scan can skip the others' rows.
+    """
     shares = [load / loads for load in range(loads)]
-    (starts,) = log.agg(F.percentile_approx(instant, shares)).first()
-    cuts = sorted(set((starts or [])[1:]))
-    periods = pairwise([-(2**63), *cuts, 2**63 - 1])
-    return [log.where((instant > after) & (instant <= until)) for after, until in periods]
+    (starts,) = log.agg(F.percentile_approx(F.unix_micros(time), shares)).first()
+    periods, later = [], log
+    for cut in sorted(set((starts or [])[1:])):
+        until = F.timestamp_micros(F.lit(cut))
+        periods.append(later.where(F.col(time) <= until))
+        later = log.where(F.col(time) > until)
+    return [*periods, later]
 
 
 def repeatable_layout(rows: DataFrame, key: str, count: int) -> DataFrame:

@@ -15,6 +15,13 @@ def skip_header(rows: ColumnOrName) -> Column:
     return F.slice(rows, 2, F.size(rows))
 
 
+def breaks_off(rows: ColumnOrName) -> Column:
+    """Whether a row ends before its third pair, or in the middle of it."""
+    return F.exists(
+        rows, lambda cells: (F.size(cells) < 5) | ((F.size(cells) == 5) & (F.get(cells, 4) != ""))
+    )
+
+
 def unpivot_pairs(rows: ColumnOrName, pairs_per_row: int = 3) -> Column:
     """Rows of library and version cells side by side, as one ``array<struct<library, version>>``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from docglean.functions.html import page_hrefs, scoped_links
 from docglean.functions.urls import archive_name, host_of, is_web_url, resolve_url
 from docglean.operators.graphs import breadth_first, page_rank
+from docglean.operators.joins import lookup_table
 from docglean.operators.partitions import spread
 from docglean.plans.crawl.fetching import entry_pages
 from docglean.scratch import checkpoint, scratch_folder
@@ -58,8 +59,13 @@ def find_broken_links(web: RecordedWeb) -> DataFrame:
     failures = web.outcomes.where("outcome != 'ok'").selectExpr(
         "url AS target_url", "outcome AS reason", "if(outcome = 'http_error', status, NULL) status"
     )
-    links = page_links(web).groupBy("source_url", "target_url").agg(F.count("*").alias("links"))
-    return links.join(failures, "target_url").select(*links.columns, "reason", "status")
+    return (
+        page_links(web)
+        .join(lookup_table(failures), "target_url")
+        .groupBy("source_url", *failures.columns)
+        .agg(F.count("*").alias("links"))
+        .select("source_url", "target_url", "links", "reason", "status")
+    )
 
 
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,7 @@ def live_fetch(
     data_dir: str,
     output_dir: str | None = None,
     archive_dir: str | None = None,
+    pages_dir: str | None = None,
     template: str = FEED_URL_TEMPLATE,
     token_variable: str | None = None,
     timeout_seconds: float = Crawler.timeout_seconds,
@@ -98,7 +99,7 @@ def live_fetch(
     transport = transport or HttpTransport()
     crawler = Crawler(timeout_seconds, connections_per_host, tokens=tokens, transport=transport)
     log_dir = output_dir or scratch_folder(spark, "crawl")
-    archive = open_archive(spark, data_dir, archive_dir or f"{log_dir}/archive")
+    archive = open_archive(spark, data_dir, archive_dir or f"{log_dir}/archive", pages_dir)
     return request_summary(
         crawl_sites(read_table(spark, data_dir, "products"), archive, crawler, log_dir),
         poll_feeds(read_table(spark, data_dir, "repos"), template, crawler, log_dir),

@@ -75,10 +75,11 @@ class VersionHistory:
         runtime = list(RUNTIME_KEY)
         touched = lookup_table(manifests.groupBy(runtime).agg(F.min("captured_at").alias("since")))
         captures = self._captures.read(
-            lambda rows: rows.join(touched, runtime).where("captured_at >= since")
+            touched, lambda rows: rows.join(touched, runtime).where("captured_at >= since")
         )
         affected = self._history.read(
-            lambda rows: rows.join(touched, runtime).where("valid_to IS NULL OR valid_to >= since")
+            touched,
+            lambda rows: rows.join(touched, runtime).where("valid_to IS NULL OR valid_to >= since"),
         )
         # A period that began before the load stands in for all the manifests that it covers.
         begun = affected.join(touched, runtime).where("valid_from < since")

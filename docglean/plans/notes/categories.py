@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,11 @@ from docglean.sources.store import VersionedFolder, publish
 from docglean.sources.tables import read_table
 
 FOLDS = 5
+HASHED_WORDS = 2**16
 
 
 class NoteClassifier:
-    """Naive Bayes on the words that a note contains."""
+    """Naive Bayes on the words that a note contains. All are hashed, so none is left out."""
 
     def __init__(self, model: PipelineModel):
         self._model = model
@@ -31,8 +32,8 @@ class NoteClassifier:
         stages = [
             StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
             RegexTokenizer(inputCol="note", outputCol="words", pattern=WORD_PATTERN, gaps=False),
-            CountVectorizer(inputCol="words", outputCol="features", binary=True),
-            NaiveBayes(smoothing=0.5),
+            HashingTF(numFeatures=HASHED_WORDS, binary=True, inputCol="words", outputCol="hashed"),
+            NaiveBayes(featuresCol="hashed", smoothing=0.01),
         ]
         return cls(Pipeline(stages=stages).fit(labelled.select("note", "category")))
 
@@ -46,7 +47,7 @@ class NoteClassifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the classifier as the next version of ``folder``."""
-        VersionedFolder(spark, folder).commit(lambda new: self._model.save(new.path), full=True)
+        VersionedFolder(spark, folder).commit(lambda new: self._model.save(new.path))
 
     def classify(self, rows: DataFrame, text: str = "note") -> DataFrame:
         """Add the ``predicted`` category of the column ``text``, and its ``confidence``."""

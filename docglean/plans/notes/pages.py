@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docglean.functions.html import list_links, list_paragraphs
+from docglean.functions.html import link_lists, links_in, list_paragraphs
 from docglean.functions.reports import DEFAULT_NOTE, render_digest, render_release
 from docglean.functions.urls import resolve_url
 from docglean.operators.keyed import collect_ordered, last_value_first_place
@@ -32,8 +32,8 @@ def scrape_release_indexes(products: DataFrame, web: RecordedWeb) -> ReleaseInde
     """Fetch each release index, resolve the links in its list of releases, and fetch those."""
     addresses = products.selectExpr("product_id", "title", "notes_scope", "notes_index_url AS url")
     fetched = web.fetch(addresses.where("url IS NOT NULL"))
-    in_scope = list_links("content", F.col("notes_scope"))
-    pages = checkpoint(web.scrape(fetched, "notes_scope", links=in_scope))
+    pages = web.scrape(fetched, links=link_lists("content"))
+    pages = checkpoint(pages.withColumn("links", links_in("links", "notes_scope")))
     links = pages.selectExpr("product_id", "url", "posexplode(links) AS (link_pos, link)").select(
         "product_id",
         "link_pos",

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from docglean.functions import ColumnOrName, evaluated_once
 from docglean.functions.instants import day_gap
+from docglean.operators.by_id import narrow_to
+from docglean.operators.joins import broadcast_if_small, total_bytes
 from docglean.operators.keyed import last_per_key, last_value_first_place
-from docglean.scratch import checkpoint, scratch_folder
+from docglean.scratch import checkpoint, measured_checkpoint, scratch_folder
 from docglean.sources.feeds import (
     FEED_URL_TEMPLATE,
     LOG_ORDER,
@@ -25,17 +27,27 @@ def current_feeds(repos: DataFrame, feeds: DataFrame, template: str, changelogs:
     """Each repository's latest answer from its feed address, with an ``outcome`` and ``elements``.
 
     The outcome is ``not_polled``, ``request_failed``, ``bad_body`` or ``ok``. An older, better
-    answer is not used instead: a feed that fails now should be seen to fail.
+    answer is not used instead: a feed that fails now should be seen to fail. The answers are chosen
+    without their bodies, and only theirs are then parsed.
     """
-    answers = last_per_key(feeds.select("url", *LOG_ORDER, "status", "body"), ["url"], LOG_ORDER)
-    answered = repos.select("repo_id", feed_url(template).alias("url")).join(answers, "url", "left")
+    heads = last_per_key(feeds.select("url", *LOG_ORDER, "status"), ["url"], LOG_ORDER)
+    polled = repos.select("repo_id", feed_url(template).alias("url")).join(heads, "url", "left")
+    polled, size = measured_checkpoint(polled, total_bytes(polled))
+    answered = polled.where("status = 200")
+    bodies = feeds.where("status = 200").select("feed_id", "status", "body")
+    parsed = parse_feeds(narrow_to(bodies, answered.select("feed_id"), size), changelogs)
     outcome = """
         CASE WHEN feed_id IS NULL THEN 'not_polled'
              WHEN verdict = 'good' THEN 'ok'
              WHEN verdict = 'bad_body' THEN 'bad_body'
              ELSE 'request_failed' END AS outcome"""
-    parsed = parse_feeds(answered, changelogs)
-    return parsed.selectExpr("repo_id", "url", "status", outcome, "elements")
+    return (
+        parsed.select("feed_id", "verdict", "elements")
+        .dropDuplicates(["feed_id"])
+        .join(broadcast_if_small(answered, size), "feed_id")
+        .unionByName(polled.where("status IS DISTINCT FROM 200"), allowMissingColumns=True)
+        .selectExpr("repo_id", "url", "status", outcome, "elements")
+    )
 
 
 def gaps_between(items: ColumnOrName) -> Column:

@@ -16,7 +16,7 @@ from docglean.operators.reshape import flatten_sections
 from docglean.parallel import side_by_side
 from docglean.plans.runtimes.inventory import page_sections
 from docglean.scratch import checkpoint, scratch_folder
-from docglean.sources.archive import FILE_KEY, PageArchive
+from docglean.sources.archive import FILE_KEY, PageArchive, read_stored_pages
 from docglean.sources.store import publish
 from docglean.sources.tables import read_table
 from docglean.sources.web import RecordedWeb, fetch_problems, route_failures
@@ -89,9 +89,11 @@ def refresh_archive(
     return chosen.selectExpr(*FILE_KEY, "url", f"{outcome} AS outcome")
 
 
-def open_archive(spark: SparkSession, data_dir: str, archive_dir: str) -> PageArchive:
-    """The archive in ``archive_dir``, on top of the input table ``archive_files``, if any."""
-    inherited = read_table(spark, data_dir, "archive_files", required=False)
+def open_archive(
+    spark: SparkSession, data_dir: str, archive_dir: str, pages_dir: str | None = None
+) -> PageArchive:
+    """The archive in ``archive_dir``, on top of the pages in ``pages_dir`` or ``archive_files``."""
+    inherited = read_stored_pages(spark, data_dir, pages_dir, required=False)
     return PageArchive(spark, archive_dir, inherited)
 
 
@@ -100,10 +102,14 @@ def runtime_archive_refresh(
     data_dir: str,
     output_dir: str | None = None,
     archive_dir: str | None = None,
+    pages_dir: str | None = None,
 ) -> DataFrame:
-    """Archive the linked runtime pages that are not stored yet, and describe each linked file."""
+    """Archive the linked runtime pages that are not stored yet, and describe each linked file.
+
+    Loose pages in ``<pages_dir>/<product_id>/<file_name>`` count as stored.
+    """
     output_dir = output_dir or scratch_folder(spark, "refresh")
-    archive = open_archive(spark, data_dir, archive_dir or f"{output_dir}/archive")
+    archive = open_archive(spark, data_dir, archive_dir or f"{output_dir}/archive", pages_dir)
     products, web = read_table(spark, data_dir, "products"), RecordedWeb.read(spark, data_dir)
     outcomes = refresh_archive(products, web, archive, output_dir)
     files = archive.files().select(
@@ -135,10 +141,10 @@ def list_archive(files: DataFrame, indexes: RuntimeIndexes) -> DataFrame:
     )
 
 
-def archive_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_listing(spark: SparkSession, data_dir: str, pages_dir: str | None = None) -> DataFrame:
     """List the stored pages, and tell which of them the runtime index no longer links to."""
     products, web = read_table(spark, data_dir, "products"), RecordedWeb.read(spark, data_dir)
-    files = read_table(spark, data_dir, "archive_files")
+    files = read_stored_pages(spark, data_dir, pages_dir)
     return list_archive(files, scrape_runtime_indexes(products, web))
 
 
@@ -170,7 +176,7 @@ def find_drift(files: DataFrame, products: DataFrame, web: RecordedWeb) -> DataF
     return changed.withColumn("change_kind", F.expr(change_kind))
 
 
-def archive_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_drift(spark: SparkSession, data_dir: str, pages_dir: str | None = None) -> DataFrame:
     """Find where the archive, which is never refreshed, has stopped agreeing with the live site."""
     products, web = read_table(spark, data_dir, "products"), RecordedWeb.read(spark, data_dir)
-    return find_drift(read_table(spark, data_dir, "archive_files"), products, web)
+    return find_drift(read_stored_pages(spark, data_dir, pages_dir), products, web)

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docglean.functions.html import container_tables, heading_tables, page_tables
+from docglean.functions.html import container_tables, heading_tables, table_cells
 from docglean.functions.runtimes import runtime_name
 from docglean.operators.partitions import spread
-from docglean.operators.reshape import flatten_sections, skip_header, unpivot_pairs
+from docglean.operators.reshape import breaks_off, flatten_sections, skip_header, unpivot_pairs
 from docglean.scratch import checkpoint, scratch_folder
-from docglean.sources.archive import FILE_KEY, read_page_folders
+from docglean.sources.archive import FILE_KEY, read_stored_pages
 from docglean.sources.store import publish
 from docglean.sources.tables import read_table
 from docglean.sources.web import RecordedWeb
@@ -60,9 +60,11 @@ def inventory(files: DataFrame, section_ids: Sequence[str] = SECTION_IDS) -> Dat
     )
 
 
-def build_inventory(files: DataFrame, output_dir: str) -> DataFrame:
+def build_inventory(
+    files: DataFrame, output_dir: str, section_ids: Sequence[str] = SECTION_IDS
+) -> DataFrame:
     """Replace the tables ``inventory`` and ``files_without_entries``; return the first."""
-    stored = publish(output_dir, inventory=inventory(files))["inventory"]
+    stored = publish(output_dir, inventory=inventory(files, section_ids))["inventory"]
     productive = stored.where("pos = 0").select(*FILE_KEY)
     barren = files.select(*FILE_KEY).join(productive, list(FILE_KEY), "left_anti")
     publish(output_dir, files_without_entries=barren)
@@ -70,25 +72,19 @@ def build_inventory(files: DataFrame, output_dir: str) -> DataFrame:
 
 
 def library_inventory(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pages_dir: str | None = None,
+    section_ids: Sequence[str] = SECTION_IDS,
 ) -> DataFrame:
     """Turn archived runtime pages into a flat table of libraries, versions and variants.
 
     The pages come from ``archive_files``, or from ``<pages_dir>/<product_id>/<file_name>``.
+    ``section_ids`` are the ids of the headings whose tables are read.
     """
-    if pages_dir:
-        files = read_page_folders(spark, pages_dir)
-    else:
-        files = spread(read_table(spark, data_dir, "archive_files"), *FILE_KEY)
-    return build_inventory(files, output_dir or scratch_folder(spark, "inventory"))
-
-
-def table_cells(pages: DataFrame, keys: Sequence[str], content: str = "content") -> DataFrame:
-    """One row per cell of every table on the ``pages``, with its place in page, table and row."""
-    tables = pages.select(*keys, F.posexplode(page_tables(content)).alias("table_pos", "rows"))
-    rows = tables.selectExpr(*keys, "table_pos", "posexplode(rows) AS (row_pos, cells)")
-    cells = rows.selectExpr(*keys, "table_pos", "row_pos", "posexplode(cells) AS (cell_pos, cell)")
-    return cells.selectExpr("* EXCEPT (cell)", "cell.is_header", "cell.text AS cell_text")
+    files = spread(read_stored_pages(spark, data_dir, pages_dir), *FILE_KEY)
+    return build_inventory(files, output_dir or scratch_folder(spark, "inventory"), section_ids)
 
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +102,7 @@ def scrape_container_tables(
     """
     tables = web.scrape_live_pages(tables=container_tables("content", section_ids))
     tables = tables.select("url", F.inline("tables")).withColumn("rows", skip_header("rows"))
-    is_void = "exists(rows, cells -> size(cells) < 5 OR size(cells) = 5 AND get(cells, 4) != '')"
-    tables = checkpoint(tables.withColumn("is_void", F.expr(is_void)))
+    tables = checkpoint(tables.withColumn("is_void", breaks_off("rows")))
     pairs = tables.where("NOT is_void").select(
         "url", "section", F.posexplode(unpivot_pairs("rows")).alias("pos", "pair")
     )
@@ -119,8 +114,11 @@ def scrape_container_tables(
 
 
 def container_table_libraries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    section_ids: Sequence[str] = SECTION_IDS,
 ) -> DataFrame:
     """Read libraries from live pages that wrap each list in a ``div`` with a known id."""
-    web = RecordedWeb.read(spark, data_dir)
-    return scrape_container_tables(web, output_dir or scratch_folder(spark, "containers"))
+    output_dir = output_dir or scratch_folder(spark, "containers")
+    return scrape_container_tables(RecordedWeb.read(spark, data_dir), output_dir, section_ids)

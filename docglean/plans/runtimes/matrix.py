@@ -1,5 +1,7 @@
 """The version matrix: which version of each library ships in each variant of a product."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from docglean.operators.ordered import in_order, position
 from docglean.operators.partitions import spread
 from docglean.operators.reshape import pivot_versions
 from docglean.parallel import side_by_side
+from docglean.plans.manifests.variants import DEFAULT_VARIANTS
 from docglean.plans.runtimes.archive import open_archive, refresh_archive
-from docglean.plans.runtimes.inventory import inventory
+from docglean.plans.runtimes.inventory import SECTION_IDS, inventory
 from docglean.scratch import checkpoint, scratch_folder
-from docglean.sources.archive import FILE_KEY, PageArchive
+from docglean.sources.archive import FILE_KEY, PageArchive, read_stored_pages
 from docglean.sources.files import publish_documents
 from docglean.sources.store import publish
 from docglean.sources.tables import read_table
@@ -22,9 +25,9 @@ from docglean.sources.web import RecordedWeb
 ROWS_PER_CSV_FILE = 5_000
 
 
-def matrix_entries(files: DataFrame) -> DataFrame:
-    """The entries of the archived ``files`` that belong in a matrix: those with a base version."""
-    entries = inventory(files).where("base_version != ''")
+def matrix_entries(listed: DataFrame) -> DataFrame:
+    """The entries of an inventory that belong in a matrix: those with a base version."""
+    entries = listed.where("base_version != ''")
     return entries.select("product_id", "library", "variant", "file_name", "pos", "version")
 
 
@@ -73,25 +76,33 @@ def matrix_documents(rows: DataFrame, rows_per_file: int = ROWS_PER_CSV_FILE) ->
     )
 
 
-def build_matrices(
-    products: DataFrame, web: RecordedWeb, archive: PageArchive, output_dir: str
-) -> DataFrame:
-    """Refresh the archive, write every product's matrix, and return all cells.
-
-    Under ``output_dir`` go ``matrices`` (CSV files), ``fetch_problems`` and ``unused_pages``, the
-    files that gave no cell. A failed fetch or a broken page never stops the job.
-    """
-    refresh_archive(products, web, archive, output_dir)
-    entries = checkpoint(matrix_entries(archive.files_to_parse()))
+def publish_matrices(entries: DataFrame, archive: PageArchive, output_dir: str) -> DataFrame:
+    """Replace ``matrices`` (CSV files) and ``unused_pages``, which gave no cell; give the rows."""
     rows = matrix_rows(entries)
     names = archive.files().select(*FILE_KEY)
     unused = names.join(entries.where("pos = 0"), list(FILE_KEY), "left_anti")
     side_by_side(
-        products.sparkSession,
+        entries.sparkSession,
         lambda: publish_documents(matrix_documents(rows), f"{output_dir}/matrices"),
         lambda: publish(output_dir, unused_pages=unused),
     )
-    return matrix_cells(rows)
+    return rows
+
+
+def build_matrices(
+    products: DataFrame,
+    web: RecordedWeb,
+    archive: PageArchive,
+    output_dir: str,
+    section_ids: Sequence[str] = SECTION_IDS,
+) -> DataFrame:
+    """Refresh the archive, write every product's matrix, and return all cells.
+
+    A failed fetch or a broken page is reported under ``output_dir`` and never stops the job.
+    """
+    refresh_archive(products, web, archive, output_dir)
+    entries = checkpoint(matrix_entries(inventory(archive.files_to_parse(), section_ids)))
+    return matrix_cells(publish_matrices(entries, archive, output_dir))
 
 
 def library_version_matrix(
@@ -99,18 +110,28 @@ def library_version_matrix(
     data_dir: str,
     output_dir: str | None = None,
     archive_dir: str | None = None,
+    pages_dir: str | None = None,
+    section_ids: Sequence[str] = SECTION_IDS,
 ) -> DataFrame:
-    """Go from each product's runtime index to its matrix of library versions by variant."""
+    """Go from each product's runtime index to its matrix of library versions by variant.
+
+    Loose pages in ``<pages_dir>/<product_id>/<file_name>`` are used and not fetched again.
+    ``section_ids`` are the ids of the headings whose tables are read.
+    """
     output_dir = output_dir or scratch_folder(spark, "matrix")
-    archive = open_archive(spark, data_dir, archive_dir or f"{output_dir}/archive")
+    archive = open_archive(spark, data_dir, archive_dir or f"{output_dir}/archive", pages_dir)
     products, web = read_table(spark, data_dir, "products"), RecordedWeb.read(spark, data_dir)
-    return build_matrices(products, web, archive, output_dir)
+    return build_matrices(products, web, archive, output_dir, section_ids)
 
 
-def wide_version_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pivot the archive as it stands into one sorted table, with a column for every variant."""
-    files = spread(read_table(spark, data_dir, "archive_files"), *FILE_KEY)
-    # Finding the variants is a job of its own, which would otherwise parse every page again.
-    entries = checkpoint(matrix_entries(files))
-    rows = ["product_id", "library"]
-    return checkpoint(pivot_versions(entries, rows, ["file_name", "pos"])).orderBy(*rows)
+def wide_version_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    variants: Sequence[str] = DEFAULT_VARIANTS,
+    pages_dir: str | None = None,
+    section_ids: Sequence[str] = SECTION_IDS,
+) -> DataFrame:
+    """Pivot the archive as it stands into one sorted table, with a column per chosen variant."""
+    files = spread(read_stored_pages(spark, data_dir, pages_dir), *FILE_KEY)
+    entries, rows = matrix_entries(inventory(files, section_ids)), ["product_id", "library"]
+    return checkpoint(pivot_versions(entries, rows, ["file_name", "pos"], variants)).orderBy(*rows)

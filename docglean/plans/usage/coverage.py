@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docglean.operators.joins import as_of_join
+from docglean.operators.as_of import as_of_join
 from docglean.operators.keyed import last_per_key
 from docglean.operators.ordered import in_order, position
 from docglean.operators.sets import common_keys, compare_arrays, compare_keys, keys_only_in

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docglean.parallel import side_by_side
 from docglean.scratch import checkpoint, scratch_folder
 from docglean.sources.store import StoredTable
 from docglean.sources.usage import read_reports, report_lines
@@ -15,26 +14,23 @@ _LINE_SCHEMA = """
 def ingest_reports(reports: DataFrame, output_dir: str) -> DataFrame:
     """Add the valid lines to ``usage_lines`` and the others to ``quarantined_lines``.
 
-    Each table passes over the reports that it already holds, so a report can be loaded again, even
-    after a stop between the two writes. Returns the lines of both tables with their ``problem``.
+    Valid lines are written last, so a report that has some there is complete and is not parsed
+    again. The quarantine passes over the reports that it holds, in case of a stop between the two
+    writes. Returns the lines of both tables with their ``problem``.
     """
     spark = reports.sparkSession
     typed = StoredTable(spark, f"{output_dir}/usage_lines", _LINE_SCHEMA)
     quarantine = StoredTable(
         spark, f"{output_dir}/quarantined_lines", f"{_LINE_SCHEMA}, problem string, line string"
     )
-    lines = report_lines(reports.select("report_id", "account_id", "report_text"))
-    lines = checkpoint(lines.withColumnsRenamed({"runs": "run_count", "credits": "total_credits"}))
 
-    def add_new(table: StoredTable, rows: DataFrame) -> None:
-        loaded = table.read().select("report_id").distinct()
-        table.append(rows.join(loaded, "report_id", "left_anti"))
+    def new_to(table: StoredTable, rows: DataFrame) -> DataFrame:
+        return rows.join(table.read().select("report_id").distinct(), "report_id", "left_anti")
 
-    side_by_side(
-        spark,
-        lambda: add_new(typed, lines.where("problem IS NULL")),
-        lambda: add_new(quarantine, lines.where("problem IS NOT NULL")),
-    )
+    lines = report_lines(new_to(typed, reports.select("report_id", "account_id", "report_text")))
+    lines = checkpoint(lines.withColumnsRenamed({"runs": "run_count", "credits": "total_credits"}))
+    quarantine.append(new_to(quarantine, lines.where("problem IS NOT NULL")))
+    typed.append(lines.where("problem IS NULL"))
     return typed.read().unionByName(quarantine.read().drop("line"), allowMissingColumns=True)
 
 

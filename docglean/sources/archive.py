@@ -1,12 +1,16 @@
 """The archive of runtime pages: raw bytes, stored once per product and file name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from docglean.operators.joins import lookup_table
 from docglean.operators.partitions import spread
 from docglean.operators.sets import union_all
+from docglean.scratch import written_table
 from docglean.sources.files import read_files
+from docglean.sources.paths import HadoopPath
 from docglean.sources.store import StoredTable
-from docglean.sources.tables import SCHEMAS
+from docglean.sources.tables import SCHEMAS, read_table
 
 FILE_KEY = ("product_id", "file_name")
 
@@ -16,27 +20,43 @@ class PageArchive:
 
     Pages are packed into Parquet, because billions of small files would overwhelm a file system.
     ``inherited`` is an older archive that is read but never written: an ``archive_files`` table,
-    or loose files from :func:`read_page_folders`.
+    or loose files from :func:`read_page_folders`. A page that turns up there after it has been
+    downloaded hides the download.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inherited: DataFrame | None = None):
+        names = HadoopPath(spark, folder).names()
+        if any(name.isdigit() or name.endswith(".html") for name in names):
+            raise ValueError(f"{folder} holds loose pages. Give it as pages_dir to take them over.")
         self._table = StoredTable(spark, folder, SCHEMAS["archive_files"])
-        self._inherited = inherited
+        earlier = self._table.read()
+        self._inherited = earlier.limit(0) if inherited is None else inherited
+        self._hidden = earlier.select(*FILE_KEY).join(self._inherited, list(FILE_KEY), "left_semi")
+        if self._table.versions.newest():
+            self._hidden = lookup_table(self._hidden)
 
     def files(self) -> DataFrame:
         """``product_id``, ``file_name``, ``modified_at`` and ``content`` of every page."""
-        return union_all(self._parts())
+        return union_all(self._parts().values())
+
+    def files_by_origin(self) -> DataFrame:
+        """The same rows with their ``origin``: ``downloaded`` or ``inherited``."""
+        parts = self._parts().items()
+        return union_all(part.withColumn("origin", F.lit(origin)) for origin, part in parts)
 
     def files_to_parse(self) -> DataFrame:
         """The same rows, spread over all cores even if the archive is small."""
-        return union_all(spread(part, *FILE_KEY) for part in self._parts())
+        downloaded, inherited = self._parts().values()
+        downloaded = spread(downloaded, *FILE_KEY, scan=self._table.read())
+        return downloaded.unionByName(spread(inherited, *FILE_KEY))
 
     def add(self, files: DataFrame) -> None:
         """Store pages that the archive does not hold yet: all of them, or none if the job stops."""
         self._table.append(files)
 
-    def _parts(self) -> list[DataFrame]:
-        return [self._table.read()] + ([] if self._inherited is None else [self._inherited])
+    def _parts(self) -> dict[str, DataFrame]:
+        downloaded = self._table.read().join(self._hidden, list(FILE_KEY), "left_anti")
+        return {"downloaded": downloaded, "inherited": self._inherited}
 
 
 def read_page_folders(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +68,15 @@ def read_page_folders(spark: SparkSession, folder: str) -> DataFrame:
         "content",
     )
     return pages.where("product_id IS NOT NULL")
+
+
+def read_stored_pages(
+    spark: SparkSession, data_dir: str, pages_dir: str | None = None, required: bool = True
+) -> DataFrame:
+    """The loose pages under ``pages_dir``, or without one the table ``archive_files``.
+
+    Loose files are opened once and packed into Parquet, from which any column is cheap to read.
+    """
+    if pages_dir:
+        return written_table(read_page_folders(spark, pages_dir))
+    return read_table(spark, data_dir, "archive_files", required)

@@ -19,6 +19,7 @@ from docglean.sources.paths import HadoopPath, arrow_location
 from docglean.sources.store import Version, VersionedFolder
 
 _FILES_PER_BATCH = 64
+_NAMES_PER_BATCH = 10_000
 _LISTING = pa.schema(
     {
         "path": pa.string(),
@@ -39,20 +40,16 @@ def list_files(spark: SparkSession, folder: str, depth: int = 0) -> DataFrame:
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = arrow_location(root)
-        for batch in batches:
-            for path in batch["path"].to_pylist():
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {
-                            "path": found.path.removeprefix(base).lstrip("/"),
-                            "is_folder": not found.is_file,
-                            "size_bytes": found.size,
-                            "modified_at": found.mtime,
-                        }
-                        for found in files.get_file_info(pyarrow.fs.FileSelector(f"{base}/{path}"))
-                    ],
-                    _LISTING,
-                )
+
+        def describe(found: pyarrow.fs.FileInfo) -> dict:
+            path = found.path.removeprefix(base).lstrip("/")
+            return dict(zip(_LISTING.names, (path, not found.is_file, found.size, found.mtime)))
+
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            listed = files.get_file_info(pyarrow.fs.FileSelector(f"{base}/{path}"))
+            for start in range(0, len(listed), _NAMES_PER_BATCH):
+                some = map(describe, listed[start : start + _NAMES_PER_BATCH])
+                yield pa.RecordBatch.from_pylist(list(some), _LISTING)
 
     found = spark.sql("SELECT '' AS path, true AS is_folder")
     for _ in range(depth + 1):
@@ -117,4 +114,4 @@ def publish_documents(documents: DataFrame, folder: str) -> str:
     def write(version: Version) -> None:
         write_files(documents, version.path)
 
-    return VersionedFolder(documents.sparkSession, folder).commit(write, full=True).path
+    return VersionedFolder(documents.sparkSession, folder).commit(write).path

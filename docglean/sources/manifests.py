@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docglean.functions.runtimes import track_of, track_order
-from docglean.operators.keyed import first_per_key, last_per_key
+from docglean.operators.by_id import latest_rows
+from docglean.operators.keyed import first_per_key
 from docglean.operators.partitions import spread
 from docglean.operators.reshape import flatten_sections
 from docglean.sources.tables import read_table
@@ -23,8 +24,8 @@ ENTRY_ORDER = ("runtime", "section_pos", "entry_pos")
 
 
 def latest_manifests(manifests: DataFrame) -> DataFrame:
-    """The latest manifest of each product and runtime."""
-    return last_per_key(manifests, RUNTIME_KEY, LOG_ORDER)
+    """The latest manifest of each product and runtime. The older ones are never shuffled."""
+    return latest_rows(manifests, RUNTIME_KEY, LOG_ORDER)
 
 
 def candidates(latest: DataFrame) -> DataFrame:
@@ -63,8 +64,7 @@ def read_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_latest_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest manifest of each runtime in that log."""
-    manifests = read_manifests(spark, data_dir)
-    return spread(latest_manifests(manifests), "manifest_id", scan=manifests)
+    return latest_manifests(read_manifests(spark, data_dir))
 
 
 def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,14 +19,27 @@ class HadoopPath:
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._files.makeQualified(given).toString()
 
-    def exists(self) -> bool:
-        """Whether there is a file or a folder at the path."""
-        return self._files.exists(self._java_path(self.uri))
-
-    def glob(self, pattern: str) -> list[str]:
-        """The paths below this one that match the pattern, relative to this one."""
-        found = self._files.globStatus(self._java_path(f"{self.uri}/{pattern}")) or ()
-        return [each.getPath().toString().removeprefix(f"{self.uri}/") for each in found]
+    def exists(self, name: str = "") -> bool:
+        """Whether there is a file or a folder at the path, or with that name below it."""
+        return self._files.exists(self._java_path(f"{self.uri}/{name}"))
+
+    def is_folder(self) -> bool:
+        """Whether there is a folder at the path."""
+        return self._files.isDirectory(self._java_path(self.uri))
+
+    def stamp(self) -> str:
+        """A text that changes whenever the file at the path does."""
+        status = self._files.getFileStatus(self._java_path(self.uri))
+        return f"{status.getModificationTime()}-{status.getLen()}"
+
+    def names(self) -> list[str]:
+        """The names in the folder, if there is one."""
+        found = self._files.listStatus(self._java_path(self.uri)) if self.exists() else ()
+        return [each.getPath().getName() for each in found]
+
+    def size_of(self, name: str) -> int:
+        """The bytes of all files under a name in the folder."""
+        return self._files.getContentSummary(self._java_path(f"{self.uri}/{name}")).getLength()
 
     def touch(self, name: str) -> None:
         """Create an empty file below this path, and any folders that it needs."""

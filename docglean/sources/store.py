@@ -7,13 +7,13 @@ removed. One job at a time may write to a table.
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from docglean.operators.joins import broadcast_if_small, total_bytes
 from docglean.parallel import side_by_side
@@ -21,19 +21,21 @@ from docglean.sources.paths import HadoopPath
 
 COMMIT_MARKER = "_COMMITTED"
 MAX_PENDING_CHANGES = 16
+KEY_PARTS = 256
 
 # A version's folder is named by its number, the attempt, its kind and its load, if it has one.
-_VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+\.(full|changes)\.?([\w-]*)")
+_VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+\.(?:(full)|changes|since(\d+))\.?([\w-]*)")
 
 Selection = Callable[[DataFrame], DataFrame]
 
 
 class Version(NamedTuple):
-    """A committed write: the whole content (``full``), or changes to what came before."""
+    """A write that stands for all versions from ``since`` on. With 0, it is the whole content."""
 
     number: int
-    full: bool
+    since: int
     load: str
+    name: str
     path: str
 
 
@@ -41,36 +43,51 @@ class VersionedFolder:
     """The numbered versions under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._root = HadoopPath(spark, path)
-        self.path = self._root.uri
-
-    def committed(self) -> list[Version]:
-        """All complete versions, oldest first."""
-        names = map(_VERSION_NAME.match, self._root.glob(f"v*/{COMMIT_MARKER}"))
-        return sorted(
-            Version(int(name[1]), name[2] == "full", name[3], f"{self.path}/{name[0]}")
-            for name in names
-            if name
-        )
+        self.root = HadoopPath(spark, path)
+        self.path = self.root.uri
 
-    def current(self) -> list[Version]:
-        """The last full version and the changes since. Older ones are no longer needed."""
-        versions = self.committed()
-        start = max((at for at, version in enumerate(versions) if version.full), default=0)
-        return versions[start:]
+    def newest(self, load: str | None = None) -> Version | None:
+        """The last complete version, or the last one written under the name ``load``."""
+        attempts = (each for each in self._attempts() if load in (None, each.load))
+        return next(filter(self._is_complete, attempts), None)
 
-    def commit(self, write: Callable[[Version], None], full: bool, load: str = "") -> Version:
-        """Have ``write`` fill the folder of the next version, then make that version visible."""
+    def current(self) -> list[Version]:
+        """The versions that make up the content, oldest first. The others are no longer needed."""
+        versions = []
+        for attempt in self._attempts():
+            if (not versions or attempt.number < versions[-1].since) and self._is_complete(attempt):
+                versions.append(attempt)
+        return versions[::-1]
+
+    def commit(
+        self, write: Callable[[Version], None], since: int | None = 0, load: str = ""
+    ) -> Version:
+        """Have ``write`` fill the folder of the next version, then make that version visible.
+
+        It replaces the versions from ``since`` on, and with None it is added to them.
+        """
         if not re.fullmatch(r"[\w-]*", load, re.ASCII):
             raise ValueError(f"A load's name may hold only letters, digits, - and _: {load!r}")
-        number = max((version.number for version in self.committed()), default=0) + 1
-        attempt, kind = uuid.uuid4().hex[:8], "full" if full else "changes"
-        name = f"v{number:06d}-{attempt}.{kind}.{load}".removesuffix(".")
-        version = Version(number, full, load, f"{self.path}/{name}")
+        number = newest.number + 1 if (newest := self.newest()) else 1
+        kind = {None: "changes", 0: "full"}.get(since, f"since{since}")
+        name = f"v{number:06d}-{uuid.uuid4().hex[:8]}.{kind}.{load}".removesuffix(".")
+        version = self._version(_VERSION_NAME.fullmatch(name))
         write(version)
-        self._root.touch(f"{name}/{COMMIT_MARKER}")
+        self.root.touch(f"{name}/{COMMIT_MARKER}")
         return version
 
+    def _attempts(self) -> Iterator[Version]:
+        names = filter(None, map(_VERSION_NAME.fullmatch, self.root.names()))
+        return reversed(sorted(map(self._version, names)))
+
+    def _version(self, name: re.Match) -> Version:
+        number, is_full, since, load = name.groups()
+        since = 0 if is_full else int(since or number)
+        return Version(int(number), since, load, name[0], f"{self.path}/{name[0]}")
+
+    def _is_complete(self, version: Version) -> bool:
+        return self.root.exists(f"{version.name}/{COMMIT_MARKER}")
+
 
 class StoredTable:
     """A Parquet table in a :class:`VersionedFolder`, which can be replaced or appended to.
@@ -86,36 +103,29 @@ class StoredTable:
         self.versions = VersionedFolder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def read(self, select: Selection | None = None) -> DataFrame:
-        """The table as it is now, or the rows of it that ``select`` keeps.
-
-        Later writes do not change the returned DataFrame.
-        """
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned DataFrame."""
         rows = self._scan(self.versions.current())
         if "_deleted" in rows.columns:
             raise ValueError(f"{self.versions.path} holds merges; open it as a KeyedTable.")
-        return _selected(rows, select)
-
-    def read_matching(self, scope: DataFrame) -> DataFrame:
-        """The rows that equal some row of ``scope`` in all of its columns."""
-        return self.read(lambda rows: rows.join(scope, scope.columns, "left_semi"))
+        return rows
 
     def has_load(self, load: str) -> bool:
         """Whether a write under this name is complete."""
-        return bool(load) and any(version.load == load for version in self.versions.committed())
+        return bool(load and self.versions.newest(load))
 
     def last_load(self) -> str:
         """The name of the newest write, empty if it had none."""
-        return next((version.load for version in reversed(self.versions.committed())), "")
+        return newest.load if (newest := self.versions.newest()) else ""
 
     def replace(self, rows: DataFrame, load: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self.versions.commit(partial(self._write, rows), full=True, load=load)
+        self.versions.commit(partial(self._write, rows), load=load)
 
     def append(self, rows: DataFrame, load: str = "") -> None:
         """Add ``rows``."""
         if not self.has_load(load):
-            self.versions.commit(partial(self._write, rows), full=False, load=load)
+            self.versions.commit(partial(self._write, rows), None, load)
 
     def compact(self) -> None:
         """Rewrite the table as one version, after which all older ones can be expired."""
@@ -142,28 +152,29 @@ class KeyedTable(StoredTable):
     """A stored table with one row per ``key``, which is never null.
 
     A merge writes only the rows that it changes, and reading lets them override the older ones.
-    When many merges have piled up, the next one first rewrites the table as a whole.
+    Files are sorted by *part*, a hash of the first key column, so looking up a few keys reads only
+    their parts. When merges pile up, the newest are joined into one. An older version is included
+    only once they match its size, so a row is rewritten about once each time the table doubles.
     """
 
-    _hidden = (StructField("_version", IntegerType()), StructField("_deleted", BooleanType()))
-
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str | None, key: Sequence[str]
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._hidden = StructType.fromDDL("_part int, _version int, _deleted boolean").fields
 
-    def read(self, select: Selection | None = None) -> DataFrame:
-        """The newest row of each key. Rows that ``select`` drops are never shuffled."""
-        versions = self.versions.current()
-        rows = _selected(self._scan(versions).where("NOT _deleted"), select)
-        if pending := versions[1:]:
-            changed = self._scan(pending).select(*self.key, "_version")
-            (size,) = changed.agg(total_bytes(changed)).first()
-            overrides = [rows[name] == changed[name] for name in self.key]
-            overrides.append(rows["_version"] < changed["_version"])
-            rows = rows.join(broadcast_if_small(changed, size), overrides, "left_anti")
-        return rows.drop("_version", "_deleted")
+    def read(self, near: DataFrame | None = None, select: Selection | None = None) -> DataFrame:
+        """The newest row of each key, or those of them that ``select`` keeps.
+
+        With ``near``, only the parts are read that hold its values of the first key column.
+        """
+        rows = self._newest_rows(self.versions.current(), near, select)
+        return rows.where("NOT _deleted").drop("_part", "_version", "_deleted")
+
+    def read_matching(self, scope: DataFrame) -> DataFrame:
+        """The rows that equal some row of ``scope`` in all of its columns."""
+        return self.read(scope, lambda rows: rows.join(scope, scope.columns, "left_semi"))
 
     def later_than_stored(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key is new, or that come after its stored row in ``order``."""
@@ -175,8 +186,8 @@ class KeyedTable(StoredTable):
 
     def merge(self, rows: DataFrame, load: str = "") -> None:
         """Insert or update ``rows``, among which no key may come twice."""
-        if len(self.versions.current()) > MAX_PENDING_CHANGES:
-            self.compact()
+        if len(versions := self.versions.current()) > MAX_PENDING_CHANGES:
+            self._join_newest(versions)
         self.append(rows, load)
 
     def replace_part(self, part: DataFrame, rows: DataFrame, load: str = "") -> None:
@@ -187,19 +198,45 @@ class KeyedTable(StoredTable):
         changes = new.join(old, self.key, "full").where("_new IS DISTINCT FROM _old")
         self.merge(changes.selectExpr(*self.key, "_new.*", "_new IS NULL AS _deleted"), load)
 
+    def _part(self) -> Column:
+        return F.pmod(F.hash(F.col(self.key[0]).cast("string")), F.lit(KEY_PARTS))
+
+    def _newest_rows(
+        self, versions: Sequence[Version], near: DataFrame | None, select: Selection | None
+    ) -> DataFrame:
+        in_parts = F.lit(True)
+        if versions and near is not None:
+            (parts,) = near.agg(F.collect_set(self._part())).first()
+            # Files from before there were parts have none, and are always read.
+            in_parts = F.expr(f"_part IS NULL OR _part IN ({', '.join(map(str, parts or [-1]))})")
+        rows = self._scan(versions).where(in_parts)
+        rows = select(rows).select(*rows.columns) if select else rows
+        if pending := versions[1:]:
+            changed = self._scan(pending).where(in_parts).select(*self.key, "_version")
+            (size,) = changed.agg(total_bytes(changed)).first()
+            overrides = [rows[name] == changed[name] for name in self.key]
+            overrides.append(rows["_version"] < changed["_version"])
+            rows = rows.join(broadcast_if_small(changed, size), overrides, "left_anti")
+        return rows
+
+    def _join_newest(self, versions: Sequence[Version]) -> None:
+        sizes = [self.versions.root.size_of(version.name) for version in versions]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        newest = versions[next(outgrown, -2) :]
+        rows = self._newest_rows(newest, None, None).hint("rebalance", "_part")
+        self.versions.commit(partial(self._write, rows), newest[0].since, self.last_load())
+
     def _compared_with_stored(self, rows: DataFrame, order: Sequence[str], sign: str) -> DataFrame:
-        stored = self.read().select(*self.key, F.struct(*order).alias("_stored"))
+        stored = self.read(rows).select(*self.key, F.struct(*order).alias("_stored"))
         both = rows.withColumn("_given", F.struct(*order)).join(stored, self.key, "left")
         return both.where(f"_stored IS NULL OR _given {sign} _stored").select(*rows.columns)
 
     def _write(self, rows: DataFrame, version: Version) -> None:
         deleted = F.col("_deleted") if "_deleted" in rows.columns else F.lit(False)
-        marks = {"_version": F.lit(version.number), "_deleted": deleted}
-        super()._write(rows.withColumns(marks), version)
-
-
-def _selected(rows: DataFrame, select: Selection | None) -> DataFrame:
-    return select(rows).select(*rows.columns) if select else rows
+        marks = {"_part": self._part(), "_version": F.lit(version.number), "_deleted": deleted}
+        # A deletion is needed only while an older version may hold the row.
+        kept = rows.withColumns(marks).where(~F.col("_deleted") | F.lit(version.since > 1))
+        super()._write(kept.sortWithinPartitions("_part"), version)
 
 
 def _cast(value: str, field: StructField) -> str:

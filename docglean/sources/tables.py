@@ -32,6 +32,14 @@ SCHEMAS = {
     "note_labels": "label_id bigint, note string, category string",
     "pages": "page_id bigint, url string, html string",
 }
+# In a table that can be streamed, rows that are equal in these columns are copies.
+ROW_KEYS = {
+    "page_responses": ["response_id"],
+    "archive_files": ["product_id", "file_name"],
+    "runtime_manifests": ["manifest_id"],
+    "release_feeds": ["feed_id"],
+    "usage_reports": ["report_id"],
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, required: bool = True) -> DataFrame:
@@ -42,7 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: bool = T
     """
     path = f"{data_dir}/{name}.parquet"
     crawled = StoredTable(spark, f"{data_dir}/{name}", SCHEMAS[name])
-    was_crawled = bool(crawled.versions.committed())
+    was_crawled = bool(crawled.versions.newest())
     if (was_crawled or not required) and not HadoopPath(spark, path).exists():
         return crawled.read()
     given = spark.read.schema(SCHEMAS[name]).parquet(path)

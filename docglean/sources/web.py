@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from docglean.functions import ColumnOrName, as_column
 from docglean.functions.urls import drop_fragment, resolve_url
+from docglean.operators.by_id import keep_wanted, narrow_to
 from docglean.operators.joins import (
     ROWS_PER_SALT,
     broadcast_if_small,
+    fits_broadcast,
     lookup_table,
     salted_join,
     total_bytes,
 )
 from docglean.operators.keyed import last_per_key
-from docglean.operators.partitions import spread
 from docglean.operators.sets import union_all
 from docglean.scratch import measured_checkpoint
 from docglean.sources.tables import read_table
@@ -50,8 +51,8 @@ class RecordedWeb:
     response id, and each is parsed once however many addresses lead to it. Jobs that share an
     instance share that work.
 
-    The wanted ids are broadcast to the bodies while they are few. Beyond that the bodies are
-    shuffled once, unless ``responses`` is a table bucketed by ``response_id``.
+    The wanted ids filter the scan of the bodies, and pages are parsed in the task that read them.
+    Only the results are joined, so no body is shuffled however many are wanted.
     """
 
     def __init__(self, responses: DataFrame, max_redirects: int = MAX_REDIRECTS):
@@ -102,19 +103,24 @@ class RecordedWeb:
         """Add ``results``, expressions over each row's page, to rows that have a ``response_id``.
 
         The expressions may use ``content``, ``fetched_at`` and the columns named in ``arguments``.
-        They are null where the response id or an argument is null.
+        They are null where the response id or an argument is null. Arguments have to be joined to
+        the bodies, so with very many rows they cost a shuffle of the wanted ones.
         """
         keys = ["response_id", *arguments]
         measures = F.array(F.count("*"), total_bytes(fetched), total_bytes(fetched.select(*keys)))
         fetched, (count, size, key_size) = measured_checkpoint(fetched, measures)
         found = fetched.dropna(subset=keys)
-        parsed = self._parse(found.select(*keys).distinct(), key_size, results)
+        pages = narrow_to(self._bodies, found.select("response_id"), key_size)
+        if arguments:
+            readings = broadcast_if_small(found.select(*keys).distinct(), key_size)
+            pages = pages.join(readings, "response_id")
+        parsed = pages.select(*keys, *_named(results))
         # Many addresses can lead to one page. Failed fetches, whose null keys would all meet in one
         # task as well, go around the join.
-        if count > ROWS_PER_SALT:
-            scraped = salted_join(found, parsed, keys, fetched.columns)
+        if count <= ROWS_PER_SALT and fits_broadcast(found, size):
+            scraped = parsed.dropDuplicates(keys).join(F.broadcast(found), keys)
         else:
-            scraped = parsed.join(broadcast_if_small(found, size), keys)
+            scraped = salted_join(found, parsed, keys, fetched.columns, drop_copies=True)
         skipped = fetched.where(" OR ".join(f"{key} IS NULL" for key in keys))
         return skipped.unionByName(scraped, allowMissingColumns=True)
 
@@ -135,12 +141,18 @@ class RecordedWeb:
 
     def _parse(self, wanted: DataFrame, size: int, results: dict[str, Column]) -> DataFrame:
         """Copies of a response are dropped after parsing, when the rows have become small."""
-        bodies = self.responses.select(*LOG_ORDER, "content")
-        pages = bodies.join(broadcast_if_small(wanted.drop("fetched_at"), size), "response_id")
-        parsed = spread(pages, "response_id", scan=bodies).select(
-            *wanted.columns, *(result.alias(name) for name, result in results.items())
-        )
-        return parsed.dropDuplicates(wanted.columns)
+        ids = wanted.select("response_id")
+        pages = narrow_to(self._bodies, ids, size)
+        if not set(wanted.columns) <= set(pages.columns):
+            readings = broadcast_if_small(wanted.drop("url", "fetched_at"), size)
+            pages = pages.join(readings, "response_id")
+        parsed = pages.select(*wanted.columns, *_named(results))
+        keys = [name for name in wanted.columns if name not in ("url", "fetched_at")]
+        return keep_wanted(parsed.dropDuplicates(keys), ids, size)
+
+    @property
+    def _bodies(self) -> DataFrame:
+        return self.responses.where("status = 200").select("url", *LOG_ORDER, "content")
 
     @cached_property
     def _latest(self) -> tuple[DataFrame, int]:
@@ -199,19 +211,28 @@ def fetch_problems(**fetched: DataFrame) -> DataFrame:
     )
 
 
+def _named(results: dict[str, Column]) -> list[Column]:
+    return [result.alias(name) for name, result in results.items()]
+
+
 def _follow(hops: DataFrame, hops_size: int, limit: int) -> DataFrame:
     """Where each redirecting address is after ``limit`` hops, or where its chain ends before.
 
     Single hops are joined into strides of about the square root of the limit, and strides into
-    whole chains: 30 hops take nine joins, and a loop costs no more than any other chain.
+    whole chains. For 30 hops, that is four joins if all chains are short. The others, loops among
+    them, take five more.
     """
     stride_length = math.isqrt(limit)
     strides_needed, hops_needed = divmod(limit, stride_length)
     hop = broadcast_if_small(hops, hops_size)
     strides = reduce(_extend, [hop] * (stride_length - 1), hops)
-    strides, strides_size = measured_checkpoint(strides, total_bytes(strides))
-    stride = broadcast_if_small(strides, strides_size)
-    return reduce(_extend, [stride] * (strides_needed - 1) + [hop] * hops_needed, strides)
+    is_open = F.col("redirects") == stride_length
+    measures = F.array(total_bytes(strides), F.count_if(is_open))
+    strides, (strides_size, open_chains) = measured_checkpoint(strides, measures)
+    if not open_chains:
+        return strides
+    steps = [broadcast_if_small(strides, strides_size)] * (strides_needed - 1) + [hop] * hops_needed
+    return strides.where(~is_open).union(reduce(_extend, steps, strides.where(is_open)))
 
 
 def _extend(chains: DataFrame, steps: DataFrame) -> DataFrame:

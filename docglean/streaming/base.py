@@ -2,17 +2,22 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from docglean.operators.sets import union_all
 from docglean.scratch import scratch_folder
+from docglean.sources.paths import HadoopPath
 from docglean.sources.store import KeyedTable, StoredTable
-from docglean.sources.tables import SCHEMAS, read_table
+from docglean.sources.tables import ROW_KEYS, SCHEMAS, read_table
 
 BACKFILL_BATCHES = 3
 FILES_PER_BATCH = 1_000
+# By default Spark passes over a file that is dated a week before the newest one it has seen.
+_ANY_FILE_AGE = "100000d"
 
 
 class TableStream(ABC):
@@ -60,11 +65,15 @@ class TableStream(ABC):
         table.merge(updates, load)
 
     def start(
-        self, landing: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
+        self,
+        landing: str | Sequence[str],
+        files_per_batch: int = FILES_PER_BATCH,
+        every: str | None = None,
     ) -> StreamingQuery:
         """Work through the new files in ``landing``: once, or at an interval like ``5 minutes``."""
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
-        rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+        rows = union_all(map(reader.parquet, [landing] if isinstance(landing, str) else landing))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(rows)
@@ -78,36 +87,44 @@ class TableStream(ABC):
     def catch_up(self, data_dir: str, landing_dir: str | None = None) -> DataFrame:
         """Stream the new files in ``landing_dir``, or else the input table; return the result.
 
-        A table is taken in a few large batches, so that a stop loses only part of the work.
+        Folders and crawled logs are streamed where they are. A table is taken in a few large
+        batches, so that a stop loses only part of the work.
         """
+        landed = self.table("landing", SCHEMAS[self.source])
         if landing_dir:
-            query = self.start(landing_dir)
+            query = self.start([landing_dir, _complete_versions(landed)])
         else:
-            folder, files = self._table_files(data_dir)
-            query = self.start(folder, math.ceil(files / BACKFILL_BATCHES))
+            given = f"{data_dir}/{self.source}.parquet"
+            crawled = StoredTable(self.spark, f"{data_dir}/{self.source}")
+            files = len(read_table(self.spark, data_dir, self.source).inputFiles())
+            if not HadoopPath(self.spark, given).is_folder():
+                self._land_new_rows(given, landed)
+                given, files = _complete_versions(landed), files + len(landed.read().inputFiles())
+            files_per_batch = max(1, math.ceil(files / BACKFILL_BATCHES))
+            query = self.start([given, _complete_versions(crawled)], files_per_batch)
         query.awaitTermination()
         return self.read()
 
-    def _table_files(self, data_dir: str) -> tuple[str, int]:
-        """A folder that holds the input table as several files, and their number.
+    def _land_new_rows(self, file: str, landed: StoredTable) -> None:
+        """Lay out as files the rows that a table in one file has gained since the last run.
 
-        A stream takes whole files. A table that is not such a folder already is laid out as one in
-        ``<folder>/landing``, on the first run only.
+        A stream takes a file whole, and never looks at it again even if it is replaced.
         """
-        landing = self.table("landing", SCHEMAS[self.source])
-        if not landing.versions.committed():
-            rows = read_table(self.spark, data_dir, self.source)
-            files, name = rows.inputFiles(), f"{self.source}.parquet"
-            if len(files) >= BACKFILL_BATCHES and all(f"/{name}/" in file for file in files):
-                return f"{data_dir}/{name}", len(files)
+        path = HadoopPath(self.spark, file)
+        if path.exists():
+            rows = self.spark.read.schema(landed.schema).parquet(file)
+            new = rows.join(landed.read(), ROW_KEYS[self.source], "left_anti")
             splits = BACKFILL_BATCHES * self.spark.sparkContext.defaultParallelism
-            if rows.rdd.getNumPartitions() < splits:
-                rows = rows.repartition(splits)
-            landing.append(rows)
-        return landing.versions.committed()[0].path, len(landing.read().inputFiles())
+            landed.append(new.repartition(splits), load=path.stamp())
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
         # A stateful stream's batches belong to a copy of the session that has adaptive execution
         # switched off. A union takes the session of its left side, where hot keys are split.
         nothing = self.spark.createDataFrame([], batch.schema).limit(0)
         self.write(nothing.union(batch), f"batch-{number}")
+
+
+def _complete_versions(table: StoredTable) -> str:
+    """A pattern for the folders of a table's rows, which leaves out unfinished writes."""
+    names = [version.name for version in table.versions.current()] or ["none"]
+    return f"{table.versions.path}/{{{','.join(names)}}}"

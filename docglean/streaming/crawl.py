@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from docglean.functions.instants import DAY, MINUTE, elapsed, utc_date, whole_units
 from docglean.functions.text import body_bytes, body_digest, body_size
 from docglean.functions.urls import host_of
-from docglean.operators.joins import as_of_join, lookup_table
+from docglean.operators.as_of import as_of_join
+from docglean.operators.by_id import rows_with_ids
+from docglean.operators.joins import lookup_table
 from docglean.operators.keyed import first_per_key
 from docglean.parallel import side_by_side
 from docglean.scratch import checkpoint
-from docglean.sources.store import KeyedTable, StoredTable
+from docglean.sources.store import KeyedTable
 from docglean.sources.tables import SCHEMAS
 from docglean.sources.web import LOG_ORDER, is_error
 from docglean.streaming.base import TableStream
@@ -25,6 +27,7 @@ class PageArchiveStream(TableStream):
     """Keeps each address's earliest good copy in ``pages``; other statuses go to a second table.
 
     Bodies are too large for streaming state, so a batch is compared with the stored times instead.
+    Only the bodies that are to be stored leave the scan.
     """
 
     source = "page_responses"
@@ -41,9 +44,10 @@ class PageArchiveStream(TableStream):
         return self.keyed_table("other_responses", SCHEMAS[self.source], "response_id")
 
     def write(self, batch: DataFrame, load: str) -> None:
-        good = batch.where("status = 200").select("url", *LOG_ORDER, "product_id", "content")
-        earliest = first_per_key(good, ["url"], LOG_ORDER)
-        pages = self.pages.earlier_than_stored(earliest, LOG_ORDER).withColumns(
+        good = batch.where("status = 200")
+        earliest = first_per_key(good.select("url", *LOG_ORDER), ["url"], LOG_ORDER)
+        news = self.pages.earlier_than_stored(earliest, LOG_ORDER)
+        pages = rows_with_ids(good, news.select("response_id")).withColumns(
             {
                 "size_bytes": body_size("content"),
                 "sha256": body_digest("content"),
@@ -157,7 +161,9 @@ class CrawlRunStream(TableStream):
         pieces = checkpoint(_summed(batch.withColumn("run", half_hour)))
         spans = _time_spans(pieces, "product_id", "started_at", "ended_at")
         apart = F.greatest(elapsed("ended_at", "since"), elapsed("until", "started_at"))
-        near = self.runs.read(lambda runs: runs.join(spans, "product_id").where(apart < RUN_PAUSE))
+        near = self.runs.read(
+            spans, lambda runs: runs.join(spans, "product_id").where(apart < RUN_PAUSE)
+        )
         self.runs.replace_part(near, join_into_runs(pieces.unionByName(near)), load)
 
     def read(self) -> DataFrame:
@@ -200,8 +206,8 @@ def stream_crawl_sessions(
 class FailureRecoveryStream(TableStream):
     """Keeps each failed request in ``failures``, with the first success in the 24 hours after it.
 
-    Either of the two may arrive first, so the times of ``successes`` are kept as well. A join of
-    two streams would pair every failure of a busy address with every success of that day.
+    Either of the two may arrive first, so the times of ``successes`` are kept as well, by day. A
+    join of two streams would pair every failure of a busy address with every success of that day.
     """
 
     source = "page_responses"
@@ -214,23 +220,26 @@ class FailureRecoveryStream(TableStream):
         return self.keyed_table("failures", schema, "url", "response_id")
 
     @cached_property
-    def successes(self) -> StoredTable:
-        return self.table("successes", "url string, fetched_at timestamp, response_id bigint")
+    def successes(self) -> KeyedTable:
+        schema = "fetch_day date, response_id bigint, url string, fetched_at timestamp"
+        return self.keyed_table("successes", schema, "fetch_day", "response_id")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.select("url", *LOG_ORDER, "status")
+        return rows.select("url", *LOG_ORDER, "status", utc_date("fetched_at").alias("fetch_day"))
 
     def write(self, batch: DataFrame, load: str) -> None:
-        self.successes.append(batch.where("status = 200"), load)
+        self.successes.merge(batch.where("status = 200").distinct(), load)
         spans = _time_spans(batch, "url", "fetched_at", "fetched_at")
 
         def near_the_batch(rows: DataFrame, time: str, after: int) -> DataFrame:
             not_too_early = elapsed(time, "since") <= RECOVERY_WINDOW
             return rows.join(spans, "url").where(not_too_early & (elapsed("until", time) <= after))
 
-        stored = self.failures.read(lambda rows: near_the_batch(rows, "failed_at", 0))
+        stored = self.failures.read(spans, lambda rows: near_the_batch(rows, "failed_at", 0))
+        days = F.sequence(F.date_sub(utc_date("since"), 1), F.date_add(utc_date("until"), 1))
         successes = self.successes.read(
-            lambda rows: near_the_batch(rows, "fetched_at", RECOVERY_WINDOW)
+            spans.select(F.explode(days).alias("fetch_day")),
+            lambda rows: near_the_batch(rows, "fetched_at", RECOVERY_WINDOW),
         )
         new = batch.where(is_error("status")).select("response_id", "url", "fetched_at")
         failures = stored.select("response_id", "url", "failed_at").union(new).distinct()

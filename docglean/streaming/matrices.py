@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docglean.functions.runtimes import GPU_SUFFIX, base_version
 from docglean.operators.joins import lookup_table
 from docglean.operators.keyed import first_per_key
+from docglean.plans.runtimes.inventory import inventory
 from docglean.plans.runtimes.matrix import matrix_entries
 from docglean.scratch import checkpoint
 from docglean.sources.manifests import LOG_ORDER, PIN_KEY, RUNTIME_KEY, latest_manifests, pins_of
@@ -32,7 +33,7 @@ class ArchiveMatrixStream(TableStream):
         return self.keyed_table("cells", f"{_CELL_SCHEMA}, file_name string", *PIN_KEY)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        entries = matrix_entries(rows).where("version IS NOT NULL")
+        entries = matrix_entries(inventory(rows)).where("version IS NOT NULL")
         return first_per_key(entries, PIN_KEY, ["file_name", "pos"])
 
     def write(self, batch: DataFrame, load: str) -> None:

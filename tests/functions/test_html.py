@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docglean.functions import html
 from docglean.functions.markup import Page
 from tests.support import tree
-from tests.support.compare import evaluate
+from tests.support.compare import evaluate, rows_of
 
 TAGS = ["div", "ul", "li", "a", "td", "br"]
 PIECES = [
@@ -64,13 +64,11 @@ def test_list_links_come_from_the_first_list_of_the_container(spark):
           <ul><li><a href="ignored.html">second list</a></li></ul>
         </div>"""
     nested = {"text": "Release 1", "href": "../old/r1.html"}
-    links = html.list_links("html", F.lit("releases"))
-    assert extracted(spark, links, page, "<div id=releases>", "<p id=releases>", None) == [
-        [{"text": "Release2", "href": "r2.html"}, nested, nested],
-        [],
-        None,
-        None,
-    ]
+    pages = [f"<div id=outer>{page}</div>", "<div id=releases>", "<p id=releases>", None]
+    expected = [[{"text": "Release2", "href": "r2.html"}, nested, nested], [], None, None]
+    assert extracted(spark, html.list_links("html", F.lit("releases")), *pages) == expected
+    picked = html.links_in(html.link_lists("html"), F.lit("releases"))
+    assert extracted(spark, picked, *pages) == expected
     spaced = html.list_links("html", F.lit("releases"), tight=False)
     assert extracted(spark, spaced[0]["text"], page) == ["Release 2"]
 
@@ -138,7 +136,10 @@ def test_a_heading_takes_the_next_table_and_h4_wins(spark):
 
 def test_nested_tables_also_count_for_the_outer_one(spark):
     page = "<table><tr><th>a<table><tr><td>b</td></tr></table></th></tr></table><table></table>"
-    outer, inner = {"is_header": True, "text": "ab"}, {"is_header": False, "text": "b"}
-    assert extracted(spark, html.page_tables("html"), page) == [
-        [[[outer, inner], [inner]], [[inner]], []]
+    cells = html.table_cells(spark.createDataFrame([(7, page)], ["id", "html"]), ["id"], "html")
+    assert rows_of(cells) == [
+        (7, 0, 0, 0, True, "ab"),
+        (7, 0, 0, 1, False, "b"),
+        (7, 0, 1, 0, False, "b"),
+        (7, 1, 0, 0, False, "b"),
     ]

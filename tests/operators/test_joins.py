@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docglean.operators import joins
+from docglean.operators.as_of import as_of_join
 from docglean.operators.dominance import higher_and_earlier
 from docglean.operators.spelling import near_spellings
 from tests.support.by_hand import edit_distance
@@ -57,7 +58,7 @@ def test_as_of_join_takes_the_last_state_at_or_before(scattered):
     draw = random.Random(1)
     states = [(draw.choice("aab"), draw.randrange(5, 30), draw.randrange(100)) for _ in range(60)]
     rows = [(draw.choice("aabc"), draw.randrange(35)) for _ in range(150)]
-    joined = joins.as_of_join(
+    joined = as_of_join(
         scattered.createDataFrame(rows, "key string, time int"),
         scattered.createDataFrame(states, "key string, time int, state int"),
         ["key"],

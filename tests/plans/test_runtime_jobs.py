@@ -5,8 +5,10 @@ import csv
 import pytest
 
 from docglean.plans.runtimes import matrix
-from docglean.plans.runtimes.archive import runtime_archive_refresh
+from docglean.plans.runtimes.archive import archive_listing, runtime_archive_refresh
 from docglean.plans.runtimes.inventory import container_table_libraries, library_inventory
+from docglean.plans.runtimes.sections import library_section_survey
+from docglean.plans.runtimes.takeover import page_folder_takeover
 from docglean.sources.archive import PageArchive
 from tests.support.compare import assert_same_rows, documents, rows_of, stored
 from tests.support.tables import at, responses, write_tables
@@ -127,3 +129,58 @@ def test_a_row_that_breaks_off_voids_its_table(spark, tmp_path):
     assert_same_rows(found.drop("url", "section"), [(0, "a", "1"), (1, "b", "2")])
     void = stored(spark, tmp_path, "void_tables")
     assert_same_rows(void, [(f"{SITE}five", section), (f"{SITE}four", section)])
+
+
+def test_loose_pages_are_kept_and_a_rerun_sees_new_ones(spark, tmp_path):
+    data_dir = site(tmp_path, ["9.1", "9.2"], ("9.1", ML), ("9.2", ML))
+    folder, output = tmp_path / "pages/1", f"{tmp_path}/out"
+    folder.mkdir(parents=True)
+    (folder / "9.1.html").write_text(PLAIN)
+    loose = {"pages_dir": str(folder.parent)}
+
+    refreshed = runtime_archive_refresh(spark, data_dir, output, **loose)["file_name", "outcome"]
+    assert_same_rows(refreshed, [("9.1.html", "kept"), ("9.2.html", "stored")])
+    cells = matrix.library_version_matrix(spark, data_dir, output, **loose).dropna()
+    assert_same_rows(cells.groupBy("variant").count(), [("9.1", 4), ("9.2", 2), ("9.2-gpu", 1)])
+
+    (folder / "9.2.html").write_text("")
+    (folder / "_9.1").write_text(PLAIN)
+    assert_same_rows(
+        page_folder_takeover(spark, data_dir, output, **loose).drop("product_id", "sha256"),
+        [("9.1.html", "inherited", 4, 4), ("9.2.html", "inherited", 0, 0)]
+        + [("_9.1", "inherited", 4, 0)],
+    )
+    assert rows_of(stored(spark, output, "archive").select("file_name")) == [("9.2.html",)]
+    unlinked = archive_listing(spark, data_dir, **loose).where("NOT linked")
+    assert rows_of(unlinked.select("file_name")) == [("_9.1",)]
+    with pytest.raises(ValueError, match="pages_dir"):
+        runtime_archive_refresh(spark, data_dir, archive_dir=str(folder.parent))
+
+
+def test_other_section_ids_can_be_read(spark, tmp_path):
+    row = "<tr><td>ggplot</td><td>3</td>" + "<td></td>" * 4
+    page = f"{PLAIN}<div id=r><h3 id=r></h3>{HEADER}{row}</tr></table></div>"
+    files = [{"product_id": 1, "file_name": "9.1.html", "content": page.encode()}]
+    data_dir = site(tmp_path, [], ("9.1", page), archive_files=files)
+
+    for job in (library_inventory, matrix.library_version_matrix, container_table_libraries):
+        found = job(spark, data_dir, section_ids=["r"])
+        assert rows_of(found["library", "version"]) == [("ggplot", "3")]
+    counts = library_section_survey(spark, data_dir, data_dir, section_ids=["r"])
+    assert_same_rows(counts, [(1, "r", layout, 1, 1, 1, 1) for layout in ("heading", "container")])
+    assert_same_rows(
+        stored(spark, data_dir, "section_pairs"),
+        [(1, "9.1.html", "r", layout, 0, "ggplot", "3") for layout in ("heading", "container")],
+    )
+
+
+def test_a_long_table_without_end_tags_is_read(spark, tmp_path):
+    cells = [f"c{number}" for number in range(6 * 400)]
+    rows = "".join("<tr>" * (at % 6 == 0) + f"<td>{cell}" for at, cell in enumerate(cells))
+    page = f"<h3 id=installed-python-libraries></h3>{HEADER}{rows}</table>"
+    files = [{"product_id": 1, "file_name": "9.1.html", "content": page.encode()}]
+    data_dir = site(tmp_path, [], archive_files=files)
+    # Each cell holds all those after it.
+    pairs = [("".join(cells[at:]), "".join(cells[at + 1 :])) for at in range(0, len(cells), 2)]
+    for job in (library_inventory, matrix.library_version_matrix):
+        assert_same_rows(job(spark, data_dir)["library", "version"], pairs)

@@ -1,6 +1,7 @@
 """Streams are stopped in the middle of a batch, and must end where an unbroken run would."""
 
 import json
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 from docglean.definitions import sql_definitions
 from docglean.plans.usage.catalogue import Catalogues
 from docglean.sources.store import VersionedFolder
-from docglean.streaming import crawl, matrices, releases, usage
+from docglean.streaming import crawl, matrices, notes, releases, usage
 from tests.support.awkward import Awkward
 from tests.support.by_hand import ByHand
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_same_rows, rows_of, run_sql, stored
 from tests.support.tables import arrow_table, at, responses, write_tables
 
 STREAMS = {
@@ -22,6 +23,7 @@ STREAMS = {
     "stream_failure_recovery": crawl.FailureRecoveryStream,
     "stream_archive_matrix": matrices.ArchiveMatrixStream,
     "stream_manifest_matrix": matrices.ManifestMatrixStream,
+    "stream_release_notes": notes.ReleaseNoteStream,
     "stream_new_releases": releases.NewReleaseStream,
     "stream_release_cadence": releases.ReleaseCadenceStream,
 }
@@ -41,8 +43,8 @@ def run_with_a_stop(make_stream, data_dir, monkeypatch):
     """Stop just after the second batch's first write, which Spark has not yet recorded."""
     commit = VersionedFolder.commit
 
-    def commit_and_stop(folder, write, full, load=""):
-        version = commit(folder, write, full, load)
+    def commit_and_stop(folder, write, since=0, load=""):
+        version = commit(folder, write, since, load)
         if load == "batch-1":
             raise RuntimeError("stopped on purpose")
         return version
@@ -83,23 +85,34 @@ def test_totals_and_quarantined_lines_survive_a_stop(spark, data_dir, tmp_path,
     )
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_can_grow(spark, tmp_path):
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_folder_is_streamed_in_place_and_can_grow(spark, tmp_path, files):
     table = tmp_path / "page_responses.parquet"
     table.mkdir()
     log = responses(*[("https://A.example/", "page")] * 6)
 
-    def requests_after(numbers, **options):
+    def requests_after(numbers, date=None, **options):
         for number in numbers:
             pq.write_table(arrow_table("page_responses", [log[number]]), table / f"{number}")
+            os.utime(table / f"{number}", date)
         health = crawl.stream_host_health(spark, str(tmp_path), f"{tmp_path}/out", **options)
         return rows_of(health["host", "requests"])
 
-    assert requests_after([0, 1, 2]) == [("a.example", 3)]
-    assert requests_after([3, 4]) == [("a.example", 5)]
-    assert requests_after([5], landing_dir=str(table)) == [("a.example", 6)]
+    assert requests_after(range(files)) == [("a.example", files)]
+    options = {"landing_dir": str(table)} if files == 3 else {}
+    assert requests_after([5], date=(1, 1), **options) == [("a.example", files + 1)]
     assert not (tmp_path / "out/landing").exists()
 
 
+def test_a_single_file_gives_only_its_new_rows_when_it_is_replaced(spark, tmp_path):
+    log, stream = responses(*[("https://a.example/", "")] * 5), crawl.HostHealthStream(spark)
+    for size in (2, 5):
+        data_dir = write_tables(tmp_path, page_responses=log[:size])
+        assert rows_of(stream.catch_up(data_dir).select("requests")) == [(size,)]
+    assert rows_of(stream.catch_up(data_dir).select("requests")) == [(5,)]
+    assert stored(spark, stream.folder, "landing").count() == 5
+
+
 def test_a_late_response_joins_two_runs(spark, tmp_path):
     stream = crawl.CrawlRunStream(spark, str(tmp_path))
 

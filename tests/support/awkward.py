@@ -276,7 +276,8 @@ class Awkward:
                 instant.strftime("%Y-%m-%dT%H:%M:%S.5Z"), "2024-02-30T00:00:00Z", "2024-01-01", None
             ]
             changelogs = [
-                "## New\r\n- a <b> & c (#12)\r\n  *  two (#1234567890)", "- one\n#no\n-\n- one"
+                "## New\r\n- a <b> & security (#12)\r\n  *  two (#1234567890)",
+                "- one\n\xa0#no\rSECURITY\n-\n- one",
             ]
             changelogs += [
                 "intro\n\xa0- x (#007) \n###### Six\n####### Seven\n* y (#1) z", "", None

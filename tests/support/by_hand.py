@@ -64,6 +64,10 @@ def pairs_of(rows):
                 yield padded[at], padded[at + 1]
 
 
+def is_whole(rows):
+    return all(len(row) > 5 or (len(row) == 5 and not row[4]) for row in rows)
+
+
 def entries_of(content):
     for section in SECTIONS:
         table = tree.table_after_heading(parse(content), section)
@@ -288,10 +292,44 @@ class ByHand:
 
     def wide_version_matrix(self):
         versions = {key: cell and cell[0] for key, cell in cells_of(self._files).items()}
-        variants = sorted({key[2] for key in versions})
-        for row in sorted({key[:2] for key in versions}):
+        variants = [base + track for base in ("9.3lts", "10.0") for track in ("", "-ml", "-ml-gpu")]
+        for row in sorted({key[:2] for key in versions if key[2] in variants}):
             yield *row, *(versions.get((*row, variant)) for variant in variants)
 
+    def page_folder_takeover(self):
+        linked = {file: body for file, _, _, body in self._refreshed() if body is not None}
+        files = self._files | linked
+        entries = Counter(entry[:2] for entry in inventory_of(files))
+        cells = Counter((key[0], cell[1]) for key, cell in cells_of(files).items() if cell)
+        for file, body in files.items():
+            origin = "inherited" if file in self._files else "downloaded"
+            yield *file, origin, hashlib.sha256(body).hexdigest(), entries[file], cells[file]
+
+    def library_section_survey(self):
+        tables = defaultdict(list)
+        for (product_id, _), content in self._files.items():
+            root = parse(content)
+            for name in {each.attributes.get("id") for each in root.all("h3", "h4")} - {None, ""}:
+                tables[product_id, name, "heading"].append(tree.table_after_heading(root, name))
+            for name in {each.attributes.get("id") for each in root.all("div")} - {None, ""}:
+                container = root.first("div", id=name)
+                tables[product_id, name, "container"].append(container.first("table"))
+        for key, found in tables.items():
+            bodies = [tree.table_texts(table)[1:] for table in found if table]
+            usable = [rows for rows in bodies if key[2] == "heading" or is_whole(rows)]
+            libraries = [library for rows in usable for library, _ in pairs_of(rows)]
+            yield *key, len(found), len(bodies), len(libraries), len(set(libraries) - {""})
+
+    def stream_release_notes(self):
+        for url, copies in self._copies.items():
+            lists = ((copy, tree.list_paragraphs(parse(copy.content), NOTES_ID)) for copy in copies)
+            texts = ((copy, {note.tight_text for note in notes} - {""}) for copy, notes in lists)
+            snapshots = [(copy.fetched_at, notes) for copy, notes in texts if notes]
+            for note in {note for _, notes in snapshots for note in notes}:
+                times = [time for time, notes in snapshots if note in notes]
+                at_first, at_last = (note in snapshots[end][1] for end in (0, -1))
+                yield url, note, len(times), times[0], times[-1], not at_first, at_last
+
     def stream_archive_matrix(self):
         for (product_id, library, variant), cell in cells_of(self._files).items():
             if cell:
@@ -310,7 +348,7 @@ class ByHand:
                 container = parse(page.content).first("div", id=section)
                 table = container and container.first("table")
                 rows = tree.table_texts(table)[1:] if table else []
-                if all(len(row) > 5 or (len(row) == 5 and not row[4]) for row in rows):
+                if is_whole(rows):
                     for pos, pair in enumerate(pairs_of(rows)):
                         yield url, section, pos, *pair
 

@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from docglean.functions.html import page_hrefs
 from docglean.jobs import all_jobs
-from docglean.operators import joins
+from docglean.operators import by_id, joins
+from docglean.operators.partitions import split_into_loads
 from docglean.plans.runtimes.inventory import inventory
 from docglean.sources.tables import read_table
 from docglean.sources.web import RecordedWeb
+from tests.support.compare import assert_same_rows
 
 
 def plan_of(rows) -> str:
@@ -35,6 +37,30 @@ def plans(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def nodes(monkeypatch):
+    """The nodes of the plans of all checkpoints and tables that the test makes."""
+    seen, checkpoint, write = [], DataFrame.checkpoint, DataFrameWriter.parquet
+
+    def walk(node):
+        node = node.initialPlan() if node.nodeName() == "AdaptiveSparkPlan" else node
+        seen.append(node)
+        for at in range(node.children().size()):
+            walk(node.children().apply(at))
+
+    def record_checkpoint(rows):
+        walk(rows._jdf.queryExecution().executedPlan())
+        return checkpoint(rows)
+
+    def record_write(writer, path):
+        walk(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", record_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_write)
+    return seen
+
+
 def test_the_inventory_parses_each_page_once_and_shuffles_nothing(spark, data_dir):
     plan = plan_of(inventory(read_table(spark, data_dir, "archive_files")))
     assert plan.count("ArrowEvalPython") == 1
@@ -46,17 +72,47 @@ def test_redirects_are_resolved_without_reading_a_body(spark, data_dir, plans):
     assert not any("content" in plan or "Python" in plan for plan in plans)
 
 
-def test_the_bodies_of_a_bucketed_log_are_never_shuffled(scattered, data_dir):
-    log = read_table(scattered, data_dir, "page_responses")
-    cores = scattered.sparkContext.defaultParallelism
-    log.write.bucketBy(cores, "response_id").saveAsTable("bucketed_log")
+@pytest.mark.parametrize(
+    ("name", "body", "moves"),
+    [
+        ("broken_links", "content", 0),
+        ("release_notes_digest", "content", 0),
+        ("runtime_archive_refresh", "content", 1),
+        ("release_history", "body", 0),
+    ],
+)
+def test_without_broadcasts_bodies_move_only_to_be_stored(
+    scattered, data_dir, nodes, name, body, moves
+):
+    all_jobs()[name](scattered, data_dir).checkpoint()
+
+    def has_bodies(node):
+        return body in list(node.schema().fieldNames())
+
+    # An aggregate sends its input through the exchange under other names.
+    senders = [node.child() for node in nodes if node.nodeName() == "Exchange"]
+    sent = [node.child() if "Aggregate" in node.nodeName() else node for node in senders]
+    assert sum(map(has_bodies, sent)) == moves
+    scans = [node.metadata() for node in nodes if "parquet" in node.nodeName() and has_bodies(node)]
+    logs = [scan for scan in scans if "file_name" not in scan.apply("ReadSchema")]
+    assert logs and all("EqualTo(status,200)" in scan.apply("PushedFilters") for scan in logs)
+
+
+@pytest.mark.parametrize(("words", "most_passed"), [(by_id.MAX_FILTER_WORDS, 3_000), (4, 100_000)])
+def test_a_bloom_filter_keeps_every_wanted_row_even_when_it_is_full(
+    scattered, monkeypatch, words, most_passed
+):
+    monkeypatch.setattr(by_id, "MAX_FILTER_WORDS", words)
+    log, ids = scattered.range(100_000), scattered.range(0, 100_000, 100)
+    assert by_id.narrow_to(log, ids, 0).count() <= most_passed
+    assert_same_rows(by_id.rows_with_ids(log.union(log), ids), zip(range(0, 100_000, 100)))
 
-    web = RecordedWeb(scattered.table("bucketed_log"))
-    scraped = web.scrape_live_pages(hrefs=page_hrefs("content"))
 
-    from_parse_to_scan = re.search(r"ArrowEvalPython.*?FileScan", plan_of(scraped), re.DOTALL)[0]
-    assert "SortMergeJoin" in from_parse_to_scan and "Exchange" not in from_parse_to_scan
-    assert scraped.count() == web.live_pages.count() > 0
+def test_each_load_pushes_its_period_into_the_scan(spark, data_dir):
+    log = read_table(spark, data_dir, "release_feeds")
+    loads = split_into_loads(log, "fetched_at", 3)
+    assert len(loads) == 3 and sum(load.count() for load in loads) == log.count()
+    assert all(re.search(r"PushedFilters: .*Than\w*\(fetched_at", plan_of(load)) for load in loads)
 
 
 @pytest.mark.parametrize(

@@ -40,8 +40,6 @@ class Runs:
     def _run(self, spark, name):
         result = JOBS[name](spark, self.data_dir)
         columns = [f"{column} {kind}" for column, kind in result.dtypes]
-        if name == "wide_version_matrix":
-            columns = columns[:2]
         assert columns == RESULT_COLUMNS[name].split(", ")
         return result.toArrow()
 
