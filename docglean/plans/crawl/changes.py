@@ -22,7 +22,6 @@ from docglean.sources.tables import read_table
 from docglean.sources.web import LOG_ORDER
 
 HASHED_FEATURES = 2**8
-MIN_EXAMPLES = 30
 # Sums of floats differ in their last digits from run to run, and rounding hides that.
 WEIGHT_DECIMALS = 3
 
@@ -92,18 +91,19 @@ def change_examples(responses: DataFrame) -> DataFrame:
 def predict_last_downloads(examples: DataFrame) -> DataFrame:
     """The last downloads with a ``probability`` of change, learnt from the earlier ones only.
 
-    With too few examples for a regression, every page gets the share of changes seen so far.
+    The fewer the examples, the more the weights are held to zero. There is nothing to fit unless
+    both outcomes occur; every page then gets the share of changes seen so far.
     """
     counts = F.expr("array(count_if(NOT is_last), count_if(changed AND NOT is_last))")
     examples, (count, changes) = measured_checkpoint(examples, counts)
-    if count < MIN_EXAMPLES or changes in (0, count):
+    if changes in (0, count):
         share = (changes + 1) / (count + 2)
         return examples.where("is_last").withColumn("probability", F.lit(share))
 
     known = examples.schema["known"].dataType.names
     hasher = FeatureHasher(inputCols=known, outputCol="features", numFeatures=HASHED_FEATURES)
     vectors = hasher.transform(examples.selectExpr("*", "known.*", "double(changed) AS label"))
-    regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
+    regression = LogisticRegression(regParam=0.01 + 1 / count, maxIter=25, tol=1e-4)
     model = regression.fit(vectors.where("NOT is_last"))
     weights = F.lit(model.coefficients.toArray().round(WEIGHT_DECIMALS))
     log_odds = F.aggregate(

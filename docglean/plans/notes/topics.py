@@ -1,15 +1,16 @@
 """The themes of release notes and changelogs, and who works on which."""
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from functools import partial
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docglean.functions import evaluated_once
 from docglean.functions.text import words
+from docglean.operators.keyed import collect_ordered
 from docglean.operators.partitions import repeatable_layout
+from docglean.parallel import side_by_side
 from docglean.plans.notes.pages import scrape_notes
 from docglean.plans.releases.changelogs import changelog_notes
 from docglean.scratch import checkpoint, measured_checkpoint
@@ -17,9 +18,10 @@ from docglean.sources.feeds import known_releases, read_feeds
 from docglean.sources.tables import read_table
 from docglean.sources.web import RecordedWeb
 
-VOCABULARY_SIZE = 20_000
+HASHED_WORDS = 2**15
+PASSES = 12
+STARTS = 3
 WORDS_PER_TOPIC = 8
-SEED = 7
 _SOURCE = ("source_kind", "source_id")
 
 
@@ -51,33 +53,45 @@ def discover_topics(notes: DataFrame, topics: int) -> DataFrame:
 
 
 def main_topics(documents: DataFrame, topics: int) -> DataFrame:
-    """Add the main ``topic`` and its ``top_words`` to distinct arrays of ``terms``, by LDA.
+    """Add the main ``topic`` and its ``top_words`` to distinct arrays of ``terms``.
 
-    Both are null for a document with no word of the vocabulary, which is the most common terms.
+    A note is short and about one thing, so topics are clusters by cosine distance: the best of a
+    few runs of k-means. Every term is hashed into the features, and every pass reads all documents.
+    Both columns are null only for the document that has no terms.
     """
-    documents, count = measured_checkpoint(documents, F.count("*"))
-    usage = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in usage.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
-    if not vocabulary:
+    has_terms = F.size("terms") > 0
+    documents, count = measured_checkpoint(documents, F.count_if(has_terms))
+    if not count:
         return documents.selectExpr("terms", "int(NULL) AS topic", "string(NULL) AS top_words")
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    vectors = checkpoint(vectorizer.transform(repeatable_layout(documents, "terms", count)))
-    lda = LDA(k=topics, maxIter=20, subsamplingRate=0.2, learningOffset=4.0, seed=SEED)
-    model = lda.fit(vectors)
-    weights = evaluated_once(vector_to_array("topicDistribution")).alias("weights")
-    topic = F.expr("int(array_position(weights, nullif(array_max(weights), 0)) - 1)")
-    names = F.lit(_topic_names(model.topicsMatrix().toArray(), vocabulary))
-    mixtures = model.transform(vectors).select("terms", weights)
-    return mixtures.select("terms", topic.alias("topic"), F.get(names, topic).alias("top_words"))
-
-
-def _topic_names(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each topic, the words that are both common in it and rarer in the others."""
-    within = weights / weights.sum(axis=0)
-    telling = within * np.log(within / within.mean(axis=1, keepdims=True))
-    best = np.argsort(-telling, axis=0, kind="stable")[:WORDS_PER_TOPIC]
-    return [" ".join(vocabulary[term] for term in terms) for terms in best.T]
+    hasher = HashingTF(numFeatures=HASHED_WORDS, inputCol="terms", outputCol="features")
+    laid_out = repeatable_layout(documents.where(has_terms), "terms", count)
+    vectors = checkpoint(hasher.transform(laid_out))
+    k_means = partial(KMeans, k=topics, distanceMeasure="cosine", maxIter=PASSES)
+    fits = (partial(k_means(seed=seed).fit, vectors) for seed in range(STARTS))
+    models = side_by_side(documents.sparkSession, *fits)
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
+    assigned = checkpoint(
+        best.transform(vectors)
+        .selectExpr("terms", "prediction AS topic")
+        .unionByName(documents.where(~has_terms), allowMissingColumns=True)
+    )
+    # There is one short name per topic.
+    return assigned.join(F.broadcast(_topic_names(assigned)), "topic", "left")
+
+
+def _topic_names(assigned: DataFrame) -> DataFrame:
+    """For each topic, the words that are both common in its documents and rarer in the others."""
+    uses = assigned.selectExpr("topic", "explode(terms) AS term").groupBy("topic", "term").count()
+    telling = F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("term"))
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("telling"), "term"))
+    return (
+        uses.withColumn("telling", telling)
+        .withColumn("place", place)
+        .where(F.col("place") <= WORDS_PER_TOPIC)
+        .groupBy("topic")
+        .agg(F.array_join(collect_ordered("term", "place"), " ").alias("top_words"))
+    )
 
 
 def release_note_topics(spark: SparkSession, data_dir: str, topics: int = 12) -> DataFrame:

@@ -6,98 +6,98 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docglean.functions.instants import DAY, elapsed
-from docglean.operators.ordered import following, in_order, position
-from docglean.scratch import checkpoint, measured_checkpoint, scratch_folder
-from docglean.sources.feeds import dated_releases, read_feeds
+from docglean.operators.ordered import OrderedGroups, group_sum, position, previous, running_sum
+from docglean.scratch import measured_checkpoint, scratch_folder
+from docglean.sources.feeds import RELEASE_ORDER, dated_releases, read_feeds
 from docglean.sources.store import publish
 
 MIN_RELEASES = 5
-MIN_EXAMPLES = 30
-# Gaps are counted backwards: 0 is still to come and 1, the last, is held out. These are learnt.
-TRAINING_AGES = range(2, 8)
-RECENT_GAPS = 5
-FEATURES = ("median_gap", "mean_gap", "recent_gap")
+FEATURES = ("typical_gap", "unevenness")
 # Sums of floats differ in their last digits from run to run, and rounding hides that.
 WEIGHT_DECIMALS = 3
 
 
-def aged_gaps(releases: DataFrame) -> DataFrame:
-    """The gap in ``days`` before each release but the first; a repository's last has ``age`` 1."""
-    newest_first = in_order(
-        releases.withColumn("recency", -F.unix_micros("published_at")),
-        ["repo_id"],
-        ["recency", "tag"],
-        age=position(start=1),
-        previous_at=following("published_at"),
-    )
+def gap_examples(releases: DataFrame) -> DataFrame:
+    """Every gap in ``days``, with features of all the repository's gaps before it.
+
+    ``age`` counts backwards: 1 is a repository's last gap, and 0 the one still to come. Features
+    come from running sums of the gaps' logarithms, and are null for a repository's first gap.
+    ``typical_gap`` is their root mean square, and ``unevenness`` how far that is above their mean.
+    """
     days = elapsed("previous_at", "published_at") / DAY
-    # Two decimals keep sums exact, and bound the distinct values that a median has to hold.
-    log_gap = F.log1p(days).cast("decimal(5,2)")
-    return newest_first.where("previous_at IS NOT NULL").select(
-        "repo_id", "age", "published_at", days.alias("days"), log_gap.alias("log_gap")
+    # Whole hundredths keep the sums exact, and bound the distinct values that a median holds.
+    log_gap = F.round(100 * F.log1p(days)).cast("long")
+    ordered = OrderedGroups.of(releases, ["repo_id"], RELEASE_ORDER).measure(
+        previous_at=previous("published_at"), number=position(), releases=group_sum(F.lit(1))
     )
-
-
-def gap_examples(gaps: DataFrame) -> DataFrame:
-    """For each repository and ``target`` age, that gap and features of all the gaps before it."""
-    targets = F.expr(f"explode(sequence(0, least(age, {TRAINING_AGES[-1]})))")
-    earlier = F.expr("if(age > target, log_gap, NULL)")
-    recent = F.expr(f"if(age - target BETWEEN 1 AND {RECENT_GAPS}, log_gap, NULL)")
-    return (
-        gaps.withColumn("target", targets)
-        .groupBy("repo_id", "target")
-        .agg(
-            F.expr("max(if(age = target, struct(published_at, days), NULL)) AS actual"),
-            F.count(earlier).alias("earlier_gaps"),
-            F.median(earlier).alias("median_gap"),
-            F.avg(earlier).cast("double").alias("mean_gap"),
-            F.median(recent).alias("recent_gap"),
-        )
-        .where(f"earlier_gaps >= {MIN_RELEASES - 2}")
+    summed = ordered.measure(total=running_sum(log_gap), squares=running_sum(log_gap * log_gap))
+    gaps = summed.rows.where("number > 0").withColumns({"days": days, "log_gap": log_gap})
+    past = gaps.selectExpr(
+        "* EXCEPT (number, total, squares)",
+        "number - 1 AS earlier_gaps",
+        "total - log_gap AS total",
+        "squares - log_gap * log_gap AS squares",
+    )
+    coming = gaps.where("number = releases - 1").selectExpr(
+        "repo_id", "releases", "number AS earlier_gaps", "total", "squares"
+    )
+    return past.unionByName(coming, allowMissingColumns=True).selectExpr(
+        "* EXCEPT (tag, previous_at, total, squares)",
+        "releases - 1 - earlier_gaps AS age",
+        "sqrt(try_divide(squares, earlier_gaps)) / 100 AS typical_gap",
+        "typical_gap - try_divide(total, earlier_gaps) / 100 AS unevenness",
     )
 
 
 def fit_gap_model(training: DataFrame, examples: int) -> Column:
-    """Fit the logarithm of a gap to the features, and return the prediction in days.
+    """Fit how a gap's logarithm departs from the typical one, and return the prediction in days.
 
-    Gaps have long tails, so the loss is close to the absolute error. With too few examples to learn
-    from, the prediction is the repository's median gap.
+    Gaps have long tails, so the loss is close to the absolute error, and every repository weighs
+    about the same. The fewer the examples, the more the weights are held to zero.
     """
-    if examples < MIN_EXAMPLES:
-        return F.expm1("median_gap")
-    features = array_to_vector(F.array(*FEATURES)).alias("features")
-    regression = LinearRegression(loss="huber", epsilon=1.05, regParam=0.001, maxIter=25, tol=1e-4)
-    model = regression.fit(training.select(features, F.log1p("actual.days").alias("label")))
-    log_days = F.lit(round(model.intercept, WEIGHT_DECIMALS))
-    for feature, weight in zip(FEATURES, model.coefficients):
-        log_days += F.col(feature) * round(float(weight), WEIGHT_DECIMALS)
+    log_days = F.col("typical_gap")
+    if examples:
+        regression = LinearRegression(
+            loss="huber", epsilon=1.05, regParam=1 / examples, weightCol="weight", tol=1e-4
+        )
+        model = regression.fit(
+            training.select(
+                array_to_vector(F.array(*FEATURES)).alias("features"),
+                (F.col("log_gap") / 100 - log_days).alias("label"),
+                (1 / F.col("releases")).alias("weight"),
+            )
+        )
+        log_days += round(model.intercept, WEIGHT_DECIMALS)
+        for feature, weight in zip(FEATURES, model.coefficients):
+            log_days += F.col(feature) * round(float(weight), WEIGHT_DECIMALS)
     return F.greatest(F.expm1(log_days), F.lit(0.0))
 
 
 def forecast_releases(releases: DataFrame, output_dir: str) -> DataFrame:
     """Predict each repository's last gap without having seen it, and the gap still to come.
 
-    Replaces the table ``forecast_error``: the mean absolute error of the logarithms, for the model
-    and for a baseline that predicts the overall median for everyone.
+    The model learns from every other gap that has one before it. Replaces the table
+    ``forecast_error``: the mean absolute error of the logarithms, for the model and for a baseline
+    that predicts the overall median for everyone.
     """
-    gaps = checkpoint(aged_gaps(releases))
-    is_training = F.col("target") >= TRAINING_AGES[0]
-    examples, count = measured_checkpoint(gap_examples(gaps), F.count_if(is_training))
-    predicted = examples.withColumn("days", fit_gap_model(examples.where(is_training), count))
-    tested = predicted.where("target = 1").selectExpr(
+    is_training = F.expr("age > 1 AND earlier_gaps > 0")
+    examples, count = measured_checkpoint(gap_examples(releases), F.count_if(is_training))
+    prediction = fit_gap_model(examples.where(is_training), count)
+    predicted = examples.where(f"releases >= {MIN_RELEASES}").withColumn("predicted", prediction)
+    tested = predicted.where("age = 1").selectExpr(
         "repo_id",
-        "actual.published_at AS last_release_at",
-        "actual.days AS actual_days",
-        "days AS predicted_days",
+        "published_at AS last_release_at",
+        "days AS actual_days",
+        "predicted AS predicted_days",
     )
-    baseline = gaps.where("age > 1").join(tested, "repo_id", "left_semi").agg(F.median("log_gap"))
+    baseline = predicted.where("age > 1").agg(F.median("log_gap") / 100)
     errors = tested.withColumn("baseline", baseline.scalar()).agg(
         F.count("*").alias("repos"),
         F.expr("avg(abs(log1p(predicted_days) - log1p(actual_days))) AS model_error"),
         F.expr("avg(abs(baseline - log1p(actual_days))) AS baseline_error"),
     )
     publish(output_dir, forecast_error=errors)
-    coming = predicted.where("target = 0").selectExpr("repo_id", "days AS next_days")
+    coming = predicted.where("age = 0").selectExpr("repo_id", "predicted AS next_days")
     return tested.join(coming, "repo_id")
 
 

@@ -13,13 +13,13 @@ from docglean.plans.crawl.changes import forecast_changes, page_change_forecast
 from docglean.plans.crawl.links import page_importance
 from docglean.plans.notes.categories import NoteClassifier, categorize_notes, note_category_model
 from docglean.plans.notes.topics import discover_topics, release_note_topics
-from docglean.plans.releases.forecast import forecast_releases, next_release_forecast
+from docglean.plans.releases.forecast import forecast_releases, gap_examples, next_release_forecast
 from docglean.plans.releases.rhythm import approx_gap_quantiles
 from docglean.plans.usage.segments import account_usage_segments, segment_accounts
 from docglean.plans.usage.trends import approx_function_reach, reach
 from tests.support.by_hand import ByHand, grouped
 from tests.support.compare import assert_same_rows, rows_of, run_sql, stored
-from tests.support.tables import at, frame
+from tests.support.tables import at, frame, responses
 
 
 @pytest.fixture(scope="module")
@@ -209,6 +209,30 @@ def test_release_forecast_never_sees_a_last_release(spark, tmp_path):
     assert soon == predictions(last_day=900)
 
 
+def test_every_gap_is_an_example_with_features_of_all_earlier_gaps(scattered):
+    days = np.random.default_rng(1).integers(50, size=60)
+    releases = [(1, f"v{n:02}", at(days=int(days[:n].sum()))) for n in range(len(days) + 1)]
+    dated = scattered.createDataFrame(releases, "repo_id long, tag string, published_at timestamp")
+
+    examples = sorted(rows_of(gap_examples(dated)["earlier_gaps", "age", "days", "typical_gap"]))
+
+    assert [row[:3] for row in examples] == [(n, 60 - n, d) for n, d in enumerate([*days, None])]
+    typical = [np.sqrt(np.mean(np.log1p(days[:n]) ** 2)) for n in range(1, 61)]
+    assert [row[3] for row in examples[1:]] == pytest.approx(typical, abs=0.005)
+
+
+@pytest.mark.parametrize("later_gaps", [2, 40])
+def test_the_oldest_gaps_are_learnt_from_however_few_or_many_follow(spark, tmp_path, later_gaps):
+    def forecast(*oldest):
+        days = np.cumsum([0, *oldest, *([3, 9] * (later_gaps // 2))])
+        releases = [(1, f"v{day}", at(days=int(day))) for day in days]
+        dated = spark.createDataFrame(releases, "repo_id long, tag string, published_at timestamp")
+        return forecast_releases(dated, str(tmp_path)).first().next_days
+
+    # The order of the oldest gaps is in no later feature, so only training on them can show it.
+    assert forecast(1, 90) != forecast(90, 1)
+
+
 @pytest.mark.parametrize("periods", [[0], [7], [1, 30]])
 def test_perfectly_regular_releases_are_predicted(spark, tmp_path, periods):
     releases = [
@@ -258,6 +282,27 @@ def test_change_forecast_never_sees_a_last_body(spark, tmp_path):
     assert probabilities(b"a") == probabilities(b"new")
 
 
+def test_changes_are_learnt_from_a_handful_of_downloads(spark, tmp_path):
+    log = responses(*((url, body) for n in "abcd" for url, body in [("/x/new", n), ("/x/old", "")]))
+    forecast = forecast_changes(frame(spark, "page_responses", log), str(tmp_path))
+    probabilities = dict(rows_of(forecast["url", "probability"]))
+    assert probabilities["/x/old"] < 0.5 < probabilities["/x/new"]
+
+
+def test_the_rarest_of_very_many_words_still_tell_a_category(spark):
+    common = " ".join(f"w{number}" for number in range(270_000))
+    labelled = [(common, "other")] * 2 + [("mended", "fix"), ("added", "feature")]
+    classifier = NoteClassifier.train(spark.createDataFrame(labelled, ["note", "category"]))
+    classified = classifier.classify(spark.createDataFrame(labelled[2:], ["note", "category"]))
+    assert rows_of(classified.select("predicted")) == [("fix",), ("feature",)]
+
+
+def test_a_note_of_rare_words_still_gets_a_topic(spark):
+    words = "array_join(transform(sequence(1, 100), n -> concat('word', id, '_', n)), ' ')"
+    notes = spark.range(300).selectExpr("'repo' source_kind", "0L source_id", f"{words} text")
+    assert all(row.top_words for row in discover_topics(notes, topics=2).collect())
+
+
 def test_topics_separate_unrelated_themes(spark):
     draw = random.Random(1)
     themes = ["cache memory latency heap", "token password login role", "table column schema view"]
@@ -286,3 +331,5 @@ def test_topics_account_for_every_note(spark, medium):
 
     assert {key: sum(row.notes for row in rows) for key, rows in found.items()} == expected
     assert all(sum(row.share for row in rows) == pytest.approx(1) for rows in found.values())
+    topics = grouped((row for rows in found.values() for row in rows), lambda row: row.topic)
+    assert max(sum(row.notes for row in rows) for rows in topics.values()) < expected.total() / 3
