@@ -6,22 +6,22 @@ Its first regions come from a screen that loses no pair instead.
 
 Shingles are hashed into more parts than a similar set can differ in, so similar sets agree on whole
 parts, and on one of the rarest of their own. Sets that are connected by such parts form a region.
-Only sets in a region are shuffled, and documents with the same words take part as one set.
+Only sets in a region are shuffled, and all copies of a text take part as one set.
 Shingles are compared by their 64-bit hashes.
 """
 
-import hashlib
 import math
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docglean.llm.batches import map_slices, utf8_bytes, window_hashes, word_hashes
 from docglean.llm.columns import (
     WORD_CHARACTER,
+    content_key,
     finished_step,
     packed,
     shuffled,
@@ -54,7 +54,7 @@ def jaccard_join(
     exact at any threshold, but below about 0.7 the screen no longer keeps unrelated texts apart.
     """
     sets = _linked_sets(docs, shingle_words, threshold, task_sets)
-    rows = packed(docs, own_id=F.col("doc_id"), key=_words_key())
+    rows = packed(docs, own_id=F.col("doc_id"), key=content_key("text"))
     return unpacked(
         rows.join(shuffled(sets), "key", "left"),
         n_shingles=F.coalesce("size", F.lit(0)),
@@ -72,8 +72,8 @@ def drop_near_duplicates(
     """
     sets = _linked_sets(docs, shingle_words, threshold, TASK_SETS)
     has_words = text_or_empty().rlike(WORD_CHARACTER)
-    rank = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
-    rows = packed(docs.where(has_words), rank=rank, key=_words_key())
+    rank = F.struct(F.isnull("doc_id"), "doc_id")
+    rows = packed(docs.where(has_words), rank=rank, key=content_key("text"))
     firsts = rows.groupBy("key").agg(F.min_by("row", "rank").alias("row"))
     kept = firsts.join(shuffled(sets.where("key = leader.key")), "key", "left_semi")
     return unpacked(kept).union(docs.where(~has_words))
@@ -82,21 +82,21 @@ def drop_near_duplicates(
 def _linked_sets(
     docs: DataFrame, shingle_words: int, threshold: float, task_sets: int
 ) -> DataFrame:
-    """Each distinct sequence of words: its set's ``size``, its ``links`` and its ``leader``."""
+    """Each distinct text that has words: its set's ``size``, its ``links`` and its ``leader``."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
     least = Fraction(str(threshold))
 
-    def describe(doc_ids: pa.Array, texts: pa.Array) -> list:
+    def describe(doc_ids: pa.Array, keys: pa.Array, texts: pa.Array) -> list:
         sets = [shingle_set(text, shingle_words) for text in utf8_bytes(texts)]
         cuts = [cut_into_parts(each, least) for each in sets]
-        return [doc_ids, _digest_words(texts), [len(each) for each in sets], cuts]
+        return [doc_ids, keys, [len(each) for each in sets], cuts]
 
     def with_elements(*columns: pa.Array) -> list:
         sets = [shingle_set(text, shingle_words) for text in utf8_bytes(columns[-1])]
         return [*columns[:-1], [each.view(np.int64) for each in sets]]
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), content_key("text").alias("key"), "text")
     sets = finished_step(
         map_slices(texts, describe, f"doc_id long, key binary, size long, cuts {_CUTS}")
         .where("size > 0")
@@ -106,8 +106,7 @@ def _linked_sets(
     )
     placed = sets.select("node", "key", "weight").join(shuffled(_first_regions(sets)), "node")
     members = map_slices(
-        docs.select(_words_key().alias("key"), "text")
-        .dropDuplicates(["key"])
+        texts.dropDuplicates(["key"])
         .join(shuffled(placed), "key")
         .select("region", "node", "weight", "text"),
         with_elements,
@@ -193,12 +192,3 @@ def _level(differences: int) -> int:
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([len(values) > 0], values[1:] != values[:-1])))
-
-
-def _digest_words(texts: pa.Array) -> pa.Array:
-    sequences = (b" ".join(text.lower().split()) for text in utf8_bytes(texts))
-    return pa.array([hashlib.sha256(words).digest()[:16] for words in sequences], pa.binary())
-
-
-def _words_key() -> Column:
-    return F.arrow_udf(_digest_words, "binary")("text")
