@@ -6,6 +6,7 @@ Nothing here lives on an executor, so losing one never loses an intermediate res
 import atexit
 import shutil
 import tempfile
+import time
 import uuid
 from typing import Any
 
@@ -47,14 +48,14 @@ def measured_checkpoint(rows: DataFrame, measure: Column) -> tuple[DataFrame, An
     return kept, observation.get["value"]
 
 
-def written_table(rows: DataFrame) -> DataFrame:
-    """Cut lineage through Parquet.
+def written_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Cut lineage through a new Parquet table, in the shared folder or in a ``folder`` below it.
 
     A checkpoint inherits its plan's size estimate, which repeated self-joins inflate without
     limit. A written table is sized by its files.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
+    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -63,6 +64,30 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let the executors delete the shuffle files of finished steps.
 
     Spark does so when the application's JVM collects its garbage, which can take half an hour. A
-    job of several large steps would hold the disk space of all of them until then.
+    job of several large steps would hold the disk space of all of them until then. It takes two
+    collections, with a moment between them for Spark's cleaner.
     """
     spark._jvm.System.gc()
+    time.sleep(0.1)
+    spark._jvm.System.gc()
+
+
+class Steps:
+    """The large intermediate tables of one computation, which last only as long as it does."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, scratch_folder(spark, "steps")
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Write one step's result, and give back the disk space of its shuffles."""
+        table = written_table(rows, self._folder)
+        release_shuffles(self._spark)
+        return table
+
+    def finish(self, rows: DataFrame) -> DataFrame:
+        """Write the final result, and remove the folder that was made for the steps."""
+        result = written_table(rows)
+        release_shuffles(self._spark)
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
