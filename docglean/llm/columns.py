@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docglean.functions import ColumnOrName, as_column
-from docglean.scratch import release_shuffles, written_table
 
 # A word is a run of anything but ASCII white space.
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -55,13 +54,6 @@ def content_key(content: ColumnOrName) -> Column:
     return F.substring(F.unhex(F.sha2(content, 256)), 1, 16)
 
 
-def finished_step(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and give back the disk space of their shuffles."""
-    table = written_table(rows)
-    release_shuffles(rows.sparkSession)
-    return table
-
-
 def shuffled(side: DataFrame) -> DataFrame:
     """Mark the side of a join that grows with the corpus, so that it is never broadcast."""
     return side.hint("merge")

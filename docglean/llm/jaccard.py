@@ -22,7 +22,6 @@ from docglean.llm.batches import map_slices, utf8_bytes, window_hashes, word_has
 from docglean.llm.columns import (
     WORD_CHARACTER,
     content_key,
-    finished_step,
     packed,
     shuffled,
     text_or_empty,
@@ -30,7 +29,7 @@ from docglean.llm.columns import (
 )
 from docglean.llm.regions import TASK_SETS, join_regions
 from docglean.operators.graphs import connected_components
-from docglean.scratch import written_table
+from docglean.scratch import Steps
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -85,7 +84,7 @@ def _linked_sets(
     """Each distinct text that has words: its set's ``size``, its ``links`` and its ``leader``."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
-    least = Fraction(str(threshold))
+    least, steps = Fraction(str(threshold)), Steps(docs.sparkSession)
 
     def describe(doc_ids: pa.Array, keys: pa.Array, texts: pa.Array) -> list:
         sets = [shingle_set(text, shingle_words) for text in utf8_bytes(texts)]
@@ -97,14 +96,15 @@ def _linked_sets(
         return [*columns[:-1], [each.view(np.int64) for each in sets]]
 
     texts = docs.select(F.col("doc_id").cast("long"), content_key("text").alias("key"), "text")
-    sets = finished_step(
+    sets = steps.write(
         map_slices(texts, describe, f"doc_id long, key binary, size long, cuts {_CUTS}")
         .where("size > 0")
         .groupBy("key", "size")
         .agg(*map(F.expr, ["min(doc_id) AS doc_id", "count(*) AS weight", "first(cuts) AS cuts"]))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    placed = sets.select("node", "key", "weight").join(shuffled(_first_regions(sets)), "node")
+    regions = _first_regions(sets, steps)
+    placed = sets.select("node", "key", "weight").join(shuffled(regions), "node")
     members = map_slices(
         texts.dropDuplicates(["key"])
         .join(shuffled(placed), "key")
@@ -112,13 +112,13 @@ def _linked_sets(
         with_elements,
         "region long, node long, weight long, elements array<long>",
     )
-    found = finished_step(join_regions(members, least, task_sets))
+    found = join_regions(members, least, task_sets)
 
     linked = connected_components(
         found.groupBy("node").agg(F.sum("links").alias("links")),
         found.selectExpr("node AS source", "root AS target"),
     )
-    labelled = written_table(
+    labelled = steps.write(
         sets.join(shuffled(linked), "node", "left").select(
             "key",
             "size",
@@ -127,26 +127,26 @@ def _linked_sets(
             F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "key").alias("rank"),
         )
     )
-    leaders = written_table(labelled.groupBy("component").agg(F.min("rank").alias("leader")))
-    return written_table(labelled.join(shuffled(leaders), "component").drop("component", "rank"))
+    leaders = steps.write(labelled.groupBy("component").agg(F.min("rank").alias("leader")))
+    return steps.finish(labelled.join(shuffled(leaders), "component").drop("component", "rank"))
 
 
-def _first_regions(sets: DataFrame) -> DataFrame:
+def _first_regions(sets: DataFrame, steps: Steps) -> DataFrame:
     """The ``region`` of each ``node`` that shares one of its rarest parts with another."""
     cuts = sets.select("node", F.inline("cuts"))
     parts = cuts.select("node", "skip", F.explode("signatures").alias("signature"))
-    shared = finished_step(parts.groupBy("signature").count().where("count > 1"))
+    shared = steps.write(parts.groupBy("signature").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature")))
-    rarest = finished_step(
+    rarest = steps.write(
         parts.join(shuffled(shared), "signature")
         .groupBy("node", F.col("signature").bitwiseAND(_LEVEL_MASK), "skip")
         .agg(by_rarity["signature"].alias("parts"))
         .where("size(parts) > skip")
         .selectExpr("node", "explode(slice(parts, 1, size(parts) - skip)) AS signature")
     )
-    centres = written_table(rarest.groupBy("signature").agg(F.min("node").alias("target")))
+    centres = steps.write(rarest.groupBy("signature").agg(F.min("node").alias("target")))
     stars = rarest.join(shuffled(centres), "signature").selectExpr("node AS source", "target")
-    edges = written_table(stars.where("source != target").distinct())
+    edges = steps.write(stars.where("source != target").distinct())
     nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
     return connected_components(nodes, edges).withColumnRenamed("component", "region")
 

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from docglean.functions import evaluated_once
 from docglean.llm.batches import map_slices
-from docglean.llm.columns import bound, finished_step
+from docglean.llm.columns import bound
 from docglean.operators.joins import broadcast_if_small, salted_join, total_bytes
 from docglean.operators.sets import union_all
-from docglean.scratch import measured_checkpoint
+from docglean.scratch import Steps, measured_checkpoint
 
 TASK_SETS = 2048
 _ELEMENTS_PER_SET = 512
@@ -50,9 +50,9 @@ def join_regions(members: DataFrame, threshold: Fraction, task_sets: int = TASK_
     )
     # A region's load is the number of tasks that it would fill.
     shares = F.least(F.ceil(F.size("elements") / _ELEMENTS_PER_SET) / task_sets, F.lit(0.25))
-    finished = []
+    steps, finished = Steps(members.sparkSession), []
     while True:
-        members = finished_step(members)
+        members = steps.write(members)
         large = (
             members.groupBy("region")
             .agg(F.sum(shares).alias("load"), F.expr("min(side) + max(side) = 0 AS has_pairs"))
@@ -68,7 +68,8 @@ def join_regions(members: DataFrame, threshold: Fraction, task_sets: int = TASK_
     member = F.struct("node", "weight", "side", "elements")
     regions = union_all(finished).groupBy("region").agg(F.collect_list(member).alias("members"))
     join = partial(_join_in_memory, threshold=threshold)
-    return map_slices(regions.select("members"), join, "node long, root long, links long")
+    found = map_slices(regions.select("members"), join, "node long, root long, links long")
+    return steps.finish(found)
 
 
 def _split(members: DataFrame, radius: float) -> DataFrame:

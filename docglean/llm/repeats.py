@@ -15,7 +15,7 @@ travel once, with their number. An anchor with too many different pieces for one
 searching those pieces again with longer anchors.
 """
 
-from functools import partial
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -25,18 +25,10 @@ from pyspark.sql import functions as F
 
 from docglean.functions import ColumnOrName, as_column
 from docglean.llm.batches import map_slices, sliding, utf8_bytes, window_hashes
-from docglean.llm.columns import (
-    bound,
-    content_key,
-    finished_step,
-    packed,
-    shuffled,
-    text_or_empty,
-    unpacked,
-)
+from docglean.llm.columns import bound, content_key, packed, shuffled, text_or_empty, unpacked
 from docglean.llm.suffix_arrays import group_windows, merge_windows
 from docglean.operators.joins import broadcast_if_small, total_bytes
-from docglean.scratch import measured_checkpoint, written_table
+from docglean.scratch import Steps, measured_checkpoint
 
 WINDOW_BYTES = 400
 SHARD_BYTES = 256 * 1024
@@ -61,11 +53,11 @@ def find_repeats(
         raise ValueError("A window must hold at least one byte.")
     data = text_or_empty().cast("binary")
     rows = packed(docs, key=content_key(data), data=data, copies=F.lit(1))
-    covered = _covered_ranges(
-        rows.drop("row"), window, max(1, window // 3), shard_bytes, anchor_limit_bytes
-    )
+    steps = Steps(docs.sparkSession)
+    search = _Search(window, max(1, window // 3), shard_bytes, anchor_limit_bytes)
+    covered = search.covered_ranges(rows.drop("row"), steps)
     ranges = F.sort_array(F.collect_list(F.struct("start", "stop")))
-    repeats = finished_step(covered.groupBy("key").agg(bound(ranges, _joined).alias("repeats")))
+    repeats = steps.finish(covered.groupBy("key").agg(bound(ranges, _joined).alias("repeats")))
     marked = rows.join(shuffled(repeats), "key", "left")
     return unpacked(marked, repeats=F.coalesce("repeats", F.array()))
 
@@ -117,76 +109,82 @@ def _joined(ranges: Column) -> Column:
     return F.zip_with(firsts, lasts, lambda first, last: first.withField("stop", last["stop"]))
 
 
-def _covered_ranges(
-    texts: DataFrame, window: int, anchor_bytes: int, shard_bytes: int, anchor_limit_bytes: int
-) -> DataFrame:
-    """``key``, ``start`` and ``stop`` of each run of repeated windows in the ``data`` of texts."""
-    pieces = finished_step(_shared_pieces(texts, window, anchor_bytes))
-    crowded = (
-        pieces.select("anchor", "key", F.octet_length("data").alias("size"))
-        .distinct()
-        .groupBy("anchor")
-        .agg(F.sum("size").alias("size"))
-        .where((F.col("size") > anchor_limit_bytes) & F.lit(anchor_bytes < window))
-    )
-    crowded, size = measured_checkpoint(crowded, total_bytes(crowded))
-    crowded = broadcast_if_small(crowded, size)
-
-    groups = (
-        _counted(pieces.join(crowded, "anchor", "left_anti"), "anchor", "key")
-        .groupBy("anchor")
-        .agg(F.collect_list(F.struct("key", "data", "copies")).alias("pieces"))
-    )
-    search = partial(_search_pieces, window=window, shard_bytes=shard_bytes)
-    found = map_slices(groups.select("pieces"), search, "key binary, start int, stop int")
-    if size:
-        longer = window - (window - anchor_bytes) // 8
-        again = pieces.join(crowded, "anchor", "left_semi").select("key", "data", "copies")
-        found = found.union(_covered_ranges(again, window, longer, shard_bytes, anchor_limit_bytes))
-    return pieces.join(shuffled(finished_step(found)), "key").selectExpr(
-        "source AS key", "offset + start AS start", "offset + stop AS stop"
-    )
-
-
-def _counted(texts: DataFrame, *keys: str) -> DataFrame:
-    return texts.groupBy(*keys).agg(F.first("data").alias("data"), F.sum("copies").alias("copies"))
+@dataclass(frozen=True)
+class _Search:
+    """A search of texts, each given as a ``key``, its ``data`` and its number of ``copies``."""
+
+    window: int
+    anchor_bytes: int
+    shard_bytes: int
+    anchor_limit_bytes: int
+
+    def covered_ranges(self, texts: DataFrame, steps: Steps) -> DataFrame:
+        """``key``, ``start`` and ``stop`` of each run of repeated windows."""
+        pieces = steps.write(self._shared_pieces(texts, steps))
+        slack = self.window - self.anchor_bytes
+        crowded = (
+            pieces.select("anchor", "key", "size")
+            .distinct()
+            .groupBy("anchor")
+            .agg(F.sum("size").alias("total"))
+            .where((F.col("total") > self.anchor_limit_bytes) & F.lit(slack > 0))
+        )
+        crowded, size = measured_checkpoint(crowded, total_bytes(crowded))
+        crowded = broadcast_if_small(crowded, size)
 
+        groups = (
+            _counted(pieces.join(crowded, "anchor", "left_anti"), "anchor", "key")
+            .groupBy("anchor")
+            .agg(F.collect_list(F.struct("key", "data", "copies")).alias("pieces"))
+        )
+        found = map_slices(groups.select("pieces"), self._runs, "key binary, start int, stop int")
+        if size:
+            again = pieces.join(crowded, "anchor", "left_semi").select("key", "data", "copies")
+            finer = replace(self, anchor_bytes=self.window - slack // 8)
+            found = found.union(finer.covered_ranges(again, steps))
+        return pieces.join(shuffled(steps.write(found)), "key").selectExpr(
+            "source AS key", "offset + start AS start", "offset + stop AS stop"
+        )
 
-def _shared_pieces(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The pieces of each distinct text whose anchor occurs more than once in the corpus."""
-    outline = partial(_outline_pieces, window=window, anchor_bytes=anchor_bytes)
-    outlines = written_table(
-        map_slices(
-            texts.select("key", "data", F.col("copies").cast("long")),
-            outline,
-            "key binary, copies long, anchor long, offset int, size int",
+    def _shared_pieces(self, texts: DataFrame, steps: Steps) -> DataFrame:
+        """The pieces of each distinct text whose anchor occurs more than once in the corpus."""
+        outlines = steps.write(
+            map_slices(
+                texts.select("key", "data", F.col("copies").cast("long")),
+                self._outlines,
+                "key binary, copies long, anchor long, offset int, size int",
+            )
         )
-    )
-    counts = outlines.groupBy("anchor").agg(F.sum("copies").alias("count"))
-    shared = written_table(counts.where("count > 1").select("anchor"))
-    wanted = (
-        outlines.join(shuffled(shared), "anchor", "left_semi")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("offset", "size", "anchor")).alias("outlines"))
-    )
-
-    def cut(data: Column) -> Column:
-        return F.transform(
-            F.sort_array("outlines"),
-            lambda at: at.withField("data", F.substring(data, at["offset"] + 1, at["size"])),
+        counts = outlines.groupBy("anchor").agg(F.sum("copies").alias("count"))
+        shared = steps.write(counts.where("count > 1").select("anchor"))
+        wanted = (
+            outlines.join(shuffled(shared), "anchor", "left_semi")
+            .groupBy("key")
+            .agg(F.collect_set(F.struct("offset", "size", "anchor")).alias("outlines"))
         )
 
-    pieces = _counted(texts, "key").join(shuffled(wanted), "key")
-    pieces = pieces.select(F.expr("key AS source"), "copies", F.inline(bound(F.col("data"), cut)))
-    return pieces.withColumn("key", content_key("data")).drop("size")
+        def cut(data: Column) -> Column:
+            return F.transform(
+                F.sort_array("outlines"),
+                lambda at: at.withField("data", F.substring(data, at["offset"] + 1, at["size"])),
+            )
+
+        joined = _counted(texts, "key").join(shuffled(wanted), "key")
+        cuts = F.inline(bound(F.col("data"), cut))
+        pieces = joined.select(F.col("key").alias("source"), "copies", cuts)
+        return pieces.withColumn("key", content_key("data"))
+
+    def _outlines(self, keys: pa.Array, texts: pa.Array, copies: pa.Array) -> list:
+        found = [outline_pieces(text, self.window, self.anchor_bytes) for text in utf8_bytes(texts)]
+        owners = np.repeat(np.arange(len(keys)), [each.shape[1] for each in found])
+        return [keys.take(owners), copies.take(owners), *np.hstack(found)]
 
+    def _runs(self, groups: pa.Array) -> list:
+        return _search_pieces(groups, self.window, self.shard_bytes)
 
-def _outline_pieces(
-    keys: pa.Array, texts: pa.Array, copies: pa.Array, window: int, anchor_bytes: int
-) -> list:
-    outlines = [outline_pieces(text, window, anchor_bytes) for text in utf8_bytes(texts)]
-    owners = np.repeat(np.arange(len(keys)), [each.shape[1] for each in outlines])
-    return [keys.take(owners), copies.take(owners), *np.hstack(outlines)]
+
+def _counted(texts: DataFrame, *keys: str) -> DataFrame:
+    return texts.groupBy(*keys).agg(F.first("data").alias("data"), F.sum("copies").alias("copies"))
 
 
 def outline_pieces(text: bytes, window: int, anchor_bytes: int) -> np.ndarray:

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docglean.llm.batches import map_slices, utf8_bytes, word_hashes
-from docglean.llm.columns import finished_step, shuffled
-from docglean.scratch import written_table
+from docglean.llm.columns import shuffled
+from docglean.scratch import release_shuffles, written_table
 
 # Stand-ins for the hashes of two tokens. The start of a text is a context but is never predicted.
 _START, _END = 0, 1
@@ -104,7 +104,7 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     an end. A null or empty text has only the end. Without rows, every token is unknown.
     """
     texts = docs.select("text")
-    vocabulary = finished_step(_count_sequences(texts, [], []))
+    vocabulary = written_table(_count_sequences(texts, [], []))
     tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     least = max(settings.least_count, math.ceil(settings.entry_share * tokens))
 
@@ -119,6 +119,7 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
         if not candidates[-1].any():
             break
         levels.append(frequent(_count_sequences(texts, levels, candidates)))
+    release_shuffles(docs.sparkSession)
     root = (levels[0].counts + 1) / (tokens + distinct + 1)
     return SuffixTree(vocabulary, tokens, distinct, levels, _test_contexts(levels, root, settings))
 
