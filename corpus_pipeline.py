@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docglean.llm.bpe import encode_texts
-from docglean.llm.columns import finished_step
 from docglean.llm.decontamination import drop_contaminated
 from docglean.llm.jaccard import drop_near_duplicates
 from docglean.llm.quality import drop_low_quality
 from docglean.llm.repeats import drop_repeats
 from docglean.llm.tables import default_tokenizer_file, read_corpus
 from docglean.operators.partitions import spread
+from docglean.scratch import Steps
 
 # Over fifty words of at least three characters, which the quality rules ask for, are longer.
 PASSAGE_BYTES = 200
@@ -61,7 +61,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = finished_step(stage(spark, docs, sf_dir))
-    return docs
+    docs, steps = read_corpus(spark, sf_dir, "documents"), Steps(spark)
+    *filters, encode = (stage for _, stage in STAGES)
+    for stage in filters:
+        docs = steps.write(stage(spark, docs, sf_dir))
+    return steps.finish(encode(spark, docs, sf_dir))
