@@ -32,11 +32,11 @@ _INLINE = _names("""
     samp small span strike strong sub sup time tt u var wbr""")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _PARTS_OF_TEXT = _HEADINGS | _names("""
-    blockquote br caption dd dl dt figcaption figure hr li ol p pre table tbody tfoot thead tr ul""")
+    blockquote br caption dd dl dt figcaption figure hr li ol p pre table tbody tfoot thead tr
+    ul""")
 _UNSEEN = _names("""
     audio button canvas iframe input link meta noscript object script select style svg template
     textarea title video""")
-_ARTICLES = _names("article main")
 _FURNITURE = _names("aside dialog footer menu nav")
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -53,6 +53,9 @@ _FURNITURE_WORDS = _names("""
     comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav
     navbar navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe toolbar""")
+# A label with one of these words, such as "has-sidebar", does not say what the element is.
+_QUALIFYING_WORDS = _names("category has layout no tag with without")
+_ARTICLE_WORDS = _names("article entry post story")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A further part of the text needs this share of the best density sum.
@@ -88,10 +91,12 @@ class Node:
 
     def __init__(self, tag: str, parent: "Node | None", attributes: dict):
         self.tag, self.parent, self.contents, self.children = tag, parent, [], []
-        self.is_article = tag in _ARTICLES or attributes.get("role") in _ARTICLES
-        self.article = self if self.is_article else parent and parent.article
-        labels = " ".join(attributes.get(name) or "" for name in ("role", "class", "id"))
-        words = {word.lower() for word in _LABEL_WORD.findall(labels)}
+        roles = tag, attributes.get("role")
+        self.article = self if "article" in roles else parent and parent.article
+        self.main = self if "main" in roles else parent and parent.main
+        self.style = tag, attributes.get("class")
+        words = _label_words(attributes) if attributes else set()
+        is_header = tag == "header" or "header" in words
         self.is_furniture = (
             tag in _FURNITURE
             or "hidden" in attributes
@@ -100,7 +105,7 @@ class Node:
         self.is_suspect = (
             tag == "form"
             or not _FURNITURE_WORDS.isdisjoint(words)
-            or (not self.article and (tag == "header" or "header" in words))
+            or (is_header and not self.article and _ARTICLE_WORDS.isdisjoint(words))
         )
         self.has_title, self.has_paragraph = tag in ("h1", "main"), tag in ("p", "main")
         self.characters = self.link_characters = self.tags = self.link_tags = 0
@@ -108,6 +113,12 @@ class Node:
         self.density = self.density_sum = 0.0
 
 
+def _label_words(attributes: dict) -> set[str]:
+    labels = " ".join(attributes.get(name) or "" for name in ("role", "class", "id")).split()
+    split = ({word.lower() for word in _LABEL_WORD.findall(label)} for label in labels)
+    return set().union(*filter(_QUALIFYING_WORDS.isdisjoint, split))
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -154,7 +165,7 @@ def read_nodes(html: str) -> list[Node]:
     total = sum(node.own_characters for node in reader.nodes if node.tag not in _UNSEEN)
     for node in reversed(reader.nodes):
         node.characters += node.own_characters
-        # A label such as "with-sidebar" is also found on the wrapper of a whole article.
+        # A form, or a label such as "content-sidebar", can also wrap a whole article.
         wraps_article = node.has_title and node.has_paragraph and 2 * node.characters > total
         node.is_furniture |= node.tag in _UNSEEN or (node.is_suspect and not wraps_article)
         if node.parent and not node.is_furniture:
@@ -176,7 +187,8 @@ def read_nodes(html: str) -> list[Node]:
 
 
 def _is_menu(node: Node) -> bool:
-    if node.tag not in ("div", "ol", "section", "ul") or node.link_tags - node.furniture_tags < 2:
+    is_plain_block = node.tag in ("div", "section") and not (node.has_title or node.has_paragraph)
+    if not (is_plain_block or node.tag in ("ol", "ul")) or node.link_tags - node.furniture_tags < 2:
         return False
     in_links = node.link_characters - node.furniture_characters
     return in_links > _MENU_LINK_SHARE * (node.characters - node.furniture_characters)
@@ -201,10 +213,11 @@ def measure_densities(nodes: list[Node]) -> None:
     link_share = max(body.link_characters, 1) / max(body.characters, 1)
     for node in nodes:
         node.is_furniture |= bool(node.parent and node.parent.is_furniture)
-        if not node.is_furniture:
+        if node.characters and not node.is_furniture:
             counts = node.characters, node.tags, node.link_characters, node.link_tags
             node.density = composite_density(*counts, link_share)
-            node.density_sum = composite_density(node.own_characters, 1, 0, 0, link_share)
+            inline_tags = sum(child.tag in _INLINE for child in node.children)
+            node.density_sum = composite_density(node.own_characters, inline_tags, 0, 0, link_share)
             if node.parent:
                 node.parent.density_sum += node.density
 
@@ -222,8 +235,8 @@ def select_content(nodes: list[Node]) -> list[Node]:
     threshold = min(node.density for node in path)
 
     # Where the page marks the article that the best subtree is in, the text is that article.
-    chosen = {best.article or _container(best)}
-    waiting = [] if best.article else [nodes[0]]
+    chosen = {best.article} if best.article else {*_with_its_like(_container(best))}
+    waiting = [] if best.article else [best.main or nodes[0]]
     while waiting:
         node = waiting.pop()
         is_substantial = densest[node].density_sum >= _FURTHER_PART_SHARE * best.density_sum
@@ -232,11 +245,13 @@ def select_content(nodes: list[Node]) -> list[Node]:
                 chosen.add(_container(densest[node]))
             waiting += node.children
 
-    parts, inside = [], set()
+    # A heading is too short to be dense itself, and goes with the parts that it stands beside.
+    is_headed = best.article or any(part.has_title for part in chosen)
+    parts, inside, parents = [], set(), set() if is_headed else {part.parent for part in chosen}
     for node in nodes:
         if node.parent in inside:
             inside.add(node)
-        elif node in chosen or (node.tag in _HEADINGS and _heads(node, chosen)):
+        elif node in chosen or (node.tag in _HEADINGS and _stands_in(node, parents)):
             inside.add(node)
             parts.append(node)
     return parts
@@ -255,9 +270,17 @@ def _container(node: Node) -> Node:
     )
 
 
-def _heads(heading: Node, chosen: set[Node]) -> bool:
-    """Whether a heading stands beside a chosen subtree. It is too short to be dense itself."""
-    return any(part.parent is heading.parent for part in chosen)
+def _with_its_like(part: Node) -> list[Node]:
+    """A part of the text, and the sections or the blocks of the same class beside it."""
+    if not part.parent or not (part.tag == "section" or all(part.style)):
+        return [part]
+    alike = (sibling for sibling in part.parent.children if sibling.style == part.style)
+    return [part, *(each for each in alike if each.has_paragraph == part.has_paragraph)]
+
+
+def _stands_in(heading: Node, parents: set[Node]) -> bool:
+    """Whether a heading is a child of one of the ``parents``, or a title in a wrapper that is."""
+    return heading.parent in parents or (heading.tag == "h1" and heading.parent.parent in parents)
 
 
 def _pieces(part: Node) -> Iterator[str]:

@@ -70,7 +70,8 @@ def write_warc(pages: DataFrame, folder: str, revisit_from_bytes: int = 0) -> Da
         raise FileExistsError(f"{target.uri} exists already.")
     uri, date = target.uri, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = text_or_empty("html").cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), content_key(payload).alias("key"))
+    rows = pages.select("page_id", "url", payload.alias("payload"))
+    rows = rows.withColumn("key", content_key("payload"))
     originals = written_table(
         rows.where(F.octet_length("payload") >= revisit_from_bytes)
         .groupBy("key")

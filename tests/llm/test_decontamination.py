@@ -38,7 +38,7 @@ def leaks_by_hand(docs, items, least=0.8):
 @pytest.mark.parametrize("least", [0.5, 0.8, 1])
 def test_every_leak_is_found_for_items_of_every_size(scattered, least):
     texts = [prose(size, size) for size in (1, 3, 5, 6, 9, 12, 20, 35, 36, 68, 150, 700)]
-    items = [*enumerate(texts), (3, texts[3]), (3, texts[4]), (None, texts[5]), (90, None), (91, "?")]
+    items = [*enumerate([*texts, None, "?"]), (3, texts[3]), (3, texts[4]), (None, texts[5])]
     planted = [edited(text, edits, edits) for text in texts[4:] for edits in range(8)]
     cut = [" ".join(text.split()[:size]) for text in texts for size in (2, 8, 17, 29, 30, 600)]
     shouted = [text.upper().replace(" ", ",\n") for text in texts]

@@ -20,12 +20,19 @@ LAYOUTS = {
         </header>{PARAGRAPHS}<aside>{CHATTER}</aside><div class=ad-slot>Buy</div>{LINKS}</article>
         <section id=comments><article>{CHATTER * 3}</article></section></main><footer>c</footer>""",
     "labelled": f"""
-        <div class=cookieNotice>{CHATTER}</div><div class="page with-sidebar"><div class=post>
+        <div class=cookieNotice>{CHATTER}</div><div class=content-sidebar><div class=post>
         <h1>Title</h1><div>{PARAGRAPHS}</div></div><div class=sidebar>{CHATTER}</div></div>
         <form><p>Sign up for more</p><input></form>""",
     "unlabelled": f"""
         <div>{LINKS}</div><div>We use cookies on this site.</div><div><h1>Title</h1>{PARAGRAPHS}
         </div><div><h3>More</h3>{LINKS}</div><div>All rights reserved. <a href=/>Terms</a></div>""",
+    "sections": f"""
+        <main class=has-sidebar><div class=post-header><h1>Title</h1></div>
+        <section><p>{"<p>".join(BLOCKS[:3])}</section><section><p>{BLOCKS[3]}</section>
+        <div>About the author</div></main><div>{prose(5, 70)}</div>""",
+    "only divs": f"""
+        <div><h1>Site</h1>{LINKS}</div><div><h1>Title</h1><div>{BLOCKS[0]}</div><div>Short.</div>
+        <div><i></i>{BLOCKS[2]}<img><img></div><div>{BLOCKS[3]}</div></div><div>Imprint</div>""",
     "table": f"""
         <table><tr><td>{LINKS}<td><h1>Title</h1>{"<br><br>".join(BLOCKS)}<tr><td>Imprint</table>""",
     "in one form": f"<form><div>{LINKS}</div><div><h1>Title</h1>{PARAGRAPHS}</div></form>",

@@ -65,7 +65,8 @@ def test_rules_are_ordered_by_what_they_add_per_cost():
         Trial([True, True, True, False], 40, [900, 20, 10, 5]),
         Trial([True, False, False, False], 10, [100, 0, 0, 0]),
     ]
-    assert [rule.name for rule in order_rules(rules, trials)] == ["cheap", "dear", "idle", "covered"]
+    ordered = order_rules(rules, trials)
+    assert [rule.name for rule in ordered] == ["cheap", "dear", "idle", "covered"]
 
 
 def test_costs_are_measured(spark):

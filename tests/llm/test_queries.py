@@ -83,7 +83,8 @@ def runs(spark, tables, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def runs_on_nothing(spark, tables, tmp_path_factory):
-    return Runs(spark, tmp_path_factory.mktemp("empty"), {name: tables[name][:0] for name in tables})
+    empty = {name: table[:0] for name, table in tables.items()}
+    return Runs(spark, tmp_path_factory.mktemp("empty"), empty)
 
 
 @pytest.mark.parametrize("query", QUERIES)

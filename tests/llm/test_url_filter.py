@@ -11,7 +11,8 @@ def fits(pattern: str, address: str) -> bool:
     start, body, end = re.fullmatch(r"(\|\|)?(.*?)(\|)?", pattern).groups()
     special = {"*": ".*", "^": "([^A-Za-z0-9]|^|$)"}
     regex = "".join(special.get(each) or re.escape(each) for each in body)
-    return bool(re.search((r"^([^/]*\.)?" if start else "") + regex + ("$" if end else ""), address))
+    anchored = (r"^([^/]*\.)?" if start else "") + regex + ("$" if end else "")
+    return bool(re.search(anchored, address))
 
 
 def test_the_index_gives_the_verdicts_of_running_every_rule(scattered):
@@ -20,8 +21,10 @@ def test_the_index_gives_the_verdicts_of_running_every_rule(scattered):
     def some(parts, most):
         return "".join(draw.choices(["a", "b", "ab", "c1", *parts], k=draw.randint(2, most)))
 
-    patterns = [draw.choice(["", "||"]) + some("./*^(", 6) + draw.choice("|^/a") for _ in range(300)]
-    rules = [(f"{n}", each, draw.choice(["allow", "block"]), n % 2) for n, each in enumerate(patterns)]
+    def pattern():
+        return draw.choice(["", "||"]) + some("./*^(", 6) + draw.choice("|^/a")
+
+    rules = [(f"{n}", pattern(), draw.choice(["allow", "block"]), n % 2) for n in range(300)]
     addresses = [f"{some('..', 4)}/{some('/.(', 5)}" for _ in range(400)]
 
     judged = judge_urls(
@@ -39,7 +42,7 @@ def test_the_index_gives_the_verdicts_of_running_every_rule(scattered):
 
 
 def test_a_rule_is_indexed_by_its_rarest_whole_token(spark):
-    patterns = {"||example.org/es/": "es", "||example.org/r": "example", "/rare*/org/": "org", "x": ""}
+    patterns = {"||example.org/es/": "es", "||example.org/r": "example", "/a*/org/": "org", "x": ""}
     rules = spark.createDataFrame([(each, each, "block", 0) for each in patterns], RULE_SCHEMA)
     seen = spark.createDataFrame(zip(["org"] * 3 + ["example"] * 2 + ["es"]), "token string")
     assert_same_rows(index_rules(rules, seen)["pattern", "token"], patterns.items())

@@ -32,7 +32,8 @@ def archive(payloads) -> bytes:
 
 
 def page_ids(data: bytes, split: int) -> list[int]:
-    ranges = (read_range(pa.BufferReader(data), at, at + split) for at in range(0, len(data), split))
+    file = pa.BufferReader(data)
+    ranges = (read_range(file, at, at + split) for at in range(0, len(data), split))
     return [int(record.headers["page-id"]) for records in ranges for record in records]
 
 
