@@ -1,13 +1,15 @@
 """The command line, and the setup that every job relies on."""
 
 from fractions import Fraction
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
 from docglean.cli import build_parser, main
 from docglean.jobs import all_jobs
-from docglean.scratch import scratch_folder, shared_folder
+from docglean.scratch import Steps, scratch_folder, shared_folder
 from tests.support.compare import stored
 
 
@@ -39,3 +41,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_steps_are_removed_once_their_result_is_written(spark):
+    steps = Steps(spark)
+    step = steps.write(spark.range(5))
+    files = [Path(urlsplit(file).path) for file in step.inputFiles()]
+    assert all(file.exists() for file in files)
+    assert steps.finish(step.where("id > 1")).count() == 3
+    assert not any(file.exists() for file in files)
