@@ -1,9 +1,11 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``. Run it as ``python corpus_pipeline.py DATA OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from docglean.llm.repeats import drop_repeats
 from docglean.llm.tables import default_tokenizer_file, read_corpus
 from docglean.operators.partitions import spread
 from docglean.scratch import Steps
+from docglean.session import build_session
 
 # Over fifty words of at least three characters, which the quality rules ask for, are longer.
 PASSAGE_BYTES = 200
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for stage in filters:
         docs = steps.write(stage(spark, docs, sf_dir))
     return steps.finish(encode(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
