@@ -5,13 +5,15 @@ the merges would produce those two from their own text. So the encoder never mer
 longest token that Aho-Corasick finds at its position, tries shorter ones if that is not compatible
 with the last, and steps back if none is. A dead end is marked and never tried again.
 
-The vocabulary is a byte-level BPE file of the ``tokenizers`` library. That library normalises the
-text and splits it into words, so that its Unicode tables decide; it encodes and decodes nothing.
+The vocabulary is a byte-level BPE file of the ``tokenizers`` library. That library encodes and
+decodes nothing here. It only splits into words the texts on which Unicode versions could differ.
 """
 
 import json
 import math
 import re
+import unicodedata
+from array import array
 from collections.abc import Callable, Hashable
 from functools import cached_property
 from pathlib import Path
@@ -21,6 +23,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +36,12 @@ _MEMO_ENTRIES = 400_000
 _MEMO_KEY_LENGTH = 64
 # A byte that ends a word is another symbol than the same byte inside one.
 _WORD_END_SHIFT = 0x1000
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+# The normalisation that Python can do itself on ordinary text.
+_LOWER_CASE_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
@@ -103,6 +111,8 @@ def read_vocabulary(tokenizer_file: str) -> SimpleNamespace:
     return SimpleNamespace(
         normalizer=splitter.normalizer,
         pre_tokenizer=splitter.pre_tokenizer,
+        word_pattern=_word_pattern(config),
+        symbols="".join(_byte_symbols()),
         specials=specials,
         marks_word_ends=bool(word_end),
         automaton=automaton,
@@ -150,21 +160,18 @@ class Codec:
         return _Memo(lambda pair: is_compatible(*pair, self._tables.ranks, self._tables.origins))
 
     @cached_property
-    def _encoded(self) -> dict:
-        return _Memo(self._encode_chunk)
+    def _by_word(self) -> dict:
+        symbols, encode = self._tables.symbols, self._encode_word
+        return _Memo(lambda word: encode(word.encode().decode("latin-1").translate(symbols)))
+
+    @cached_property
+    def _by_symbols(self) -> dict:
+        return _Memo(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
-        specials, look_up = self._tables.specials, self._encoded.__getitem__
+        specials, encode_part = self._tables.specials, self._encode_part
         spelled = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
-        keeps_spaces = bool(self._tables.pre_tokenizer.pre_tokenize_str(" "))
-
-        def encode_part(part: str) -> bytes:
-            if part in specials:
-                return np.int32(specials[part]).tobytes()
-            chunks = _BEFORE_SPACE.split(part) if keeps_spaces else part.split(" ")
-            return b"".join(map(look_up, chunks))
-
         encoded = [
             b"".join(map(encode_part, re.split(f"({spelled})", text) if specials else [text]))
             for text in texts.fill_null("").to_pylist()
@@ -183,13 +190,23 @@ class Codec:
         joined = pc.binary_join(pieces, pa.scalar(tables.separator, pa.large_binary()))
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        tables, ids = self._tables, []
+    def _encode_part(self, text: str) -> bytes:
+        """The packed ids of a special token, or of the text between two."""
+        tables = self._tables
+        if text in tables.specials:
+            return np.int32(tables.specials[text]).tobytes()
+        if tables.word_pattern and _is_ordinary(text):
+            # The library lower-cases letter by letter, and so knows no final sigma.
+            words = tables.word_pattern.findall(text.replace("Σ", "σ").lower(), concurrent=False)
+            return b"".join(map(self._by_word.__getitem__, words))
         if tables.normalizer is not None:
-            chunk = tables.normalizer.normalize_str(chunk)
-        for word, _ in tables.pre_tokenizer.pre_tokenize_str(chunk):
-            ids += self._backtrack(_ending(word) if tables.marks_word_ends else word)
-        return np.array(ids, np.int32).tobytes()
+            text = tables.normalizer.normalize_str(text)
+        words = tables.pre_tokenizer.pre_tokenize_str(text)
+        return b"".join([self._by_symbols[word] for word, _ in words])
+
+    def _encode_word(self, word: str) -> bytes:
+        symbols = _ending(word) if self._tables.marks_word_ends else word
+        return array("i", self._backtrack(symbols)).tobytes()
 
     def _backtrack(self, word: str) -> list[int]:
         tables, compatible = self._tables, self._compatible
@@ -226,6 +243,24 @@ class _Memo(dict):
         return value
 
 
+def _is_ordinary(text: str) -> bool:
+    """Whether a text is composed already, and has no control or unassigned characters."""
+    on_one_line = text.replace("\n", " ").replace("\r", " ").replace("\t", " ")
+    return on_one_line.isprintable() and unicodedata.is_normalized("NFC", text)
+
+
+def _word_pattern(config: dict) -> regex.Pattern | None:
+    """What a word is, if the vocabulary only lower-cases a text and picks the words out of it."""
+    steps = (config["normalizer"] or {}).get("normalizers")
+    match config["pre_tokenizer"].get("pretokenizers"):
+        case [
+            {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"use_regex": False},
+        ] if steps == _LOWER_CASE_STEPS and regex.findall(pattern, " a\n! 1 ") == ["a", "!", "1"]:
+            return regex.compile(pattern)
+    return None
+
+
 def _ending(word: str) -> str:
     return word[:-1] + chr(ord(word[-1]) + _WORD_END_SHIFT)
 

@@ -1,6 +1,7 @@
 import json
 import os
 import random
+import unicodedata
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
@@ -52,6 +53,13 @@ def test_glued_tokens_and_very_long_words(name):
         assert_like_the_library(name, word)
 
 
+def test_every_printable_character_is_split_as_by_the_library():
+    printable = filter(str.isprintable, map(chr, range(0x20000)))
+    probes = (f"A{each} {each}1" for each in printable)
+    composed = (probe for probe in probes if unicodedata.is_normalized("NFC", probe))
+    assert_like_the_library(FILES[0], "\n".join(composed))
+
+
 def test_a_byte_level_vocabulary_gives_every_text_back(scattered):
     rows = [*enumerate(ODD_TEXTS), *[(None, prose(0, 30))] * 2, (0, prose(1, 20_000))]
     docs, path = with_clashing_columns(scattered.createDataFrame(rows, DOCS)), path_of(FILES[1])
