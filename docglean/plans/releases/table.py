@@ -23,6 +23,7 @@ from docglean.sources.tables import read_table
 _RELEASES_SCHEMA = """
     repo_id bigint, tag string, fetched_at timestamp, feed_id bigint, published_at timestamp,
     changelog string, first_seen_at timestamp, feeds_seen bigint"""
+_MERGED_SCHEMA = "feed_id bigint, fetched_at timestamp, load string"
 
 
 class ReleaseTable:
@@ -36,7 +37,7 @@ class ReleaseTable:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._releases = KeyedTable(spark, f"{folder}/releases", _RELEASES_SCHEMA, RELEASE_KEY)
-        self._merged = StoredTable(spark, f"{folder}/merged_feeds", "feed_id bigint, load string")
+        self._merged = StoredTable(spark, f"{folder}/merged_feeds", _MERGED_SCHEMA)
         self._quarantine = feed_quarantine(spark, folder)
 
     def read(self) -> DataFrame:
@@ -54,9 +55,9 @@ class ReleaseTable:
         """Insert the new tags of a load of feeds and update the known ones."""
         self._forget_unfinished_load()
         load = uuid.uuid4().hex
-        fresh = feeds.join(self._merged.read(), "feed_id", "left_anti").dropDuplicates(["feed_id"])
-        parsed = checkpoint(parse_feeds(fresh))
-        merged = parsed.select("feed_id", F.lit(load).alias("load"))
+        fresh = feeds.join(self._merged_in_period_of(feeds), "feed_id", "left_anti")
+        parsed = checkpoint(parse_feeds(fresh.dropDuplicates(["feed_id"])))
+        merged = parsed.select(*LOG_ORDER, F.lit(load).alias("load"))
         side_by_side(
             self._spark,
             lambda: self._quarantine.merge(rejected_feeds(parsed)),
@@ -70,6 +71,16 @@ class ReleaseTable:
         known = self._releases.read_matching(seen.select(*RELEASE_KEY))
         self._releases.merge(_combined(seen.unionByName(known)), load)
 
+    def _merged_in_period_of(self, feeds: DataFrame) -> DataFrame:
+        """The counted feeds that a load can repeat, and any that are listed without a time."""
+        merged = self._merged.read()
+        if not self._merged.versions.newest():
+            return merged
+        instant = F.unix_micros("fetched_at")
+        ends = feeds.agg(F.min(instant), F.max(instant)).first()
+        period = (F.timestamp_micros(F.lit(end or 0)) for end in ends)
+        return merged.where(F.isnull("fetched_at") | F.col("fetched_at").between(*period))
+
     def _forget_unfinished_load(self) -> None:
         listed, finished = self._merged.last_load(), self._releases.last_load()
         if listed != finished:

@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
+            # Tiny tables leave no shuffle files that would be worth a full collection.
+            "spark.driver.extraJavaOptions": "-XX:+DisableExplicitGC",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

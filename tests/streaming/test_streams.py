@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from docglean.definitions import sql_definitions
 from docglean.plans.usage.catalogue import Catalogues
+from docglean.sources import store
 from docglean.sources.store import VersionedFolder
 from docglean.streaming import crawl, matrices, notes, releases, usage
 from tests.support.awkward import Awkward
@@ -125,6 +127,25 @@ def test_a_late_response_joins_two_runs(spark, tmp_path):
     assert after(29, 58) == [(at(), 3), (at(minutes=88), 1)]
 
 
+def test_successes_are_read_by_day_and_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PENDING_CHANGES", 1)
+    stream, compared, match = crawl.FailureRecoveryStream(spark), [], crawl.match_recoveries
+
+    def record(failures, successes):
+        compared.append(successes)
+        return match(failures, successes)
+
+    monkeypatch.setattr(crawl, "match_recoveries", record)
+    for hours, status in [(900, 200), (25, 200), (23, 503)]:
+        row = {"response_id": hours, "url": "u", "fetched_at": at(hours=hours), "status": status}
+        land(stream, tmp_path, row)
+
+    assert rows_of(stream.read()["response_id", "recovery_id"]) == [(23, 25)]
+    assert len(stream.successes.versions.current()) == 2
+    plan = compared[-1]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: .*In\(_part, \[\d+,\d+,\d+\]", plan)
+
+
 def test_the_page_archive_keeps_raw_bytes_and_sets_other_responses_aside(spark, tmp_path):
     stream = crawl.PageArchiveStream(spark, str(tmp_path))
 
