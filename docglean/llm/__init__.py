@@ -1,7 +1,8 @@
 """Operators that turn crawled pages and documents into training data for language models.
 
-A table of documents has a ``doc_id`` and a ``text``; a table of pages has a ``page_id``, a ``url``
-and ``html``. Any of these may be null, and ids may repeat: every row is a document or page of its
-own. Where an operator adds columns to its input, other columns pass through whatever their names,
-and one that has the name of an added column is replaced. An empty table gives an empty result.
+A table of documents has an integer ``doc_id`` and a ``text``; a table of pages has an integer
+``page_id``, a ``url`` and ``html``. Any of these may be null, and ids may repeat: every row is a
+document or page of its own. Where an operator adds columns to its input, other columns pass through
+whatever their names, and one that has the name of an added column is replaced. An empty table gives
+an empty result.
 """

@@ -48,7 +48,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, decode: bool = False) ->
     """``doc_id`` and the ``token_ids`` of each document's whole text; null is read as empty.
 
     No special tokens are added, but one that is spelled out in a text gets its id. With ``decode``,
-    the same pass also turns the ids back into text, as ``decoded``.
+    the same pass also turns the ids back into text, as ``decoded``. Every row gives one row, null
+    ids and repeats included, and other columns are ignored.
     """
     codec = Codec(docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file)))
 

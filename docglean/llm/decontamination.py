@@ -51,7 +51,9 @@ def find_leaks(
 
     ``benchmark`` has an ``item_id`` and a ``text``; repeated rows count once. An item of fewer than
     ``shingle_words`` words must occur whole. Null and wordless texts match nothing on either side,
-    and texts of any length are searched whole.
+    and texts of any length are searched whole. Documents are matched by their text alone, so null
+    and repeated ids do no harm. Other columns pass through. An empty table on either side gives no
+    leaks.
     """
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1.")

@@ -69,6 +69,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Each block is one line, with its white space collapsed. The text is empty, never null, if the
     html is null or has no article. Broken and deeply nested markup is read as far as it goes.
+    Every row gives one row, null ids and repeats included, and other columns are ignored.
     """
 
     def extract(page_ids: pa.Array, urls: pa.Array, pages: pa.Array) -> list:

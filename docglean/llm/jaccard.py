@@ -49,8 +49,11 @@ def jaccard_join(
     Words lie between ASCII white space, with A to Z lower-cased. A text of fewer than
     ``shingle_words`` words is one shingle. Two rows are linked if the Jaccard similarity of their
     whole sets is at least ``threshold``, and ``component_id`` is the lowest ``doc_id`` that links
-    reach, or null if all are null. A null or wordless text is linked with nothing. The result is
-    exact at any threshold, but below about 0.7 the screen no longer keeps unrelated texts apart.
+    reach, or null if all are null. A null or wordless text is linked with nothing, and repeated
+    rows with words are linked with each other. Other columns pass through; no rows give no rows.
+
+    The result is exact at any threshold, but below about 0.7 the screen no longer keeps unrelated
+    texts apart.
     """
     sets = _linked_sets(docs, shingle_words, threshold, task_sets)
     rows = packed(docs, own_id=F.col("doc_id"), key=content_key("text"))

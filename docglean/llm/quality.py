@@ -152,7 +152,8 @@ def judge_quality(
 
     ``rejected_by`` names the rule at which the cascade stopped. If several rules would reject a
     document, it can differ between runs; ``kept`` cannot. A null text is empty and so too short, a
-    rule that gives null does not reject, and long texts are measured whole.
+    rule that gives null does not reject, and long texts are measured whole. Ids play no part, so
+    repeated rows get the same verdict. Other columns pass through, and no rows give no rows.
     """
     if not rules:
         raise ValueError("There must be at least one rule.")

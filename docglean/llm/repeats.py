@@ -47,7 +47,10 @@ def find_repeats(
     A range has a ``start`` and a ``stop`` in the UTF-8 text, and ranges that touch are joined. A
     window is repeated if it also starts anywhere else, be it in the same text or in a repeated row,
     and all its occurrences count. Windows never cross documents, so null texts and those shorter
-    than ``window`` bytes have no repeats. The other parameters bound memory and change no result.
+    than ``window`` bytes have no repeats; long ones are searched whole. Ids play no part, other
+    columns pass through, and no rows give no rows.
+
+    ``shard_bytes`` and ``anchor_limit_bytes`` bound a task's memory and change no result.
     """
     if window < 1:
         raise ValueError("A window must hold at least one byte.")

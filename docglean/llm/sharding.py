@@ -44,7 +44,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add to every row its ``slot`` and ``shard``, which depend on its ``keys`` alone.
 
-    Rows with equal keys share a shard, and null is a key like any other. Nothing is shuffled.
+    Rows with equal keys share a shard, and null is a key like any other. Other columns pass through
+    whatever they hold, and no rows give no rows. Nothing is shuffled.
     """
     owners = pa.table({"slot": range(slots), "shard": fill_table(shards, slots)})
     table = rows.sparkSession.createDataFrame(owners, "slot int, shard int")

@@ -128,7 +128,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """A row for each document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
     ``score`` is the tree's log10 probability of the whole text, ``base_score`` that of its root
-    alone, and ``n_known`` the number of tokens seen in training. Null texts are empty.
+    alone, and ``n_known`` the number of tokens seen in training. Null texts are empty. Rows
+    with null or equal ids are scored apart, other columns are ignored, and no rows give no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast((tree.levels[0].counts, *_plain(tree)))
     log_total = tree.log_total

@@ -63,7 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     ``rules`` is a table of any size in ``RULE_SCHEMA``. Of those that fit, the highest priority
     wins, then the longest pattern, and then block beats allow. With none, the rule is null and the
     verdict is ``default``. The host follows the first ``://``, has A to Z lower-cased and keeps any
-    port. A url that is null or has no ``://`` has an empty host and path.
+    port. A url that is null or has no ``://`` has an empty host and path, and a long one is
+    matched whole. Repeated rows stay, other columns pass through, and no rows give no rows.
     """
     host, path = (F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, part) for part in (1, 2))
     rows = packed(pages, host=F.translate(host, _UPPER, _LOWER), path=path)

@@ -64,6 +64,7 @@ def write_warc(pages: DataFrame, folder: str, revisit_from_bytes: int = 0) -> Da
     ``revisit_from_bytes``, the page with the lowest ``page_id`` is stored as a response and the
     others revisit it. Rows that tie for the lowest id are all responses, and a null id is highest.
     A null ``url`` is left out, and white space and control characters in one are percent-encoded.
+    Other columns are ignored, and no rows give a folder without archives.
     """
     target = HadoopPath(pages.sparkSession, folder)
     if target.exists():

@@ -203,3 +203,13 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases_and_nothing_else(spark
     assert [(row.text, row.n_chars) for row in results[3]] == [(each, len(each)) for each in texts]
     encoded = Tokenizer.from_file(default_tokenizer_file()).encode_batch(texts)
     assert [row.token_ids for row in results[4]] == [each.ids for each in encoded]
+
+
+@pytest.mark.parametrize(("stage", "rows_left"), list(enumerate([0, 8, 9, 9, 9])))
+def test_each_stage_takes_odd_rows_that_no_earlier_one_has_removed(
+    spark, sample_data, stage, rows_left
+):
+    rows = [(None, text, None, None, None) for text in [*ODD_TEXTS, None, "", "one"]]
+    docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["documents"]))
+    _, apply = corpus_pipeline.STAGES[stage]
+    assert len(apply(spark, docs, str(sample_data / "sf0.001")).collect()) == rows_left
