@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but
-the last return the columns of ``documents``. Run it as ``python corpus_pipeline.py DATA OUTPUT``.
+the last return the columns of ``documents``. Extra columns pass through them whatever their names,
+any column may be null, texts are read whole, and an empty table gives an empty one.
+
+Run it as ``python corpus_pipeline.py DATA OUTPUT``.
 """
 
 import argparse
