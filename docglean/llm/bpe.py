@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from docglean.llm.batches import map_slices
 
 _NO_TOKEN = -1
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 1_000_000
 _MEMO_KEY_LENGTH = 64
 # A byte that ends a word is another symbol than the same byte inside one.
 _WORD_END_SHIFT = 0x1000
@@ -124,6 +124,7 @@ def read_vocabulary(tokenizer_file: str) -> SimpleNamespace:
         offsets=np.cumsum([0, *map(len, texts)]),
         characters=b"".join(texts),
         separator=b"" if config["decoder"] else b" ",
+        memos={},
     )
 
 
@@ -147,7 +148,10 @@ def is_compatible(left: int, right: int, ranks: dict, origins: dict) -> bool:
 
 
 class Codec:
-    """Encodes and decodes within one task, remembering the words and pairs that it has seen."""
+    """Encodes and decodes, remembering the words and pairs that it has seen.
+
+    What it remembers is kept with the broadcast tables, which a worker holds from task to task.
+    """
 
     def __init__(self, vocabulary: Broadcast):
         self._vocabulary = vocabulary
@@ -158,16 +162,22 @@ class Codec:
 
     @cached_property
     def _compatible(self) -> dict:
-        return _Memo(lambda pair: is_compatible(*pair, self._tables.ranks, self._tables.origins))
+        ranks, origins = self._tables.ranks, self._tables.origins
+        return self._memo("pairs", lambda pair: is_compatible(*pair, ranks, origins))
 
     @cached_property
     def _by_word(self) -> dict:
         symbols, encode = self._tables.symbols, self._encode_word
-        return _Memo(lambda word: encode(word.encode().decode("latin-1").translate(symbols)))
+        return self._memo(
+            "words", lambda word: encode(word.encode().decode("latin-1").translate(symbols))
+        )
 
     @cached_property
     def _by_symbols(self) -> dict:
-        return _Memo(self._encode_word)
+        return self._memo("symbols", self._encode_word)
+
+    def _memo(self, name: str, compute: Callable) -> dict:
+        return self._tables.memos.setdefault(name, _Memo(compute))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
