@@ -8,6 +8,7 @@ answer is checkpointed before anything reads it, so that no later action asks ag
 import socket
 import threading
 import time
+from base64 import b64encode
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field
@@ -15,7 +16,7 @@ from datetime import UTC, datetime
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from string import punctuation
 from typing import NamedTuple
-from urllib.parse import SplitResult, quote, urlsplit
+from urllib.parse import SplitResult, quote, unquote, urlsplit
 from urllib.request import getproxies, proxy_bypass
 
 import pyarrow as pa
@@ -81,20 +82,23 @@ class HttpTransport:
         return reply
 
 
-def _proxy_for(address: SplitResult) -> str | None:
-    proxy = getproxies().get(address.scheme)
-    if not proxy or proxy_bypass(address.netloc):
-        return None
-    return urlsplit(proxy).netloc or proxy
+def _proxy_for(address: SplitResult) -> tuple[str | None, dict[str, str]]:
+    """The proxy that the environment names for an address, and the header that logs in to it."""
+    setting = getproxies().get(address.scheme)
+    if not setting or proxy_bypass(address.netloc):
+        return None, {}
+    login, _, proxy = (urlsplit(setting).netloc or setting).rpartition("@")
+    credentials = b64encode(unquote(login).encode()).decode()
+    return proxy, {"Proxy-Authorization": f"Basic {credentials}"} if login else {}
 
 
 def _connection_to(address: SplitResult, timeout: float) -> HTTPConnection:
-    proxy = _proxy_for(address)
+    proxy, login = _proxy_for(address)
     if address.scheme == "http":
         return HTTPConnection(proxy or address.netloc, timeout=timeout)
     connection = HTTPSConnection(proxy or address.netloc, timeout=timeout)
     if proxy:
-        connection.set_tunnel(address.netloc)
+        connection.set_tunnel(address.netloc, headers=login)
     return connection
 
 
@@ -103,8 +107,9 @@ def _exchange(
 ) -> Reply:
     """Ask and read. A socket's timeout starts anew with every byte, so a timer ends the wait."""
     target = quote((address.path or "/") + (address.query and f"?{address.query}"), punctuation)
-    if address.scheme == "http" and _proxy_for(address):
-        target = f"http://{address.netloc}{target}"
+    proxy, login = _proxy_for(address)
+    if proxy and address.scheme == "http":
+        target, headers = f"http://{address.netloc}{target}", {**headers, **login}
     try:
         connection.request("GET", target, headers=headers)
         timer = threading.Timer(deadline - time.monotonic(), _hang_up, [connection.sock])

@@ -1,12 +1,13 @@
 """Live requests, through stand-in transports. No test opens a connection.
 
-The token here is made up for the tests.
+The token and the proxy login here are made up for the tests.
 """
 
 import http.client
 import io
 import threading
 import time
+from base64 import b64encode
 from itertools import pairwise
 
 import pytest
@@ -164,9 +165,10 @@ def test_a_connection_is_reused_until_the_server_closes_it(sockets):
 def test_a_proxy_is_asked_for_the_whole_address(sockets, monkeypatch):
     sockets.append(socket := CannedSocket(answer(200)))
     monkeypatch.setenv("no_proxy", "other.example")
-    monkeypatch.setenv("http_proxy", "http://proxy.example:3128")
+    monkeypatch.setenv("http_proxy", "http://made:up@proxy.example:3128")
     HttpTransport()("http://docs.example/a", {}, 60)
     assert socket.sent.startswith(b"GET http://docs.example/a HTTP/1.1\r\nHost: docs.example")
+    assert b"Proxy-Authorization: Basic " + b64encode(b"made:up") in socket.sent
 
 
 def test_a_server_that_drips_bytes_is_cut_off(sockets):
