@@ -52,6 +52,16 @@ def latest_rows(log: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return rows_with_ids(log, chosen.select(order[-1]))
 
 
+def sparse_left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join for large ``rows`` of which few have a partner. Most others are not shuffled.
+
+    A Bloom filter of the keys sends them around the join. Both sides are read more than once.
+    """
+    may_match = _passes_bloom_filter(lookup.select(key), key)
+    joined = rows.where(may_match).join(lookup.hint("merge"), key, "left")
+    return joined.unionByName(rows.where(~may_match), allowMissingColumns=True)
+
+
 def _passes_bloom_filter(ids: DataFrame, key: str) -> Column:
     """Each id sets three bits of one word, so that testing it takes a single lookup."""
     words = min(MAX_FILTER_WORDS, ids.count() // _IDS_PER_WORD + 1)

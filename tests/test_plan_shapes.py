@@ -10,9 +10,10 @@ from docglean.jobs import all_jobs
 from docglean.operators import by_id, joins
 from docglean.operators.partitions import split_into_loads
 from docglean.plans.runtimes.inventory import inventory
+from docglean.scratch import written_table
 from docglean.sources.tables import read_table
 from docglean.sources.web import RecordedWeb
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 
 
 def plan_of(rows) -> str:
@@ -108,6 +109,15 @@ def test_a_bloom_filter_keeps_every_wanted_row_even_when_it_is_full(
     assert_same_rows(by_id.rows_with_ids(log.union(log), ids), zip(range(0, 100_000, 100)))
 
 
+@pytest.mark.parametrize(("words", "partners"), [(by_id.MAX_FILTER_WORDS, 50), (1, 500), (1, 0)])
+def test_a_sparse_join_equals_a_left_join(scattered, monkeypatch, words, partners):
+    monkeypatch.setattr(by_id, "MAX_FILTER_WORDS", words)
+    rows = scattered.range(3_000).selectExpr("nullif(id % 1000, 7) AS key", "id")
+    lookup = scattered.range(partners).selectExpr("nullif(id div 2, 3) AS key", "id AS value")
+    joined = by_id.sparse_left_join(rows, lookup, "key")
+    assert_same_rows(joined, rows_of(rows.join(lookup, "key", "left")))
+
+
 def test_each_load_pushes_its_period_into_the_scan(spark, data_dir):
     log = read_table(spark, data_dir, "release_feeds")
     loads = split_into_loads(log, "fetched_at", 3)
@@ -146,14 +156,22 @@ def test_a_preview_keeps_only_its_rows_before_the_shuffle(spark, data_dir):
     assert re.search(r"Exchange hashpartitioning\(product_id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_not_broadcast(spark):
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows, lookup: rows.join(joins.lookup_table(lookup), "key"),
+        lambda rows, lookup: by_id.sparse_left_join(rows, written_table(lookup), "key"),
+    ],
+    ids=["plain", "sparse"],
+)
+def test_a_hot_key_is_split_when_the_lookup_is_not_broadcast(spark, join):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = session.range(0, 200_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) key")
 
-    joined = rows.join(joins.lookup_table(rows.groupBy("key").count()), "key")
+    joined = join(rows, rows.groupBy("key").count())
 
     assert joined.toArrow().num_rows == 200_000
     assert "skew=true" in plan_of(joined)
