@@ -10,6 +10,7 @@ containment however long the document is.
 2. A document's sketch is its hashes up to the highest min-hash of the partitions whose items it is
    large enough to hold.
 3. Sketches are joined on the hash. Pairs with enough hits are verified on the shingles themselves.
+   A Bloom filter picks out their documents, so the rest of the corpus is not shuffled.
 
 Words are runs of letters and digits in lower case, so case and punctuation hide nothing.
 """
@@ -25,12 +26,12 @@ from docglean.llm.columns import (
     bound,
     content_key,
     packed,
-    shuffled,
     split_words,
     text_or_empty,
     unpacked,
     word_windows,
 )
+from docglean.operators.by_id import sparse_left_join
 from docglean.operators.joins import lookup_table
 from docglean.scratch import checkpoint, written_table
 
@@ -63,7 +64,7 @@ def find_leaks(
         .agg(F.min("needed").alias("needed"), F.max(F.array_max("sketch")).alias("ceiling"))
         .collect()
     )
-    rows = packed(docs, text=text_or_empty(), key=content_key(text_or_empty()))
+    rows = packed(docs, text=text_or_empty(), key=evaluated_once(content_key(text_or_empty())))
     candidates = written_table(_candidates(rows, items, partitions))
 
     def verify(shingles: Column) -> Column:
@@ -79,7 +80,7 @@ def find_leaks(
         words, lambda words: _all_widths(partitions, lambda n: word_windows(words, n, _phrase))
     )
     leaks = F.coalesce(F.sort_array(bound(shingles, verify)), F.array())
-    return unpacked(rows.join(shuffled(candidates), "key", "left"), leaks=leaks)
+    return unpacked(sparse_left_join(rows, candidates, "key"), leaks=leaks)
 
 
 def drop_contaminated(
