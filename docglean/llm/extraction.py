@@ -5,7 +5,8 @@ where much is. The element whose children's densities add up to most holds the m
 density on the path from the body to it is the threshold for finding further parts of that text.
 
 Markup that declares something to be a menu, an advert or the like is believed. Such an element
-counts as a link in the densities, and its text is never returned.
+counts as a link in the densities, and its text is never returned. Likewise, a page that declares
+where its article is has the maximum looked for there, however long the texts around it are.
 """
 
 import math
@@ -58,6 +59,11 @@ _QUALIFYING_WORDS = _names("category has layout no tag with without")
 _ARTICLE_WORDS = _names("article entry post story")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Headings that open a thread of reader comments.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+|reader|user) (comments?|replies)|comments ?\(\d+\)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 # A further part of the text needs this share of the best density sum.
 _FURTHER_PART_SHARE = 0.25
 # Several links that hold this share of a block's characters are a menu.
@@ -82,8 +88,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = read_nodes(html)
+    landmark = find_landmark(nodes)
+    mark_comments(nodes, landmark)
+    count_contents(nodes, landmark)
     measure_densities(nodes)
-    pieces = "".join(piece for part in select_content(nodes) for piece in _pieces(part))
+    pieces = "".join(piece for part in select_content(nodes, landmark) for piece in _pieces(part))
     return "\n".join(filter(None, (" ".join(line.split()) for line in pieces.split("\n"))))
 
 
@@ -96,7 +105,9 @@ class Node:
         self.article = self if "article" in roles else parent and parent.article
         self.main = self if "main" in roles else parent and parent.main
         self.style = tag, attributes.get("class")
-        words = _label_words(attributes) if attributes else set()
+        # In a listing, a class such as "comment" only colours the code.
+        self.in_code = tag in ("code", "pre") or bool(parent and parent.in_code)
+        words = _label_words(tag, attributes) if attributes and not self.in_code else set()
         is_header = tag == "header" or "header" in words
         self.is_furniture = (
             tag in _FURNITURE
@@ -114,8 +125,12 @@ class Node:
         self.density = self.density_sum = 0.0
 
 
-def _label_words(attributes: dict) -> set[str]:
-    labels = " ".join(attributes.get(name) or "" for name in ("role", "class", "id")).split()
+def _label_words(tag: str, attributes: dict) -> set[str]:
+    # A heading's id, and a spoken label of several words, repeat a title and name no kind.
+    names = ("role", "class", "itemprop", *(() if tag in _HEADINGS else ("id",)))
+    labels = " ".join(attributes.get(name) or "" for name in names).split()
+    if (spoken := attributes.get("aria-label") or "").isalpha():
+        labels.append(spoken)
     split = ({word.lower() for word in _LABEL_WORD.findall(label)} for label in labels)
     return set().union(*filter(_QUALIFYING_WORDS.isdisjoint, split))
 
@@ -158,13 +173,44 @@ class _Reader(HTMLParser):
 
 
 def read_nodes(html: str) -> list[Node]:
-    """The body and all elements in page order, each with its counts."""
+    """The body and all elements in page order."""
     reader = _Reader()
     # Some versions of the parser raise on a marked section, which browsers read as a comment.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
-    total = sum(node.own_characters for node in reader.nodes if node.tag not in _UNSEEN)
-    for node in reversed(reader.nodes):
+    return reader.nodes
+
+
+def find_landmark(nodes: list[Node]) -> Node:
+    """The article that has the page's only title, or else its only main part, or else the body."""
+    around = set()
+    for node in nodes:
+        if node.is_furniture or node.is_suspect or node.parent in around:
+            around.add(node)
+    titles = (node for node in nodes if node.tag == "h1" and (node.article or node not in around))
+    for marked in ({title.article for title in titles}, {node.main for node in nodes} - {None}):
+        if len(marked) == 1 and None not in marked:
+            return marked.pop()
+    return nodes[0]
+
+
+def mark_comments(nodes: list[Node], landmark: Node) -> None:
+    """Suspect blocks that are headed as comments, and articles inside one with text of its own."""
+    has_text = sum(node.tag == "p" and node.article is landmark for node in nodes) > 1
+    for node in nodes[1:]:
+        if node is node.article:
+            node.is_suspect |= has_text and node.parent.article is landmark
+        elif node.tag in _HEADINGS and node is node.parent.children[0]:
+            heading = " ".join(piece.strip() for piece in node.contents if isinstance(piece, str))
+            node.parent.is_suspect |= bool(_COMMENTS_HEADING.fullmatch(heading))
+
+
+def count_contents(nodes: list[Node], landmark: Node) -> None:
+    """Add up the characters, tags and links in each node, and settle which nodes are furniture."""
+    total = sum(node.own_characters for node in nodes if node.tag not in _UNSEEN)
+    for wrapper in _ancestry(landmark):
+        wrapper.is_suspect = False
+    for node in reversed(nodes):
         node.characters += node.own_characters
         # A form, or a label such as "content-sidebar", can also wrap a whole article.
         wraps_article = node.has_title and node.has_paragraph and 2 * node.characters > total
@@ -184,7 +230,6 @@ def read_nodes(html: str) -> list[Node]:
             parent.furniture_tags += node.furniture_tags
             parent.has_title |= node.has_title
             parent.has_paragraph |= node.has_paragraph
-    return reader.nodes
 
 
 def _is_menu(node: Node) -> bool:
@@ -223,21 +268,23 @@ def measure_densities(nodes: list[Node]) -> None:
                 node.parent.density_sum += node.density
 
 
-def select_content(nodes: list[Node]) -> list[Node]:
+def select_content(nodes: list[Node], landmark: Node) -> list[Node]:
     """The subtrees that hold the main text, in page order."""
     densest = {}
     for node in reversed(nodes):
         inner = (densest[child] for child in node.children)
         densest[node] = max((node, *inner), key=lambda each: each.density_sum)
-    best = densest[nodes[0]]
+    scope = landmark if densest[landmark].density_sum else nodes[0]
+    best = densest[scope]
     if not best.density_sum:
         return []
     path = {*_ancestry(best)}
     threshold = min(node.density for node in path)
 
     # Where the page marks the article that the best subtree is in, the text is that article.
-    chosen = {best.article} if best.article else {*_with_its_like(_container(best))}
-    waiting = [] if best.article else [best.main or nodes[0]]
+    article = scope.article or best.article
+    chosen = {article} if article else {*_with_its_like(_container(best))}
+    waiting = [] if article else [best.main or nodes[0]]
     while waiting:
         node = waiting.pop()
         is_substantial = densest[node].density_sum >= _FURTHER_PART_SHARE * best.density_sum
@@ -247,7 +294,7 @@ def select_content(nodes: list[Node]) -> list[Node]:
             waiting += node.children
 
     # A heading is too short to be dense itself, and goes with the parts that it stands beside.
-    is_headed = best.article or any(part.has_title for part in chosen)
+    is_headed = article or any(part.has_title for part in chosen)
     parts, inside, parents = [], set(), set() if is_headed else {part.parent for part in chosen}
     for node in nodes:
         if node.parent in inside:

@@ -39,6 +39,24 @@ LAYOUTS = {
     "in two parts": f"""
         <div>{LINKS}</div><div><h1>Title</h1><p>{BLOCKS[0]}<p>{BLOCKS[1]}</div><div>{LINKS}</div>
         <div><p>{BLOCKS[2]}<p>{BLOCKS[3]}</div>""",
+    "outweighed article": f"""
+        <header><h1>Site</h1></header><div>{CHATTER * 3}</div>
+        <article><h1>Title</h1>{PARAGRAPHS}</article>""",
+    "outweighed main": f"<main><h2>Title</h2>{PARAGRAPHS}</main><div>{CHATTER * 3}</div>",
+    "misleading wrappers": f"""
+        <div class=right-sidebar><article class="post comments-open"><h1>Title</h1>{PARAGRAPHS}
+        </article></div><footer>{CHATTER * 3}</footer>""",
+    "nested comments": f"""
+        <article><h1>Title</h1>{PARAGRAPHS}<div><article>{CHATTER * 3}</article></div></article>""",
+    "nested body": f"<article><h1>Title</h1><article>{PARAGRAPHS}</article></article>",
+    "headed comments": f"""
+        <div><h1>Title</h1>{PARAGRAPHS}</div><div><h3>3 Comments</h3>{CHATTER * 3}</div>""",
+    "titled teaser": f"""
+        <div><h1>Title</h1>{PARAGRAPHS}</div>
+        <div class=related><article><h1>Other</h1><p>{prose(6, 30)}</article></div>""",
+    "described": f"""
+        <div><h1>Title</h1>{PARAGRAPHS}<div aria-label=Advertisement>Buy</div>
+        <div itemprop=comment>{CHATTER}</div></div>""",
 }
 
 
@@ -58,8 +76,10 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
         ("plain &lt;text&gt;", "plain <text>"),
         ("<![if x]><p>cut <script>off", "cut"),
         ("<div><b>" * 20_000 + "deep", "deep"),
+        ("<div><h2 id=related-work>Related work</h2><p>x</div>", "Related work\nx"),
+        ("<div><p>x<pre>y <span class=comment># z</span></pre></div>", "x\ny # z"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_blocks_and_broken_markup(html, text):
     assert main_text(html) == text
