@@ -17,7 +17,7 @@ from docglean.llm.decontamination import drop_contaminated
 from docglean.llm.jaccard import drop_near_duplicates
 from docglean.llm.quality import drop_low_quality
 from docglean.llm.repeats import drop_repeats
-from docglean.llm.tables import default_tokenizer_file, read_corpus
+from docglean.llm.tables import default_tokenizer_file, read_corpus, read_for_all_cores
 from docglean.operators.partitions import spread
 from docglean.scratch import Steps
 from docglean.session import build_session
@@ -67,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs, steps = read_corpus(spark, sf_dir, "documents"), Steps(spark)
+    docs, steps = read_for_all_cores(spark, sf_dir, "documents"), Steps(spark)
     *filters, encode = (stage for _, stage in STAGES)
     for stage in filters:
         docs = steps.write(stage(spark, docs, sf_dir))

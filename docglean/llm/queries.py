@@ -12,10 +12,9 @@ from docglean.llm.quality import BASE_RULES, judge_quality
 from docglean.llm.repeats import find_repeats, kept_bytes
 from docglean.llm.sharding import assign_shards, write_shards
 from docglean.llm.suffix_tree import fit_suffix_tree, score_texts
-from docglean.llm.tables import default_tokenizer_file, read_corpus
+from docglean.llm.tables import default_tokenizer_file, read_corpus, read_for_all_cores
 from docglean.llm.url_filter import ALLOW, BLOCK, judge_urls, site_rules, word_rules
 from docglean.llm.warc import read_warc, write_warc
-from docglean.operators.partitions import spread
 from docglean.scratch import scratch_folder
 
 QUALITY_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -30,7 +29,7 @@ SITES = (
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return read_for_all_cores(spark, data_dir, "documents").select("doc_id", "text")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,19 +48,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article, a line for each block, and its length in characters."""
-    articles = extract_main_text(spread(read_corpus(spark, data_dir, "pages")))
+    articles = extract_main_text(read_for_all_cores(spark, data_dir, "pages"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and links, at a similarity of 0.9 on shingles of three words."""
-    joined = jaccard_join(spread(_texts(spark, data_dir)), shingle_words=3, threshold=0.9)
+    joined = jaccard_join(_texts(spark, data_dir), shingle_words=3, threshold=0.9)
     return joined.drop("text")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
-    marked = find_repeats(spread(_texts(spark, data_dir)), window=400)
+    marked = find_repeats(_texts(spark, data_dir), window=400)
     return marked.select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
@@ -73,7 +72,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a suffix tree that one in seven is held out of."""
-    docs = spread(_texts(spark, data_dir))
+    docs = _texts(spark, data_dir)
     held_out = F.expr("crc32(string(doc_id)) % 7 <=> 2")
     tree = fit_suffix_tree(docs.where(~held_out))
     return score_texts(docs, tree).select(
@@ -121,7 +120,7 @@ def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded text."""
-    docs = spread(_texts(spark, data_dir))
+    docs = _texts(spark, data_dir)
     encoded = encode_texts(docs, tokenizer_file or default_tokenizer_file(), decode=True)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return encoded.select(

@@ -4,12 +4,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docglean.sources.paths import HadoopPath
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
 }
 TOKENIZER_NAME = "word_bpe_49k.json"
+# Spark does not cut a file into smaller splits than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +21,17 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table, dealt over all cores if its files are too few and small to give each a split.
+
+    Larger tables are never shuffled by this.
+    """
+    table, cores = read_corpus(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size = HadoopPath(spark, data_dir).size_of(f"{name}.parquet")
+    leaves_idle = size < cores * _SMALLEST_SPLIT_BYTES and 2 * len(table.inputFiles()) <= cores
+    return table.repartition(cores) if leaves_idle else table
+
+
 def default_tokenizer_file() -> str:
     """The vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
