@@ -5,16 +5,17 @@ root has no context and holds the add-one probability of every word of the corpu
 stays only if its distribution diverges from that of the context one word shorter, and a token is
 scored in the state of the longest suffix of the words before it.
 
-The tree grows one level per pass over all training texts. Like the published algorithm, it looks at
-sequences that make up a least share of the tokens. That bounds a level by the inverse of the share,
-so the levels can be broadcast. The root's vocabulary has no such bound. It stays a table, and the
-rare words of a text are joined to it. Words are compared by their 64-bit hashes.
+The tree grows one level per pass over all training texts, and each level is a table that grows with
+the corpus. A state is stored as what it changes in the log probabilities of its suffix, so a text's
+score is a sum over the sequences in it. The most frequent ones are looked up in a broadcast, and
+all others by a join. Words and sequences are compared by their 64-bit hashes.
 """
 
 import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,74 +23,51 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docglean.llm.batches import map_slices, utf8_bytes, word_hashes
+from docglean.llm.batches import map_slices, utf8_bytes, window_hashes, word_hashes
 from docglean.llm.columns import shuffled
-from docglean.scratch import release_shuffles, written_table
+from docglean.scratch import Steps, written_table
+
+HEAD_SIZE = 2_000_000
 
 # Stand-ins for the hashes of two tokens. The start of a text is a context but is never predicted.
 _START, _END = 0, 1
-_ID_BITS = 32
 _SLICE_BYTES = 6 * 1024 * 1024
+_TOKENS_PER_BUCKET = 500_000
+# A Bloom filter stops growing at 16 MB. It then lets more keys through, which only costs time.
+_FILTER_WORDS = 2**21
+_FILTER_SHIFTS = (14, 20, 26)
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How a tree is grown.
 
-    A context of at most ``depth`` words is tested if it makes up ``context_share`` of the tokens.
-    A next token gets its own entry there if the two together make up ``entry_share`` and occur
-    ``least_count`` times. All other tokens divide the rest as they do in the shorter context, and
-    the whole distribution is drawn towards that one by ``smoothing`` imagined tokens. The context
-    is retained if its count times the divergence of the two is at least ``least_gain`` nats for
-    each entry.
+    A next token gets its own entry in a context of at most ``depth`` words if the two together
+    occur ``least_count`` times, however large the corpus is. All other tokens divide the rest as
+    they do in the shorter context, and the whole distribution is drawn towards that one by
+    ``smoothing`` imagined tokens. Every context with an entry is tested. It is retained if its
+    count times the divergence of the two is at least ``least_gain`` nats for each entry.
     """
 
     depth: int = 3
-    context_share: float = 5e-5
-    entry_share: float = 1e-6
     least_count: int = 4
     smoothing: float = 100.0
     least_gain: float = 2.0
 
 
-class Level(NamedTuple):
-    """The frequent sequences of one length, each with its position in ``keys`` as its id.
-
-    The key of a single token is its hash. That of a longer sequence holds two ids of the level
-    above: that of its context, and that of its own suffix.
-    """
-
-    keys: pd.Index
-    counts: np.ndarray
-
-    def contexts(self) -> np.ndarray:
-        return self.keys.to_numpy() >> _ID_BITS
-
-    def suffixes(self) -> np.ndarray:
-        return self.keys.to_numpy() & (2**_ID_BITS - 1)
-
-
-class States(NamedTuple):
-    """A level's sequences as contexts. Numbers are log10.
-
-    ``entries`` has the probability of each sequence of the next level, given its context. Any other
-    token has its probability in the shorter context, times the state's ``backoff``.
-    """
-
-    retained: np.ndarray
-    backoff: np.ndarray
-    entries: np.ndarray
-
-
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree. ``vocabulary`` has the ``count`` of each training token's ``key``."""
+    """A fitted tree.
+
+    ``weights`` has the ``key`` and ``count`` of each training token, state and entry, and what an
+    occurrence adds to a log10 probability: ``base`` in the root, compared with an unknown word, and
+    ``shift`` in the states below it.
+    """
 
-    vocabulary: DataFrame
+    weights: DataFrame
     tokens: int
     distinct_tokens: int
-    levels: list[Level]
-    states: list[States]
+    depth: int
 
     @property
     def log_total(self) -> float:
@@ -103,123 +81,232 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     The tokens of a text are its words between ASCII white space, with A to Z lower-cased, and then
     an end. A null or empty text has only the end. Without rows, every token is unknown.
     """
-    texts = docs.select("text")
-    vocabulary = written_table(_count_sequences(texts, [], []))
+    texts, steps = docs.select("text"), Steps(docs.sparkSession)
+    vocabulary = steps.write(_count_tokens(texts))
     tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    least = max(settings.least_count, math.ceil(settings.entry_share * tokens))
-
-    def frequent(counts: DataFrame) -> Level:
-        table = counts.where(F.col("count") >= least).toArrow().sort_by("key")
-        return Level(pd.Index(table["key"].to_numpy()), table["count"].to_numpy())
 
     starts = vocabulary.where(F.col("key") == _END).withColumn("key", F.lit(_START))
-    levels = [frequent(vocabulary.union(starts))]
-    while len(levels) <= settings.depth:
-        candidates = [level.counts >= settings.context_share * tokens for level in levels]
-        if not candidates[-1].any():
-            break
-        levels.append(frequent(_count_sequences(texts, levels, candidates)))
-    release_shuffles(docs.sparkSession)
-    root = (levels[0].counts + 1) / (tokens + distinct + 1)
-    return SuffixTree(vocabulary, tokens, distinct, levels, _test_contexts(levels, root, settings))
-
-
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    frequent = vocabulary.union(starts).where(F.col("count") >= settings.least_count)
+    levels = [frequent.withColumn("probability", (F.col("count") + 1) / (tokens + distinct + 1))]
+    for depth in range(1, settings.depth + 1):
+        counts = _count_sequences(texts, levels[-1], depth, tokens, settings.least_count)
+        levels.append(steps.write(_smooth(counts, levels[-1], settings.smoothing)))
+
+    root = vocabulary.selectExpr("key", "count", "log10(count + 1) AS base", "0D AS shift")
+    shifts = (each.withColumn("base", F.lit(0.0)) for each in _shifts(levels, settings, steps))
+    weights = reduce(DataFrame.unionByName, shifts, root).groupBy("key", "count")
+    weights = weights.agg(F.sum("base").alias("base"), F.sum("shift").alias("shift"))
+    return SuffixTree(steps.finish(weights), tokens, distinct, settings.depth)
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree, head_size: int = HEAD_SIZE) -> DataFrame:
     """A row for each document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
     ``score`` is the tree's log10 probability of the whole text, ``base_score`` that of its root
     alone, and ``n_known`` the number of tokens seen in training. Null texts are empty. Rows
     with null or equal ids are scored apart, other columns are ignored, and no rows give no rows.
+    At most ``head_size`` weights are broadcast, which changes the work done and not the scores.
     """
-    model = docs.sparkSession.sparkContext.broadcast((tree.levels[0].counts, *_plain(tree)))
-    log_total = tree.log_total
+    model = docs.sparkSession.sparkContext.broadcast(_split_head(tree.weights, head_size))
+    width = tree.depth + 1
 
     def walk(doc_ids: pa.Array, texts: pa.Array) -> list:
-        counts, keys, states = model.value
+        head, bases, shifts, tail = model.value
         tokens, starts = _tokenize(texts)
-        ids = _sequence_ids(tokens, keys, [retained for retained, _, _ in states])
-        # A rare word counts as unknown here. What its count adds is the same in every state.
-        base = np.log10(np.append(counts, 0) + 1)[ids[0]] - log_total
-        base[starts] = 0
-        score = base.copy()
-        for (retained, backoff, entries), contexts, sequences in zip(states, ids, ids[1:]):
-            at = _after_contexts(tokens, contexts, retained)
-            listed = sequences[at] >= 0
-            score[at] += backoff[contexts[at - 1]]
-            score[at[listed]] = entries[sequences[at[listed]]]
-        rare = np.flatnonzero((ids[0] < 0) & (tokens != _START))
-        bounds = np.append(starts, len(tokens))
-        rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), tokens[rare])
-        sums = (np.add.reduceat(each, starts) for each in (base, score))
-        return [doc_ids, np.diff(bounds) - 1, *sums, rare_words]
-
-    schema = "doc_id long, n_tokens long, base double, score double, rare array<long>"
+        # The sequences that begin at each token. Those that run over an end have no weight.
+        by_length = [tokens]
+        while len(by_length) < width:
+            by_length.append(_longer(np.append(by_length[-1], _END)))
+        keys = np.column_stack(by_length).ravel()
+        ids, bounds = head.get_indexer(keys), np.append(starts, len(tokens))
+        rare = np.flatnonzero(ids < 0)
+        rare = rare[_may_hold(tail, keys[rare])]
+        base = bases[ids[::width]]
+        return [
+            doc_ids,
+            np.diff(bounds) - 1,
+            np.add.reduceat(base > 0, starts, dtype=np.int64),
+            np.add.reduceat(base, starts),
+            np.add.reduceat(shifts[ids], starts * width),
+            pa.ListArray.from_arrays(np.searchsorted(rare, bounds * width), keys[rare]),
+        ]
+
+    schema = "doc_id long, n_tokens long, known long, base double, shift double, rare array<long>"
     walked = map_slices(docs.select(F.col("doc_id").cast("long"), "text"), walk, schema)
-    walked = written_table(
-        walked.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
-    )
+    walked = written_table(walked.withColumn("row", F.monotonically_increasing_id()))
     looked_up = (
         walked.select("row", F.explode("rare").alias("key"))
-        .join(shuffled(tree.vocabulary), "key")
+        .join(shuffled(tree.weights), "key")
         .groupBy("row")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("added"))
+        .agg(
+            F.count_if(F.col("base") > 0).alias("rare_known"),
+            F.sum("base").alias("rare_base"),
+            F.sum("shift").alias("rare_shift"),
+        )
     )
+    base_score = _with_rare("base") - F.col("n_tokens") * tree.log_total
     return walked.join(shuffled(looked_up), "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("n_rare") + _or_zero("found")).alias("n_known"),
-        (F.col("base") + _or_zero("added")).alias("base_score"),
-        (F.col("score") + _or_zero("added")).alias("score"),
+        _with_rare("known").alias("n_known"),
+        base_score.alias("base_score"),
+        (base_score + _with_rare("shift")).alias("score"),
     )
 
 
-def _or_zero(name: str) -> Column:
-    return F.coalesce(name, F.lit(0))
+def _with_rare(name: str) -> Column:
+    return F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))
 
 
-def _plain(tree: SuffixTree) -> tuple[list, list]:
-    """Keys and states in types that executors can unpickle without this package."""
-    return [level.keys for level in tree.levels], [tuple(each) for each in tree.states]
+def _split_head(weights: DataFrame, head_size: int) -> tuple:
+    """The keys, bases and shifts of the most frequent sequences, and a filter of all other keys.
 
+    Executors can unpickle these without this package. Position -1 has weights of zero.
+    """
+    band = F.floor(8 * F.log2("count"))
+    sizes = weights.groupBy(band.alias("band")).count().toArrow().sort_by([("band", "descending")])
+    beyond = sizes["band"].to_numpy()[np.cumsum(sizes["count"].to_numpy()) > head_size]
+    in_head = band > int(beyond.max(initial=-1))
+    head = weights.where(in_head).select("key", "base", "shift").toArrow()
+    bases, shifts = (np.append(head[name].to_numpy(), 0.0) for name in ("base", "shift"))
+    return pd.Index(head["key"].to_numpy()), bases, shifts, _key_filter(weights.where(~in_head))
 
-def _count_sequences(
-    texts: DataFrame, levels: Sequence[Level], candidates: Sequence[np.ndarray]
-) -> DataFrame:
-    """``key`` and ``count`` of each sequence that could be frequent one level below ``levels``."""
-    known = texts.sparkSession.sparkContext.broadcast(([each.keys for each in levels], candidates))
+
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """``key`` and ``count`` of each token."""
 
     def count(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        (keys, contexts), (tokens, _) = known.value, _tokenize(texts)
-        if not keys:
-            return np.unique(tokens[tokens != _START], return_counts=True)
-        _, longer = _extend(tokens, _sequence_ids(tokens, keys, contexts)[-1], contexts[-1])
-        return np.unique(longer, return_counts=True)
+        tokens, _ = _tokenize(texts)
+        return np.unique(tokens[tokens != _START], return_counts=True)
 
     counts = map_slices(texts, count, "key long, count long", _SLICE_BYTES)
     return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _test_contexts(
-    levels: Sequence[Level], root: np.ndarray, settings: TreeSettings
-) -> list[States]:
-    """Smooth each context's distribution, and retain those that diverge from their suffix's."""
-    states, shorter, prior = [], root, settings.smoothing
-    for above, level in zip(levels, levels[1:]):
-        context, size = level.contexts(), len(above.counts)
-        expected = shorter[level.suffixes()]
-        smoothed = (level.counts + prior * expected) / (above.counts[context] + prior)
-        rest, expected_rest = (1 - np.bincount(context, p, size) for p in (smoothed, expected))
-        divergence = rest * np.log(rest / expected_rest)
-        divergence += np.bincount(context, smoothed * np.log(smoothed / expected), size)
-        entries = np.bincount(context, minlength=size)
-        retained = (entries > 0) & (above.counts * divergence >= settings.least_gain * entries)
-        states.append(States(retained, np.log10(rest / expected_rest), np.log10(smoothed)))
-        shorter = smoothed
-    # A retained context is reached through its suffix, and recognised through its own context.
-    for depth in reversed(range(1, len(states))):
-        for parts in (levels[depth].suffixes(), levels[depth].contexts()):
-            states[depth - 1].retained[parts[states[depth].retained]] = True
-    return states
+def _count_sequences(
+    texts: DataFrame, above: DataFrame, depth: int, total_tokens: int, least_count: int
+) -> DataFrame:
+    """Every sequence of a context of ``depth`` tokens and one more that has ``least_count``.
+
+    Its ``context`` and its ``suffix`` are at least as frequent, so both are keys of ``above``. Most
+    candidates turn out to be rare, and they cross the shuffle packed by bucket, not as a row each.
+    """
+    spark = texts.sparkSession
+    frequent = spark.sparkContext.broadcast(_key_filter(above))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(8 * partitions, total_tokens // _TOKENS_PER_BUCKET)
+
+    def count(texts: pa.Array) -> list:
+        tokens, _ = _tokenize(texts)
+        keys, in_one_text = tokens, tokens[1:] != _START
+        for _ in range(depth - 1):
+            keys, in_one_text = _longer(keys), in_one_text[:-1] & in_one_text[1:]
+        passes = _may_hold(frequent.value, keys)
+        at = np.flatnonzero(in_one_text & passes[:-1] & passes[1:])
+        if not len(at):
+            return []
+        longer = _longer(keys)[at]
+        chosen, counts = _add_up(longer, np.ones(len(at), np.int64))
+        records = np.column_stack([keys[at[chosen]], keys[at[chosen] + 1], counts])
+        bucket = (longer[chosen].view(np.uint64) >> 32) * buckets >> 32
+        firsts = _run_starts(bucket)
+        packs = [pack.tobytes() for pack in np.split(records, firsts[1:])]
+        return [bucket[firsts].view(np.int64), packs]
+
+    def total(bucket: pa.Table) -> pa.Table:
+        records = np.frombuffer(b"".join(bucket["pack"].to_pylist()), np.int64).reshape(-1, 3)
+        keys = _longer(records[:, :2].T)[0]
+        chosen, counts = _add_up(keys, records[:, 2])
+        chosen, counts = chosen[counts >= least_count], counts[counts >= least_count]
+        columns = [keys[chosen], records[chosen, 0], records[chosen, 1], counts]
+        return pa.table(columns, ["key", "context", "suffix", "count"])
+
+    packed = map_slices(texts, count, "bucket long, pack binary", _SLICE_BYTES).groupBy("bucket")
+    return packed.applyInArrow(total, "key long, context long, suffix long, count long")
+
+
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct key, in unsigned order, and the sum of its counts."""
+    order = np.argsort(keys.view(np.uint64))
+    firsts = _run_starts(keys[order])
+    return order[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+
+
+def _smooth(counts: DataFrame, above: DataFrame, prior: float) -> DataFrame:
+    """Add each entry's ``probability``, and the one ``expected`` from the shorter context."""
+    suffixes = above.selectExpr("key AS suffix", "probability AS expected")
+    contexts = above.selectExpr("key AS context", "count AS context_count")
+    entries = counts.join(shuffled(suffixes), "suffix").join(shuffled(contexts), "context")
+    smoothed = (F.col("count") + prior * F.col("expected")) / (F.col("context_count") + prior)
+    return entries.withColumn("probability", smoothed)
+
+
+def _test_contexts(entries: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Whether each context ``diverges`` from its suffix, and its ``backoff``.
+
+    That is the log10 of the factor on the shorter context's probability of a token without entry.
+    """
+    probability, count, prior = F.col("probability"), F.col("context_count"), settings.smoothing
+    contexts = entries.groupBy("context", "context_count").agg(
+        F.count("*").alias("entries"),
+        F.sum("count").alias("listed"),
+        F.sum("expected").alias("expected"),
+        F.sum(probability * F.log(probability / F.col("expected"))).alias("divergence"),
+    )
+    # Unknown words always keep a share, but it can be too small to survive the subtraction.
+    expected_rest = F.greatest(1 - F.col("expected"), F.lit(sys.float_info.epsilon))
+    rest = (count - F.col("listed") + prior * expected_rest) / (count + prior)
+    divergence = F.col("divergence") + rest * F.log(rest / expected_rest)
+    return contexts.select(
+        "context",
+        "context_count",
+        F.log10(rest / expected_rest).alias("backoff"),
+        (count * divergence >= settings.least_gain * F.col("entries")).alias("diverges"),
+    )
+
+
+def _shifts(
+    levels: Sequence[DataFrame], settings: TreeSettings, steps: Steps
+) -> Iterator[DataFrame]:
+    """Tables with the ``key``, ``count`` and ``shift`` of the retained states and their entries.
+
+    A state adds its backoff whatever follows it, so an entry takes that back.
+    """
+    states = None
+    for entries in reversed(levels[1:]):
+        contexts, retained = _test_contexts(entries, settings), F.col("diverges")
+        if states is not None:
+            # A state is reached through its suffix, and recognised through its own context.
+            longer = entries.join(shuffled(states.selectExpr("context AS key")), "key", "left_semi")
+            parts = longer.selectExpr("explode(array(context, suffix)) AS context", "true AS used")
+            contexts = contexts.join(shuffled(parts.distinct()), "context", "left")
+            retained |= F.isnotnull("used")
+        states = steps.write(contexts.where(retained).select("context", "context_count", "backoff"))
+        yield states.toDF("key", "count", "shift")
+        yield entries.join(shuffled(states), "context").selectExpr(
+            "key", "count", "log10(probability / expected) - backoff AS shift"
+        )
+
+
+def _key_filter(rows: DataFrame) -> np.ndarray:
+    """A Bloom filter of the ``key`` column, in which a key's bits all lie in one 64-bit word."""
+    words = np.zeros(min(rows.count() // 2 + 1, _FILTER_WORDS), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in _FILTER_SHIFTS)
+    word = F.shiftrightunsigned("key", 32) % len(words)
+    filled = rows.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return words
+
+
+def _may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """True for every key that is in the filter, and for a few that are not."""
+    found = words[(keys >> 32).astype(np.uint32) % len(words)]
+    bits = (found >> (keys >> by & 63) for by in _FILTER_SHIFTS)
+    return reduce(np.bitwise_and, bits, 1).astype(bool)
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -230,25 +317,6 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts).view(np.int64), np.cumsum(sizes) - sizes
 
 
-def _sequence_ids(
-    tokens: np.ndarray, keys: Sequence[pd.Index], contexts: Sequence[np.ndarray]
-) -> list[np.ndarray]:
-    """For each level, the id of the sequence that ends at each token, or -1."""
-    ids = [keys[0].get_indexer(tokens)]
-    for level, is_context in zip(keys[1:], contexts):
-        at, longer = _extend(tokens, ids[-1], is_context)
-        ids.append(np.full(len(tokens), -1))
-        ids[-1][at] = level.get_indexer(longer)
-    return ids
-
-
-def _after_contexts(tokens: np.ndarray, ids: np.ndarray, is_context: np.ndarray) -> np.ndarray:
-    """The positions of the tokens that follow one of the contexts in their own text."""
-    return np.flatnonzero(np.append(is_context, False)[ids[:-1]] & (tokens[1:] != _START)) + 1
-
-
-def _extend(tokens: np.ndarray, ids: np.ndarray, is_context: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Where a context and its next token have a frequent suffix, and the keys that they make."""
-    at = _after_contexts(tokens, ids, is_context)
-    at = at[ids[at] >= 0]
-    return at, ids[at - 1] << _ID_BITS | ids[at]
+def _longer(keys: np.ndarray) -> np.ndarray:
+    """From the keys of the sequences at successive tokens, those of the ones a token longer."""
+    return window_hashes(keys.view(np.uint64), 2).view(np.int64)
