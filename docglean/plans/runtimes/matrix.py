@@ -10,7 +10,6 @@ from docglean.operators.joins import salted_join
 from docglean.operators.keyed import collect_ordered
 from docglean.operators.ordered import in_order, position
 from docglean.operators.partitions import spread
-from docglean.operators.reshape import pivot_versions
 from docglean.parallel import side_by_side
 from docglean.plans.manifests.variants import DEFAULT_VARIANTS
 from docglean.plans.runtimes.archive import open_archive, refresh_archive
@@ -31,16 +30,19 @@ def matrix_entries(listed: DataFrame) -> DataFrame:
     return entries.select("product_id", "library", "variant", "file_name", "pos", "version")
 
 
+def _first_versions(entries: DataFrame) -> DataFrame:
+    first_version = "min_by(version, if(version IS NULL, NULL, struct(file_name, pos))) AS version"
+    return entries.groupBy("product_id", "library", "variant").agg(F.expr(first_version))
+
+
 def matrix_rows(entries: DataFrame) -> DataFrame:
     """One row per product and library: ``row_pos``, the product's ``variants`` and ``versions``.
 
     Each product has its own columns, so they are arrays here, both in the order of the variants.
     A cell holds the first non-null version by file name and entry order. ``entries`` is read twice.
     """
-    first_version = "min_by(version, if(version IS NULL, NULL, struct(file_name, pos))) AS version"
     libraries = (
-        entries.groupBy("product_id", "library", "variant")
-        .agg(F.expr(first_version))
+        _first_versions(entries)
         .groupBy("product_id", "library")
         .agg(F.expr("map_from_entries(collect_list(struct(variant, version))) AS listed"))
     )
@@ -131,7 +133,16 @@ def wide_version_matrix(
     pages_dir: str | None = None,
     section_ids: Sequence[str] = SECTION_IDS,
 ) -> DataFrame:
-    """Pivot the archive as it stands into one sorted table, with a column per chosen variant."""
+    """Pivot the archive as it stands into one sorted table, with a column per chosen variant.
+
+    ``other_variants`` maps every other variant that lists the library to its version, so the choice
+    of columns loses no cell and no row.
+    """
     files = spread(read_stored_pages(spark, data_dir, pages_dir), *FILE_KEY)
     entries, rows = matrix_entries(inventory(files, section_ids)), ["product_id", "library"]
-    return checkpoint(pivot_versions(entries, rows, ["file_name", "pos"], variants)).orderBy(*rows)
+    variant = F.col("variant")
+    chosen = (F.max(F.when(variant == name, F.col("version"))).alias(name) for name in variants)
+    others = F.collect_list(F.when(~variant.isin(*variants), F.struct("variant", "version")))
+    other_variants = F.map_from_entries(F.sort_array(others)).alias("other_variants")
+    wide = _first_versions(entries).groupBy(*rows).agg(*chosen, other_variants)
+    return checkpoint(wide).orderBy(*rows)

@@ -184,3 +184,13 @@ def test_a_long_table_without_end_tags_is_read(spark, tmp_path):
     pairs = [("".join(cells[at:]), "".join(cells[at + 1 :])) for at in range(0, len(cells), 2)]
     for job in (library_inventory, matrix.library_version_matrix):
         assert_same_rows(job(spark, data_dir)["library", "version"], pairs)
+
+
+def test_the_wide_matrix_keeps_the_variants_that_have_no_column(spark, tmp_path):
+    files = [
+        {"product_id": product, "file_name": name, "modified_at": at(), "content": PLAIN.encode()}
+        for product, name in [(1, "10.0.html"), (1, "15.4.html"), (2, "15.4.html")]
+    ]
+    wide = matrix.wide_version_matrix(spark, write_tables(tmp_path, archive_files=files))
+    alpha = wide.where("library = 'alpha'").select("product_id", "`10.0`", "other_variants")
+    assert_same_rows(alpha, [(1, "1.0", [("15.4", "1.0")]), (2, None, [("15.4", "1.0")])])

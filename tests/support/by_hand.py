@@ -293,8 +293,9 @@ class ByHand:
     def wide_version_matrix(self):
         versions = {key: cell and cell[0] for key, cell in cells_of(self._files).items()}
         variants = [base + track for base in ("9.3lts", "10.0") for track in ("", "-ml", "-ml-gpu")]
-        for row in sorted({key[:2] for key in versions if key[2] in variants}):
-            yield *row, *(versions.get((*row, variant)) for variant in variants)
+        for row, keys in grouped(versions, lambda key: key[:2]).items():
+            others = sorted((key[2], versions[key]) for key in keys if key[2] not in variants)
+            yield *row, *(versions.get((*row, variant)) for variant in variants), others
 
     def page_folder_takeover(self):
         linked = {file: body for file, _, _, body in self._refreshed() if body is not None}
