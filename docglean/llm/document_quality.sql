@@ -38,5 +38,5 @@ SELECT
         AND 10 * n_symbols <= n_words
         AND 2 * n_dup_lines <= n_lines
         AND 5 * n_letterless_words <= n_words
-        AND (n_insults < 3 OR 100 * n_insults < n_words) AS kept
+        AND (n_insults < 2 OR 100 * n_insults < n_words) AS kept
 FROM documents JOIN measures ON body = coalesce(text, '')

@@ -58,7 +58,8 @@ RULES = (
     Rule("symbols", lambda of: 100 * of["n_symbols"] > 10 * of["n_words"]),
     Rule("repeated_lines", lambda of: 100 * of["n_dup_lines"] > 50 * of["n_lines"]),
     Rule("few_letters", lambda of: 100 * of["n_letterless_words"] > 20 * of["n_words"]),
-    Rule("abusive", lambda of: 100 * of["n_insults"] >= F.greatest(of["n_words"], F.lit(300))),
+    # One listed word alone, such as "trash" or "clown", is often meant literally.
+    Rule("abusive", lambda of: 100 * of["n_insults"] >= F.greatest(of["n_words"], F.lit(200))),
 )
 
 

@@ -59,6 +59,12 @@ def test_each_rule_rejects_its_own_kind_of_junk_without_python_or_a_shuffle(spar
     assert not re.search("Python|Exchange", judged._jdf.queryExecution().executedPlan().toString())
 
 
+def test_two_insults_reject_a_text_of_up_to_two_hundred_words(spark):
+    texts = [prose(10, words - 2) + " stupid clown" for words in (50, 200, 201)]
+    judged = judge_quality(corpus(spark, [*texts, prose(11, 50) + " Take out the trash."]))
+    assert rows_of(judged["rejected_by", "kept"]) == [("abusive", False)] * 2 + [(None, True)] * 2
+
+
 def test_rules_are_ordered_by_what_they_add_per_cost():
     rules = [Rule(name, None) for name in ("dear", "covered", "cheap", "idle")]
     trials = [
