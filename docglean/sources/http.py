@@ -6,6 +6,7 @@ answer is checkpointed before anything reads it, so that no later action asks ag
 """
 
 import socket
+import ssl
 import threading
 import time
 from base64 import b64encode
@@ -13,6 +14,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import cached_property
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from string import punctuation
 from typing import NamedTuple
@@ -74,13 +76,33 @@ class HttpTransport:
             with suppress(ConnectionError):
                 reply = _exchange(connection, parts, headers, deadline)
         if reply is None:
-            connection = _connection_to(parts, timeout)
+            connection = self._connection_to(parts, timeout)
             reply = _exchange(connection, parts, headers, deadline)
         self._idle[origin] = connection
         if len(self._idle) > _IDLE_CONNECTIONS:
             self._idle.pop(next(iter(self._idle))).close()
         return reply
 
+    def __reduce__(self):
+        """A copy for a task starts afresh, as sockets and TLS settings cannot be pickled."""
+        return type(self), ()
+
+    @cached_property
+    def _tls(self) -> ssl.SSLContext:
+        """Loading the trusted certificates can take longer than a request, so it is done once."""
+        context = ssl.create_default_context()
+        context.set_alpn_protocols(["http/1.1"])
+        return context
+
+    def _connection_to(self, address: SplitResult, timeout: float) -> HTTPConnection:
+        proxy, login = _proxy_for(address)
+        if address.scheme == "http":
+            return HTTPConnection(proxy or address.netloc, timeout=timeout)
+        connection = HTTPSConnection(proxy or address.netloc, timeout=timeout, context=self._tls)
+        if proxy:
+            connection.set_tunnel(address.netloc, headers=login)
+        return connection
+
 
 def _proxy_for(address: SplitResult) -> tuple[str | None, dict[str, str]]:
     """The proxy that the environment names for an address, and the header that logs in to it."""
@@ -92,16 +114,6 @@ def _proxy_for(address: SplitResult) -> tuple[str | None, dict[str, str]]:
     return proxy, {"Proxy-Authorization": f"Basic {credentials}"} if login else {}
 
 
-def _connection_to(address: SplitResult, timeout: float) -> HTTPConnection:
-    proxy, login = _proxy_for(address)
-    if address.scheme == "http":
-        return HTTPConnection(proxy or address.netloc, timeout=timeout)
-    connection = HTTPSConnection(proxy or address.netloc, timeout=timeout)
-    if proxy:
-        connection.set_tunnel(address.netloc, headers=login)
-    return connection
-
-
 def _exchange(
     connection: HTTPConnection, address: SplitResult, headers: Mapping[str, str], deadline: float
 ) -> Reply:

@@ -5,6 +5,8 @@ The token and the proxy login here are made up for the tests.
 
 import http.client
 import io
+import pickle
+import ssl
 import threading
 import time
 from base64 import b64encode
@@ -162,6 +164,19 @@ def test_a_connection_is_reused_until_the_server_closes_it(sockets):
     assert [get("http://docs.example", {}, 60).status for _ in range(3)] == [200, 201, 202]
 
 
+def test_certificates_are_loaded_once_for_all_connections(sockets, monkeypatch):
+    contexts, get = [], HttpTransport()
+    monkeypatch.setattr(ssl.SSLContext, "load_default_certs", lambda tls, _: contexts.append(tls))
+    monkeypatch.setattr(http.client.HTTPSConnection, "connect", http.client.HTTPConnection.connect)
+    sockets += [CannedSocket(answer(200)) for _ in range(4)]
+
+    assert [get(f"https://docs{n}.example", {}, 60).status for n in range(3)] == [200] * 3
+
+    (tls,) = contexts
+    assert tls.check_hostname and tls.verify_mode == ssl.CERT_REQUIRED
+    assert pickle.loads(pickle.dumps(get))("https://docs0.example", {}, 60).status == 200
+
+
 def test_a_proxy_is_asked_for_the_whole_address(sockets, monkeypatch):
     sockets.append(socket := CannedSocket(answer(200)))
     monkeypatch.setenv("no_proxy", "other.example")
