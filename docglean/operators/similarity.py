@@ -2,7 +2,9 @@
 
 Equal sets are collapsed first. Elements are then ordered from rare to common: two similar sets
 must share one of their first few elements, so only sets that do are compared (prefix filtering;
-Xiao, Wang, Lin and Yu, 2008). No similar pair is missed.
+Xiao, Wang, Lin and Yu, 2008). Most sets that meet in this way have little else in common. A bitmap
+of each shows that inside the join, so that such pairs are never shuffled (Sandes, Teodoro and Melo,
+2020). No similar pair is missed.
 """
 
 from collections.abc import Sequence
@@ -17,6 +19,9 @@ from docglean.operators.joins import lookup_table
 from docglean.scratch import checkpoint
 
 TILE_SIZE = 64
+# The 64-bit words of a set's bitmap, in which each element flips one bit.
+_BITMAP = ("bits0", "bits1", "bits2", "bits3")
+_DESCRIBED = f"struct(size, set_id, size - skipped AS remaining, {', '.join(_BITMAP)})"
 
 
 class SimilarSets:
@@ -24,7 +29,8 @@ class SimilarSets:
 
     Two sets are similar if they share at least ``threshold`` of the elements in either. One set
     has to fit in a row, but any number of owners may hold the same set or the same element: where
-    many rows meet, they are dealt into tiles of about ``tile_size`` that go to different tasks.
+    many rows meet, they are dealt into tiles that go to different tasks. A tile holds about
+    ``tile_size`` owners of one set, or the square of that number of sets with one element.
     """
 
     def __init__(
@@ -39,26 +45,34 @@ class SimilarSets:
             raise ValueError("The threshold must be above 0 and at most 1.")
         self._shared, self._either = threshold.numerator, threshold.denominator
         self._tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
+        self._sets_per_tile = tile_size**2
 
+        bit, word = "shiftleft(1L, hash(id) & 63)", f"pmod(xxhash64(id), {len(_BITMAP)})"
+        bitmap = (
+            F.expr(f"bit_xor(if({word} = {at}, {bit}, 0L)) AS {name}")
+            for at, name in enumerate(_BITMAP)
+        )
         rows = checkpoint(rows.select(F.struct(*owner).alias("owner"), *element))
         elements = rows.groupBy(*element).count().withColumn("id", F.monotonically_increasing_id())
         owned = checkpoint(
             rows.join(lookup_table(elements), list(element))
             .groupBy("owner")
-            .agg(F.expr("sort_array(collect_list(struct(count, id))).id AS elements"))
+            .agg(F.expr("sort_array(collect_list(struct(count, id))).id AS elements"), *bitmap)
             .withColumn("set_id", F.expr("unhex(sha2(string(elements), 256))"))
         )
         self._owners = owned.select("set_id", "owner")
         self._sets = checkpoint(
             owned.groupBy("set_id").agg(
-                F.first("elements").alias("elements"), F.count("*").alias("owners"), self._tiles
+                *(F.first(name).alias(name) for name in ("elements", *_BITMAP)),
+                F.count("*").alias("owners"),
+                self._tiles,
             )
         )
 
     def pairs(self) -> DataFrame:
         """``owner_a`` < ``owner_b``, ``shared`` and ``similarity`` of all similar owners."""
         prefixes = self._prefixes()
-        tiles = lookup_table(prefixes.groupBy("element").agg(self._tiles))
+        tiles = lookup_table(prefixes.groupBy("element").agg(self._tiles_for(F.count("*"))))
         prefixes = prefixes.join(tiles, "element")
         similar = self._verified(self._candidates(prefixes, prefixes, ["element"]))
         copies = self._sets.where("owners > 1").selectExpr(
@@ -85,22 +99,37 @@ class SimilarSets:
 
     def _clusters_of_crowds(self) -> DataFrame:
         prefixes = self._prefixes()
-        leaders = prefixes.groupBy("element").agg(F.min("set_id").alias("target"), self._tiles)
-        crowded = prefixes.join(lookup_table(leaders.where("tiles > 1")), "element")
-        spokes = self._verified(crowded.selectExpr("set_id AS source", "target").distinct())
+        leader = F.min(F.struct("set_id", "size", *_BITMAP)).alias("b")
+        leaders = prefixes.groupBy("element").agg(leader, self._tiles).where("tiles > 1")
+        crowded = (
+            prefixes.selectExpr("element", f"{_DESCRIBED} AS a")
+            .join(lookup_table(leaders), "element")
+            .where(self._bitmaps_allow())
+            .selectExpr("a.set_id AS source", "b.set_id AS target")
+        )
+        spokes = self._verified(crowded.distinct())
         clusters = connected_components(self._sets.selectExpr("set_id AS node"), spokes)
         return clusters.toDF("set_id", "cluster")
 
     def _bridges(self, clusters: DataFrame) -> DataFrame:
-        """An edge between two clusters for each pair of similar sets that lie in different ones."""
+        """An edge between two clusters for each pair of similar sets that lie in different ones.
+
+        Sets ``inside`` an element's largest cluster meet only those outside, and these meet all.
+        """
         prefixes = checkpoint(self._prefixes().join(clusters, "set_id"))
-        present = prefixes.groupBy("element", "cluster").agg(self._tiles)
-        partners = prefixes.where("early").selectExpr("element", "cluster AS partner").distinct()
-        meetings = present.join(partners, "element").where("cluster != partner")
-        larger = prefixes.join(meetings, ["element", "cluster"])
-        as_partners = prefixes.withColumnRenamed("cluster", "partner")
-        smaller = as_partners.join(meetings, ["element", "partner"])
-        candidates = self._candidates(larger, smaller, ["element", "cluster", "partner"])
+        present = prefixes.groupBy("element", "cluster").count()
+        elements = present.groupBy("element").agg(
+            F.count("*").alias("clusters"),
+            F.max_by("cluster", "count").alias("largest"),
+            self._tiles_for(F.sum("count")),
+        )
+        meeting = prefixes.join(lookup_table(elements.where("clusters > 1")), "element")
+        sides = "explode(if(cluster = largest, array(false), array(false, true)))"
+        larger = meeting.withColumn("inside", F.expr(sides))
+        smaller = meeting.selectExpr("*", "cluster = largest AS inside", "cluster AS partner")
+        candidates = self._candidates(
+            larger, smaller, ["element", "inside"], of_larger=["cluster"], of_smaller=["partner"]
+        ).where("cluster != partner")
         return self._verified(candidates).selectExpr("cluster AS source", "partner AS target")
 
     def _prefixes(self) -> DataFrame:
@@ -112,26 +141,45 @@ class SimilarSets:
         prefix = f"slice(elements, 1, int({spare} div {self._either} + 1))"
         return (
             self._sets.withColumn("size", F.size("elements"))
-            .selectExpr("set_id", "size", f"posexplode({prefix}) AS (skipped, element)")
+            .selectExpr("set_id", "size", *_BITMAP, f"posexplode({prefix}) AS (skipped, element)")
             .withColumn("early", F.expr(f"skipped <= {spare} div {self._either + self._shared}"))
         )
 
-    def _candidates(self, larger: DataFrame, smaller: DataFrame, keys: list[str]) -> DataFrame:
-        """Distinct pairs that meet on ``keys`` and have enough elements left to be similar."""
-        described = "struct(size, set_id, size - skipped AS remaining)"
-        dealt = larger.selectExpr(*keys, "pmod(xxhash64(set_id), tiles) AS tile", f"{described} a")
+    def _tiles_for(self, sets: Column) -> Column:
+        """An element's sets are copied to each tile, so it gets no more tiles than tasks."""
+        tasks = int(self._sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return F.least(F.ceil(sets / self._sets_per_tile), F.lit(tasks)).alias("tiles")
+
+    def _candidates(
+        self,
+        larger: DataFrame,
+        smaller: DataFrame,
+        keys: list[str],
+        of_larger: Sequence[str] = (),
+        of_smaller: Sequence[str] = (),
+    ) -> DataFrame:
+        """Distinct pairs that meet on ``keys`` and may be similar, with columns of each side."""
+        dealt = larger.selectExpr(
+            *keys, *of_larger, "pmod(xxhash64(set_id), tiles) AS tile", f"{_DESCRIBED} a"
+        )
         copied = smaller.where("early").selectExpr(
-            *keys, "explode(sequence(0, tiles - 1)) AS tile", f"{described} b"
+            *keys, *of_smaller, "explode(sequence(0, tiles - 1)) AS tile", f"{_DESCRIBED} b"
         )
         at_most = F.least("a.remaining", "b.remaining")
+        enough_left = self._is_enough(at_most, F.expr("a.size + b.size"))
         return (
             dealt.join(copied, [*keys, "tile"])
-            .where(F.expr("a > b") & self._is_enough(at_most, F.expr("a.size + b.size")))
-            .selectExpr("a.set_id AS source", "b.set_id AS target", *keys)
-            .drop("element")
+            .where(self._bitmaps_allow() & enough_left & F.expr("a > b"))
+            .selectExpr("a.set_id AS source", "b.set_id AS target", *of_larger, *of_smaller)
             .distinct()
         )
 
+    def _bitmaps_allow(self) -> Column:
+        """Each bit in which ``a`` and ``b`` differ takes an element that only one of them has."""
+        differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _BITMAP)
+        at_most = F.expr(f"shiftright(a.size + b.size - ({differing}), 1)")
+        return self._is_enough(at_most, F.expr("a.size + b.size"))
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs`` that are similar, with ``shared`` and ``similarity``."""
         sets = self._sets.select("set_id", "elements")

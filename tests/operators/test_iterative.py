@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from docglean.operators.cover import greedy_cover
 from docglean.operators.graphs import breadth_first, connected_components, page_rank
@@ -87,6 +88,38 @@ def test_similar_sets_miss_no_pair_and_no_chain(spark, threshold):
     assert partition(similar.groups().select("owner.*", "group")) == chains
 
 
+def shuffled_rows(node) -> int:
+    """The most rows that one shuffle of an executed plan has written."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = [shuffled_rows(children.apply(at)) for at in range(children.size())]
+    return max([written.get().value() if written.isDefined() else 0, *below])
+
+
+def test_unlike_sets_with_common_elements_are_not_shuffled_in_pairs(scattered, monkeypatch):
+    shuffles, checkpoint = [], DataFrame.checkpoint
+
+    def record(rows):
+        kept = checkpoint(rows)
+        shuffles.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return kept
+
+    monkeypatch.setattr(DataFrame, "checkpoint", record)
+    draw = random.Random(1)
+    sets = [draw.sample(range(80), 20) for _ in range(600)]
+    sets.append([*sets[0][1:], 80])
+    rows = [(owner, element) for owner, elements in enumerate(sets) for element in elements]
+    frame = scattered.createDataFrame(rows, "number int, item int")
+
+    groups = SimilarSets(frame, ["number"], ["item"], Fraction(4, 5)).groups()
+
+    assert partition(groups.select("owner.*", "group")) == linked_groups(range(601), [(0, 600)])
+    assert 0 < max(shuffles) <= len(rows)
+
+
 @pytest.mark.parametrize("rows_per_task", [0, 40, 10_000])
 def test_greedy_cover_picks_the_same_by_joins_and_within_a_task(spark, rows_per_task):
     draw = random.Random(1)
