@@ -9,6 +9,7 @@ Filter pages before extracting from them: filters are not pushed past these func
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from hashlib import sha256
 from itertools import islice
 
 import pyarrow as pa
@@ -285,13 +286,22 @@ def _first_in_each_item(page: Page, div_id: str | None, tag: str) -> list[int] |
 
 
 def _per_page(read: Callable, result_type: pa.DataType, *columns: ColumnOrName) -> Column:
-    """Apply ``read`` to the page in the first column and the values of the others."""
+    """Apply ``read`` to the page in the first column and the values of the others.
+
+    Python objects take several times the memory of Arrow's, so only one page and its result are
+    held in that form at a time.
+    """
 
     def over_batch(*arrays: pa.Array) -> pa.Array:
-        rows = list(zip(*(array.to_pylist() for array in arrays)))
-        # A log holds many unchanged copies of a page; those in one batch are parsed once.
-        results = {row: read(Page(row[0]), *row[1:]) for row in set(rows)}
-        return pa.array([results[row] for row in rows], result_type)
+        parsed, results = {}, [pa.array([], result_type)]
+        for page, *others in zip(*arrays):
+            values = [other.as_py() for other in others]
+            # A log holds many unchanged copies of a page; those in one batch are parsed once.
+            key = (page.is_valid and sha256(page.as_buffer()).digest(), *values)
+            if key not in parsed:
+                parsed[key] = pa.array([read(Page(page.as_py()), *values)], result_type)
+            results.append(parsed[key])
+        return pa.concat_arrays(results)
 
     over_batch.__name__ = read.__name__
     # The result is always the same, but this stops Catalyst from copying the call into filters,

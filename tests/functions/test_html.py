@@ -1,5 +1,8 @@
 """The page helper and the extractors. The broken markup here is made up for the tests."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -143,3 +146,32 @@ def test_nested_tables_also_count_for_the_outer_one(spark):
         (7, 0, 1, 0, False, "b"),
         (7, 1, 0, 0, False, "b"),
     ]
+
+
+@pytest.fixture
+def links_of_batch(spark, monkeypatch):
+    """The function that a worker applies to each Arrow batch for the links under a ``div``."""
+    functions, arrow_udf = [], F.arrow_udf
+
+    def record(function, result_type):
+        functions.append(function)
+        return arrow_udf(function, result_type)
+
+    monkeypatch.setattr(F, "arrow_udf", record)
+    html.scoped_links("html", "div")
+    return functions[0]
+
+
+def test_a_batch_of_pages_is_never_held_as_python_objects(links_of_batch):
+    names = [[f"function_{page}_{n}" for n in range(40)] for page in range(1000)]
+    items = ("".join(f"<li><a href={name}>{name}</a></li>" for name in each) for each in names)
+    pages = pa.array([f"<div><ul>{each}".encode() for each in items])
+    links_of_batch(pages[:1])
+
+    tracemalloc.start()
+    links = links_of_batch(pages)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert links.to_pylist() == [[{"text": name, "href": name} for name in each] for each in names]
+    assert peak < pages.nbytes / 2
