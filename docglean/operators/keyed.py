@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docglean.functions import ColumnOrName, as_column
+from docglean.operators.partitions import dealt
 from docglean.operators.sets import union_all
 
 
@@ -30,11 +31,17 @@ def last_value_first_place(rows: DataFrame, keys: Sequence[str], position: str)
     return last_per_key(rows, keys, [position], **{position: F.min(position)})
 
 
-def align(keys: Sequence[str], order: Sequence[str], value: str, **sides: DataFrame) -> DataFrame:
+def align(
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    tasks: int | None = None,
+    **sides: DataFrame,
+) -> DataFrame:
     """One row per key, with a column for each side that holds its first ``value`` in ``order``.
 
     The column is null where the side lacks the key. This is a full outer join that also settles
-    repeated keys, in one shuffle.
+    repeated keys, in one shuffle, over a number of ``tasks`` if one is given.
     """
     tagged = (
         rows.select(*keys, value, F.struct(*order).alias("_place"), F.lit(side).alias("_side"))
@@ -44,7 +51,7 @@ def align(keys: Sequence[str], order: Sequence[str], value: str, **sides: DataFr
         F.min_by(value, F.when(F.col("_side") == side, F.col("_place"))).alias(name)
         for side, name in enumerate(sides)
     )
-    return union_all(tagged).groupBy(*keys).agg(*firsts)
+    return dealt(union_all(tagged), tasks, keys).groupBy(*keys).agg(*firsts)
 
 
 def collect_ordered(value: ColumnOrName, *order: ColumnOrName) -> Column:

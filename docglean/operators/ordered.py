@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docglean.functions import ColumnOrName, as_column
 from docglean.operators.joins import lookup_table
+from docglean.operators.partitions import dealt
 from docglean.scratch import measured_checkpoint
 
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -112,17 +113,22 @@ class OrderedGroups:
     blocks: int
     keys: Sequence[str]
     order: Sequence[str]
+    tasks: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int | None = None
+    ) -> "OrderedGroups":
         """Cut ``rows`` into blocks. Rows that tie in ``order`` come in no particular order.
 
         The boundaries come from a sample, so a checkpoint fixes them for every later reader and
-        every retried task. Sampling runs the last stage of ``rows`` once more.
+        every retried task. Sampling runs the last stage of ``rows`` once more. ``tasks`` sets the
+        number of blocks, and of the tasks that sort them.
         """
-        ranged = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+        layout = [tasks, *keys, *order] if tasks else [*keys, *order]
+        ranged = rows.repartitionByRange(*layout).withColumn("_block", F.spark_partition_id())
         blocked, last_block = measured_checkpoint(ranged, F.max("_block"))
-        return cls(blocked, (last_block or 0) + 1, keys, order)
+        return cls(blocked, (last_block or 0) + 1, keys, order, tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -132,7 +138,7 @@ class OrderedGroups:
     def measure(self, **measures: Measure) -> "OrderedGroups":
         """Add a column for each measure. A later call can build on these columns."""
         in_block = Window.partitionBy("_block", *self.keys).orderBy(*self.order)
-        measured = self._with_carried(measures).select(
+        measured = dealt(self._with_carried(measures), self.tasks, ["_block", *self.keys]).select(
             *self.blocked.columns,
             *(each.finish(f"_{name}", in_block).alias(name) for name, each in measures.items()),
         )
@@ -161,7 +167,11 @@ class OrderedGroups:
 
 
 def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    tasks: int | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add window ``measures`` to ``rows``, per group of ``keys`` in ascending ``order``."""
-    return OrderedGroups.of(rows, keys, order).measure(**measures).rows
+    return OrderedGroups.of(rows, keys, order, tasks).measure(**measures).rows

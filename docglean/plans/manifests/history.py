@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docglean.operators.joins import lookup_table
 from docglean.operators.keyed import align, last_per_key
 from docglean.operators.ordered import following, in_order
-from docglean.operators.partitions import split_into_loads
+from docglean.operators.partitions import dealt, split_into_loads, tasks_to_sort
 from docglean.operators.reshape import flatten_sections
 from docglean.scratch import scratch_folder
 from docglean.sources.manifests import RUNTIME_KEY, read_manifests
@@ -21,19 +21,28 @@ HISTORY_SCHEMA = """
     version string, valid_to timestamp"""
 
 
-def listings(captures: DataFrame) -> DataFrame:
+def count_entries(manifests: DataFrame) -> int:
+    """How many entries the manifests list in all."""
+    listed = "aggregate(sections, 0L, (sum, each) -> sum + greatest(size(each.libraries), 0))"
+    (entries,) = manifests.selectExpr(f"coalesce(sum({listed}), 0)").first()
+    return entries
+
+
+def listings(captures: DataFrame, tasks: int | None = None) -> DataFrame:
     """The usable entries of the manifests, each valid until its runtime's next manifest.
 
     ``captures`` holds one manifest per runtime and time.
     """
-    dated = in_order(captures, RUNTIME_KEY, ["captured_at"], valid_to=following("captured_at"))
+    dated = in_order(
+        captures, RUNTIME_KEY, ["captured_at"], tasks, valid_to=following("captured_at")
+    )
     entries = flatten_sections(dated).where("section != '' AND library != '' AND version != ''")
     return entries.selectExpr(
         *LIBRARY_KEY, "captured_at AS valid_from", "version", "valid_to", "section_pos", "entry_pos"
     )
 
 
-def version_periods(listed: DataFrame) -> DataFrame:
+def version_periods(listed: DataFrame, tasks: int | None = None) -> DataFrame:
     """Join back-to-back listings of one version into periods. A manifest's first listing counts.
 
     Listings that end at some time are set against those that begin then, and only the differences
@@ -41,10 +50,12 @@ def version_periods(listed: DataFrame) -> DataFrame:
     """
     ending = listed.where("valid_to IS NOT NULL").withColumn("valid_from", F.col("valid_to"))
     versions = align(
-        PERIOD_KEY, ["section_pos", "entry_pos"], "version", version=listed, before=ending
+        PERIOD_KEY, ["section_pos", "entry_pos"], "version", tasks, version=listed, before=ending
     )
     changes = versions.where("version IS DISTINCT FROM before").drop("before")
-    periods = in_order(changes, LIBRARY_KEY, ["valid_from"], valid_to=following("valid_from"))
+    periods = in_order(
+        changes, LIBRARY_KEY, ["valid_from"], tasks, valid_to=following("valid_from")
+    )
     return periods.where("version IS NOT NULL")
 
 
@@ -54,7 +65,8 @@ class VersionHistory:
     The periods alone cannot tell where a late manifest's successor begins, so the manifests are
     kept too. A load rebuilds each runtime from the time of its earliest manifest in the load, and
     writes the periods that differ. The order of the loads and repeats therefore change nothing,
-    and a load that comes on time leaves older history alone.
+    and a load that comes on time leaves older history alone. The number of tasks follows the
+    entries that a load touches, so that a larger load needs no more memory in any of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -69,7 +81,9 @@ class VersionHistory:
 
     def merge(self, manifests: DataFrame) -> None:
         """Apply a load of manifests. Of those captured at the same time, the highest id counts."""
-        newest = last_per_key(manifests, CAPTURE_KEY, ["manifest_id"])
+        spark = manifests.sparkSession
+        tasks = tasks_to_sort(spark, count_entries(manifests))
+        newest = last_per_key(dealt(manifests, tasks, CAPTURE_KEY), CAPTURE_KEY, ["manifest_id"])
         self._captures.merge(self._captures.later_than_stored(newest, ["manifest_id"]))
 
         runtime = list(RUNTIME_KEY)
@@ -84,8 +98,10 @@ class VersionHistory:
         # A period that began before the load stands in for all the manifests that it covers.
         begun = affected.join(touched, runtime).where("valid_from < since")
         begun = begun.selectExpr(*PERIOD_KEY, "version", "since AS valid_to")
-        listed = listings(captures).unionByName(begun, allowMissingColumns=True)
-        self._history.replace_part(affected, version_periods(listed))
+        tasks = tasks_to_sort(spark, count_entries(captures) + affected.count())
+        listed = listings(captures, tasks).unionByName(begun, allowMissingColumns=True)
+        periods = dealt(version_periods(listed, tasks), tasks, PERIOD_KEY)
+        self._history.replace_part(dealt(affected, tasks, PERIOD_KEY), periods)
 
 
 def manifest_version_history(

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from docglean.operators.joins import broadcast_if_small, total_bytes
+from docglean.operators.joins import broadcast_if_small, fits_broadcast, total_bytes
+from docglean.operators.partitions import dealt, tasks_to_sort
 from docglean.parallel import side_by_side
 from docglean.sources.paths import HadoopPath
 
@@ -214,6 +215,9 @@ class KeyedTable(StoredTable):
         if pending := versions[1:]:
             changed = self._scan(pending).where(in_parts).select(*self.key, "_version")
             (size,) = changed.agg(total_bytes(changed)).first()
+            if not fits_broadcast(changed, size):
+                tasks = tasks_to_sort(self.spark, self._scan(versions).where(in_parts).count())
+                rows, changed = dealt(rows, tasks, self.key), dealt(changed, tasks, self.key)
             overrides = [rows[name] == changed[name] for name in self.key]
             overrides.append(rows["_version"] < changed["_version"])
             rows = rows.join(broadcast_if_small(changed, size), overrides, "left_anti")

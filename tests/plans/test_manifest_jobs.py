@@ -1,6 +1,9 @@
 """How the version history takes its loads, and the parameters of the manifest jobs."""
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from docglean.definitions import sql_definitions
+from docglean.operators import partitions
 from docglean.plans.manifests.history import VersionHistory
 from docglean.plans.manifests.variants import chosen_variants_matrix
 from tests.support.awkward import Awkward
@@ -41,6 +44,33 @@ def test_the_history_is_the_same_for_shuffled_and_repeated_loads(spark, tmp_path
     assert_same_rows(history.read(), rows_of(expected))
 
 
+def test_a_large_load_is_sorted_in_bounded_shares(scattered, tmp_path, monkeypatch):
+    blocks, checkpoint = [], DataFrame.checkpoint
+
+    def record(rows):
+        kept = checkpoint(rows)
+        if "_block" in kept.columns:
+            blocks.extend(size for _, size in rows_of(kept.groupBy("_block").count()))
+        return kept
+
+    def capture(number):
+        libraries = [{"library": f"a{n}", "version": str(n % 2 * number)} for n in range(10)]
+        sections = [{"section": "cpu", "libraries": libraries}]
+        return manifest(number, number % 2, "") | {"product_id": number // 2, "sections": sections}
+
+    monkeypatch.setattr(DataFrame, "checkpoint", record)
+    monkeypatch.setattr(partitions, "ROWS_PER_SORT", 50, raising=False)
+    manifests = [capture(n) for n in range(10 * (scattered.sparkContext.defaultParallelism + 10))]
+    history = VersionHistory(scattered, str(tmp_path))
+    for load in (manifests[1::2], manifests[::2]):
+        history.merge(frame(scattered, "runtime_manifests", load))
+
+    data_dir = write_tables(tmp_path, runtime_manifests=manifests)
+    expected = run_sql(sql_definitions()["manifest_version_history"], data_dir)
+    assert_same_rows(history.read(), rows_of(expected))
+    assert max(blocks) <= 100
+
+
 def test_any_variants_can_be_chosen(spark, tmp_path):
     data_dir = write_tables(tmp_path, runtime_manifests=[manifest(1, 0, "1")])
     chosen = chosen_variants_matrix(spark, data_dir, ["9.1-gpu", "20.0"])
