@@ -175,3 +175,17 @@ def test_a_batch_of_pages_is_never_held_as_python_objects(links_of_batch):
 
     assert links.to_pylist() == [[{"text": name, "href": name} for name in each] for each in names]
     assert peak < pages.nbytes / 2
+
+
+def test_copies_of_a_page_take_no_python_memory_of_their_own(links_of_batch):
+    page = "<div><ul><li><a href=abs>abs</a></li></ul></div>" + "filler " * 1000
+    pages = pa.array([page, None, "", "<div>"] * 500)
+    links_of_batch(pages[:1])
+
+    tracemalloc.start()
+    links = links_of_batch(pages)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert links.to_pylist() == [[{"text": "abs", "href": "abs"}], None, None, []] * 500
+    assert peak < pages.nbytes / 10
