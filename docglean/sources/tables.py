@@ -7,6 +7,7 @@ timestamp and then its id.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docglean.session import limit_python_batches
 from docglean.sources.paths import HadoopPath
 from docglean.sources.store import StoredTable
 
@@ -47,7 +48,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: bool = T
 
     Its rows are those of ``<data_dir>/<name>.parquet``, a file or a folder, and those that a crawl
     has stored in ``<data_dir>/<name>``. A table that is not ``required`` is empty without either.
+    The pages in it reach the HTML extractors a few MB at a time.
     """
+    limit_python_batches(spark)
     path = f"{data_dir}/{name}.parquet"
     crawled = StoredTable(spark, f"{data_dir}/{name}", SCHEMAS[name])
     was_crawled = bool(crawled.versions.newest())

@@ -25,6 +25,7 @@ from docglean.operators.joins import (
 from docglean.operators.keyed import last_per_key
 from docglean.operators.sets import union_all
 from docglean.scratch import measured_checkpoint
+from docglean.session import limit_python_batches
 from docglean.sources.tables import read_table
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
@@ -58,6 +59,7 @@ class RecordedWeb:
     def __init__(self, responses: DataFrame, max_redirects: int = MAX_REDIRECTS):
         if max_redirects < 1:
             raise ValueError("max_redirects must be at least 1.")
+        limit_python_batches(responses.sparkSession)
         self.responses = responses
         self.max_redirects = max_redirects
 

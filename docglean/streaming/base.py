@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docglean.operators.sets import union_all
 from docglean.scratch import scratch_folder
+from docglean.session import limit_python_batches
 from docglean.sources.paths import HadoopPath
 from docglean.sources.store import KeyedTable, StoredTable
 from docglean.sources.tables import ROW_KEYS, SCHEMAS, read_table
@@ -71,6 +72,7 @@ class TableStream(ABC):
         every: str | None = None,
     ) -> StreamingQuery:
         """Work through the new files in ``landing``: once, or at an interval like ``5 minutes``."""
+        limit_python_batches(self.spark)
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
         reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
         rows = union_all(map(reader.parquet, [landing] if isinstance(landing, str) else landing))

@@ -1,7 +1,9 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from docglean.operators import joins
+from docglean.sources.tables import read_table
 from docglean.sources.web import RecordedWeb, route_failures
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame, responses
@@ -59,6 +61,32 @@ def test_a_page_that_many_addresses_lead_to_reaches_them_all(spark):
     )
 
 
+def batch_bytes(pages):
+    return F.arrow_udf(lambda batch: pa.repeat(batch.nbytes, len(batch)), "long")(pages)
+
+
+def test_scraped_pages_reach_python_a_few_megabytes_at_a_time(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    log = frame(session, "page_responses", responses(*((f"{SITE}/{n}", "x") for n in range(100))))
+    large = F.repeat(F.col("content").cast("string"), 100_000).cast("binary")
+    web = RecordedWeb(log.coalesce(1).withColumn("content", large))
+    scraped = web.scrape(log.select("response_id"), batch=batch_bytes("content"))
+    sizes = [size for (size,) in rows_of(scraped.select("batch"))]
+    assert len(sizes) == 100 and max(sizes) < 5_000_000
+
+
+@pytest.mark.parametrize(("own_limit", "megabytes"), [(None, 4), ("1m", 1), ("8m", 8)])
+def test_stored_pages_reach_python_in_limited_batches(spark, tmp_path, own_limit, megabytes):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    pages = session.range(0, 100, numPartitions=1).selectExpr("rpad(id, 100000) AS html")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    sizes = rows_of(read_table(session, str(tmp_path), "pages").select(batch_bytes("html")))
+    assert len(sizes) == 100 and max(sizes)[0] // 2**20 == megabytes
+
+
 def test_failures_can_be_kept_dropped_or_fatal(spark):
     web = web_of(spark, (f"{SITE}/good", "page"), (f"{SITE}/gone", 404))
     fetched = web.fetch(requests(spark, "good", "gone"))
