manifest_version_history: rebuild each runtime in one task

Symptom: Merging 12 MB of manifests wrote 835 MB of shuffle and read 1,071 MB.
Evidence: Manifests were shuffled twice to find their successors, and their flattened entries up to four more times to align, order and compare them, although every step stays within one runtime. Sampling for range bounds read 235 MB a second time.
Fix: Deal manifests out by runtime before flattening and run all steps in that layout, with tasks in proportion to the entries. Runtimes too large for one task are still cut into blocks, and are written separately.
Effect: at 1 GB of input CPU 1934 -> 1089 s, shuffle 11.29 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 3.36 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 118 -> 227 MB; at 6 GB of input CPU 7574 -> 6021 s, shuffle 81.62 -> 57.46 GB, spill 3.35 -> 0.00 GB, read 15.01 -> 16.39 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 738 -> 656 MB; with hot keys, at 1 GB of input CPU 2130 -> 1976 s, shuffle 12.59 -> 8.04 GB, spill 0.00 -> 0.01 GB, read 3.47 -> 4.12 GB, longest task 3 -> 10 s, peak JVM execution memory of a task 114 -> 907 MB.

@@ -117,14 +117,22 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        tasks: int | None = None,
+        cut: bool = True,
     ) -> "OrderedGroups":
         """Cut ``rows`` into blocks. Rows that tie in ``order`` come in no particular order.
 
         The boundaries come from a sample, so a checkpoint fixes them for every later reader and
         every retried task. Sampling runs the last stage of ``rows`` once more. ``tasks`` sets the
-        number of blocks, and of the tasks that sort them.
+        number of blocks, and of the tasks that sort them. Groups that are known to be small need
+        no ``cut``, and are then not shuffled at all if each already lies in one partition.
         """
+        if not cut:
+            return cls(rows.withColumn("_block", F.lit(0)), 1, keys, order, tasks)
         layout = [tasks, *keys, *order] if tasks else [*keys, *order]
         ranged = rows.repartitionByRange(*layout).withColumn("_block", F.spark_partition_id())
         blocked, last_block = measured_checkpoint(ranged, F.max("_block"))
@@ -171,7 +179,8 @@ def in_order(
     keys: Sequence[str],
     order: Sequence[str],
     tasks: int | None = None,
+    cut: bool = True,
     **measures: Measure,
 ) -> DataFrame:
     """Add window ``measures`` to ``rows``, per group of ``keys`` in ascending ``order``."""
-    return OrderedGroups.of(rows, keys, order, tasks).measure(**measures).rows
+    return OrderedGroups.of(rows, keys, order, tasks, cut).measure(**measures).rows

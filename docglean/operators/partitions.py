@@ -1,13 +1,16 @@
 """Dividing input among tasks and among loads."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_SORT = 500_000
+_LEAST_GROUPS_PER_SORT = 16
 _LAYOUT_COARSENESS = 16
+_ALL_JOIN_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
@@ -39,6 +42,25 @@ def dealt(rows: DataFrame, tasks: int | None, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
+def crowds_a_task(rows: Column) -> Column:
+    """Whether groups of so many rows would make tasks uneven if each were dealt out whole."""
+    return rows > ROWS_PER_SORT // _LEAST_GROUPS_PER_SORT
+
+
+@contextmanager
+def joins_in_place(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, a join does not shuffle sides that are dealt alike by only some of its keys."""
+    before = spark.conf.get(_ALL_JOIN_KEYS_SETTING, None)
+    spark.conf.set(_ALL_JOIN_KEYS_SETTING, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_ALL_JOIN_KEYS_SETTING)
+        else:
+            spark.conf.set(_ALL_JOIN_KEYS_SETTING, before)
+
+
 def split_into_loads(log: DataFrame, time: str, loads: int) -> list[DataFrame]:
     """Cut a whole log into periods with about as many rows each, to merge a backlog in steps.
 

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from docglean.operators.joins import lookup_table
 from docglean.operators.keyed import align, last_per_key
 from docglean.operators.ordered import following, in_order
-from docglean.operators.partitions import dealt, split_into_loads, tasks_to_sort
+from docglean.operators.partitions import (
+    crowds_a_task,
+    dealt,
+    joins_in_place,
+    split_into_loads,
+    tasks_to_sort,
+)
 from docglean.operators.reshape import flatten_sections
 from docglean.scratch import scratch_folder
 from docglean.sources.manifests import RUNTIME_KEY, read_manifests
@@ -20,29 +26,35 @@ HISTORY_SCHEMA = """
     product_id bigint, runtime string, section string, library string, valid_from timestamp,
     version string, valid_to timestamp"""
 
+_ENTRIES = "aggregate(sections, 0L, (sum, each) -> sum + greatest(size(each.libraries), 0))"
+# A task that has whole runtimes sorts an entry in its manifest, as a start, an end and a period.
+_SORTS_PER_ENTRY = 4
+
 
 def count_entries(manifests: DataFrame) -> int:
     """How many entries the manifests list in all."""
-    listed = "aggregate(sections, 0L, (sum, each) -> sum + greatest(size(each.libraries), 0))"
-    (entries,) = manifests.selectExpr(f"coalesce(sum({listed}), 0)").first()
+    (entries,) = manifests.selectExpr(f"coalesce(sum({_ENTRIES}), 0)").first()
     return entries
 
 
-def listings(captures: DataFrame, tasks: int | None = None) -> DataFrame:
+def listings(captures: DataFrame, tasks: int | None = None, cut: bool = True) -> DataFrame:
     """The usable entries of the manifests, each valid until its runtime's next manifest.
 
-    ``captures`` holds one manifest per runtime and time.
+    ``captures`` holds one manifest per runtime and time, each with the time of its runtime's
+    ``last``. That one never ends, so it stays out of the ordering and of the search for endings.
     """
-    dated = in_order(
-        captures, RUNTIME_KEY, ["captured_at"], tasks, valid_to=following("captured_at")
-    )
+    older, newest = captures.where("captured_at < last"), captures.where("captured_at = last")
+    ended = in_order(
+        older, RUNTIME_KEY, ["captured_at"], tasks, cut, valid_to=following("captured_at")
+    ).withColumn("valid_to", F.coalesce("valid_to", "last"))
+    dated = ended.unionByName(newest, allowMissingColumns=True)
     entries = flatten_sections(dated).where("section != '' AND library != '' AND version != ''")
     return entries.selectExpr(
         *LIBRARY_KEY, "captured_at AS valid_from", "version", "valid_to", "section_pos", "entry_pos"
     )
 
 
-def version_periods(listed: DataFrame, tasks: int | None = None) -> DataFrame:
+def version_periods(listed: DataFrame, tasks: int | None = None, cut: bool = True) -> DataFrame:
     """Join back-to-back listings of one version into periods. A manifest's first listing counts.
 
     Listings that end at some time are set against those that begin then, and only the differences
@@ -54,7 +66,7 @@ def version_periods(listed: DataFrame, tasks: int | None = None) -> DataFrame:
     )
     changes = versions.where("version IS DISTINCT FROM before").drop("before")
     periods = in_order(
-        changes, LIBRARY_KEY, ["valid_from"], tasks, valid_to=following("valid_from")
+        changes, LIBRARY_KEY, ["valid_from"], tasks, cut, valid_to=following("valid_from")
     )
     return periods.where("version IS NOT NULL")
 
@@ -67,6 +79,10 @@ class VersionHistory:
     writes the periods that differ. The order of the loads and repeats therefore change nothing,
     and a load that comes on time leaves older history alone. The number of tasks follows the
     entries that a load touches, so that a larger load needs no more memory in any of them.
+
+    Every step of a rebuild works within one runtime, so runtimes are dealt out once, before their
+    manifests are flattened. Only those with very many entries are cut up and shuffled for each
+    step. They get a write of their own; applying a stopped load again completes it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -88,6 +104,16 @@ class VersionHistory:
 
         runtime = list(RUNTIME_KEY)
         touched = lookup_table(manifests.groupBy(runtime).agg(F.min("captured_at").alias("since")))
+        sized = lookup_table(_runtime_sizes(*self._stored_since(touched)))
+        # An empty load is written too, so that the table exists for its readers.
+        totals = sorted(sized.groupBy("large").sum("entries").collect()) or [(False, 0)]
+        for large, entries in totals:
+            rebuild = self._rebuild_large if large else self._rebuild_small
+            rebuild(sized.where(F.col("large") == large).select(*runtime, "since", "last"), entries)
+
+    def _stored_since(self, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The manifests of the ``touched`` runtimes from ``since`` on, and the periods affected."""
+        runtime = list(RUNTIME_KEY)
         captures = self._captures.read(
             touched, lambda rows: rows.join(touched, runtime).where("captured_at >= since")
         )
@@ -95,15 +121,50 @@ class VersionHistory:
             touched,
             lambda rows: rows.join(touched, runtime).where("valid_to IS NULL OR valid_to >= since"),
         )
-        # A period that began before the load stands in for all the manifests that it covers.
-        begun = affected.join(touched, runtime).where("valid_from < since")
-        begun = begun.selectExpr(*PERIOD_KEY, "version", "since AS valid_to")
-        tasks = tasks_to_sort(spark, count_entries(captures) + affected.count())
-        listed = listings(captures, tasks).unionByName(begun, allowMissingColumns=True)
+        return captures, affected
+
+    def _rebuild_small(self, touched: DataFrame, entries: int) -> None:
+        spark, runtime = touched.sparkSession, list(RUNTIME_KEY)
+        # A union keeps its inputs' layout only if they have the same, fixed number of partitions.
+        tasks = tasks_to_sort(spark, _SORTS_PER_ENTRY * entries)
+        tasks = tasks or spark.sparkContext.defaultParallelism
+        captures, affected = self._stored_since(touched)
+        listed = listings(dealt(captures.join(touched, runtime), tasks, runtime), cut=False)
+        begun = dealt(_begun_before(affected, touched), tasks, runtime)
+        periods = version_periods(listed.unionByName(begun, allowMissingColumns=True), cut=False)
+        with joins_in_place(spark):
+            self._history.replace_part(dealt(affected, tasks, runtime), periods)
+
+    def _rebuild_large(self, touched: DataFrame, entries: int) -> None:
+        tasks = tasks_to_sort(touched.sparkSession, entries)
+        captures, affected = self._stored_since(touched)
+        listed = listings(captures.join(touched, list(RUNTIME_KEY)), tasks)
+        listed = listed.unionByName(_begun_before(affected, touched), allowMissingColumns=True)
         periods = dealt(version_periods(listed, tasks), tasks, PERIOD_KEY)
         self._history.replace_part(dealt(affected, tasks, PERIOD_KEY), periods)
 
 
+def _runtime_sizes(captures: DataFrame, affected: DataFrame) -> DataFrame:
+    """Each runtime's ``entries``, whether it is ``large``, and the time span of its manifests."""
+    listed = captures.selectExpr(*RUNTIME_KEY, f"{_ENTRIES} AS entries", "captured_at")
+    return (
+        listed.union(affected.selectExpr(*RUNTIME_KEY, "1 AS entries", "NULL AS captured_at"))
+        .groupBy(*RUNTIME_KEY)
+        .agg(
+            F.zeroifnull(F.sum("entries")).alias("entries"),
+            F.min("captured_at").alias("since"),
+            F.max("captured_at").alias("last"),
+        )
+        .withColumn("large", crowds_a_task(F.col("entries")))
+    )
+
+
+def _begun_before(affected: DataFrame, touched: DataFrame) -> DataFrame:
+    """A period that began before the load stands in for all the manifests that it covers."""
+    begun = affected.join(touched, list(RUNTIME_KEY)).where("valid_from < since")
+    return begun.selectExpr(*PERIOD_KEY, "version", "since AS valid_to")
+
+
 def manifest_version_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """How the version history takes its loads, and the parameters of the manifest jobs."""
 
+import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from docglean.definitions import sql_definitions
@@ -71,6 +72,52 @@ def test_a_large_load_is_sorted_in_bounded_shares(scattered, tmp_path, monkeypat
     assert max(blocks) <= 100
 
 
+def test_only_a_runtime_with_very_many_entries_is_cut_into_blocks(scattered, tmp_path, monkeypatch):
+    cut, checkpoint = set(), DataFrame.checkpoint
+
+    def record(rows):
+        kept = checkpoint(rows)
+        if "_block" in kept.columns:
+            cut.update(rows_of(kept.select("product_id")))
+        return kept
+
+    monkeypatch.setattr(DataFrame, "checkpoint", record)
+    monkeypatch.setattr(partitions, "ROWS_PER_SORT", 160)
+    manifests = [manifest(n, n, str(n // 3 % 2)) for n in range(40)]
+    manifests += [manifest(n, n, str(n // 3)) | {"product_id": n // 4} for n in range(40, 80)]
+    history = VersionHistory(scattered, str(tmp_path))
+    for load in (manifests[1::2], manifests[::2]):
+        history.merge(frame(scattered, "runtime_manifests", load))
+
+    data_dir = write_tables(tmp_path, runtime_manifests=manifests)
+    expected = run_sql(sql_definitions()["manifest_version_history"], data_dir)
+    assert_same_rows(history.read(), rows_of(expected))
+    assert cut == {(1,)}
+
+
+@pytest.mark.parametrize("rows_per_sort", [partitions.ROWS_PER_SORT, 8], ids=["small", "large"])
+def test_copies_and_null_keys_add_no_period_and_an_empty_manifest_ends_one(
+    spark, tmp_path, monkeypatch, rows_per_sort
+):
+    monkeypatch.setattr(partitions, "ROWS_PER_SORT", rows_per_sort)
+    manifests = [
+        *[manifest(1, 0, "1")] * 2,
+        manifest(2, 1, "") | {"sections": None},
+        manifest(3, 2, "1"),
+        manifest(4, 3, "") | {"sections": []},
+        manifest(5, 0, "") | {"product_id": 2, "sections": None},
+        manifest(6, 0, "2") | {"product_id": None},
+        manifest(7, 0, "2") | {"runtime": None},
+        manifest(8, 0, "2") | {"captured_at": None},
+    ]
+    history, settings = VersionHistory(spark, str(tmp_path)), spark.conf.getAll
+    for load in ([], manifests, []):
+        history.merge(frame(spark, "runtime_manifests", load))
+    periods = [(1, "9.1", "gpu", "a", at(days=day), "1", at(days=day + 1)) for day in (0, 2)]
+    assert sorted(rows_of(history.read())) == periods
+    assert spark.conf.getAll == settings
+
+
 def test_any_variants_can_be_chosen(spark, tmp_path):
     data_dir = write_tables(tmp_path, runtime_manifests=[manifest(1, 0, "1")])
     chosen = chosen_variants_matrix(spark, data_dir, ["9.1-gpu", "20.0"])

@@ -99,6 +99,13 @@ def test_without_broadcasts_bodies_move_only_to_be_stored(
     assert logs and all("EqualTo(status,200)" in scan.apply("PushedFilters") for scan in logs)
 
 
+@pytest.mark.parametrize("session", ["spark", "scattered"])
+def test_the_version_history_shuffles_no_flattened_manifest(request, session, data_dir, nodes):
+    all_jobs()["manifest_version_history"](request.getfixturevalue(session), data_dir)
+    shuffled = [node.toString() for node in nodes if node.nodeName() == "Exchange"]
+    assert shuffled and not any("posexplode" in plan for plan in shuffled)
+
+
 @pytest.mark.parametrize(("words", "most_passed"), [(by_id.MAX_FILTER_WORDS, 3_000), (4, 100_000)])
 def test_a_bloom_filter_keeps_every_wanted_row_even_when_it_is_full(
     scattered, monkeypatch, words, most_passed
