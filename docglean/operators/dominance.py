library_upstream_lag: answer pins from their newest releases

Symptom: Measuring the lag on 29 MB of input wrote 782 MB of shuffle and read 786 MB.
Evidence: Every pin was copied into one cell for each zero bit of its rank, 5.2 million rows for 1.8 million pins. Range-partitioning, windowing and regrouping those rows took 620 MB.
Fix: Join each pin once, by a shuffle and not a broadcast, to a list of its repository's 128 highest releases. Only pins that lie further behind, and their repositories' releases, still go through the cells, so results stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1311 -> 745 s, shuffle 8.42 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.61 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 772 -> 437 MB; at 6 GB of input CPU 6695 -> 2947 s, shuffle 50.29 -> 19.33 GB, spill 1.93 -> 0.00 GB, read 1.74 -> 3.44 GB, longest task 30 -> 40 s, peak JVM execution memory of a task 1443 -> 740 MB; with hot keys, at 1 GB of input CPU 1232 -> 785 s, shuffle 6.99 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.57 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 772 -> 370 MB.

@@ -4,23 +4,64 @@ Joining each query with all the points of its key is quadratic for a hot key. Bu
 another exactly if, at the highest bit where they differ, it has the 1. So points and queries are
 each sent to one small cell per bit, every qualifying pair meets in exactly one cell, and a running
 aggregate over time within the cells does the rest. The work is ``n log n``.
+
+Cells cost several shuffled rows for each query. So a query is first set against a short list of its
+key's highest points, and goes to the cells only if points beyond that list outrank it too.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docglean.operators.joins import lookup_table
 from docglean.operators.ordered import highest_before, in_order, lowest_before, running_sum
+from docglean.scratch import checkpoint, written_table
+
+# Bounds the size of a key's row and the comparisons for each query. No result depends on it.
+LISTED_POINTS = 128
 
 
 def higher_and_earlier(queries: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum up, for each query, its key's points with a higher ``rank`` and no later ``time``.
 
     Ranks are integers from 0, and points also have a ``value``. Adds ``points`` (their number),
-    ``earliest_time`` and ``highest_value`` to the ``queries``, which must be distinct.
+    ``earliest_time`` and ``highest_value`` to the ``queries``, which must be distinct. A null time
+    comes before all others.
     """
+    points = checkpoint(points)
+    beating = "filter(_listed, p -> p.rank > rank AND (p.time <= time OR p.time IS NULL))"
+    compared = written_table(
+        queries.join(_highest_points(points, keys).hint("merge"), list(keys), "left")
+        .withColumn("_beating", F.expr(beating))
+        .selectExpr(
+            *queries.columns,
+            "bigint(coalesce(array_size(_beating), 0)) AS points",
+            "array_min(_beating.time) AS earliest_time",
+            "array_max(_beating.value) AS highest_value",
+            "coalesce(rank < _cut_at, false) AS _beyond_list",
+        )
+    )
+    beyond = compared.where("_beyond_list").select(*queries.columns)
+    answered = compared.where("NOT _beyond_list").drop("_beyond_list")
+    return answered.unionByName(_meet_in_cells(beyond, points, keys))
+
+
+def _highest_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's ``_listed`` points and, if it may have more, the rank the list is ``_cut_at``."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("rank")))
+    highest = points.withColumn("_place", place).where(F.col("_place") <= LISTED_POINTS)
+    lists = highest.groupBy(*keys).agg(
+        F.collect_list(F.struct("rank", "time", "value")).alias("_listed"),
+        F.when(F.count("*") == LISTED_POINTS, F.min("rank")).alias("_cut_at"),
+    )
+    # A join's hot keys cannot be split while one side comes straight from an aggregate.
+    return checkpoint(lists)
+
+
+def _meet_in_cells(queries: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    wanted = lookup_table(queries.select(*keys).distinct())
+    points = points.join(wanted, list(keys), "left_semi")
     tops = lookup_table(points.groupBy(*keys).agg(F.max("rank").alias("_top")))
     asked = queries.join(tops, list(keys), "left").selectExpr(
         *queries.columns, "true AS _is_query", f"explode_outer({_cells(0, '_top')}) AS _cell"

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from docglean.operators import joins
+from docglean.operators import dominance, joins
 from docglean.operators.as_of import as_of_join
 from docglean.operators.dominance import higher_and_earlier
 from docglean.operators.spelling import near_spellings
@@ -96,6 +96,37 @@ def test_higher_and_earlier_equals_comparing_every_pair(scattered):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize(("listed", "in_cells"), [(100, set()), (6, {("a", 0), ("a", 1)})])
+def test_only_queries_below_their_keys_list_go_to_cells(scattered, monkeypatch, listed, in_cells):
+    sent, in_order = set(), dominance.in_order
+
+    def record(rows, *arguments, **measures):
+        sent.update(map(tuple, rows.where("_is_query").select("key", "rank").collect()))
+        return in_order(rows, *arguments, **measures)
+
+    monkeypatch.setattr(dominance, "in_order", record)
+    monkeypatch.setattr(dominance, "LISTED_POINTS", listed, raising=False)
+    # A list of six ends among the four points of rank 2.
+    points = [("a", rank, time, 10 * rank + time) for rank in (1, 2, 3) for time in range(4)]
+    points += [*[("b", 2, 1, None)] * 2, ("b", 3, None, 7), ("b", None, 0, 9), (None, 3, 0, 9)]
+    keys, ranks, times = ("a", "b", "c", None), (0, 1, 2, 3, None), (0, 3, None)
+    queries = [(key, rank, time) for key in keys for rank in ranks for time in times]
+    found = higher_and_earlier(
+        scattered.createDataFrame(queries, "key string, rank long, time int"),
+        scattered.createDataFrame(points, "key string, rank long, time int, value int"),
+        ["key"],
+    )
+    expected = []
+    for key, rank, time in queries:
+        above = [p for p in points if None not in (key, rank, p[1]) and p[0] == key and p[1] > rank]
+        beating = [p for p in above if p[2] is None or (time is not None and p[2] <= time)]
+        earliest = min((p[2] for p in beating if p[2] is not None), default=None)
+        highest = max((p[3] for p in beating if p[3] is not None), default=None)
+        expected.append((key, rank, time, len(beating), earliest, highest))
+    assert_same_rows(found, expected)
+    assert sent == in_cells
+
+
 @pytest.mark.parametrize("limit", [0, 1, 2, 3])
 def test_near_spellings_miss_no_pair(spark, limit):
     draw = random.Random(limit)
